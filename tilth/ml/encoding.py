@@ -1,0 +1,80 @@
+"""Text columns as numbers: dense codes for ids and indicators for categories.
+
+Both follow code point order, so "F10" comes before "F2" and the result is the same on any run.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tilth.functions.sql import quoted, text_literal
+from tilth.operators.lookups import Lookup
+from tilth.operators.numbering import number_rows
+
+# Every category becomes a feature or a class of a model. Columns with more values need codes.
+MAX_CATEGORIES = 4096
+
+
+def dense_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
+    """Each distinct non-null value with its zero-based sorted place and its ``records``."""
+    counts = rows.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("records"))
+    numbered = number_rows(counts, [column], number=code)
+    return numbered.select(column, (F.col(code) - 1).alias(code), "records")
+
+
+def with_dense_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
+    """``rows`` with the code of ``column``, for any number of distinct values."""
+    codes = dense_codes(rows, column, code).drop("records")
+    return Lookup(codes, [column]).attach(rows, "left")
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The sorted categories of some columns. The first of each gets no indicator."""
+
+    categories: Mapping[str, Sequence[str]]
+
+    def indicators(self) -> dict[str, str]:
+        """SQL for each 0/1 indicator, by its name ``column_category``. A null category gives null."""
+        return {
+            f"{column}_{category}": self._indicator(column, category)
+            for column, categories in self.categories.items()
+            for category in categories[1:]
+        }
+
+    def flags(self, column: str) -> Column:
+        """A column's indicators as the array ``column_flags``, with their names as metadata."""
+        kept = self.categories[column][1:]
+        flags = ", ".join(self._indicator(column, category) for category in kept)
+        array = F.expr(f"nvl2({quoted(column)}, CAST(array({flags}) AS array<int>), NULL)")
+        names = [f"{column}_{category}" for category in kept]
+        return array.alias(f"{column}_flags", metadata={"indicators": names})
+
+    def code(self, column: str) -> Column:
+        """The zero-based place of a row's category."""
+        known = F.lit(list(self.categories[column])).cast("array<string>")
+        return F.nullif(F.array_position(known, F.col(column)), F.lit(0)) - 1
+
+    def knows_row(self) -> str:
+        """SQL that is true if each of a row's categories is in the vocabulary."""
+        return " AND ".join(
+            f"{quoted(column)} IN ({', '.join(map(text_literal, categories)) or 'NULL'})"
+            for column, categories in self.categories.items()
+        )
+
+    @staticmethod
+    def _indicator(column: str, category: str) -> str:
+        return f"int({quoted(column)} = {text_literal(category)})"
+
+
+def fit_vocabulary(rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
+    """Gather the categories of several columns in one pass."""
+    cells = rows.unpivot([], list(columns), "name", "category").dropna().distinct()
+    found = cells.orderBy("category").take(MAX_CATEGORIES + 1)
+    if len(found) > MAX_CATEGORIES:
+        raise ValueError(f"{list(columns)} hold more than {MAX_CATEGORIES} categories")
+    return Vocabulary(
+        {column: [category for name, category in found if name == column] for column in columns}
+    )
