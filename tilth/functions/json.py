@@ -1,36 +1,38 @@
-"""Strict reading of JSON payloads."""
+"""Strict reading of JSON payloads.
+
+``from_json`` stops after the first value and overlooks whatever follows. A payload is therefore
+parsed as the head of a list that ends in a seal, the hash of the payload. The parser finds the
+seal in second place only if exactly one whole value came before it.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tilth.functions.numbers import to_double
+from tilth.functions.numbers import finite
 from tilth.records import ddl
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_object(payload: Column, members: Mapping[str, str]) -> Column:
-    """The named members of a payload that is exactly one UTF-8 JSON object, else null.
+def _seal(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
+
 
-    ``from_json`` stops after the first value and overlooks whatever follows. The payload is
-    therefore parsed as the head of a list that ends in a seal, a hash of the payload: the
-    parser finds the seal in second place only if one whole value came before it.
-    """
+def parse_sealed(payload: Column, members: Mapping[str, str]) -> Column:
+    """A UTF-8 payload and its seal as a list of structs, to be opened with ``unseal``."""
     text = payload.cast("string")
-    seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(
-        F.when(F.is_valid_utf8(text), sealed),
-        f"array<struct<{ddl(members)}, _seal string>>",
-        _STANDARD_JSON,
-    )
-    # Filtering a one-element array binds the parsed list to a name, so that it is parsed once.
-    whole = F.filter(F.array(parsed), lambda values: F.get(values, 1)["_seal"] == seal)
-    return F.get(F.get(whole, 0), 0)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), _seal(payload), F.lit('"}]'))
+    schema = f"array<struct<{ddl(members)}, _seal string>>"
+    return F.from_json(F.when(F.is_valid_utf8(text), sealed), schema, _STANDARD_JSON)
+
+
+def unseal(parsed: Column, payload: Column) -> Column:
+    """The members of a payload that is exactly one JSON object, else null."""
+    return F.when(F.get(parsed, 1)["_seal"] == _seal(payload), F.get(parsed, 0))
 
 
 def json_number(member: Column) -> Column:
     """A variant as a double if it is a finite JSON number; ``"12"`` and ``true`` are not."""
-    return to_double(F.to_json(member))
+    return finite(F.to_json(member).try_cast("double"))

@@ -9,7 +9,7 @@ from tilth.operators.cleaning import drop_incomplete
 from tilth.operators.correlation import correlations
 from tilth.operators.density import DRAWING_TERMS, density_curves
 from tilth.operators.histograms import automatic_bins, equal_bins, histograms, pair_histograms
-from tilth.operators.numbering import number_rows
+from tilth.operators.numbering import number_large_groups, number_rows
 from tilth.operators.sampling import sample_rows
 from tilth.records import FARM, FARM_CATEGORIES, FARM_MEASURES, YIELD_AND_INPUTS
 from tilth.sources.datasets import read_as
@@ -71,7 +71,7 @@ def extremes(records: DataFrame) -> DataFrame:
 def farms_by_crop(records: DataFrame) -> DataFrame:
     """Each crop's list of farm ids as numbered rows, since one list can outgrow any task."""
     entries = records.select("crop_type", "seq", "farm_id")
-    numbered = number_rows(entries, ["seq"], by=["crop_type"], number="entry_no")
+    numbered = number_large_groups(entries, ["crop_type"], ["seq"], "entry_no")
     return numbered.select("crop_type", "entry_no", "farm_id")
 
 

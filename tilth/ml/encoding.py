@@ -20,8 +20,7 @@ MAX_CATEGORIES = 4096
 def dense_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
     """Each distinct non-null value with its zero-based sorted place and its ``records``."""
     counts = rows.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("records"))
-    numbered = number_rows(counts, [column], number=code)
-    return numbered.select(column, (F.col(code) - 1).alias(code), "records")
+    return number_rows(counts, [column], code, first=0).select(column, code, "records")
 
 
 def with_dense_codes(rows: DataFrame, column: str, code: str) -> DataFrame:

@@ -43,6 +43,7 @@ class Forest:
         return {
             "numTrees": self.trees,
             "maxDepth": self.depth,
+            "cacheNodeIds": True,
             "seed": SEED,
             "labelCol": TARGET,
             "predictionCol": output,

@@ -32,9 +32,9 @@ class LeastSquares:
 Learner = LeastSquares | Forest | Boosting
 
 BOOSTED_MODELS = {
-    "boosted_fast": Boosting(0.3, trees=12, depth=6),
-    "boosted_medium": Boosting(0.1, trees=12, depth=6, min_leaf_rows=20),
-    "boosted_slow": Boosting(0.03, trees=12, depth=6),
+    "boosted_fast": Boosting(0.3, trees=10, depth=8),
+    "boosted_medium": Boosting(0.1, trees=10, depth=8, min_leaf_rows=20),
+    "boosted_slow": Boosting(0.03, trees=10, depth=8),
 }
 STANDARD_MODELS = {"linear": LeastSquares(), "forest": Forest(), **BOOSTED_MODELS}
 

@@ -50,3 +50,15 @@ def first_copies(rows: DataFrame, order: str) -> DataFrame:
     values = [quoted(name) for name in rows.columns if name != order]
     merged = rows.groupBy(*values).agg(F.min(order).alias(order), F.count("*").alias("copies"))
     return merged.select(*map(quoted, rows.columns), "copies")
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+
+    A stream's ``dropDuplicates`` shuffles every copy of a row to one task. An aggregation merges
+    copies before the shuffle, and a row is new if its first batch is also its latest.
+    """
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    seen = timed.groupBy(*map(quoted, stream.columns)).agg(is_new.alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")

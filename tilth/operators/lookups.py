@@ -30,11 +30,11 @@ class Lookup:
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
         measured = Observation()
-        pinned = pin(table.observe(measured, F.sum(_row_bytes(table)).alias("bytes")))
+        self.table = pin(table.observe(measured, F.sum(_row_bytes(table)).alias("bytes")))
         self.key = list(key)
-        self.is_small = (measured.get["bytes"] or 0) <= BROADCAST_BYTES
-        self.table = pinned
-        self.join_side = F.broadcast(pinned) if self.is_small else pinned.hint("merge")
+        size = measured.get["bytes"] or 0
+        self.is_empty, self.is_small = size == 0, size <= BROADCAST_BYTES
+        self.join_side = F.broadcast(self.table) if self.is_small else self.table.hint("merge")
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the columns of their matches, by an inner or a left join."""

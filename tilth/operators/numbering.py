@@ -1,6 +1,12 @@
-"""Row numbers for groups, or whole tables, that are too large for one task."""
+"""Row numbers for groups, or whole tables, that are too large for one task.
+
+A window sends a whole group to one task. Here rows are sorted into ranges of equal size, which
+cut through large groups. A row's number is its place within its range plus the rows of its group
+in earlier ranges, so only one count per range and group is brought together.
+"""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,41 +14,71 @@ from pyspark.sql import functions as F
 from tilth.operators.lookups import Lookup
 from tilth.workspace import pin
 
+# Groups up to this size are numbered by a plain window.
+WINDOW_ROWS = 10_000
+
+# ``monotonically_increasing_id`` holds the partition above this bit and the row's place below it.
+_RANGE_BIT = 33
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sorted rows with their ``_range`` and a ``_slot`` that rises by one within a range."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range bounds come from a sample, so they are fixed before two branches rely on them.
+    placed = pin(ranges.withColumn("_slot", F.monotonically_increasing_id()))
+    return placed.withColumn("_range", F.expr(f"int(shiftright(_slot, {_RANGE_BIT}))"))
+
 
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    by: Sequence[str] = (),
-    number: str = "row_no",
-    group_size: str | None = None,
+    rows: DataFrame, order: Sequence[Column | str], number: str = "row_no", first: int = 1
+) -> DataFrame:
+    """Number all rows of a table in ``order``."""
+    placed = _sorted_ranges(rows, order)
+    sizes = dict(placed.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=first)
+    offsets = ", ".join(f"{start - (at << _RANGE_BIT)}L" for at, start in enumerate(starts))
+    numbered = placed.withColumn(number, F.expr(f"_slot + array({offsets})[_range]"))
+    return numbered.drop("_slot", "_range")
+
+
+def number_large_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], number: str = "row_no"
 ) -> DataFrame:
-    """Number the rows of each group from 1 in ``order``. Rows with a null in ``by`` are left out.
+    """Number each group's rows from 1 and add its ``group_size``. Null groups are left out.
 
-    A window would send a whole group to one task. Here the rows are sorted into ranges of equal
-    size, which cut through large groups. A row's number is its place within its range plus the
-    rows of its group in earlier ranges, and only those counts meet in one task.
+    This suits a few groups of any size. For many groups, see ``number_mixed_groups``.
     """
-    sorting = [*by, *order]
-    grouped = rows.dropna(subset=list(by)) if by else rows
-    ranges = grouped.repartitionByRange(*sorting).sortWithinPartitions(*sorting)
-    # Range bounds come from a sample, so they are fixed before two branches rely on them.
-    placed = pin(
-        ranges.withColumns(
-            {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-        )
-    )
-    runs = placed.groupBy("_range", *by).agg(
-        F.min("_slot").alias("_first_slot"), F.count("*").alias("_rows")
-    )
+    placed = _sorted_ranges(rows.dropna(subset=list(by)), [*by, *order])
+    run = ["_range", *by]
+    runs = placed.groupBy(*run).agg(F.min("_slot").alias("_first"), F.count("*").alias("_rows"))
     group = Window.partitionBy(*by)
     earlier = F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")
     offsets = runs.select(
-        "_range",
-        *by,
-        (earlier + 1 - F.col("_first_slot")).alias("_offset"),
-        *([F.sum("_rows").over(group).alias(group_size)] if group_size else []),
-    )
-    numbered = placed.join(Lookup(offsets, ["_range", *by]).join_side, ["_range", *by])
-    return numbered.select(
-        *rows.columns, F.expr("_slot + _offset").alias(number), *filter(None, [group_size])
+        *run,
+        (earlier + 1 - F.col("_first")).alias("_offset"),
+        F.sum("_rows").over(group).alias("group_size"),
     )
+    numbered = placed.join(Lookup(offsets, run).join_side, run)
+    return numbered.select(*rows.columns, F.expr("_slot + _offset").alias(number), "group_size")
+
+
+def number_mixed_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], number: str = "row_no"
+) -> DataFrame:
+    """Like ``number_large_groups``, but only groups that are found to be large pay for ranges."""
+    rows = rows.dropna(subset=list(by))
+    sizes = rows.groupBy(F.xxhash64(*by).alias("_group")).agg(F.count("*").alias("_rows"))
+    large = Lookup(sizes.where(F.col("_rows") > WINDOW_ROWS), ["_group"])
+
+    def by_window(small: DataFrame) -> DataFrame:
+        rising = Window.partitionBy(*by).orderBy(*order)
+        whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        place = F.row_number().over(rising).cast("bigint")
+        return small.withColumns({number: place, "group_size": F.count("*").over(whole)})
+
+    if large.is_empty:
+        return by_window(rows)
+    marked = large.attach(rows.withColumn("_group", F.xxhash64(*by)), "left")
+    in_small = marked.where("_rows IS NULL").select(*rows.columns)
+    in_large = marked.where("_rows IS NOT NULL").select(*rows.columns)
+    return by_window(in_small).union(number_large_groups(in_large, by, order, number))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.json import json_number, json_object
+from tilth.functions.json import json_number, parse_sealed, unseal
 from tilth.functions.numbers import finite, to_double, to_int, to_strict_int
 from tilth.functions.text import (
     decode_text,
@@ -80,11 +80,13 @@ def parse_file_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 def parse_sensor_messages(messages: DataFrame) -> DataFrame:
     """Add ``ts`` and the readings of each JSON message, or the ``reason`` why it is unusable."""
     members = {"timestamp": "string", **dict.fromkeys(SENSOR_MEASURES, "variant")}
-    decoded = computed_once(messages, {"_object": json_object(F.col("value"), members)})
-    readings = {name: json_number(F.col("_object")[name]) for name in SENSOR_MEASURES}
-    typed = computed_once(decoded, {"ts": parse_clock(F.col("_object.timestamp")), **readings})
-    reason = F.when(F.isnull("_object"), "not_an_object").when(F.isnull("ts"), "bad_timestamp")
-    return typed.withColumn("reason", reason).drop("_object")
+    parsed = computed_once(messages, {"_parsed": parse_sealed(F.col("value"), members)})
+    body = unseal(F.col("_parsed"), F.col("value"))
+    opened = computed_once(parsed, {"_body": body})
+    readings = {name: json_number(F.col(f"_body.{name}")) for name in SENSOR_MEASURES}
+    typed = computed_once(opened, {"ts": parse_clock(F.col("_body.timestamp")), **readings})
+    reason = F.when(F.isnull("_body"), "not_an_object").when(F.isnull("ts"), "bad_timestamp")
+    return typed.withColumn("reason", reason).drop("_parsed", "_body")
 
 
 def to_sensor_messages(readings: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ SORTABLE_ROWS = 20_000
 _BY_MAGNITUDE = "nvl(int(signum(value) * (log2(abs(double(value))) + 1075) * 128), 0)"
 
 # An estimate is off by at most one rank in this many.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2500
 
 
 def finite_values(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.operators.numbering import number_rows
+from tilth.operators.numbering import number_mixed_groups
 
 
 def latest_per_key(
@@ -27,12 +27,12 @@ def signed_changes(
 ) -> DataFrame:
     """The rows that an upsert would add (``sign`` 1) and those it would overwrite (``sign`` -1).
 
-    ``stored`` may hold several versions of a key. Only the keys of ``incoming`` are settled; a
-    row that is no newer than the stored one changes nothing.
+    ``stored`` may hold several versions of a key and ``incoming`` holds one. Only the incoming
+    keys are settled; a row that is no newer than the stored one changes nothing.
     """
     others = [name for name in incoming.columns if name not in (*key, *version)]
     row = F.struct(*version, *others)
-    touched = stored.join(incoming.select(*key).distinct(), list(key), "left_semi")
+    touched = stored.join(incoming.select(*key), list(key), "left_semi")
     both = touched.withColumn("_stored", F.lit(True)).unionByName(
         incoming.withColumn("_stored", F.lit(False))
     )
@@ -47,5 +47,5 @@ def signed_changes(
 
 def write_history(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Every write with its ``write_no`` within its key, and whether it ``is_current``."""
-    numbered = number_rows(rows, version, by=key, number="write_no", group_size="_writes")
-    return numbered.withColumn("is_current", F.expr("write_no = _writes")).drop("_writes")
+    numbered = number_mixed_groups(rows, key, version, "write_no")
+    return numbered.withColumn("is_current", F.expr("write_no = group_size")).drop("group_size")

@@ -1,6 +1,6 @@
 """Typed tables that streams write to, batch by batch, without repeating a replayed batch."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tilth.operators.upserts import latest_per_key, signed_changes
 from tilth.records import ddl
 from tilth.sources.folders import Part, PartFolder
+from tilth.workspace import cached
 
 CASSANDRA_SCHEME = "cassandra://"
 _COMPACTED = "compacted-"
+_SCHEMA = "schema"
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class AppendTable:
         columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.fields.items()]
         empty = self.spark.range(0).selectExpr(*columns)
         if not self.folder.parts():
-            self.folder.add(empty.write.parquet, "schema")
+            self.folder.add(empty.write.parquet, _SCHEMA)
         elif (found := self.spark.read.parquet(self.folder.latest()).dtypes) != empty.dtypes:
             raise ValueError(f"{self.folder.path} holds {found}, not {empty.dtypes}")
 
@@ -60,6 +62,8 @@ class AppendTable:
         return self._scan(self.folder.parts())
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            raise FileNotFoundError(f"there is no table in {self.folder.path}")
         return self.spark.read.schema(ddl(self.spec.fields)).parquet(*(p.path for p in parts))
 
 
@@ -76,17 +80,25 @@ class KeyedTable(AppendTable):
         self.compact_after = compact_after
 
     def write(self, rows: DataFrame, tag: str) -> None:
-        super().write(self.spec.latest(rows), tag)
-        if len(self._current_parts()) > self.compact_after:
-            self.compact()
+        self._store(self.spec.latest(rows), tag)
+
+    def write_and_report(
+        self, rows: DataFrame, tag: str, report: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Upsert ``rows`` after ``report`` has seen which enter (``sign`` 1) and leave (-1)."""
+        with cached(self.spec.latest(rows)) as incoming:
+            if parts := self._current_parts():
+                key, version = self.spec.key, self.spec.version
+                reported = report(signed_changes(self._scan(parts), incoming, key, version))
+            else:
+                reported = report(incoming.withColumn("sign", F.lit(1)))
+            self._store(incoming, tag)
+        return reported
 
     def read(self) -> DataFrame:
-        return self.spec.latest(self._scan(self._current_parts()))
-
-    def changes(self, rows: DataFrame) -> DataFrame:
-        """What writing ``rows`` would do: rows that enter (``sign`` 1) and that leave (-1)."""
-        stored = self._scan(self._current_parts())
-        return signed_changes(stored, self.spec.conform(rows), self.spec.key, self.spec.version)
+        parts = self._current_parts()
+        rows = self._scan(parts or self.folder.parts())
+        return self.spec.latest(rows) if len(parts) > 1 else rows
 
     def compact(self) -> None:
         """Store the settled table as one part."""
@@ -94,8 +106,14 @@ class KeyedTable(AppendTable):
         if len(parts) > 1:
             self.folder.add(self.read().write.parquet, f"{_COMPACTED}{parts[-1].number}")
 
+    def _store(self, one_per_key: DataFrame, tag: str) -> None:
+        super().write(one_per_key, tag)
+        if len(self._current_parts()) >= self.compact_after:
+            self.compact()
+
     def _current_parts(self) -> list[Part]:
-        parts = self.folder.parts()
+        """The parts with rows that no compaction has absorbed."""
+        parts = [part for part in self.folder.parts() if part.tag != _SCHEMA]
         compacted = [at for at, part in enumerate(parts) if part.tag.startswith(_COMPACTED)]
         return parts[max(compacted, default=0) :]
 

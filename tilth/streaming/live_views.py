@@ -21,7 +21,6 @@ from tilth.sources.schemas import FARM_TABLE
 from tilth.sources.tables import Snapshot, TableSpec, ensure_table
 from tilth.streaming.farm import farm_lines
 from tilth.streaming.runner import Output, RunningJob, Shape, start
-from tilth.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -71,13 +70,14 @@ def maintain_view(
     published = Snapshot(spark, output)
 
     def refresh(batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            changes = drop_incomplete(current_lines.changes(batch), view.required)
+        def post_changes(changes: DataFrame) -> DataFrame:
             before = ledger.read() if ledger.exists() else None
-            # The ledger goes first, because its entries are read off the lines as they were.
-            after = ledger.write(post(before, changes, view.by, view.measures), tag)
-            current_lines.write(batch, tag)
-        totals = balances(after, view.by, view.measures)
+            counted = drop_incomplete(changes, view.required)
+            return ledger.write(post(before, counted, view.by, view.measures), tag)
+
+        # Each of the three writes is skipped on a replay if it has already been made.
+        posted = current_lines.write_and_report(batch, tag, post_changes)
+        totals = balances(posted, view.by, view.measures)
         published.write(view.present(totals) if view.present else totals, tag)
 
     accepted = spec.conform(accepted_farm_lines(farm_lines(spark, source, columns)))

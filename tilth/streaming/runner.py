@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tilth.sources.folders import Folder
 from tilth.workspace import cached
 
 # A sink takes a batch and a tag, which is the same whenever that batch is replayed.
@@ -16,8 +17,14 @@ Shape = Callable[[DataFrame], DataFrame]
 
 CONSOLE_ROWS = 5
 _POLL_SECONDS = 0.2
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -33,15 +40,24 @@ class Output:
     mode: str = "append"
     growing_state: bool = False
 
-    def deliver(self, batch: DataFrame, batch_id: int) -> None:
+
+class _Delivery:
+    """Hands each batch of one run of an output to its sinks."""
+
+    def __init__(self, output: Output, resumed: bool):
+        self.output = output
+        self.may_be_replay = resumed
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id comes from its checkpoint, so a new checkpoint cannot pass for a replay.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        has_state = self.growing_state or self.mode != "append"
-        with cached(batch) if has_state or len(self.sinks) > 1 else nullcontext():
-            if has_state:
-                # State advances only if the batch is computed, even when every sink skips it.
+        # Sinks skip a batch that they already have, but state advances only if it is computed.
+        compute_first = self.may_be_replay and self.output.mode != "append"
+        self.may_be_replay = False
+        with cached(batch) if compute_first or len(self.output.sinks) > 1 else nullcontext():
+            if compute_first:
                 batch.count()
-            for sink in self.sinks:
+            for sink in self.output.sinks:
                 sink(batch, f"{query_id}-{batch_id}")
 
 
@@ -94,24 +110,26 @@ def start(outputs: Sequence[Output], checkpoint: str, every: str | None = None)
 
 
 def _start_query(output: Output, checkpoint: str, every: str | None) -> StreamingQuery:
+    spark, state = output.stream.sparkSession, f"{checkpoint}/{output.name}"
+    delivery = _Delivery(output, resumed=bool(Folder(spark, state).names("offsets")))
     writer = (
         output.stream.writeStream.outputMode(output.mode)
-        .option("checkpointLocation", f"{checkpoint}/{output.name}")
+        .option("checkpointLocation", state)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(output.deliver)
+        .foreachBatch(delivery)
     )
-    with _state_on_disk(output.stream.sparkSession) if output.growing_state else nullcontext():
+    with _state_on_disk(spark) if output.growing_state else nullcontext():
         return writer.start()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give queries started in this block RocksDB state, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Give queries started in this block RocksDB state. The session's own settings prevail."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.operators.cleaning import drop_incomplete, mend_decimal_commas
+from tilth.operators.cleaning import drop_incomplete, first_sightings, mend_decimal_commas
 from tilth.operators.outliers import Fence, flag_outliers
 from tilth.operators.parsing import parse_messages, with_row_id
 from tilth.operators.profile import ESTIMATED_QUARTILES, MOMENTS, summarize
@@ -103,9 +103,10 @@ def clean_soil(
     spark: SparkSession, source: str, table: str, checkpoint: str, every: str | None = None
 ) -> RunningJob:
     """Append each distinct, complete soil sample once, however far apart its copies arrive."""
-    samples = complete_samples(soil_lines(spark, source)).dropDuplicates()
+    samples = first_sightings(complete_samples(soil_lines(spark, source)))
     sink = ensure_table(spark, table, CLEAN_SOIL_TABLE).write
-    return start([Output("soil_clean", samples, [sink], growing_state=True)], checkpoint, every)
+    output = Output("soil_clean", samples, [sink], "update", growing_state=True)
+    return start([output], checkpoint, every)
 
 
 def flag_soil_outliers(
