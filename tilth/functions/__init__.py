@@ -1 +1 @@
-"""Column expressions for reading text and numbers. All of them run inside the JVM."""
+"""Building blocks of the operators: column expressions, SQL constants and batch arithmetic."""

@@ -17,7 +17,8 @@ _FRACTION_ONLY = r"\A\s*+[+-]?\.\d++\s*+\z"
 def finite(number: Column | str) -> Column:
     """The number as a double, or null if it is NaN or infinite."""
     if isinstance(number, str):
-        number = F.expr(quoted(number))
+        column = f"double({quoted(number)})"
+        return F.expr(f"if(abs({column}) < double('inf'), {column}, NULL)")
     # The remainder by infinity keeps a finite number as it is and turns the others into NaN.
     # Unlike a condition it mentions the operand once, so a costly parse is not repeated.
     return F.nanvl(number % math.inf, F.lit(None))

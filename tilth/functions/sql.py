@@ -1,8 +1,14 @@
-"""Names and values spelled safely for SQL expressions and saved SQL transformers."""
+"""Names and values spelled safely for SQL expressions.
+
+Operators that repeat an expression for many columns write it as SQL text. Building the same
+expression from ``Column`` objects costs several calls into the JVM per node, which adds up to
+seconds for a wide table.
+"""
 
 import re
+from collections.abc import Iterable
 
-_PLAIN_TEXT = re.compile(r"(?:[^\W_]|[ .,-])*")
+_PLAIN_TEXT = re.compile(r"[\w .,-]*")
 
 
 def quoted(name: str) -> str:
@@ -20,3 +26,13 @@ def text_literal(text: str) -> str:
 def double_literal(number: float | None) -> str:
     """A double constant that keeps every bit of ``number``."""
     return "double(NULL)" if number is None else f"double('{float(number)!r}')"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """A constant array of strings, which may be empty."""
+    return f"CAST(array({', '.join(map(text_literal, texts))}) AS array<string>)"
+
+
+def double_array(numbers: Iterable[float]) -> str:
+    """A constant array of doubles, which may be empty."""
+    return f"CAST(array({', '.join(map(double_literal, numbers))}) AS array<double>)"

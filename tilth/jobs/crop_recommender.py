@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,84 +11,77 @@ from tilth.jobs.soil_preparation import cleaned_file_samples, prepare_samples, p
 from tilth.ml.crops import (
     CROP_FOREST,
     PREDICTED_LABEL,
+    SOIL_FEATURES,
+    CropModel,
     coded_features,
-    fit_crop_labels,
+    crop_labels,
     fit_crop_model,
-    fit_soil_scaler,
-    predict_crops,
+    label_code,
 )
-from tilth.ml.metrics import class_counts, classification_report
-from tilth.ml.store import load_model, save_model
+from tilth.ml.metrics import class_counts, classification_report, confusion_counts
+from tilth.ml.scaling import Scaler, fit_scaler
+from tilth.ml.store import newest_version, publish_model
 from tilth.ml.trees import Forest
-from tilth.operators.profile import table_info
-from tilth.operators.sampling import sample_rows, train_test_split
-from tilth.records import SOIL
+from tilth.operators.cleaning import is_complete
+from tilth.operators.sampling import SplitTable, sample_rows, train_test_split
+from tilth.operators.validation import complete_soil_samples
+from tilth.records import SOIL, SOIL_MEASURES
 from tilth.sources.datasets import read_as
 from tilth.sources.reports import Writer, as_table, publish_report
 from tilth.sources.schemas import SOIL_TABLE
-from tilth.sources.tables import Snapshot, open_table
-from tilth.streaming.soil import complete_samples
+from tilth.sources.tables import open_table
 from tilth.workspace import pin
 
 RELOAD_CHECK_ROWS = 5
 
 
 @dataclass(frozen=True)
-class CropTrial:
+class CropTrial(SplitTable):
     """Samples with their ``split``, and the model that learnt from the training part."""
 
-    samples: DataFrame
-    model: PipelineModel
+    model: CropModel
 
-    @property
-    def train(self) -> DataFrame:
-        return self.samples.where("split = 'train'")
-
-    @property
-    def test(self) -> DataFrame:
-        return self.samples.where("split = 'test'")
-
-    def test_counts(self) -> DataFrame:
-        """Per label, its ``support``, ``predicted`` and ``correct`` rows in the test set."""
-        return class_counts(predict_crops(self.model, self.test), "label", PREDICTED_LABEL)
+    def confusion(self) -> DataFrame:
+        """The test ``samples`` of each true and predicted label."""
+        return confusion_counts(self.model.predict(self.test), "label", PREDICTED_LABEL)
 
     def sections(self) -> dict[str, Writer]:
         """Report sections with the ``model``, its ``scores`` and the counts behind them."""
-        counts = pin(self.test_counts())
-        sizes = self.samples.groupBy("label").agg(F.count("*").alias("samples"))
-        code = fit_crop_labels(self.samples).code("label").alias("label_code")
-        labels = sizes.select("label", code, "samples").join(counts, "label", "left").fillna(0)
+        confusion = pin(self.confusion())
+        counts = class_counts(confusion)
         return {
             "model": self._save_and_check,
-            "labels": labels.write.parquet,
+            "labels": as_table(self._labels, counts),
             "scores": as_table(classification_report, counts),
+            "confusion": confusion.write.parquet,
         }
 
+    def _labels(self, test_counts: DataFrame) -> DataFrame:
+        """Every label with its code, its ``samples`` and its counts in the test set."""
+        sizes = self.rows.groupBy("label").agg(F.count("*").alias("samples"))
+        coded = sizes.select("label", label_code(crop_labels(self.rows)), "samples")
+        return coded.join(test_counts, "label", "left").fillna(0)
+
     def _save_and_check(self, path: str) -> None:
         """Save the model, and fail unless its reloaded copy scores some test rows alike."""
-        self.model.save(path)
+        spark = self.rows.sparkSession
+        self.model.save(spark, path)
         rows = sample_rows(self.test, SOIL.names, RELOAD_CHECK_ROWS)
-        before = predict_crops(self.model, rows).withColumnRenamed(PREDICTED_LABEL, "before")
-        both = predict_crops(load_model(rows.sparkSession, path), before).collect()
-        if any(row.before != row[PREDICTED_LABEL] for row in both):
-            raise RuntimeError(f"the model saved in {path} predicts differently: {both}")
+        both = CropModel.load(spark, path).predict(self.model.predict(rows, "saved"), "loaded")
+        if differing := [row for row in both.collect() if row.saved != row.loaded]:
+            raise RuntimeError(f"the model saved in {path} predicts differently: {differing}")
 
 
 def run_trial(survivors: DataFrame, key: Sequence[str], forest: Forest = CROP_FOREST) -> CropTrial:
     """Split prepared samples by their unique ``key`` and train on the larger part."""
-    samples = train_test_split(survivors, key)
-    return CropTrial(samples, fit_crop_model(samples.where("split = 'train'"), forest))
-
+    samples = SplitTable(train_test_split(survivors, key))
+    return CropTrial(samples.rows, fit_crop_model(samples.train, forest))
 
-def _training_sets(samples: DataFrame, scaled_on: DataFrame, carry: Sequence[str]) -> Writer:
-    """A section with the folders ``split=train`` and ``split=test``, each readable alone."""
 
-    def write(path: str) -> None:
-        labels, scaler = fit_crop_labels(samples), fit_soil_scaler(scaled_on)
-        coded = coded_features(samples, labels, scaler, [*carry, "split"])
-        coded.write.partitionBy("split").parquet(path)
-
-    return write
+def _write_sets(samples: DataFrame, scaler: Scaler, carry: Sequence[str], path: str) -> None:
+    """Write the folders ``split=train`` and ``split=test``, each of which is readable alone."""
+    coded = coded_features(samples, crop_labels(samples), scaler, [*carry, "split"])
+    coded.write.partitionBy("split").parquet(path)
 
 
 def build_crop_recommender(
@@ -102,8 +95,8 @@ def build_crop_recommender(
         "summary": as_table(prepared.summary),
         "label_counts": as_table(prepared.label_counts),
         "histograms": as_table(prepared.histograms),
-        "training_sets": _training_sets(trial.samples, trial.train, []),
-        "cleaned_info": as_table(table_info, prepared.cleaned),
+        "training_sets": partial(_write_sets, trial.rows, trial.model.forest.scaler, []),
+        "cleaned_info": as_table(prepared.cleaned_info),
         **prepared.exports(),
     }
     return publish_report(spark, output, sections)
@@ -114,7 +107,7 @@ def train_from_soil_table(
 ) -> str:
     """Train, test and save the classifier on the table that soil ingestion keeps."""
     stored = open_table(spark, table, SOIL_TABLE).read()
-    prepared = prepare_soil(complete_samples(stored).distinct())
+    prepared = prepare_soil(complete_soil_samples(stored).distinct())
     trial = run_trial(prepared.survivors, SOIL.names, Forest(depth=depth))
     return publish_report(spark, output, trial.sections())
 
@@ -122,7 +115,8 @@ def train_from_soil_table(
 def write_training_sets(spark: SparkSession, samples: str, output: str) -> str:
     """Publish coded training and test sets, standardised over all prepared samples."""
     survivors = prepare_samples(read_as(spark, samples, "soil_samples")).survivors
-    sets = _training_sets(train_test_split(survivors, ["seq"]), survivors, ["seq"])
+    split, scaler = train_test_split(survivors, ["seq"]), fit_scaler(survivors, SOIL_FEATURES)
+    sets = partial(_write_sets, split, scaler, ["seq"])
     return publish_report(spark, output, {"training_sets": sets})
 
 
@@ -131,13 +125,19 @@ def train_crop_model(
 ) -> str:
     """Train the classifier on all prepared samples, for use in production, and save it."""
     survivors = prepare_samples(read_as(spark, samples, "soil_samples")).survivors
-    return save_model(spark, fit_crop_model(survivors, Forest(depth=depth)), model)
-
-
-def recommend_crops(spark: SparkSession, plots: str, model: str, output: str) -> DataFrame:
-    """Store the crop that a saved classifier recommends for each plot with seven measures."""
-    scored = predict_crops(load_model(spark, model), read_as(spark, plots, "plot_samples"))
-    recommendations = scored.selectExpr(
-        "seq", f"{PREDICTED_LABEL} IS NOT NULL AS scored", f"{PREDICTED_LABEL} AS recommended_crop"
-    )
-    return Snapshot(spark, output).write(recommendations)
+    return publish_model(spark, fit_crop_model(survivors, Forest(depth=depth)), model)
+
+
+def recommend_crops(spark: SparkSession, plots: str, model: str, output: str) -> str:
+    """Publish as ``recommendations`` the crop that a saved classifier picks for each plot.
+
+    A plot that lacks one of the seven measures keeps its row, but is not ``scored``.
+    """
+    classifier = CropModel.load(spark, newest_version(spark, model))
+    rows = read_as(spark, plots, "plot_samples")
+    rows = rows.withColumn("scored", is_complete(rows, SOIL_MEASURES))
+    # Filling the gaps lets all plots pass in one scan; the crops of those with gaps are dropped.
+    predictions = classifier.predict(rows.fillna(0))
+    crop = F.when(F.col("scored"), F.col(PREDICTED_LABEL)).alias("recommended_crop")
+    recommendations = predictions.select("seq", "scored", crop)
+    return publish_report(spark, output, {"recommendations": recommendations.write.parquet})

@@ -1,13 +1,16 @@
-"""The questions asked of the farm table. Each takes farm records with their ``seq``."""
+"""The questions asked of the farm table."""
+
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.ml.yields import YIELD, encode_farms
+from tilth.ml.yields import encode_farms
 from tilth.operators import aggregates, profile
-from tilth.operators.cleaning import drop_incomplete
+from tilth.operators.cleaning import drop_incomplete, finite_or_null
 from tilth.operators.correlation import correlations
 from tilth.operators.density import DRAWING_TERMS, density_curves
+from tilth.operators.extremes import extreme_records
 from tilth.operators.histograms import automatic_bins, equal_bins, histograms, pair_histograms
 from tilth.operators.numbering import number_large_groups, number_rows
 from tilth.operators.sampling import sample_rows
@@ -15,11 +18,15 @@ from tilth.records import FARM, FARM_CATEGORIES, FARM_MEASURES, YIELD_AND_INPUTS
 from tilth.sources.datasets import read_as
 from tilth.sources.schemas import FARM_TABLE
 from tilth.sources.tables import is_ingested_table, open_table
+from tilth.workspace import in_parallel, materialize, pin
 
 HISTOGRAM_BINS = 10
 PREVIEW_ROWS = 10
 SCATTER_POINTS = 2000
 
+# How many bandwidths the curves of the scatter matrix run on beyond the values.
+TAIL_MARGIN = 3.0
+
 # How the table of extremes calls each measure.
 METRIC_NAMES = {
     "yield_tons": "yield",
@@ -31,119 +38,135 @@ METRIC_NAMES = {
 
 
 def read_farm_records(spark: SparkSession, table: str) -> DataFrame:
-    """Records from plain Parquet, or from the table that ingestion keeps, in order of writing."""
+    """Records with a ``seq``: from plain Parquet, or from ingestion's table in order of writing."""
     if not is_ingested_table(spark, table):
         return read_as(spark, table, "farm_records")
-    rows = open_table(spark, table, FARM_TABLE).read()
-    return number_rows(rows, FARM_TABLE.version).selectExpr("row_no AS seq", *FARM.names)
-
-
-def preview(records: DataFrame) -> DataFrame:
-    return profile.first_rows(records, ["seq"], PREVIEW_ROWS)
-
-
-def column_fill(records: DataFrame) -> DataFrame:
-    return profile.table_info(records.select(*FARM.names))
-
-
-def gaps_and_repeats(records: DataFrame) -> DataFrame:
-    return profile.gaps_and_repeats(records.select(*FARM.names))
-
-
-def distinct_counts(records: DataFrame) -> DataFrame:
-    return profile.distinct_counts(records.select(*FARM.names))
-
+    numbered = number_rows(open_table(spark, table, FARM_TABLE).read(), FARM_TABLE.version)
+    return materialize(numbered.selectExpr("row_no AS seq", *FARM.names))
 
-def numeric_summary(records: DataFrame) -> DataFrame:
-    return profile.describe(records, FARM_MEASURES)
 
+class FarmAnalysis:
+    """Farm records with their ``seq``. Each method answers one question with a table."""
 
-def category_shares(records: DataFrame) -> DataFrame:
-    return aggregates.category_shares(records, FARM_CATEGORIES)
+    def __init__(self, records: DataFrame):
+        self.records = records
 
+    @cached_property
+    def _tallies(self) -> DataFrame:
+        return aggregates.as_tallies(self.records, FARM_MEASURES)
 
-def extremes(records: DataFrame) -> DataFrame:
-    found = aggregates.extreme_records(records, list(METRIC_NAMES), "seq", ["crop_type"])
-    metric = F.concat_ws("_", "direction", "measure").alias("metric")
-    return found.replace(METRIC_NAMES, subset="measure").select(metric, "crop_type", "value", "seq")
+    @cached_property
+    def _summary(self) -> DataFrame:
+        return profile.summarize(self.records, FARM_MEASURES)
 
+    @cached_property
+    def _ranges(self) -> profile.Ranges:
+        return profile.value_ranges(self._summary)
 
-def farms_by_crop(records: DataFrame) -> DataFrame:
-    """Each crop's list of farm ids as numbered rows, since one list can outgrow any task."""
-    entries = records.select("crop_type", "seq", "farm_id")
-    numbered = number_large_groups(entries, ["crop_type"], ["seq"], "entry_no")
-    return numbered.select("crop_type", "entry_no", "farm_id")
+    def share_scans(self) -> None:
+        """Compute once what many questions need, so that they do not scan the records for it."""
+        merged = aggregates.merge_tallies(self._tallies, FARM_CATEGORIES, FARM_MEASURES)
+        scans = [partial(pin, merged), partial(pin, self._summary)]
+        self._tallies, self._summary = in_parallel(self.records.sparkSession, scans)
 
+    def preview(self) -> DataFrame:
+        return profile.first_rows(self.records, ["seq"], PREVIEW_ROWS)
 
-def area_by_crop(records: DataFrame) -> DataFrame:
-    totals = aggregates.totals_by(records, ["crop_type"], ["farm_area_acres"])
-    return totals.withColumnRenamed("farm_area_acres", "total_area_acres")
+    def column_fill(self) -> DataFrame:
+        return profile.table_info(self.records.drop("seq"))
 
+    def gaps_and_repeats(self) -> DataFrame:
+        return profile.gaps_and_repeats(self.records.drop("seq"))
 
-def irrigation_totals(records: DataFrame) -> DataFrame:
-    return aggregates.totals_by(records, ["irrigation_type"], YIELD_AND_INPUTS)
+    def distinct_counts(self) -> DataFrame:
+        return profile.distinct_counts(self.records.drop("seq"))
 
+    def numeric_summary(self) -> DataFrame:
+        return profile.with_quartiles(self._summary, self.records, FARM_MEASURES)
 
-def pesticide_use(records: DataFrame) -> DataFrame:
-    means = aggregates.means_by(records, ["crop_type", "season"], "pesticide_used_kg")
-    return means.withColumnsRenamed({"total": "total_pesticide_kg", "mean": "mean_pesticide_kg"})
+    def category_shares(self) -> DataFrame:
+        return aggregates.category_shares(self._tallies, FARM_CATEGORIES)
 
+    def extremes(self) -> DataFrame:
+        found = extreme_records(self.records, self._ranges, "seq", ["crop_type"])
+        named = found.replace(METRIC_NAMES, subset="measure")
+        metric = F.concat_ws("_", "direction", "measure").alias("metric")
+        return named.select(metric, "crop_type", "value", "seq")
 
-def fertilizer_use(records: DataFrame) -> DataFrame:
-    means = aggregates.means_by(records, ["crop_type", "soil_type"], "fertilizer_used_tons")
-    return means.drop("total").withColumnRenamed("mean", "mean_fertilizer_tons")
+    def farms_by_crop(self) -> DataFrame:
+        """Each crop's list of farm ids as numbered rows, since one list can outgrow any task."""
+        entries = self.records.select("crop_type", "seq", "farm_id")
+        numbered = number_large_groups(entries, ["crop_type"], ["seq"], "entry_no")
+        return numbered.select("crop_type", "entry_no", "farm_id")
 
+    def area_by_crop(self) -> DataFrame:
+        totals = aggregates.totals_by(self._tallies, ["crop_type"], ["farm_area_acres"])
+        return totals.withColumnRenamed("farm_area_acres", "total_area_acres")
 
-def _ranking(means: DataFrame, item: str, mean: str) -> DataFrame:
-    candidates = means.select("crop_type", item, mean)
-    return aggregates.highest_and_lowest(candidates, ["crop_type"], item, mean)
-
-
-def pesticide_ranking(records: DataFrame) -> DataFrame:
-    return _ranking(pesticide_use(records), "season", "mean_pesticide_kg")
-
+    def irrigation_totals(self) -> DataFrame:
+        return aggregates.totals_by(self._tallies, ["irrigation_type"], YIELD_AND_INPUTS)
 
-def fertilizer_ranking(records: DataFrame) -> DataFrame:
-    return _ranking(fertilizer_use(records), "soil_type", "mean_fertilizer_tons")
+    def pesticide_use(self) -> DataFrame:
+        means = aggregates.means_by(self._tallies, ["crop_type", "season"], "pesticide_used_kg")
+        names = {"total": "total_pesticide_kg", "mean": "mean_pesticide_kg"}
+        return means.withColumnsRenamed(names)
 
+    def fertilizer_use(self) -> DataFrame:
+        groups = ["crop_type", "soil_type"]
+        means = aggregates.means_by(self._tallies, groups, "fertilizer_used_tons")
+        return means.drop("total").withColumnRenamed("mean", "mean_fertilizer_tons")
 
-def measure_histograms(records: DataFrame) -> DataFrame:
-    return histograms(records, equal_bins(records, FARM_MEASURES, HISTOGRAM_BINS))
+    def pesticide_ranking(self) -> DataFrame:
+        return _ranking(self.pesticide_use(), "season", "mean_pesticide_kg")
 
+    def fertilizer_ranking(self) -> DataFrame:
+        return _ranking(self.fertilizer_use(), "soil_type", "mean_fertilizer_tons")
 
-def histogram_curves(records: DataFrame) -> DataFrame:
-    """Density curves, also ``scaled`` to the height of the histogram that they overlay."""
-    scaled = f"density * value_count * span / {HISTOGRAM_BINS} AS scaled"
-    curves = density_curves(records, FARM_MEASURES)
-    return curves.selectExpr("measure", "point", "x", "density", scaled)
+    def measure_histograms(self) -> DataFrame:
+        return histograms(self.records, equal_bins(self._ranges, HISTOGRAM_BINS))
 
+    def histogram_curves(self) -> DataFrame:
+        """Density curves, also ``scaled`` to the height of the histogram that they overlay."""
+        scaled = f"density * value_count * span / {HISTOGRAM_BINS} AS scaled"
+        curves = density_curves(self.records, FARM_MEASURES, summary=self._summary)
+        return curves.selectExpr("measure", "point", "x", "density", scaled)
 
-def season_histograms(records: DataFrame) -> DataFrame:
-    seasonal = drop_incomplete(records, ["season"])
-    return histograms(seasonal, automatic_bins(seasonal, YIELD_AND_INPUTS), by=["season"])
+    def season_histograms(self) -> DataFrame:
+        seasonal = drop_incomplete(self.records, ["season"])
+        return histograms(seasonal, automatic_bins(seasonal, YIELD_AND_INPUTS), by=["season"])
 
+    def season_curves(self) -> DataFrame:
+        curves = density_curves(self.records, YIELD_AND_INPUTS, by=["season"])
+        return curves.select("measure", "season", "point", "x", "density")
 
-def season_curves(records: DataFrame) -> DataFrame:
-    curves = density_curves(records, YIELD_AND_INPUTS, by=["season"])
-    return curves.select("measure", "season", "point", "x", "density")
+    def pair_distribution(self) -> DataFrame:
+        return pair_histograms(self.records, equal_bins(self._ranges, HISTOGRAM_BINS))
 
+    def diagonal_curves(self) -> DataFrame:
+        """The curves on the diagonal of the scatter matrix, which run out into their tails."""
+        curves = density_curves(
+            self.records,
+            FARM_MEASURES,
+            margin=TAIL_MARGIN,
+            terms=DRAWING_TERMS,
+            summary=self._summary,
+        )
+        return curves.select("measure", "point", "x", "bandwidth", "density")
 
-def pair_distribution(records: DataFrame) -> DataFrame:
-    return pair_histograms(records, equal_bins(records, FARM_MEASURES, HISTOGRAM_BINS))
+    def scatter_sample(self) -> DataFrame:
+        complete = drop_incomplete(self.records.select("seq", *FARM_MEASURES))
+        return sample_rows(complete, ["seq"], SCATTER_POINTS)
 
+    def encoded_table(self) -> DataFrame:
+        """The records as numbers. Each flags column names its indicators in its metadata."""
+        coded, encoding = encode_farms(finite_or_null(self.records, FARM_MEASURES), FARM_MEASURES)
+        flags = [encoding.flags(column) for column in FARM_CATEGORIES]
+        return coded.select("seq", F.col("farm_id").alias("farm_code"), *FARM_MEASURES, *flags)
 
-def diagonal_curves(records: DataFrame) -> DataFrame:
-    """The curves on the diagonal of the scatter matrix, which run out into their tails."""
-    curves = density_curves(records, FARM_MEASURES, margin=3.0, terms=DRAWING_TERMS)
-    return curves.select("measure", "point", "x", "bandwidth", "density")
+    def correlation_matrix(self) -> DataFrame:
+        return correlations(*encode_farms(self.records, FARM_MEASURES))
 
 
-def scatter_sample(records: DataFrame) -> DataFrame:
-    complete = drop_incomplete(records.select("seq", *FARM_MEASURES))
-    return sample_rows(complete, ["seq"], SCATTER_POINTS)
-
-
-def correlation_matrix(records: DataFrame) -> DataFrame:
-    encoded = encode_farms(records)
-    columns = {YIELD: YIELD, **encoded.features()}
-    return correlations(encoded.rows, {name: F.expr(sql) for name, sql in columns.items()})
+def _ranking(means: DataFrame, item: str, mean: str) -> DataFrame:
+    candidates = means.select("crop_type", item, mean)
+    return aggregates.highest_and_lowest(candidates, ["crop_type"], item, mean)

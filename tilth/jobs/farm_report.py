@@ -1,77 +1,73 @@
 """The farm report: profile, totals, rankings, distributions and correlations as tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tilth.jobs import farm_analysis as analysis
+from tilth.jobs.farm_analysis import FarmAnalysis, read_farm_records
 from tilth.records import YIELD_AND_INPUTS
 from tilth.sources.reports import as_table, publish_report
+from tilth.workspace import in_parallel
 
-# Each section is stored under its function's name. Those with the most passes start first.
+# Each section is stored under its method's name. Those with the most scans start first.
 SECTIONS = [
-    analysis.correlation_matrix,
-    analysis.season_histograms,
-    analysis.numeric_summary,
-    analysis.season_curves,
-    analysis.histogram_curves,
-    analysis.diagonal_curves,
-    analysis.farms_by_crop,
-    analysis.measure_histograms,
-    analysis.pair_distribution,
-    analysis.distinct_counts,
-    analysis.gaps_and_repeats,
-    analysis.category_shares,
-    analysis.extremes,
-    analysis.column_fill,
-    analysis.preview,
-    analysis.area_by_crop,
-    analysis.irrigation_totals,
-    analysis.pesticide_use,
-    analysis.fertilizer_use,
-    analysis.pesticide_ranking,
-    analysis.fertilizer_ranking,
+    FarmAnalysis.correlation_matrix,
+    FarmAnalysis.season_histograms,
+    FarmAnalysis.numeric_summary,
+    FarmAnalysis.season_curves,
+    FarmAnalysis.farms_by_crop,
+    FarmAnalysis.histogram_curves,
+    FarmAnalysis.diagonal_curves,
+    FarmAnalysis.distinct_counts,
+    FarmAnalysis.gaps_and_repeats,
+    FarmAnalysis.measure_histograms,
+    FarmAnalysis.pair_distribution,
+    FarmAnalysis.extremes,
+    FarmAnalysis.column_fill,
+    FarmAnalysis.preview,
+    FarmAnalysis.category_shares,
+    FarmAnalysis.area_by_crop,
+    FarmAnalysis.irrigation_totals,
+    FarmAnalysis.pesticide_use,
+    FarmAnalysis.fertilizer_use,
+    FarmAnalysis.pesticide_ranking,
+    FarmAnalysis.fertilizer_ranking,
 ]
 
+_MOST_OR_LEAST = "if(direction = 'highest', 'most', 'least')"
+_TOTAL_PER_MEASURE = ", ".join(f"'{name}', {name}" for name in YIELD_AND_INPUTS)
+
+# The sections that hold headline figures, with SQL for the headline's section, item, detail, value.
+HEADLINES = {
+    "category_shares": ["'records'", "column_name", "category", "double(records)"],
+    "numeric_summary": ["'mean'", "measure", "''", "mean"],
+    "area_by_crop": ["'area'", "crop_type", "''", "total_area_acres"],
+    "irrigation_totals": ["'irrigation'", "irrigation_type", f"explode(map({_TOTAL_PER_MEASURE}))"],
+    "pesticide_use": ["'pesticide'", "crop_type", "season", "total_pesticide_kg"],
+    "fertilizer_ranking": [
+        f"{_MOST_OR_LEAST} || '_fertilizer'",
+        *("crop_type", "soil_type", "mean_fertilizer_tons"),
+    ],
+    "pesticide_ranking": [
+        f"{_MOST_OR_LEAST} || '_pesticide'",
+        *("crop_type", "season", "mean_pesticide_kg"),
+    ],
+}
+
 
 def write_farm_report(spark: SparkSession, table: str, output: str) -> str:
     """Publish the whole analysis of a stored farm table, one Parquet table per section."""
-    records = analysis.read_farm_records(spark, table)
-    sections = {section.__name__: as_table(section, records) for section in SECTIONS}
+    analysis = FarmAnalysis(read_farm_records(spark, table))
+    analysis.share_scans()
+    sections = {section.__name__: as_table(section, analysis) for section in SECTIONS}
     return publish_report(spark, output, sections)
 
 
 def headline_figures(spark: SparkSession, edition: str) -> DataFrame:
     """The main figures of a written report as ``section``, ``item``, ``detail`` and ``value``."""
 
-    def stored(section) -> DataFrame:
-        return spark.read.parquet(f"{edition}/{section.__name__}")
-
-    def ranking(topic: str):
-        return F.expr(f"if(direction = 'highest', 'most_{topic}', 'least_{topic}')")
+    def figures(section: str) -> DataFrame:
+        return spark.read.parquet(f"{edition}/{section}").selectExpr(*HEADLINES[section])
 
-    nothing = F.lit("")
-    irrigation = stored(analysis.irrigation_totals).unpivot(
-        "irrigation_type", YIELD_AND_INPUTS, "measure", "total"
-    )
-    figures = [
-        stored(analysis.numeric_summary).select(F.lit("mean"), "measure", nothing, "mean"),
-        stored(analysis.category_shares).select(
-            F.lit("records"), "column_name", "category", F.col("records").cast("double")
-        ),
-        stored(analysis.area_by_crop).select(
-            F.lit("area"), "crop_type", nothing, "total_area_acres"
-        ),
-        irrigation.select(F.lit("irrigation"), "*"),
-        stored(analysis.pesticide_use).select(
-            F.lit("pesticide"), "crop_type", "season", "total_pesticide_kg"
-        ),
-        stored(analysis.fertilizer_ranking).select(
-            ranking("fertilizer"), "crop_type", "soil_type", "mean_fertilizer_tons"
-        ),
-        stored(analysis.pesticide_ranking).select(
-            ranking("pesticide"), "crop_type", "season", "mean_pesticide_kg"
-        ),
-    ]
-    return reduce(DataFrame.union, figures).toDF("section", "item", "detail", "value")
+    parts = in_parallel(spark, [partial(figures, section) for section in HEADLINES])
+    return reduce(DataFrame.union, parts).toDF("section", "item", "detail", "value")

@@ -1,6 +1,5 @@
 """From laboratory files or stored samples to distinct samples without outliers."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,15 +9,15 @@ from pyspark.sql import functions as F
 from tilth.operators.cleaning import drop_incomplete, first_copies, mend_decimal_commas
 from tilth.operators.histograms import equal_bins, histograms
 from tilth.operators.numbering import number_rows
-from tilth.operators.outliers import Fence, fence_audit, fit_fences, is_within, within_fences
+from tilth.operators.outliers import Fence, fence_audit, fit_fences, is_within
 from tilth.operators.parsing import parse_file_lines
-from tilth.operators.profile import describe
-from tilth.operators.quantiles import estimated_quantiles, exact_quantiles
+from tilth.operators.profile import describe, summarize, table_info, value_ranges
+from tilth.operators.quantiles import QuantileFinder, estimated_quantiles, exact_quantiles
 from tilth.records import SOIL, SOIL_MEASURES
 from tilth.sources.datasets import read_as
 from tilth.sources.delimited import read_lines, write_export
 from tilth.sources.reports import Writer, as_table, publish_report
-from tilth.workspace import cached, pin
+from tilth.workspace import cached, materialize
 
 SOIL_HISTOGRAM_BINS = 30
 _FITS = f"field_count <= {len(SOIL.fields)}"
@@ -33,7 +32,10 @@ class PreparedSoil:
 
     @property
     def survivors(self) -> DataFrame:
-        return within_fences(self.cleaned, self.fences)
+        return self.cleaned.where(is_within(self.fences))
+
+    def cleaned_info(self) -> DataFrame:
+        return table_info(self.cleaned.select(*SOIL.names))
 
     def audit(self) -> DataFrame:
         return fence_audit(self.cleaned, self.fences)
@@ -42,7 +44,8 @@ class PreparedSoil:
         return describe(self.survivors, SOIL_MEASURES)
 
     def histograms(self) -> DataFrame:
-        bins = equal_bins(self.survivors, SOIL_MEASURES, SOIL_HISTOGRAM_BINS)
+        ranges = value_ranges(summarize(self.survivors, SOIL_MEASURES))
+        bins = equal_bins(ranges, SOIL_HISTOGRAM_BINS)
         return histograms(self.survivors, bins).withColumnRenamed("records", "samples")
 
     def label_counts(self) -> DataFrame:
@@ -60,10 +63,10 @@ class PreparedSoil:
         }
 
 
-def prepare_soil(cleaned: DataFrame, quantiles: Callable = exact_quantiles) -> PreparedSoil:
+def prepare_soil(cleaned: DataFrame, quantiles: QuantileFinder = exact_quantiles) -> PreparedSoil:
     """Fit the fences of the seven measures on distinct, complete samples."""
-    pinned = pin(cleaned)
-    return PreparedSoil(pinned, fit_fences(pinned, SOIL_MEASURES, quantiles=quantiles))
+    stored = materialize(cleaned)
+    return PreparedSoil(stored, fit_fences(stored, SOIL_MEASURES, quantiles=quantiles))
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return first_copies(drop_incomplete(samples), "seq")
 
 
-def prepare_samples(samples: DataFrame, quantiles: Callable = exact_quantiles) -> PreparedSoil:
+def prepare_samples(samples: DataFrame, quantiles: QuantileFinder = exact_quantiles) -> PreparedSoil:
     """Clean stored samples and fit their fences."""
     return prepare_soil(distinct_samples(samples).drop("copies"), quantiles)
 

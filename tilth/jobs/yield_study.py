@@ -1,18 +1,11 @@
 """Comparing yield models, and training the one that scores the farm feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tilth.jobs.farm_analysis import read_farm_records
-from tilth.ml.store import save_model
-from tilth.ml.yields import (
-    STANDARD_MODELS,
-    THOROUGH_MODELS,
-    compare_yield_models,
-    fit_live_yield_model,
-    fit_yield_models,
-    prepare_yield_data,
-)
-from tilth.sources.tables import Snapshot
+from tilth.ml.store import publish_model
+from tilth.ml.yields import STANDARD_MODELS, THOROUGH_MODELS, fit_linear_yield, prepare_yield_data
+from tilth.sources.reports import publish_report
 
 
 def study_yield(
@@ -21,18 +14,21 @@ def study_yield(
     output: str,
     thorough: bool = False,
     without_farm_code: bool = False,
-) -> DataFrame:
-    """Train five yield models on one split of a stored farm table and publish their scores.
+) -> str:
+    """Train five yield models on one split of a stored farm table and publish their ``scores``.
 
     The best model is chosen on the test set, so its score is slightly optimistic. ``thorough``
     trains far larger ensembles.
     """
-    learners = THOROUGH_MODELS if thorough else STANDARD_MODELS
     data = prepare_yield_data(read_farm_records(spark, table), not without_farm_code)
-    models = fit_yield_models(data, learners)
-    return Snapshot(spark, output).write(compare_yield_models(data, models, list(learners)))
+    models = data.fit(THOROUGH_MODELS if thorough else STANDARD_MODELS)
+    return publish_report(spark, output, {"scores": data.compare(models).write.parquet})
 
 
 def train_yield_model(spark: SparkSession, table: str, model: str) -> str:
-    """Fit least squares on a stored farm table and save it with its categories."""
-    return save_model(spark, fit_live_yield_model(read_farm_records(spark, table)), model)
+    """Fit least squares on a stored farm table and save it with its categories.
+
+    The farm id is no feature, so the model also serves farms that the table does not hold.
+    """
+    fitted = fit_linear_yield(read_farm_records(spark, table), use_farm_code=False)
+    return publish_model(spark, fitted, model)

@@ -1,18 +1,24 @@
 """Simple predictions that a trained model has to beat."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tilth.functions.sql import double_literal
+from tilth.functions.blocks import nearest_centres
 from tilth.ml.crops import PREDICTED_LABEL
-from tilth.ml.encoding import MAX_CATEGORIES
-from tilth.ml.yields import YIELD
-from tilth.operators.aggregates import totals_by
+from tilth.operators.aggregates import as_tallies, totals_by
 from tilth.operators.lookups import Lookup
-from tilth.records import SOIL_MEASURES
+from tilth.records import SOIL_MEASURES, YIELD
+from tilth.workspace import materialize
 
 YIELD_BASELINES = ["overall_mean", "crop_mean", "crop_rate"]
 
+# Tasks are sent this many label means at a time. More labels take more scans.
+MEANS_PER_SCAN = 1024
+
 
 def baseline_yields(records: DataFrame) -> DataFrame:
     """The yield of complete farm records beside three predictions of it.
@@ -20,10 +26,11 @@ def baseline_yields(records: DataFrame) -> DataFrame:
     They are the mean of all records, the mean of the record's crop, and the record's area times
     the yield per acre of its crop.
     """
-    totals = totals_by(records, ["crop_type"], [YIELD, "farm_area_acres"])
+    measures = [YIELD, "farm_area_acres"]
+    totals = totals_by(as_tallies(records, measures), ["crop_type"], measures)
     crops = Lookup(totals.toDF("crop_type", "records", "crop_yield", "crop_area"), ["crop_type"])
     overall = crops.table.agg(F.sum("crop_yield") / F.sum("records")).scalar()
-    return crops.attach(records.select("crop_type", YIELD, "farm_area_acres")).select(
+    return crops.attach(records.select("crop_type", *measures)).select(
         YIELD,
         overall.alias("overall_mean"),
         F.expr("crop_yield / records AS crop_mean"),
@@ -36,21 +43,24 @@ def nearest_mean_crops(samples: DataFrame) -> DataFrame:
 
     Distances are Euclidean, with each measure in units of its population deviation.
     """
-    means = samples.groupBy("label").agg(*map(F.avg, SOIL_MEASURES))
-    centres = means.orderBy("label").take(MAX_CATEGORIES + 1)
-    if len(centres) > MAX_CATEGORIES:
-        raise ValueError(f"the samples hold more than {MAX_CATEGORIES} labels")
-    if not centres:
-        return samples.withColumn(PREDICTED_LABEL, F.col("label"))
     deviations = samples.agg(*map(F.stddev_pop, SOIL_MEASURES)).first()
+    scales = np.array([deviation or 1.0 for deviation in deviations])
+    means = samples.groupBy("label").agg(F.array(*map(F.avg, SOIL_MEASURES)).alias("centre"))
+
+    scored = samples.withColumn("_nearest", F.expr("CAST(NULL AS struct<distance double, label string>)"))
+    while some := means.orderBy("label").take(MEANS_PER_SCAN):
+        scored = scored.withColumn("_nearest", F.least("_nearest", _nearest_of(some, scales)))
+        if len(some) < MEANS_PER_SCAN:
+            break
+        scored, means = materialize(scored), means.where(F.col("label") > some[-1].label)
+    return scored.select(*samples.columns, F.col("_nearest.label").alias(PREDICTED_LABEL))
+
+
+def _nearest_of(means: Sequence[Row], scales: np.ndarray) -> Column:
+    centres, labels = np.array([mean.centre for mean in means]), [mean.label for mean in means]
+
+    @F.arrow_udf("distance double, label string")
+    def nearest(*measures: pa.Array) -> pa.Array:
+        return nearest_centres(measures, centres, scales, labels)
 
-    gaps = [
-        f"(({name} - centre[{at}]) / {double_literal(deviation or 1)})"
-        for at, (name, deviation) in enumerate(zip(SOIL_MEASURES, deviations))
-    ]
-    points = ", ".join(f"array({', '.join(map(double_literal, row[1:]))})" for row in centres)
-    distances = f"transform(array({points}), centre -> {' + '.join(f'{g} * {g}' for g in gaps)})"
-    nearest = F.expr("int(array_position(_distances, array_min(_distances)))")
-    label = F.element_at(F.lit([row.label for row in centres]), nearest)
-    measured = samples.withColumn("_distances", F.expr(distances))
-    return measured.withColumn(PREDICTED_LABEL, label).drop("_distances")
+    return nearest(*SOIL_MEASURES)

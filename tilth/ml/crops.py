@@ -1,59 +1,79 @@
 """Recommending a crop from the soil and weather of a plot."""
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.ml.encoding import Vocabulary, fit_vocabulary
+from tilth.functions.sql import text_array
 from tilth.ml.scaling import Scaler, fit_scaler
-from tilth.ml.trees import TARGET, Forest, no_prediction, training_vectors
-from tilth.operators.cleaning import is_complete
+from tilth.ml.store import read_document, write_document
+from tilth.ml.trees import Forest, TrainingSet, TreeModel
+from tilth.operators.encoding import Encoding, category_code, sorted_categories
 from tilth.records import SOIL, SOIL_MEASURES
+from tilth.workspace import in_parallel
 
 PREDICTED_LABEL = "predicted_label"
+SOIL_FEATURES = Encoding(SOIL_MEASURES)
 CROP_FOREST = Forest()
 
 
-def fit_soil_scaler(samples: DataFrame) -> Scaler:
-    return fit_scaler(samples, {name: name for name in SOIL_MEASURES})
+@dataclass(frozen=True)
+class CropModel:
+    """A forest with its scaling and label names, so it needs no training data once it is saved."""
 
+    forest: TreeModel
+    labels: Sequence[str]
 
-def fit_crop_labels(samples: DataFrame) -> Vocabulary:
-    return fit_vocabulary(samples, ["label"])
+    def predict(self, rows: DataFrame, output: str = PREDICTED_LABEL) -> DataFrame:
+        """Add a crop to rows with seven finite measures. It is null if nothing was learnt."""
+        if not self.labels:
+            return rows.withColumn(output, F.lit(None).cast("string"))
+        name = F.expr(f"{text_array(self.labels)}[_class]").alias(output)
+        return self.forest.vote(rows, "_class").select(*rows.columns, name)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store ``figures`` as JSON, and each grove of the forest in MLlib's own format."""
+        groves, scaler = self.forest.ensembles, asdict(self.forest.scaler)
+        figures = {"labels": self.labels, "scaler": scaler, "groves": len(groves)}
+        writes = [partial(grove.save, f"{path}/grove-{at}") for at, grove in enumerate(groves)]
+        in_parallel(spark, [*writes, partial(write_document, spark, f"{path}/figures", figures)])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CropModel":
+        figures = read_document(spark, f"{path}/figures")
+        reads = [
+            partial(RandomForestClassificationModel.load, f"{path}/grove-{at}")
+            for at in range(figures["groves"])
+        ]
+        forest = TreeModel(Scaler.from_document(figures["scaler"]), in_parallel(spark, reads))
+        return cls(forest, figures["labels"])
+
+
+def crop_labels(samples: DataFrame) -> list[str]:
+    return sorted_categories(samples, ["label"])["label"]
+
+
+def label_code(labels: Sequence[str]) -> Column:
+    return F.expr(category_code("label", labels)).alias("label_code")
 
 
 def coded_features(
-    samples: DataFrame, labels: Vocabulary, scaler: Scaler, carry: Sequence[str] = ()
+    samples: DataFrame, labels: Sequence[str], scaler: Scaler, carry: Sequence[str] = ()
 ) -> DataFrame:
     """``carry``, the ``label_code`` and each standardised measure as a ``z_`` column."""
-    scaled = [F.expr(sql).alias(f"z_{name}") for name, sql in scaler.scaled.items()]
-    return samples.select(*carry, labels.code("label").alias("label_code"), *scaled)
-
-
-def fit_crop_model(samples: DataFrame, forest: Forest = CROP_FOREST) -> PipelineModel:
-    """Train the classifier on distinct, complete samples.
-
-    The model goes from raw measures to a crop's name in ``predicted_label``. It holds its own
-    scaling and label names, so it needs no training data once it is saved.
-    """
-    scaler = fit_soil_scaler(samples)
-    if not scaler.rows:
-        return PipelineModel([no_prediction(PREDICTED_LABEL, "string")])
-    labels = fit_crop_labels(samples)
-    names = list(labels.categories["label"])
-    # Stating the number of classes saves MLlib a pass, and lifts its limit of 100 guessed ones.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(names), 2)}}
-    target = labels.code("label").cast("double").alias(TARGET, metadata=classes)
-    vectors = training_vectors(samples, scaler, target, SOIL.names)
-    classifier = forest.classifier("_class").fit(vectors)
-    naming = IndexToString(inputCol="_class", outputCol=PREDICTED_LABEL, labels=names)
-    return PipelineModel([*scaler.stages(), classifier, naming])
-
-
-def predict_crops(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``rows`` with their ``predicted_label``, which is null unless all seven measures are finite."""
-    prediction = F.when(is_complete(rows, SOIL_MEASURES), F.col(PREDICTED_LABEL))
-    return model.transform(rows).select(*rows.columns, prediction.alias(PREDICTED_LABEL))
+    scaled = [F.expr(f"{scaler.measure(name)} AS z_{name}") for name in SOIL_MEASURES]
+    return samples.select(*carry, label_code(labels), *scaled)
+
+
+def fit_crop_model(samples: DataFrame, forest: Forest = CROP_FOREST) -> CropModel:
+    """Train the classifier on distinct, complete samples."""
+    steps = [partial(fit_scaler, samples, SOIL_FEATURES), partial(crop_labels, samples)]
+    scaler, labels = in_parallel(samples.sparkSession, steps)
+    if not labels:
+        return CropModel(TreeModel(scaler, []), [])
+    training = TrainingSet(samples, SOIL.names, scaler.rows, scaler, label_code(labels))
+    return CropModel(forest.fit_classifier(training, len(labels)), labels)

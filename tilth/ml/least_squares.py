@@ -4,58 +4,90 @@ Indicators often do: a crop that grows in one season only repeats that season's
 falls back to an iterative solver whose weights are neither precise nor unique.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.sql import double_literal, quoted
+from tilth.functions.sql import double_array, double_literal
 from tilth.ml.scaling import Scaler
+from tilth.ml.store import read_document, write_document
 from tilth.operators.correlation import pair_moments
+from tilth.operators.encoding import Encoding
 
 # Directions with less than this share of the strongest one's variance are rounding noise.
 RANK_TOLERANCE = 1e-13
 
 
 @dataclass(frozen=True)
-class LinearFit:
-    """An intercept and one weight per standardised feature."""
+class LinearModel:
+    """An intercept and a weight per standardised feature. Without training rows, no intercept."""
 
     scaler: Scaler
-    intercept: float
+    intercept: float | None
     weights: Mapping[str, float]
 
-    def stage(self, output: str, condition: str = "true") -> SQLTransformer:
-        """A pipeline stage that predicts where ``condition`` holds and no feature is null."""
-        terms = [double_literal(self.intercept)] + [
-            f"{double_literal(weight)} * ({self.scaler.scaled[name]})"
-            for name, weight in self.weights.items()
-        ]
-        prediction = f"if({condition}, {_balanced_sum(terms)}, NULL) AS {quoted(output)}"
-        return SQLTransformer(statement=f"SELECT *, {prediction} FROM __THIS__")
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the prediction, which is null if a feature is null or a category is unknown."""
+        encoding = self.scaler.encoding
+        terms = [double_literal(self.intercept)]
+        for name in encoding.measures:
+            terms.append(f"{double_literal(self.weights[name])} * {self.scaler.measure(name)}")
+        for column in encoding.categories:
+            terms.append(f"{double_array(self._effects(column))}[{encoding.code(column)}]")
+        return rows.withColumn(output, F.expr(" + ".join(terms)))
 
+    def _effects(self, column: str) -> list[float]:
+        """What all indicators of a column add to the prediction, for each of its categories."""
+        first, steps = 0.0, [0.0]
+        for name in self.scaler.encoding.indicators(column):
+            off, on = self.scaler.levels(name)
+            first += self.weights[name] * off
+            steps.append(self.weights[name] * (on - off))
+        return [first + step for step in steps]
 
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """A sum that nests only logarithmically deep, however many indicators there are."""
-    if len(terms) <= 8:
-        return " + ".join(terms)
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])}) + ({_balanced_sum(terms[half:])})"
+    def terms(self, spark: SparkSession) -> DataFrame:
+        """The ``weight`` of each ``term``: the intercept and every feature."""
+        terms = {"intercept": self.intercept, **self.weights} if self.scaler.rows else {}
+        zipped = F.arrays_zip(
+            F.lit(list(terms)).cast("array<string>").alias("term"),
+            F.expr(double_array(terms.values())).alias("weight"),
+        )
+        return spark.range(1, numPartitions=1).select(F.inline(zipped))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_document(spark, path, asdict(self))
 
-def fit_least_squares(rows: DataFrame, scaler: Scaler, target: str) -> LinearFit:
-    """Fit ``target`` on at least one complete row; among equal fits, take the smallest weights.
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        document = read_document(spark, path)
+        return cls(**{**document, "scaler": Scaler.from_document(document["scaler"])})
 
-    Spark reduces the rows to a covariance matrix in one scan. Only that is solved locally.
+
+def fit_least_squares(rows: DataFrame, encoding: Encoding, target: str) -> LinearModel:
+    """Fit ``target`` on complete rows; among equally good fits, take the smallest weights.
+
+    Spark reduces the rows to a covariance matrix in one scan, which gives the scaling as well.
+    Only that matrix is solved locally.
     """
-    columns = [*map(F.expr, scaler.scaled.values()), F.col(target)]
-    means, products = np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
-    for pair in pair_moments(rows, columns).select("x", "y", "x_mean", "products").collect():
+    with_target = replace(encoding, measures=[target, *encoding.measures])
+    width = len(with_target.names)
+    pairs = pair_moments(rows, with_target).fillna(0.0).collect()
+    means, products = np.zeros(width), np.zeros((width, width))
+    for pair in pairs:
         means[pair.x] = pair.x_mean
         products[pair.x, pair.y] = products[pair.y, pair.x] = pair.products
-    weights = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=RANK_TOLERANCE)[0]
-    intercept = float(means[-1] - weights @ means[:-1])
-    return LinearFit(scaler, intercept, dict(zip(scaler.scaled, weights.tolist())))
+
+    count = pairs[0].records
+    scales = np.sqrt(products.diagonal()[1:] / max(count, 1))
+    scales[scales == 0] = 1
+    among_features = products[1:, 1:] / np.outer(scales, scales)
+    weights = np.linalg.lstsq(among_features, products[0, 1:] / scales, rcond=RANK_TOLERANCE)[0]
+
+    def by_name(figures: np.ndarray) -> dict[str, float]:
+        return dict(zip(encoding.names, figures.tolist()))
+
+    scaler = Scaler(encoding, by_name(means[1:]), by_name(scales), count)
+    return LinearModel(scaler, float(means[0]) if count else None, by_name(weights))

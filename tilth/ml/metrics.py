@@ -53,12 +53,13 @@ def confusion_counts(predictions: DataFrame, truth: str, predicted: str) -> Data
     return predictions.groupBy(truth, predicted).agg(F.count("*").alias("samples"))
 
 
-def class_counts(predictions: DataFrame, truth: str, predicted: str) -> DataFrame:
+def class_counts(confusion: DataFrame) -> DataFrame:
     """Per ``label``, how often it is true (``support``), ``predicted``, and both (``correct``)."""
-    as_truth = f"{truth}, samples, 0L, if({truth} = {predicted}, samples, 0)"
-    as_prediction = f"{predicted}, 0L, samples, 0L"
-    sides = confusion_counts(predictions, truth, predicted).selectExpr(
-        f"stack(2, {as_truth}, {as_prediction}) AS (label, support, predicted, correct)"
+    sides = confusion.toDF("truth", "prediction", "samples").selectExpr(
+        """stack(2,
+            truth, samples, 0L, if(truth = prediction, samples, 0),
+            prediction, 0L, samples, 0L
+        ) AS (label, support, predicted, correct)"""
     )
     totals = [F.sum(name).alias(name) for name in ("support", "predicted", "correct")]
     return sides.where("label IS NOT NULL").groupBy("label").agg(*totals)

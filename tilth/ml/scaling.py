@@ -1,50 +1,87 @@
-"""Standardising features by their mean and population deviation."""
+"""Standardising features by their mean and population deviation.
 
+MLlib's own scaler divides by the sample deviation and zeroes a constant feature on new rows.
+"""
+
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.sql import double_literal
-
-FEATURES = "features"
+from tilth.functions.sql import double_literal, quoted, text_literal
+from tilth.operators.encoding import Encoding
 
 
 @dataclass(frozen=True)
 class Scaler:
-    """SQL for each standardised feature, by name, and the number of rows it was fitted on."""
+    """The centre and scale of each feature by name, and the number of rows that they come from."""
 
-    scaled: Mapping[str, str]
+    encoding: Encoding
+    centres: Mapping[str, float]
+    scales: Mapping[str, float]
     rows: int
 
-    def stages(self) -> list[Transformer]:
-        """Stock pipeline stages that add the vector ``features``, so any Spark can load them."""
-        columns = {f"_feature_{at}": sql for at, sql in enumerate(self.scaled.values())}
-        selected = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
-        return [
-            SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
-            VectorAssembler(inputCols=list(columns), outputCol=FEATURES, handleInvalid="keep"),
-        ]
+    @classmethod
+    def from_document(cls, document: Mapping) -> "Scaler":
+        return cls(**{**document, "encoding": Encoding(**document["encoding"])})
+
+    def measure(self, name: str) -> str:
+        """SQL for a standardised measure."""
+        centre, scale = double_literal(self.centres[name]), double_literal(self.scales[name])
+        return f"(({quoted(name)} - {centre}) / {scale})"
+
+    def levels(self, indicator: str) -> tuple[float, float]:
+        """What 0 and 1 become in a standardised indicator."""
+        centre, scale = self.centres[indicator], self.scales[indicator]
+        return (0 - centre) / scale, (1 - centre) / scale
 
+    def array(self) -> Column:
+        """The standardised features of a complete row, in the order of the encoding."""
+        features = [self.measure(name) for name in self.encoding.measures]
+        for column in self.encoding.categories:
+            for name, category in self.encoding.indicators(column).items():
+                off, on = map(double_literal, self.levels(name))
+                features.append(f"if({quoted(column)} = {text_literal(category)}, {on}, {off})")
+        return F.expr(f"array({', '.join(features)})")
 
-def fit_scaler(rows: DataFrame, features: Mapping[str, str]) -> Scaler:
-    """Centre and scale SQL expressions over ``rows``. A constant one is only centred.
+    def vector(self) -> Column:
+        """The same features as the input of an MLlib model."""
+        return array_to_vector(self.array())
 
-    MLlib's own scaler divides by the sample deviation and zeroes a constant feature on new rows.
+
+def fit_scaler(rows: DataFrame, encoding: Encoding) -> Scaler:
+    """Centre and scale the features of complete rows in one scan. A constant is only centred.
+
+    An indicator's figures follow from its category's share, so indicators are never spelled out.
     """
-    values = ", ".join(f"double({sql})" for sql in features.values())
-    cells = rows.selectExpr(f"posexplode(array({values})) AS (place, value)")
-    figures = cells.groupBy("place").agg(
-        F.count("*").alias("rows"),
-        F.expr("if(stddev_pop(value) = 0, min(value), avg(value)) AS centre"),
-        F.expr("if(stddev_pop(value) = 0, 1, stddev_pop(value)) AS scale"),
+    cells = [f"struct(0L AS code, double({quoted(name)}) AS value)" for name in encoding.measures]
+    cells += [f"struct({encoding.code(name)} AS code, 1D AS value)" for name in encoding.categories]
+    figures = (
+        rows.selectExpr(f"posexplode(array({', '.join(cells)})) AS (place, cell)")
+        .groupBy("place", "cell.code")
+        .agg(
+            F.count("*").alias("rows"),
+            F.stddev_pop("cell.value").alias("deviation"),
+            F.avg("cell.value").alias("mean"),
+            F.min("cell.value").alias("least"),
+        )
     )
-    fitted = {row.place: row for row in figures.collect()}
-    scaled = {}
-    for place, (name, sql) in enumerate(features.items()):
-        centre, scale = (fitted[place].centre, fitted[place].scale) if fitted else (0, 1)
-        scaled[name] = f"(({sql}) - {double_literal(centre)}) / {double_literal(scale)}"
-    return Scaler(scaled, fitted[0].rows if fitted else 0)
+    found = {(row.place, row.code): row for row in figures.collect()}
+    centres, scales = dict.fromkeys(encoding.names, 0.0), dict.fromkeys(encoding.names, 1.0)
+    if not found:
+        return Scaler(encoding, centres, scales, 0)
+
+    total = found[0, 0].rows
+    for place, name in enumerate(encoding.measures):
+        measure = found[place, 0]
+        # The mean of equal values can be off in its last bit; the least of them is not.
+        centres[name] = measure.mean if measure.deviation else measure.least
+        scales[name] = measure.deviation or 1.0
+    for place, column in enumerate(encoding.categories, len(encoding.measures)):
+        for code, name in enumerate(encoding.indicators(column), 1):
+            share = found[place, code].rows / total if (place, code) in found else 0.0
+            centres[name], scales[name] = share, math.sqrt(share * (1 - share)) or 1.0
+    return Scaler(encoding, centres, scales, total)

@@ -1,17 +1,35 @@
 """Saved models. Saving again publishes a new version, and loading takes the newest."""
 
-from pyspark.ml import PipelineModel
+import json
+from collections.abc import Mapping
+from functools import partial
+from typing import Protocol
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tilth.sources.folders import PartFolder
 
 
-def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> str:
-    """Publish a model and return the path of this version."""
-    return PartFolder(spark, folder).add(model.save)
+class Savable(Protocol):
+    def save(self, spark: SparkSession, path: str) -> None: ...
+
+
+def publish_model(spark: SparkSession, model: Savable, folder: str) -> str:
+    """Save a model as the newest version in a folder, and return the path of that version."""
+    return PartFolder(spark, folder).add(partial(model.save, spark))
+
+
+def newest_version(spark: SparkSession, location: str) -> str:
+    """The path of the newest version in a model folder, or the version that ``location`` names."""
+    version = PartFolder(spark, location).newest()
+    return version.path if version else location
+
+
+def write_document(spark: SparkSession, path: str, document: Mapping) -> None:
+    """Store a model's figures as one line of JSON, on any file system that Spark can reach."""
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(document))).write.text(path)
 
 
-def load_model(spark: SparkSession, location: str) -> PipelineModel:
-    """The newest version in a model folder, or the one version that ``location`` names."""
-    versions = PartFolder(spark, location).parts()
-    return PipelineModel.load(versions[-1].path if versions else location)
+def read_document(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.text(path).first().value)

@@ -1,25 +1,101 @@
-"""Settings for MLlib's tree ensembles, and the table layout that they train on."""
+"""Random forests and boosted trees, trained by MLlib.
+
+MLlib passes every row through every tree at every level, although a tree of limited depth learns
+nothing more once each of its leaves rests on enough rows. A forest is therefore grown in *groves*:
+the training rows are dealt at random into disjoint shards, and each shard grows its share of the
+trees. Every row is used and every tree has one vote, for a fraction of the work. Training sets
+that are too small to divide grow a single grove, which is the ordinary random forest.
+"""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from operator import add
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tilth.ml.scaling import FEATURES, Scaler
-from tilth.operators.sampling import SEED
-from tilth.workspace import pin
-
-TARGET = "_target"
+from tilth.ml.scaling import Scaler
+from tilth.operators.sampling import SEED, deal
+from tilth.workspace import cached, in_parallel
 
-# Every task ships its split statistics for every tree node, so tasks should not be tiny.
-MIN_TASK_ROWS = 5_000
+# A shard holds at least this many rows for each leaf that a tree can have.
+ROWS_PER_LEAF = 32
+MAX_GROVES = 10
 MAX_TASK_ROWS = 1_000_000
 
+# Boosting cuts its lineage, in the shared folder, after this many trees.
+CHECKPOINT_INTERVAL = 25
+
+_COLUMNS = {"featuresCol": "_features", "labelCol": "_target"}
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Complete rows with a unique ``key``, their ``size``, and what a model learns from them."""
+
+    rows: DataFrame
+    key: Sequence[str]
+    size: int
+    scaler: Scaler
+    target: Column
+
+    def shards(self, count: int) -> list["TrainingSet"]:
+        hands = deal(self.rows, self.key, count)
+        return [replace(self, rows=hand, size=self.size // count) for hand in hands]
+
+    def fit(self, estimator: Estimator, classes: int | None = None) -> Model:
+        """Train on these rows, evenly spread over tasks.
+
+        Bootstrap samples are drawn by position. Placing rows by their key gives the same model
+        however the input is stored, and the same samples when a lost task is rerun.
+        """
+        # Each task ships split statistics for every tree node, so more tasks are not always faster.
+        tasks = math.ceil(max(math.sqrt(self.size) / 100, self.size / MAX_TASK_ROWS))
+        placed = self.rows.repartition(tasks, *self.key).sortWithinPartitions(*self.key)
+        # Stating the number of classes saves a scan and lifts MLlib's limit of 100 guessed ones.
+        kind = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}} if classes else {}
+        vectors = placed.select(
+            self.scaler.vector().alias("_features"),
+            self.target.cast("double").alias("_target", metadata=kind),
+        )
+        with cached(vectors):
+            return estimator.fit(vectors)
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """MLlib ensembles over the same features that predict together."""
+
+    scaler: Scaler
+    ensembles: Sequence[Model]
+
+    def _apply(self, rows: DataFrame) -> DataFrame:
+        with_features = rows.withColumn("_features", self.scaler.vector())
+        return PipelineModel(list(self.ensembles)).transform(with_features)
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add to complete rows the mean prediction of regressors, weighted by their trees."""
+        sizes = {model.getPredictionCol(): model.getNumTrees for model in self.ensembles}
+        weighted = " + ".join(f"{size}D * {column}" for column, size in sizes.items())
+        # Rounding must not carry the mean beyond the predictions that it is the mean of.
+        each = f"array({', '.join(sizes)})"
+        mean = f"({weighted}) / {sum(sizes.values())}"
+        bounded = f"greatest(array_min({each}), least(array_max({each}), {mean}))"
+        return self._apply(rows).select(*rows.columns, F.expr(bounded).alias(output))
+
+    def vote(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add to complete rows the class that classifiers vote for most, the first if tied."""
+        ballots = [vector_to_array(F.col(model.getRawPredictionCol())) for model in self.ensembles]
+        votes = reduce(lambda total, more: F.zip_with(total, more, add), ballots)
+        winner = F.expr("array_position(_votes, array_max(_votes)) - 1").alias(output)
+        return self._apply(rows).withColumn("_votes", votes).select(*rows.columns, winner)
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -28,65 +104,62 @@ class Forest:
     trees: int = 100
     depth: int = 8
 
-    def classifier(self, output: str) -> RandomForestClassifier:
-        return RandomForestClassifier(
-            featureSubsetStrategy="sqrt",
-            rawPredictionCol="",
-            probabilityCol="",
-            **self._parameters(output),
-        )
+    def grove_sizes(self, rows: int) -> list[int]:
+        """The number of trees that each shard of a training set grows."""
+        groves = max(1, min(MAX_GROVES, self.trees, rows // (ROWS_PER_LEAF << self.depth)))
+        return [(self.trees + at) // groves for at in range(groves)]
 
-    def regressor(self, output: str) -> RandomForestRegressor:
-        return RandomForestRegressor(featureSubsetStrategy="onethird", **self._parameters(output))
+    def fit_regressor(self, training: TrainingSet) -> TreeModel:
+        def grow(shard: TrainingSet, at: int, **settings) -> Model:
+            return shard.fit(
+                RandomForestRegressor(
+                    featureSubsetStrategy="onethird", predictionCol=f"_grove_{at}", **settings
+                )
+            )
 
-    def _parameters(self, output: str) -> dict:
-        return {
-            "numTrees": self.trees,
-            "maxDepth": self.depth,
-            "cacheNodeIds": True,
-            "seed": SEED,
-            "labelCol": TARGET,
-            "predictionCol": output,
-        }
+        return self._fit(training, grow)
+
+    def fit_classifier(self, training: TrainingSet, classes: int) -> TreeModel:
+        def grow(shard: TrainingSet, at: int, **settings) -> Model:
+            outputs = {"rawPredictionCol": f"_grove_{at}", "probabilityCol": "", "predictionCol": ""}
+            forest = RandomForestClassifier(featureSubsetStrategy="sqrt", **outputs, **settings)
+            return shard.fit(forest, classes)
+
+        return self._fit(training, grow)
+
+    def _fit(self, training: TrainingSet, grow: Callable[..., Model]) -> TreeModel:
+        sizes = self.grove_sizes(training.size)
+        settings = {"maxDepth": self.depth, "cacheNodeIds": True, **_COLUMNS}
+        groves = [
+            partial(grow, shard, at, numTrees=sizes[at], seed=SEED + at, **settings)
+            for at, shard in enumerate(training.shards(len(sizes)))
+        ]
+        return TreeModel(training.scaler, in_parallel(training.rows.sparkSession, groves))
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees under squared error, which take ``trees * depth`` passes."""
+    """Gradient-boosted trees under squared error, which take ``trees * depth`` passes.
+
+    In MLlib the first tree counts in full, and the learning rate applies to those after it.
+    """
 
     learning_rate: float
     trees: int
     depth: int
     min_leaf_rows: int = 1
 
-    def regressor(self, output: str) -> GBTRegressor:
-        return GBTRegressor(
+    def fit_regressor(self, training: TrainingSet) -> TreeModel:
+        boosting = GBTRegressor(
             maxIter=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
             stepSize=self.learning_rate / 2,
             lossType="squared",
+            checkpointInterval=CHECKPOINT_INTERVAL,
             seed=SEED,
-            labelCol=TARGET,
-            predictionCol=output,
+            predictionCol="_boosted",
+            **_COLUMNS,
         )
-
-
-def training_vectors(
-    rows: DataFrame, scaler: Scaler, target: Column, key: Sequence[str]
-) -> DataFrame:
-    """The rows that ``scaler`` was fitted on as features and target, evenly spread and pinned.
-
-    Bootstrap samples are drawn by position. Placing rows by their unique ``key`` gives the same
-    model however the input is stored, and the same samples when a lost task is rerun.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, scaler.rows // MIN_TASK_ROWS), math.ceil(scaler.rows / MAX_TASK_ROWS))
-    placed = rows.repartition(tasks, *key).sortWithinPartitions(*key)
-    return pin(PipelineModel(scaler.stages()).transform(placed).select(FEATURES, target))
-
-
-def no_prediction(output: str, kind: str) -> SQLTransformer:
-    """The stage that stands in for a model when there is nothing to learn from."""
-    return SQLTransformer(statement=f"SELECT *, CAST(NULL AS {kind}) AS {output} FROM __THIS__")
+        return TreeModel(training.scaler, [training.fit(boosting)])

@@ -1,27 +1,24 @@
 """Predicting the yield of a farm record."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.numbers import finite
-from tilth.ml.encoding import Vocabulary, fit_vocabulary, with_dense_codes
-from tilth.ml.least_squares import fit_least_squares
+from tilth.ml.least_squares import LinearModel, fit_least_squares
 from tilth.ml.metrics import regression_scores
-from tilth.ml.scaling import Scaler, fit_scaler
-from tilth.ml.trees import TARGET, Boosting, Forest, no_prediction, training_vectors
+from tilth.ml.scaling import fit_scaler
+from tilth.ml.trees import Boosting, Forest, TrainingSet, TreeModel
 from tilth.operators.cleaning import drop_incomplete
-from tilth.operators.sampling import draw_split
-from tilth.records import FARM, FARM_CATEGORIES, FARM_MEASURES
-from tilth.workspace import in_parallel, pin
+from tilth.operators.encoding import Encoding, replace_with_codes, sorted_categories
+from tilth.operators.sampling import SplitTable, draw_split
+from tilth.records import FARM, FARM_CATEGORIES, FARM_MEASURES, YIELD
+from tilth.workspace import in_parallel, materialize
 
-YIELD = "yield_tons"
 PREDICTED_YIELD = "predicted_yield"
-_MEASURE_FEATURES = {name: name for name in FARM_MEASURES if name != YIELD}
+MEASURE_FEATURES = [name for name in FARM_MEASURES if name != YIELD]
 
 
 @dataclass(frozen=True)
@@ -30,6 +27,7 @@ class LeastSquares:
 
 
 Learner = LeastSquares | Forest | Boosting
+YieldModel = LinearModel | TreeModel
 
 BOOSTED_MODELS = {
     "boosted_fast": Boosting(0.3, trees=10, depth=8),
@@ -48,31 +46,19 @@ THOROUGH_MODELS = {
 }
 
 
-@dataclass(frozen=True)
-class EncodedFarms:
-    """Farm records with a ``farm_code``, and the vocabulary of their four categories."""
-
-    rows: DataFrame
-    vocabulary: Vocabulary
-
-    def features(self, use_farm_code: bool = True) -> dict[str, str]:
-        """SQL for each model feature, by name. The farm code is of no use for unseen farms."""
-        farm = {"farm_id": "farm_code"} if use_farm_code else {}
-        return {**_MEASURE_FEATURES, **farm, **self.vocabulary.indicators()}
-
-    def table(self) -> DataFrame:
-        """The numeric form of the records."""
-        measures = [finite(name).alias(name) for name in FARM_MEASURES]
-        flags = [self.vocabulary.flags(column) for column in FARM_CATEGORIES]
-        return self.rows.select("seq", "farm_code", *measures, *flags)
-
-
-def encode_farms(records: DataFrame) -> EncodedFarms:
+def encode_farms(records: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, Encoding]:
+    """The records with a code as ``farm_id``, and their features: measures, code and categories."""
     steps = [
-        partial(with_dense_codes, records, "farm_id", "farm_code"),
-        partial(fit_vocabulary, records, FARM_CATEGORIES),
+        partial(replace_with_codes, records, "farm_id"),
+        partial(sorted_categories, records, FARM_CATEGORIES),
     ]
-    return EncodedFarms(*in_parallel(records.sparkSession, steps))
+    coded, categories = in_parallel(records.sparkSession, steps)
+    return coded, Encoding([*measures, "farm_id"], categories)
+
+
+def encode_without_farm_id(records: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, Encoding]:
+    """Like ``encode_farms``, for models that also have to serve farms they have not seen."""
+    return records, Encoding(measures, sorted_categories(records, FARM_CATEGORIES))
 
 
 def usable_records(records: DataFrame) -> DataFrame:
@@ -80,76 +66,62 @@ def usable_records(records: DataFrame) -> DataFrame:
     return drop_incomplete(records, FARM.names)
 
 
-@dataclass(frozen=True)
-class YieldData:
-    """Encoded usable records with their ``split``, and the scaling of the training rows."""
-
-    rows: DataFrame
-    scaler: Scaler
+def fit_linear_yield(records: DataFrame, use_farm_code: bool = True) -> LinearModel:
+    """Least squares on all usable records."""
+    encode = encode_farms if use_farm_code else encode_without_farm_id
+    return fit_least_squares(*encode(usable_records(records), MEASURE_FEATURES), YIELD)
 
-    @property
-    def train(self) -> DataFrame:
-        return self.rows.where("split = 'train'")
 
-    @property
-    def test(self) -> DataFrame:
-        return self.rows.where("split = 'test'")
+@dataclass(frozen=True)
+class YieldData(SplitTable):
+    """Encoded usable records with their ``split``. Test rows have no bearing on any fit."""
+
+    encoding: Encoding
+
+    def scaled_features(self) -> DataFrame:
+        """The records with their ``features``, standardised by the training rows."""
+        return self.rows.withColumn("features", fit_scaler(self.train, self.encoding).array())
+
+    def fit(self, learners: Mapping[str, Learner]) -> dict[str, YieldModel]:
+        """Train models side by side."""
+        training = None
+        if not all(isinstance(learner, LeastSquares) for learner in learners.values()):
+            scaler = fit_scaler(self.train, self.encoding)
+            training = TrainingSet(self.train, ["seq"], scaler.rows, scaler, F.col(YIELD))
+
+        def fit_one(learner: Learner) -> YieldModel:
+            # No tree grows without rows, whereas least squares then predicts null.
+            if isinstance(learner, LeastSquares) or not training.size:
+                return fit_least_squares(self.train, self.encoding, YIELD)
+            return learner.fit_regressor(training)
+
+        fits = [partial(fit_one, learner) for learner in learners.values()]
+        return dict(zip(learners, in_parallel(self.rows.sparkSession, fits)))
+
+    def compare(self, models: Mapping[str, YieldModel]) -> DataFrame:
+        """Each model's scores on the whole test set, beside that of the training mean."""
+        train_rows, training_mean = self.train.agg(F.count("*"), F.avg(YIELD)).first()
+        baseline = F.lit(training_mean).cast("double")
+        scores = regression_scores(predict_yields(models, self.test), YIELD, list(models), baseline)
+        return scores.select(
+            "model",
+            F.lit(train_rows).cast("bigint").alias("train_rows"),
+            F.col("records").alias("test_rows"),
+            *("mse", "r2", "baseline_mse", "is_best"),
+        )
 
 
 def prepare_yield_data(records: DataFrame, use_farm_code: bool = True) -> YieldData:
-    """Encode, split and scale farm records. Test rows have no bearing on the scaling."""
+    """Encode and split the usable farm records, and store them for the scans that follow."""
     usable = usable_records(records)
-    steps = [partial(encode_farms, usable), partial(draw_split, usable, ["seq"])]
-    encoded, split = in_parallel(records.sparkSession, steps)
-    rows = pin(encoded.rows.withColumn("split", split.column))
-    return YieldData(rows, fit_scaler(rows.where("split = 'train'"), encoded.features(use_farm_code)))
-
-
-def fit_yield_models(data: YieldData, learners: Mapping[str, Learner]) -> PipelineModel:
-    """Train models side by side on one split. Each adds a prediction column of its own name."""
-    if not data.scaler.rows:
-        return PipelineModel([no_prediction(name, "double") for name in learners])
-    needs_vectors = not all(isinstance(learner, LeastSquares) for learner in learners.values())
-    if needs_vectors:
-        vectors = training_vectors(data.train, data.scaler, F.col(YIELD).alias(TARGET), ["seq"])
-
-    def fit(name: str, learner: Learner) -> Transformer:
-        if isinstance(learner, LeastSquares):
-            return fit_least_squares(data.train, data.scaler, YIELD).stage(name)
-        return learner.regressor(name).fit(vectors)
-
-    models = in_parallel(data.rows.sparkSession, [partial(fit, *item) for item in learners.items()])
-    return PipelineModel([*data.scaler.stages(), *models] if needs_vectors else models)
-
-
-def compare_yield_models(data: YieldData, models: PipelineModel, names: list[str]) -> DataFrame:
-    """Each model's scores on the whole test set, beside those of predicting the training mean."""
-    training_mean = F.lit(data.train.agg(F.avg(YIELD)).first()[0]).cast("double")
-    scores = regression_scores(models.transform(data.test), YIELD, names, baseline=training_mean)
-    return scores.select(
-        "model",
-        F.lit(data.scaler.rows).cast("bigint").alias("train_rows"),
-        F.col("records").alias("test_rows"),
-        *("mse", "r2", "baseline_mse", "is_best"),
-    )
-
-
-def yield_weights(records: DataFrame) -> dict[str, float]:
-    """The intercept and standardised weights of least squares on all usable records."""
-    encoded = encode_farms(usable_records(records))
-    scaler = fit_scaler(encoded.rows, encoded.features())
-    if not scaler.rows:
-        return {}
-    fit = fit_least_squares(encoded.rows, scaler, YIELD)
-    return {"intercept": fit.intercept, **fit.weights}
-
-
-def fit_live_yield_model(records: DataFrame) -> PipelineModel:
-    """Least squares for lines of any farm; it predicts null for a category it has not seen."""
-    usable = usable_records(records)
-    vocabulary = fit_vocabulary(usable, FARM_CATEGORIES)
-    scaler = fit_scaler(usable, {**_MEASURE_FEATURES, **vocabulary.indicators()})
-    if not scaler.rows:
-        return PipelineModel([no_prediction(PREDICTED_YIELD, "double")])
-    fit = fit_least_squares(usable, scaler, YIELD)
-    return PipelineModel([fit.stage(PREDICTED_YIELD, vocabulary.knows_row())])
+    encode = encode_farms if use_farm_code else encode_without_farm_id
+    steps = [partial(encode, usable, MEASURE_FEATURES), partial(draw_split, usable, ["seq"])]
+    (coded, encoding), split = in_parallel(records.sparkSession, steps)
+    return YieldData(materialize(coded.withColumn("split", split)), encoding)
+
+
+def predict_yields(models: Mapping[str, YieldModel], rows: DataFrame) -> DataFrame:
+    """Add each model's prediction as a column of the model's name."""
+    for name, model in models.items():
+        rows = model.predict(rows, name)
+    return rows

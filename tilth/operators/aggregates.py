@@ -1,7 +1,11 @@
-"""Grouped counts, totals, means and the groups or records that stand out.
+"""Grouped counts, totals and means, and the groups that stand out.
 
-Only finite measures count, and a null category forms no group. Results carry no order; sort
-them by their group columns or by ``place`` for display.
+They are computed from *tallies*: rows that each stand for a number of ``records`` and hold, per
+measure, the total and the count of those records' finite values. A record is a tally of one, and
+merged tallies are tallies again, so many questions can share a single scan of a large table.
+
+A null category forms no group. Results carry no order; sort them by their group columns or by
+``place`` for display.
 """
 
 from collections.abc import Sequence
@@ -9,37 +13,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.numbers import comparable, finite
-from tilth.functions.sql import quoted, text_literal
-from tilth.operators.cleaning import drop_incomplete
+from tilth.functions.numbers import comparable
+from tilth.functions.sql import quoted
+from tilth.operators.cleaning import drop_incomplete, finite_or_null
 
+# The factor that makes the winner of each direction the least.
 DIRECTIONS = {"highest": -1, "lowest": 1}
 
 
-def totals_by(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def _count_of(measure: str) -> str:
+    return f"{measure}_count"
+
+
+def as_tallies(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each row as a tally of one record."""
+    counts = {_count_of(name): F.expr(f"nvl2({quoted(name)}, 1L, 0L)") for name in measures}
+    return finite_or_null(rows, measures).withColumns({"records": F.expr("1L"), **counts})
+
+
+def merge_tallies(tallies: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One tally per combination of ``by``. Nulls stay, so no coarser grouping loses records."""
+    additive = ["records", *measures, *map(_count_of, measures)]
+    return tallies.groupBy(*by).agg(*(F.sum(name).alias(name) for name in additive))
+
+
+def totals_by(tallies: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per group, its ``records`` and the total of each measure, which is 0 without values."""
-    totals = [F.coalesce(F.sum(finite(name)), F.lit(0.0)).alias(name) for name in measures]
-    return drop_incomplete(rows, by).groupBy(*by).agg(F.count("*").alias("records"), *totals)
+    merged = merge_tallies(drop_incomplete(tallies, by), by, measures)
+    return merged.select(*by, "records", *measures).fillna(0.0, list(measures))
 
 
-def means_by(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
+def means_by(tallies: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
     """Per group, the ``value_count``, ``total`` and ``mean`` of a measure."""
-    value = finite(measure)
-    return (
-        drop_incomplete(rows, by)
-        .groupBy(*by)
-        .agg(
-            F.count(value).alias("value_count"),
-            F.coalesce(F.sum(value), F.lit(0.0)).alias("total"),
-            F.avg(value).alias("mean"),
-        )
+    total, count = quoted(measure), quoted(_count_of(measure))
+    return merge_tallies(drop_incomplete(tallies, by), by, [measure]).selectExpr(
+        *by,
+        f"{count} AS value_count",
+        f"nvl({total}, 0) AS total",
+        f"try_divide({total}, {count}) AS mean",
     )
 
 
-def category_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def category_shares(tallies: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column and category: its ``records``, their ``percent`` and its ``place`` by size."""
-    cells = rows.unpivot([], list(columns), "column_name", "category").dropna()
-    counts = cells.groupBy("column_name", "category").agg(F.count("*").alias("records"))
+    cells = tallies.unpivot("records", list(columns), "column_name", "category").dropna()
+    counts = merge_tallies(cells, ["column_name", "category"], [])
     column = Window.partitionBy("column_name")
     place = F.row_number().over(column.orderBy(F.desc("records"), "category"))
     percent = 100.0 * F.col("records") / F.sum("records").over(column)
@@ -57,55 +75,10 @@ def highest_and_lowest(items: DataFrame, by: Sequence[str], item: str, value: st
         for direction, sign in DIRECTIONS.items()
     ]
     found = items.dropna(subset=[value]).groupBy(*by).agg(*winners)
-    stacked = found.unpivot(list(by), list(DIRECTIONS), "direction", "_row")
-    return stacked.select(*by, "direction", "_row.*").drop("_rank")
-
+    return row_per_direction(found, by)
 
-def extreme_records(
-    rows: DataFrame, measures: Sequence[str], order: str, carry: Sequence[str] = ()
-) -> DataFrame:
-    """Per ``measure`` and ``direction``, the ``value``, ``order`` and ``carry`` of one record.
 
-    Ties go to the first record in ``order``. A measure without values gives null columns.
-    """
-    cells = rows.withColumns({name: finite(name) for name in measures})
-    record = ", ".join(map(quoted, [order, *carry]))
-    found = []
-    for measure in measures:
-        value = quoted(measure)
-        for direction, sign in DIRECTIONS.items():
-            candidate = f"struct({sign} * {value} AS _rank, {record}, {value} AS value)"
-            names = f"{text_literal(measure)} AS measure, '{direction}' AS direction"
-            found.append(f"struct({names}, min(nvl2({value}, {candidate}, NULL)) AS _row)")
-    stacked = cells.selectExpr(f"array({', '.join(found)}) AS _found").select(F.inline("_found"))
-    return stacked.select("measure", "direction", "_row.*").drop("_rank")
-
-
-def extreme_cells(
-    rows: DataFrame,
-    measures: Sequence[str],
-    by: Sequence[str],
-    order: str,
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """Per group and ``direction``, the most extreme cell among all ``measures`` together.
-
-    Ties go to the first row in ``order``, then to the first measure. Each row puts forward one
-    cell per direction, so the table is never unpivoted.
-    """
-    cells = drop_incomplete(rows, by).withColumns({name: finite(name) for name in measures})
-    values = F.array(*map(quoted, measures))
-    winners = []
-    for direction, best in [("highest", F.array_max(values)), ("lowest", F.array_min(values))]:
-        position = F.array_position(values, best).cast("int")
-        candidate = F.struct(
-            (DIRECTIONS[direction] * best).alias("_rank"),
-            order,
-            best.alias("value"),
-            F.element_at(F.lit(list(measures)), position).alias("measure"),
-            *carry,
-        )
-        winners.append(F.min(candidate).alias(direction))
-    found = cells.dropna(how="all", subset=list(measures)).groupBy(*by).agg(*winners)
-    stacked = found.unpivot(list(by), list(DIRECTIONS), "direction", "_row")
+def row_per_direction(winners: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Turn the structs ``highest`` and ``lowest`` into a row each, without their ``_rank``."""
+    stacked = winners.unpivot(list(by), list(DIRECTIONS), "direction", "_row")
     return stacked.select(*by, "direction", "_row.*").drop("_rank")

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.numbers import decimal_point, to_double
+from tilth.functions.numbers import decimal_point, finite, to_double
 from tilth.functions.sql import quoted
 
 FLOATING = ("double", "float")
 
 
 def mend_decimal_commas(rows: DataFrame, numeric: Sequence[str] = ()) -> DataFrame:
-    """Turn commas into dots in all text, and make ``numeric`` doubles that are null if unreadable."""
+    """Turn commas into dots in all text, and make ``numeric`` doubles, null if unreadable."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     mended = {name: decimal_point(quoted(name)) for name in texts}
     numbers = {name: to_double(F.col(quoted(name)).cast("string")) for name in numeric}
@@ -21,22 +21,23 @@ def mend_decimal_commas(rows: DataFrame, numeric: Sequence[str] = ()) -> DataFra
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """The same rows with one spelling of "missing". Infinities stay."""
-    return rows.selectExpr(
-        *(
-            f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" if kind in FLOATING else quoted(name)
-            for name, kind in rows.dtypes
-        )
-    )
+    floating = [name for name, kind in rows.dtypes if kind in FLOATING]
+    return rows.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floating})
+
+
+def finite_or_null(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The same rows with each measure as a double that is null unless it is finite."""
+    return rows.withColumns({name: finite(name) for name in measures})
 
 
 def is_complete(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """True where no column, by default of all, holds a null, a NaN or an infinity."""
+    kinds = dict(rows.dtypes)
     checks = []
-    for name, kind in rows.dtypes:
-        if columns is None or name in columns:
-            checks.append(f"{quoted(name)} IS NOT NULL")
-            if kind in FLOATING:
-                checks.append(f"abs({quoted(name)}) < double('inf')")
+    for name in kinds if columns is None else columns:
+        checks.append(f"{quoted(name)} IS NOT NULL")
+        if kinds[name] in FLOATING:
+            checks.append(f"abs({quoted(name)}) < double('inf')")
     return F.expr(" AND ".join(checks) or "true")
 
 
@@ -45,8 +46,14 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
     return rows.where(is_complete(rows, columns))
 
 
+def finite_values(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per finite cell, as ``by``, ``measure`` and ``value``. Null groups are left out."""
+    cells = finite_or_null(drop_incomplete(rows, by), measures)
+    return cells.unpivot(list(by), list(measures), "measure", "value").where("value IS NOT NULL")
+
+
 def first_copies(rows: DataFrame, order: str) -> DataFrame:
-    """The first by ``order`` of all rows that are otherwise equal, with their number of ``copies``."""
+    """The first by ``order`` of all rows that are otherwise equal, and their ``copies``."""
     values = [quoted(name) for name in rows.columns if name != order]
     merged = rows.groupBy(*values).agg(F.min(order).alias(order), F.count("*").alias("copies"))
     return merged.select(*map(quoted, rows.columns), "copies")

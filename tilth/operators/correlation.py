@@ -1,91 +1,49 @@
-"""Covariances and Pearson correlations of all pairs of columns, in one scan.
+"""Covariances and Pearson correlations of every two features, in one scan.
 
-Each pair uses the rows in which both of its columns are present. Tasks reduce their rows to
-centred moments with NumPy, and Spark merges those per pair (Chan, Golub and LeVeque, 1983).
+Each pair uses the rows in which both of its features are present. Tasks reduce their rows to
+centred moments with matrix products, and Spark merges those per pair (Chan, Golub and LeVeque,
+1983). What is shuffled depends on the number of features and tasks, not on the number of rows.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilth.functions.blocks import MOMENT_COLUMNS, partial_moments
+from tilth.functions.sql import quoted, text_array
+from tilth.operators.encoding import Encoding
 from tilth.records import ddl
 
-_MOMENT_FIELDS = {
-    "pair": "bigint",
-    **dict.fromkeys(["records", "x_mean", "y_mean", "x_squares", "y_squares", "products"], "double"),
-}
 
-
-def _moment_summer(width: int) -> Callable[[Iterator], Iterator]:
-    """The task function. It is self-contained, so executors need no copy of this package."""
-    names = list(_MOMENT_FIELDS)
-
-    def sum_moments(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        def centred(block):
-            # Moving by a value of the block first leaves a constant column exactly zero.
-            moved = block - block[:, :1]
-            mean = moved.mean(axis=1, keepdims=True)
-            moved -= mean
-            return moved, mean + block[:, :1], np.einsum("ij,ij->i", moved, moved)[:, None]
-
-        def moments_of(columns):
-            """Matrices whose entry [i, j] describes column i over the rows it shares with j."""
-            present = np.isfinite(columns)
-            alike = {}
-            for at, gaps in enumerate(present):
-                alike.setdefault(gaps.tobytes(), []).append(at)
-            blocks = [(ats, columns[ats], present[ats[0]]) for ats in alike.values()]
-            count, mean, squares, products = np.zeros((4, width, width))
-            for first, (xs, x_block, x_present) in enumerate(blocks):
-                for ys, y_block, y_present in blocks[first:]:
-                    shared = np.flatnonzero(x_present & y_present)
-                    if shared.size:
-                        xy, yx = np.ix_(xs, ys), np.ix_(ys, xs)
-                        x, mean[xy], squares[xy] = centred(x_block.take(shared, axis=1))
-                        y, mean[yx], squares[yx] = centred(y_block.take(shared, axis=1))
-                        count[xy] = count[yx] = shared.size
-                        products[xy] = x @ y.T
-                        products[yx] = products[xy].T
-            return count, mean, squares, products
-
-        count, mean, squares, products = np.zeros((4, width, width))
-        for batch in batches:
-            cells = batch.column(0).flatten().to_numpy(zero_copy_only=False)
-            new_count, new_mean, new_squares, new_products = moments_of(cells.reshape(-1, width).T)
-            share = new_count / np.maximum(count + new_count, 1)
-            shift = new_mean - mean
-            squares += new_squares + count * share * shift * shift
-            products += new_products + count * share * shift * shift.T
-            mean += share * shift
-            count += new_count
-        pairs = np.flatnonzero(np.triu(count))
-        figures = [count, mean, mean.T, squares, squares.T, products]
-        yield pa.record_batch([pairs, *(matrix.ravel()[pairs] for matrix in figures)], names)
-
-    return sum_moments
-
-
-def pair_moments(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
-    """Centred moments for the places ``x <= y`` of every two columns; non-finite cells are missing.
+def pair_moments(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """Centred moments for the places ``x <= y`` of every two features, over their finite values.
 
     Gives ``records``, each side's ``_mean`` and sum of centred ``_squares``, and the sum of
     centred ``products``. The squares of a side are exactly 0 if it is constant on those rows.
     """
-    width = len(columns)
-    cells = rows.select(F.array(*columns).cast("array<double>").alias("cells"))
-    partial = cells.mapInArrow(_moment_summer(width), ddl(_MOMENT_FIELDS))
-    every_pair = rows.sparkSession.range(width * width, numPartitions=1).toDF("pair")
-    every_pair = every_pair.where(f"pair div {width} <= pair % {width}")
-    partial = partial.unionByName(every_pair, allowMissingColumns=True)
+    width = len(encoding.names)
+    cells = [*map(quoted, encoding.measures), *map(encoding.code, encoding.categories)]
+    indicator_counts = [len(encoding.indicators(column)) for column in encoding.categories]
+    per_task = rows.selectExpr(*(f"double({sql}) AS _{at}" for at, sql in enumerate(cells)))
+    per_task = per_task.mapInArrow(
+        partial(partial_moments, width=width, indicator_counts=indicator_counts),
+        ddl({"pair": "bigint", **dict.fromkeys(MOMENT_COLUMNS, "double")}),
+    )
+    # A blank row for each pair gives those that share no record a result too.
+    blanks = rows.sparkSession.range(width * width, numPartitions=1).toDF("pair")
+    blanks = blanks.where(f"pair div {width} <= pair % {width}")
+    merged = _merge_moments(per_task.unionByName(blanks, allowMissingColumns=True))
+    places = [f"int(pair div {width}) AS x", f"int(pair % {width}) AS y"]
+    return merged.selectExpr(*places, *MOMENT_COLUMNS)
 
+
+def _merge_moments(per_task: DataFrame) -> DataFrame:
+    """Add up the tasks' moments, corrected for how far their means lie from the overall mean."""
     pair = Window.partitionBy("pair")
 
     def shift(mean: str) -> Column:
-        overall = F.sum(F.col("records") * F.col(mean)).over(pair) / F.sum("records").over(pair)
+        overall = F.expr(f"sum(records * {mean})").over(pair) / F.sum("records").over(pair)
         differ = F.min(mean).over(pair) < F.max(mean).over(pair)
         return F.when(differ, F.col(mean) - overall).otherwise(0.0)
 
@@ -97,27 +55,23 @@ def pair_moments(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
         "sum(y_squares + records * y_shift * y_shift) AS y_squares",
         "sum(products + records * x_shift * y_shift) AS products",
     ]
-    shifted = partial.withColumns({"x_shift": shift("x_mean"), "y_shift": shift("y_mean")})
-    moments = shifted.groupBy("pair").agg(*map(F.expr, merged))
-    places = [f"int(pair div {width}) AS x", f"int(pair % {width}) AS y"]
-    return moments.selectExpr(*places, "*").drop("pair")
+    shifted = per_task.withColumns({"x_shift": shift("x_mean"), "y_shift": shift("y_mean")})
+    return shifted.groupBy("pair").agg(*map(F.expr, merged))
 
 
-def correlations(rows: DataFrame, columns: Mapping[str, Column], square: bool = True) -> DataFrame:
+def correlations(rows: DataFrame, encoding: Encoding, square: bool = True) -> DataFrame:
     """The ``records`` and ``r`` of each ``x_column`` and ``y_column``; ``r`` is null if undefined.
 
     A square matrix has every ordered pair and the diagonal. Otherwise a pair of different
-    columns appears once, in the order given.
+    features appears once, in the order of the encoding.
     """
     ratio = "products / sqrt(x_squares) / sqrt(y_squares)"
     r = f"if(x_squares > 0 AND y_squares > 0, greatest(-1D, least(1D, {ratio})), NULL) AS r"
-    pairs = pair_moments(rows, list(columns.values())).selectExpr("x", "y", "records", r)
+    pairs = pair_moments(rows, encoding).selectExpr("x", "y", "records", r)
     if square:
         both_ways = "array_distinct(array(struct(x, y), struct(y AS x, x AS y)))"
         pairs = pairs.selectExpr(f"inline({both_ways})", "records", "r")
     else:
         pairs = pairs.where("x < y")
-    names = F.lit(list(columns))
-    return pairs.select(
-        F.get(names, "x").alias("x_column"), F.get(names, "y").alias("y_column"), "records", "r"
-    )
+    names = text_array(encoding.names)
+    return pairs.selectExpr(f"{names}[x] AS x_column", f"{names}[y] AS y_column", "records", "r")

@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilth.operators.cleaning import finite_values
 from tilth.operators.lookups import Lookup
 from tilth.operators.profile import summarize
-from tilth.operators.quantiles import finite_values
 
 CELLS_PER_BANDWIDTH = 8
 
@@ -34,36 +34,34 @@ def density_curves(
     points: int = 200,
     margin: float = 0.0,
     terms: int = EXACT_TERMS,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """The ``density`` at each ``point`` and ``x`` of a grid, per measure and group.
 
     The bandwidth follows Scott's rule. All groups share the grid of a measure, which spans its
     finite values plus ``margin`` bandwidths on each side. A group needs two distinct values to
     have a curve. Rows also give the curve's ``bandwidth``, ``value_count`` and grid ``span``.
+    A ``summary`` of the same measures and groups saves a scan.
     """
     key = ["measure", *by]
-    curves = Lookup(_curve_settings(rows, measures, by, margin), key)
-
-    placed = curves.attach(finite_values(rows, measures, by)).selectExpr(
-        *key, "(value - start) / bandwidth AS place"
-    )
-    centre = f"rint(place * {CELLS_PER_BANDWIDTH}) / {CELLS_PER_BANDWIDTH}"
-    offsets = placed.selectExpr(*key, f"{centre} AS centre", f"place - {centre} AS d")
-    weighted = offsets.withColumn("weight", F.expr("exp(-d * d / 2)"))
-    sums = [F.expr(f"sum(weight{' * d' * k}) AS sum_{k}") for k in range(terms)]
-    cells = weighted.groupBy(*key, "centre").agg(*sums)
+    summary = summarize(rows, measures, by) if summary is None else summary
+    curves = Lookup(_curve_settings(summary, key, margin), key)
+    cells = _cell_sums(curves.attach(finite_values(rows, measures, by)), key, terms)
 
     series = f"sum_{terms - 1}"
     for k in range(terms - 1, 0, -1):
         series = f"sum_{k - 1} + z * {1 / k}D * ({series})"
     grid = curves.attach(cells).selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
-    distance = F.expr(f"point * span / {points - 1} / bandwidth - centre")
-    kernels = grid.withColumn("z", distance).groupBy(*key, "point")
-    summed = kernels.agg(F.expr(f"sum(exp(-z * z / 2) * greatest({series}, 0)) AS kernels"))
-    return curves.attach(summed).selectExpr(
+    from_start = f"point * span / {points - 1}"
+    summed = (
+        grid.withColumn("z", F.expr(f"{from_start} / bandwidth - centre"))
+        .groupBy(*curves.table.columns, "point")
+        .agg(F.expr(f"sum(exp(-z * z / 2) * greatest({series}, 0)) AS kernels"))
+    )
+    return summed.selectExpr(
         *key,
         "point",
-        f"start + point * span / {points - 1} AS x",
+        f"start + {from_start} AS x",
         f"kernels / value_count / bandwidth / {math.sqrt(math.tau)}D AS density",
         "bandwidth",
         "value_count",
@@ -71,16 +69,23 @@ def density_curves(
     )
 
 
-def _curve_settings(
-    rows: DataFrame, measures: Sequence[str], by: Sequence[str], margin: float
-) -> DataFrame:
-    """Per curve: its ``value_count`` and ``bandwidth``, and the ``start`` and ``span`` of its grid."""
-    figures = summarize(rows, measures, by).withColumn(
-        "bandwidth", F.expr("nvl(deviation * pow(value_count, -0.2D), 0)")
-    )
+def _curve_settings(summary: DataFrame, key: Sequence[str], margin: float) -> DataFrame:
+    """Per curve: its ``value_count`` and ``bandwidth``, and its grid's ``start`` and ``span``."""
+    figures = summary.withColumn("bandwidth", F.expr("nvl(deviation * pow(value_count, -0.2D), 0)"))
     measure = Window.partitionBy("measure")
-    start = F.min(F.col("min_value") - margin * F.col("bandwidth")).over(measure)
-    end = F.max(F.col("max_value") + margin * F.col("bandwidth")).over(measure)
+    start = F.expr(f"min(min_value - {margin}D * bandwidth)").over(measure)
+    end = F.expr(f"max(max_value + {margin}D * bandwidth)").over(measure)
     grids = figures.withColumns({"start": start, "span": end - start})
     curves = grids.where("min_value < max_value AND bandwidth > 0")
-    return curves.select("measure", *by, "value_count", "bandwidth", "start", "span")
+    return curves.select(*key, "value_count", "bandwidth", "start", "span")
+
+
+def _cell_sums(values: DataFrame, key: Sequence[str], terms: int) -> DataFrame:
+    """Per curve and cell: its ``centre``, and as ``sum_k`` the total of each term's bracket."""
+    placed = values.selectExpr(*key, "(value - start) / bandwidth AS place")
+    nearest = placed.withColumn("cell", F.expr(f"bigint(place * {CELLS_PER_BANDWIDTH} + 0.5D)"))
+    centre = f"cell * {1 / CELLS_PER_BANDWIDTH}D"
+    offsets = nearest.withColumn("d", F.expr(f"place - {centre}"))
+    weighted = offsets.withColumn("weight", F.expr("exp(-0.5D * d * d)"))
+    sums = [F.expr(f"sum(weight{' * d' * k}) AS sum_{k}") for k in range(terms)]
+    return weighted.groupBy(*key, "cell").agg(*sums).withColumn("centre", F.expr(centre))

@@ -8,10 +8,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.numbers import finite
-from tilth.functions.sql import double_literal, quoted, text_literal
-from tilth.operators.cleaning import drop_incomplete
-from tilth.operators.profile import MOMENTS, describe, summarize
+from tilth.functions.sql import double_literal, quoted, text_array, text_literal
+from tilth.operators.cleaning import drop_incomplete, finite_or_null
+from tilth.operators.profile import Ranges, describe
 
 
 @dataclass(frozen=True)
@@ -56,11 +55,9 @@ class Bins:
         return f"nvl2({value}, {found}, NULL)"
 
 
-def equal_bins(rows: DataFrame, measures: Sequence[str], count: int) -> dict[str, Bins]:
+def equal_bins(ranges: Ranges, count: int) -> dict[str, Bins]:
     """``count`` bins per measure, from its least to its greatest finite value."""
-    ends = {name: MOMENTS[name] for name in ("min_value", "max_value")}
-    ranges = summarize(rows, measures, statistics=ends).collect()
-    return {measure: Bins.spanning(low, high, count) for measure, low, high in ranges}
+    return {measure: Bins.spanning(low, high, count) for measure, (low, high) in ranges.items()}
 
 
 def automatic_bin_count(values: int, spread: float, quartile_gap: float) -> int:
@@ -83,7 +80,7 @@ def automatic_bins(rows: DataFrame, measures: Sequence[str]) -> dict[str, Bins]:
 
 def _binned(rows: DataFrame, bins: Mapping[str, Bins], by: Sequence[str] = ()) -> DataFrame:
     """``by`` and, in place of each measure, its bin."""
-    cells = drop_incomplete(rows, by).select(*by, *(finite(name).alias(name) for name in bins))
+    cells = finite_or_null(drop_incomplete(rows, by), list(bins))
     indexes = [f"{bins[name].index(quoted(name))} AS {quoted(name)}" for name in bins]
     return cells.selectExpr(*by, *indexes)
 
@@ -117,11 +114,12 @@ def pair_histograms(rows: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
 
     This is a scatter matrix for tables with too many rows to draw.
     """
+    names = list(bins)
     pairs = [
-        f"{text_literal(x)}, {text_literal(y)}, {quoted(x)}, {quoted(y)}"
-        for x, y in combinations(bins, 2)
+        f"struct({x} AS x, {y} AS y, {quoted(names[x])} AS x_bin, {quoted(names[y])} AS y_bin)"
+        for x, y in combinations(range(len(names)), 2)
     ]
-    cell = ["x_measure", "y_measure", "x_bin", "y_bin"]
-    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS ({', '.join(cell)})"
-    cells = _binned(rows, bins).selectExpr(stacked).dropna()
-    return cells.groupBy(*cell).agg(F.count("*").alias("records"))
+    cells = _binned(rows, bins).selectExpr(f"inline(array({', '.join(pairs)}))").dropna()
+    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("records"))
+    measures = [f"{text_array(names)}[{side}] AS {side}_measure" for side in "xy"]
+    return counts.selectExpr(*measures, "x_bin", "y_bin", "records")

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.operators.lookups import Lookup
-from tilth.workspace import pin
+from tilth.workspace import materialize, pin
 
 # Groups up to this size are numbered by a plain window.
-WINDOW_ROWS = 10_000
+WINDOW_ROWS = 100_000
 
 # ``monotonically_increasing_id`` holds the partition above this bit and the row's place below it.
 _RANGE_BIT = 33
@@ -66,7 +66,7 @@ def number_mixed_groups(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], number: str = "row_no"
 ) -> DataFrame:
     """Like ``number_large_groups``, but only groups that are found to be large pay for ranges."""
-    rows = rows.dropna(subset=list(by))
+    rows = materialize(rows.dropna(subset=list(by)))
     sizes = rows.groupBy(F.xxhash64(*by).alias("_group")).agg(F.count("*").alias("_rows"))
     large = Lookup(sizes.where(F.col("_rows") > WINDOW_ROWS), ["_group"])
 

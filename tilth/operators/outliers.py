@@ -1,13 +1,16 @@
 """Outlier removal by the interquartile rule, one measure after another."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.sql import double_literal, quoted, text_literal
-from tilth.operators.quantiles import exact_quantiles
+from tilth.operators.quantiles import QuantileFinder, exact_quantiles
+
+# How many interquartile ranges a fence stands beyond its quartile.
+REACH = 1.5
 
 
 @dataclass(frozen=True)
@@ -33,31 +36,37 @@ class Fence:
     def outside(self) -> str:
         return f"({self.below} OR {self.above})"
 
+    @property
+    def inside(self) -> str:
+        """A SQL condition in the form that Spark pushes into a scan."""
+        value = quoted(self.measure)
+        low, high = double_literal(self.lower_bound), double_literal(self.upper_bound)
+        return f"{value} >= {low} AND {value} <= {high}"
+
 
 def _inside_all(fences: Sequence[Fence]) -> str:
-    return " AND ".join(f"NOT {fence.outside}" for fence in fences) or "true"
+    return " AND ".join(fence.inside for fence in fences) or "true"
 
 
-def within_fences(rows: DataFrame, fences: Sequence[Fence]) -> DataFrame:
-    """The rows that lie outside no fence."""
-    return rows.where(_inside_all(fences))
+def is_within(fences: Sequence[Fence]) -> Column:
+    """True for the rows that have a value inside every fence."""
+    return F.expr(_inside_all(fences))
 
 
 def fit_fences(
     rows: DataFrame,
     measures: Sequence[str],
-    reach: float = 1.5,
-    quantiles: Callable = exact_quantiles,
+    reach: float = REACH,
+    quantiles: QuantileFinder = exact_quantiles,
 ) -> list[Fence]:
     """Fence in each measure in turn, ``reach`` interquartile ranges beyond its quartiles.
 
     A measure's quartiles come from the rows within all earlier fences. Those are constant
-    filters on ``rows``, so the plan does not grow; ``rows`` is scanned often and should be pinned.
+    filters on ``rows``, so the plan does not grow. ``rows`` is scanned often and should be stored.
     """
     fences = []
     for measure in measures:
-        count, quartiles = quantiles(within_fences(rows, fences), measure, [0.25, 0.75])
-        if count:
+        if quartiles := quantiles(rows.where(is_within(fences)), measure, [0.25, 0.75]):
             q1, q3 = quartiles
             fences.append(Fence(measure, q1, q3, q1 - reach * (q3 - q1), q3 + reach * (q3 - q1)))
         else:
@@ -65,13 +74,9 @@ def fit_fences(
     return fences
 
 
-def remove_outliers(rows: DataFrame, measures: Sequence[str], reach: float = 1.5) -> DataFrame:
-    """The complete ``rows`` that survive the fences fitted on them."""
-    return within_fences(rows, fit_fences(rows, measures, reach))
-
-
-def is_within(fences: Sequence[Fence]) -> Column:
-    return F.expr(_inside_all(fences))
+def remove_outliers(rows: DataFrame, measures: Sequence[str], reach: float = REACH) -> DataFrame:
+    """The ``rows`` that survive the fences fitted on them."""
+    return rows.where(is_within(fit_fences(rows, measures, reach)))
 
 
 def fence_audit(rows: DataFrame, fences: Sequence[Fence]) -> DataFrame:

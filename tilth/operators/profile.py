@@ -5,10 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.numbers import finite
 from tilth.functions.sql import quoted, text_literal
-from tilth.operators.cleaning import drop_incomplete, nan_as_null
-from tilth.operators.quantiles import QUARTILES, SKETCH_ACCURACY, finite_values, grouped_quantiles
+from tilth.operators.cleaning import drop_incomplete, finite_or_null, finite_values, nan_as_null
+from tilth.operators.quantiles import QUARTILES, grouped_quantiles, quantile_estimate
 
 # Statistics are SQL aggregates in which {0} stands for the column.
 MOMENTS = {
@@ -18,10 +17,13 @@ MOMENTS = {
     "min_value": "min({0})",
     "max_value": "max({0})",
 }
-_SKETCH = f"approx_percentile({{0}}, array{tuple(QUARTILES.values())}, {SKETCH_ACCURACY})"
-ESTIMATED_QUARTILES = {name: f"{_SKETCH}[{at}]" for at, name in enumerate(QUARTILES)}
+ESTIMATED_QUARTILES = {name: quantile_estimate("{0}", share) for name, share in QUARTILES.items()}
 
-DISTINCT_COUNT_ERROR = 0.01
+# A theta sketch keeps 2^14 hashes. It is exact up to that count and off by about 0.8% beyond.
+DISTINCT_SKETCH_BITS = 14
+
+# The least and the greatest finite value of each measure, which are None if it has none.
+Ranges = Mapping[str, tuple[float | None, float | None]]
 
 
 def _row_per_column(
@@ -42,8 +44,8 @@ def summarize(
     by: Sequence[str] = (),
     statistics: Mapping[str, str] = MOMENTS,
 ) -> DataFrame:
-    """One row per group and ``measure`` with statistics of its finite values. Works on streams."""
-    cells = drop_incomplete(rows, by).select(*by, *(finite(name).alias(name) for name in measures))
+    """Statistics of the finite values per group and ``measure``. Works on streams too."""
+    cells = finite_or_null(drop_incomplete(rows, by), measures)
     wanted = {
         measure: {name: sql.format(quoted(measure)) for name, sql in statistics.items()}
         for measure in measures
@@ -51,16 +53,28 @@ def summarize(
     return _row_per_column(cells, "measure", wanted, by)
 
 
-def describe(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation, range and exact quartiles per group and ``measure``."""
+def value_ranges(summary: DataFrame) -> Ranges:
+    """The ranges in a summary without groups, which has one row per measure."""
+    ends = summary.select("measure", "min_value", "max_value").collect()
+    return {measure: (low, high) for measure, low, high in ends}
+
+
+def with_quartiles(
+    summary: DataFrame, rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the exact quartiles to the summary of ``rows``."""
     key = [*by, "measure"]
     quartiles = grouped_quantiles(finite_values(rows, measures, by), key)
-    described = summarize(rows, measures, by).join(quartiles, key, "left")
-    return described.select(
+    return summary.join(quartiles, key, "left").select(
         *key, "value_count", "mean", "deviation", "min_value", *QUARTILES, "max_value"
     )
 
 
+def describe(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, sample deviation, range and exact quartiles per group and ``measure``."""
+    return with_quartiles(summarize(rows, measures, by), rows, measures, by)
+
+
 def table_info(rows: DataFrame) -> DataFrame:
     """One row per column: its place, its type, and how many cells are present and missing."""
     wanted = {
@@ -77,7 +91,7 @@ def table_info(rows: DataFrame) -> DataFrame:
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row with its number of ``copies`` and of ``missing`` cells. NaN becomes null."""
+    """Each distinct row with its ``copies`` and its count of ``missing`` (null or NaN) cells."""
     columns = [quoted(name) for name in rows.columns]
     distinct = nan_as_null(rows).groupBy(*columns).agg(F.count("*").alias("copies"))
     missing = " + ".join(f"int({name} IS NULL)" for name in columns)
@@ -104,10 +118,10 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
     """The exact number of different values in each column, leaving out null and NaN."""
     kinds = sorted({kind for _, kind in rows.dtypes})
     # A cell is shuffled as its column's place and one slot per type, not one slot per column.
-    cells = [
-        ", ".join([str(at), *(quoted(name) if slot == kind else f"CAST(NULL AS {slot})" for slot in kinds)])
-        for at, (name, kind) in enumerate(rows.dtypes)
-    ]
+    cells = []
+    for at, (name, kind) in enumerate(rows.dtypes):
+        slots = [quoted(name) if slot == kind else f"CAST(NULL AS {slot})" for slot in kinds]
+        cells.append(", ".join([str(at), *slots]))
     values = nan_as_null(rows).selectExpr(f"stack({len(cells)}, {', '.join(cells)})").distinct()
     place, *slots = values.columns
     present = values.dropna(how="all", subset=slots)
@@ -119,28 +133,19 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
 
 
 def estimated_distinct_counts(rows: DataFrame) -> DataFrame:
-    """The ``present`` cells of each column and a HyperLogLog estimate of their different values.
+    """The ``present`` cells of each column and an estimate of their different values.
 
     Only sketches are shuffled, and the estimate depends on the set of values alone.
     """
-    hashes = [
-        f"{text_literal(name)}, nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)"
-        for name in rows.columns
-    ]
-    cells = nan_as_null(rows).selectExpr(
-        f"stack({len(hashes)}, {', '.join(hashes)}) AS (column_name, value)"
-    )
-    blanks = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(rows.columns)), F.lit(None)
-    )
-    return (
-        cells.union(blanks)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("present"),
-            F.approx_count_distinct("value", DISTINCT_COUNT_ERROR).alias("distinct_estimate"),
-        )
-    )
+    columns = {name: quoted(name) for name in rows.columns}
+    # A sketch would pass over empty text, so it is given hashes.
+    hashes = [f"nvl2({column}, xxhash64({column}), NULL) AS {column}" for column in columns.values()]
+    estimate = f"theta_sketch_estimate(theta_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS}))"
+    wanted = {
+        name: {"present": f"count({column})", "distinct_estimate": estimate.format(column)}
+        for name, column in columns.items()
+    }
+    return _row_per_column(nan_as_null(rows).selectExpr(*hashes), "column_name", wanted)
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

@@ -1,43 +1,49 @@
-"""Exact quantiles without sorting or gathering the values.
+"""Exact quantiles without sorting or gathering the values, and estimates from a single scan.
 
 Spark's ``percentile`` holds every distinct value of a group in one task. Here a scan only counts
 values per cell of an ordered grid, which tells in which cell a wanted rank lies. That cell gets
 a finer grid in the next scan, until it holds one distinct value or is small enough to sort. Each
 scan divides the range by ``CELLS`` and shuffles nothing but counts, so a trillion values take
-about four scans, and a value that fills a third of the table is found in the first or second.
+about four scans, and a value that fills a third of the table is no burden.
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.numbers import finite
-from tilth.operators.cleaning import drop_incomplete
 from tilth.operators.lookups import Lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 CELLS = 4096
 SORTABLE_ROWS = 20_000
 
-# The first grid needs no knowledge of the range: it has 128 cells per power of two.
+# A KLL sketch of this size is off by less than 0.04% in rank, 99 times in 100.
+SKETCH_SIZE = 8192
+
+# The first grid needs no knowledge of the range: it has 128 cells per power of two, counted from
+# below the smallest double, and mirrored for negative values.
 _BY_MAGNITUDE = "nvl(int(signum(value) * (log2(abs(double(value))) + 1075) * 128), 0)"
 
-# An estimate is off by at most one rank in this many.
-SKETCH_ACCURACY = 2500
+# Gives the quantiles of a column at some shares, or None if it has no finite value.
+QuantileFinder = Callable[[DataFrame, str, Sequence[float]], list[float] | None]
 
 
-def finite_values(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per finite cell, as ``by``, ``measure`` and ``value``. Null groups are left out."""
-    cells = drop_incomplete(rows, by).select(*by, *(finite(name).alias(name) for name in measures))
-    return cells.unpivot(list(by), list(measures), "measure", "value").where("value IS NOT NULL")
+class _Cell(NamedTuple):
+    low: float
+    high: float
+    size: int
 
 
 def _by_width(low: Column, high: Column) -> Column:
     """The cell on an even grid. Both ends have the same sign, so nothing overflows."""
-    return ((F.col("value") - low) / (high - low) * CELLS).cast("int")
+    return ((F.col("value") - low) / (high - low) * (CELLS - 1)).cast("int")
 
 
 def _count_cells(values: DataFrame, cell: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -47,72 +53,85 @@ def _count_cells(values: DataFrame, cell: Column, by: Sequence[str] = ()) -> Dat
 
 def order_statistics(
     rows: DataFrame, number: Column, ranks_for: Callable[[int], Iterable[int]]
-) -> tuple[int, dict]:
+) -> tuple[int, dict[int, float]]:
     """The count of a finite numeric column, and its values at zero-based sorted positions.
 
-    ``ranks_for`` is given the count and names the positions. Each step fetches one row per
-    occupied cell, or the at most ``SORTABLE_ROWS`` values of the cell of each position.
+    ``ranks_for`` is given the count and names the positions. What each step fetches is bounded
+    by the size of a grid or by ``SORTABLE_ROWS``, whatever the size of the table.
     """
     values = rows.select(number.alias("value")).where("value IS NOT NULL")
-    cells = _count_cells(values, F.expr(_BY_MAGNITUDE)).collect()
-    count = sum(cell.size for cell in cells)
-    ranks = set(ranks_for(count)) if count else set()
-
-    found, small = {}, {}
-    grids = [(0, cells)]
-    while grids:
-        before, cells = grids.pop()
-        for cell in sorted(cells):
-            inside = [rank for rank in ranks if before <= rank < before + cell.size]
-            if inside and cell.low == cell.high:
-                found.update(dict.fromkeys(inside, cell.low))
-            elif inside and cell.size <= SORTABLE_ROWS:
-                small.update({rank: (cell, rank - before) for rank in inside})
-            elif inside:
-                finer = _by_width(F.lit(cell.low), F.lit(cell.high))
-                grids.append((before, _count_cells(_within(values, [cell]), finer).collect()))
-            before += cell.size
-    if small:
-        fetched = _within(values, {cell for cell, _ in small.values()}).collect()
-        for rank, (cell, place) in small.items():
-            found[rank] = sorted(value for (value,) in fetched if value >= cell.low)[place]
-    return count, found
-
-
-def _within(values: DataFrame, cells: Iterable[Row]) -> DataFrame:
-    first, *others = (F.col("value").between(cell.low, cell.high) for cell in cells)
-    for other in others:
-        first |= other
-    return values.where(first)
-
-
-def exact_quantiles(
-    rows: DataFrame, column: str, shares: Sequence[float]
-) -> tuple[int, list[float] | None]:
-    """The count of a column's finite values and their linearly interpolated quantiles."""
+    grid = _fetch_grid(values, F.expr(_BY_MAGNITUDE))
+    count = sum(cell.size for cell in grid)
+    searches = {rank: _locate(grid, rank) for rank in ranks_for(count)} if count else {}
+    while unsettled := {cell for cell, _ in searches.values() if cell.low < cell.high}:
+        grid = _subdivide(values, unsettled)
+        for rank, (cell, place) in searches.items():
+            if cell in unsettled:
+                searches[rank] = _locate([part for part in grid if part.low >= cell.low], place)
+    return count, {rank: cell.low for rank, (cell, _) in searches.items()}
+
+
+def _fetch_grid(values: DataFrame, cell: Column) -> list[_Cell]:
+    return sorted(_Cell(*row) for row in _count_cells(values, cell).collect())
+
+
+def _locate(grid: Iterable[_Cell], place: int) -> tuple[_Cell, int]:
+    """The cell that holds a place among the sorted values, and the place within that cell."""
+    for cell in grid:
+        if place < cell.size:
+            return cell, place
+        place -= cell.size
+    raise RuntimeError("the table changed between two scans")
+
+
+def _subdivide(values: DataFrame, cells: Collection[_Cell]) -> list[_Cell]:
+    """The parts of some cells, from one scan: single values if all cells are small enough."""
+    holds = {cell: F.col("value").between(cell.low, cell.high) for cell in cells}
+    inside = values.where(reduce(or_, holds.values()))
+    if all(cell.size <= SORTABLE_ROWS for cell in cells):
+        return [_Cell(value, value, 1) for (value,) in sorted(inside.collect())]
+    finer = [
+        F.when(holds[cell], at * CELLS + _by_width(F.lit(cell.low), F.lit(cell.high)))
+        for at, cell in enumerate(cells)
+    ]
+    return _fetch_grid(inside, F.coalesce(*finer))
+
+
+def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float] | None:
+    """The linearly interpolated quantiles of a column's finite values, if it has any."""
 
     def neighbours(position: float) -> tuple[int, int]:
         return math.floor(position), math.ceil(position)
 
-    count, value_at = order_statistics(
-        rows, finite(column), lambda n: [r for q in shares for r in neighbours(q * (n - 1))]
-    )
+    def ranks_for(count: int) -> list[int]:
+        return [rank for share in shares for rank in neighbours(share * (count - 1))]
+
+    count, value_at = order_statistics(rows, finite(column), ranks_for)
     if not count:
-        return 0, None
+        return None
     positions = [share * (count - 1) for share in shares]
-    return count, [
+    return [
         float(np.quantile([value_at[rank] for rank in neighbours(position)], position % 1))
         for position in positions
     ]
 
 
+def quantile_estimate(value: str, share: float) -> str:
+    """A SQL aggregate that estimates a quantile of finite doubles, or gives null without any.
+
+    Spark builds one sketch for all the estimates of a column in one aggregation.
+    """
+    sketch = f"kll_sketch_agg_double({value}, {SKETCH_SIZE})"
+    return f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, {share}D), NULL)"
+
+
 def estimated_quantiles(
     rows: DataFrame, column: str, shares: Sequence[float]
-) -> tuple[int, list[float] | None]:
+) -> list[float] | None:
     """Like ``exact_quantiles``, from a sketch that takes a single scan."""
-    value = finite(column)
-    estimates = F.percentile_approx(value, list(shares), SKETCH_ACCURACY)
-    return tuple(rows.agg(F.count(value), estimates).first())
+    values = rows.select(finite(column).alias("value"))
+    estimates = values.selectExpr(*(quantile_estimate("value", share) for share in shares)).first()
+    return None if estimates[0] is None else list(estimates)
 
 
 def grouped_quantiles(
@@ -120,7 +139,8 @@ def grouped_quantiles(
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of the finite ``value`` of each group.
 
-    The cells under search stay in a Spark table, so there may be any number of groups.
+    The cells under search stay in a Spark table, so there may be any number of groups. It has a
+    row for each group and wanted ``rank``, with the cell that holds it and its ``place`` there.
     """
     position = {name: f"{share}D * (total - 1)" for name, share in shares.items()}
     ranks = ", ".join(f"floor({at}), ceil({at})" for at in position.values())

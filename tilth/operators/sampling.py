@@ -19,35 +19,46 @@ def lot(key: Sequence[str], seed: int = SEED) -> Column:
     return F.xxhash64(F.lit(seed), *key)
 
 
-@dataclass(frozen=True)
-class Split:
-    """A division into training and test rows; ``column`` gives "train" or "test" for a row."""
-
-    column: Column
-    train_rows: int
-    test_rows: int
-
-
 def draw_split(
     rows: DataFrame, key: Sequence[str], test_share: Fraction = TEST_SHARE, seed: int = SEED
-) -> Split:
-    """Give exactly ``test_share`` of the rows, rounded up, to the test set. ``key`` is unique.
+) -> Column:
+    """A column that is "test" for exactly ``test_share`` of the rows, rounded up, else "train".
 
-    The lot of the last test row is looked up once. After that the split is a comparison per
-    row, so the table is neither sorted nor shuffled.
+    ``key`` is unique. The lot of the last test row is looked up once. After that the split is a
+    comparison per row, so the table is neither sorted nor shuffled.
     """
     drawn = lot(key, seed)
-    count, found = order_statistics(rows, drawn, lambda n: [math.ceil(n * test_share) - 1])
-    test_rows = math.ceil(count * test_share)
-    column = F.when(drawn <= F.lit(found.get(test_rows - 1)), "test").otherwise("train")
-    return Split(column, count - test_rows, test_rows)
+    _, found = order_statistics(rows, drawn, lambda count: [math.ceil(count * test_share) - 1])
+    last_test_lot = F.lit(max(found.values(), default=None))
+    return F.when(drawn <= last_test_lot, "test").otherwise("train")
 
 
 def train_test_split(
     rows: DataFrame, key: Sequence[str], test_share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """``rows`` with the column ``split``."""
-    return rows.withColumn("split", draw_split(rows, key, test_share, seed).column)
+    return rows.withColumn("split", draw_split(rows, key, test_share, seed))
+
+
+@dataclass(frozen=True)
+class SplitTable:
+    """Rows with the column ``split``, and their two sets."""
+
+    rows: DataFrame
+
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where("split = 'train'")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.rows.where("split = 'test'")
+
+
+def deal(rows: DataFrame, key: Sequence[str], hands: int, seed: int = SEED) -> list[DataFrame]:
+    """Divide rows at random into parts of about equal size. Every row lands in exactly one."""
+    hand = F.pmod(lot(key, seed), F.lit(hands))
+    return [rows.where(hand == at) for at in range(hands)]
 
 
 def sample_rows(rows: DataFrame, key: Sequence[str], size: int, seed: int = SEED) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.text import split_fields
+from tilth.operators.cleaning import drop_incomplete, mend_decimal_commas
 from tilth.records import CLIMATE, FARM_KEY, SOIL
 
 # A farm id is a capital F followed by digits. "$" would let a trailing carriage return pass.
@@ -17,6 +18,12 @@ def is_valid_soil() -> Column:
     return F.coalesce(F.col("n") >= 0, F.lit(False))
 
 
+def complete_soil_samples(lines: DataFrame) -> DataFrame:
+    """The eight values of valid soil lines that lack none, with commas in labels as dots."""
+    samples = lines.where(is_valid_soil()).select(*SOIL.names)
+    return mend_decimal_commas(drop_incomplete(samples))
+
+
 def has_valid_farm_id() -> Column:
     return F.col("farm_id").rlike(FARM_ID_PATTERN)
 

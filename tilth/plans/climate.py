@@ -1,10 +1,10 @@
 """Queries on the stored monthly climate grid."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tilth.operators.aggregates import extreme_cells
 from tilth.operators.correlation import correlations
+from tilth.operators.encoding import Encoding
+from tilth.operators.extremes import extreme_cells
 from tilth.operators.profile import gaps_and_repeats, summarize
 from tilth.records import BANDS, CLIMATE
 from tilth.sources.datasets import load
@@ -21,8 +21,7 @@ def climate_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climate_band_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two longitude bands, over the rows that have both."""
-    bands = {band: F.col(band) for band in BANDS}
-    pairs = correlations(load(spark, data_dir, HISTORY), bands, square=False)
+    pairs = correlations(load(spark, data_dir, HISTORY), Encoding(BANDS), square=False)
     return pairs.withColumnsRenamed({"x_column": "x_band", "y_column": "y_band"})
 
 

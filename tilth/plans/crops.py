@@ -13,8 +13,8 @@ from tilth.jobs.crop_recommender import (
 )
 from tilth.jobs.soil_preparation import prepare_samples
 from tilth.ml.baselines import nearest_mean_crops
-from tilth.ml.crops import PREDICTED_LABEL, predict_crops
-from tilth.ml.metrics import class_counts, classification_report
+from tilth.ml.crops import PREDICTED_LABEL
+from tilth.ml.metrics import class_counts, classification_report, confusion_counts
 from tilth.operators.cleaning import drop_incomplete
 from tilth.records import SOIL_MEASURES, ddl
 from tilth.sources.datasets import load, locate
@@ -42,19 +42,19 @@ def soil_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def crop_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared sample with the crop that a forest grown on the training rows predicts."""
     trial = _trial(spark, data_dir)
-    predictions = predict_crops(trial.model, trial.samples)
-    return predictions.select("seq", "split", "label", PREDICTED_LABEL)
+    return trial.model.predict(trial.rows).select("seq", "split", "label", PREDICTED_LABEL)
 
 
 def crop_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's accuracy, precision, recall and F1 on held-out samples."""
-    return classification_report(_trial(spark, data_dir).test_counts())
+    return classification_report(class_counts(_trial(spark, data_dir).confusion()))
 
 
 def crop_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same report for picking the crop with the nearest mean, which the forest has to beat."""
     predictions = nearest_mean_crops(drop_incomplete(load(spark, data_dir, SAMPLES)))
-    return classification_report(class_counts(predictions, "label", PREDICTED_LABEL))
+    confusion = confusion_counts(predictions, "label", PREDICTED_LABEL)
+    return classification_report(class_counts(confusion))
 
 
 def crop_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def crop_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A crop for every unlabelled plot, from a classifier that was saved and loaded again."""
     work = work_folder(spark, "crop-scoring")
     model = train_crop_model(spark, locate(data_dir, SAMPLES), f"{work}/model")
-    return recommend_crops(spark, locate(data_dir, "plot_samples"), model, f"{work}/crops")
+    edition = recommend_crops(spark, locate(data_dir, "plot_samples"), model, f"{work}/crops")
+    return spark.read.parquet(f"{edition}/recommendations")
 
 
 def crop_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.jobs import farm_analysis as analysis
+from tilth.jobs.farm_analysis import FarmAnalysis
 from tilth.jobs.farm_report import headline_figures, write_farm_report
 from tilth.operators.profile import (
     ESTIMATED_QUARTILES,
@@ -17,6 +17,10 @@ from tilth.workspace import work_folder
 RECORDS = "farm_records"
 
 
+def _analysis(spark: SparkSession, data_dir: str) -> FarmAnalysis:
+    return FarmAnalysis(load(spark, data_dir, RECORDS))
+
+
 def farm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole farm report and return its headline figures."""
     edition = write_farm_report(spark, locate(data_dir, RECORDS), work_folder(spark, "farm-report"))
@@ -25,22 +29,22 @@ def farm_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farm_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten records in input order."""
-    return analysis.preview(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).preview()
 
 
 def farm_table_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column, and how many of its cells are present and missing."""
-    return analysis.column_fill(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).column_fill()
 
 
 def farm_missing_and_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing cells, incomplete records and repeated records of the table."""
-    return analysis.gaps_and_repeats(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).gaps_and_repeats()
 
 
 def farm_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of different values in each column."""
-    return analysis.distinct_counts(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).distinct_counts()
 
 
 def farm_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +54,7 @@ def farm_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def farm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, range and exact quartiles of each measure."""
-    return analysis.numeric_summary(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).numeric_summary()
 
 
 def farm_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,84 +66,84 @@ def farm_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farm_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, percentage and rank of every crop, irrigation type, soil and season."""
-    return analysis.category_shares(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).category_shares()
 
 
 def farm_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crop of the single highest and lowest record of each measure."""
-    return analysis.extremes(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).extremes()
 
 
 def farm_ids_by_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The farm ids of each crop in input order, one numbered row per entry."""
-    return analysis.farms_by_crop(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).farms_by_crop()
 
 
 def area_by_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planted area of each crop."""
-    return analysis.area_by_crop(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).area_by_crop()
 
 
 def totals_by_irrigation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total yield, fertilizer, pesticide and water of each irrigation type."""
-    return analysis.irrigation_totals(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).irrigation_totals()
 
 
 def pesticide_by_crop_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean pesticide use of each crop and season."""
-    return analysis.pesticide_use(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).pesticide_use()
 
 
 def fertilizer_by_crop_soil(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fertilizer use of each crop and soil."""
-    return analysis.fertilizer_use(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).fertilizer_use()
 
 
 def fertilizer_soil_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each crop, the soils with the highest and the lowest mean fertilizer use."""
-    return analysis.fertilizer_ranking(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).fertilizer_ranking()
 
 
 def pesticide_season_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each crop, the seasons with the highest and the lowest mean pesticide use."""
-    return analysis.pesticide_ranking(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).pesticide_ranking()
 
 
 def farm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure counted in ten equal bins."""
-    return analysis.measure_histograms(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).measure_histograms()
 
 
 def farm_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth curve that overlays each measure's histogram."""
-    return analysis.histogram_curves(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).histogram_curves()
 
 
 def season_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yield and inputs per season, on automatically sized bins that all seasons share."""
-    return analysis.season_histograms(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).season_histograms()
 
 
 def season_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of yield and inputs per season, on a grid that all seasons share."""
-    return analysis.season_curves(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).season_curves()
 
 
 def farm_pair_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint distribution of every two measures on a ten-by-ten grid."""
-    return analysis.pair_distribution(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).pair_distribution()
 
 
 def farm_diagonal_densities_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full-width density curve of each measure, to drawing precision."""
-    return analysis.diagonal_curves(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).diagonal_curves()
 
 
 def farm_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of 2,000 complete records, to plot as a scatter matrix."""
-    return analysis.scatter_sample(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).scatter_sample()
 
 
 def farm_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two columns of the encoded table, indicators included."""
-    return analysis.correlation_matrix(load(spark, data_dir, RECORDS))
+    return _analysis(spark, data_dir).correlation_matrix()

@@ -3,25 +3,24 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tilth.jobs.farm_analysis import FarmAnalysis
 from tilth.jobs.yield_study import study_yield, train_yield_model
 from tilth.ml.baselines import YIELD_BASELINES, baseline_yields
-from tilth.ml.encoding import dense_codes
 from tilth.ml.metrics import regression_scores
 from tilth.ml.yields import (
     BOOSTED_MODELS,
     PREDICTED_YIELD,
     STANDARD_MODELS,
-    YIELD,
     Learner,
-    encode_farms,
-    fit_yield_models,
+    fit_linear_yield,
+    predict_yields,
     prepare_yield_data,
     usable_records,
-    yield_weights,
 )
+from tilth.operators.encoding import dense_codes
 from tilth.operators.sampling import train_test_split
+from tilth.records import YIELD
 from tilth.sources.datasets import load, locate
 from tilth.sources.tables import open_table
 from tilth.streaming.scoring import YIELD_PREDICTIONS, score_farm_feed
@@ -37,7 +36,7 @@ def farm_id_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farm_encoded_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records as numbers. Each flags column names its indicators in its metadata."""
-    return encode_farms(load(spark, data_dir, RECORDS)).table()
+    return FarmAnalysis(load(spark, data_dir, RECORDS)).encoded_table()
 
 
 def farm_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +47,12 @@ def farm_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def farm_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each usable record, standardised by the training rows alone."""
     data = prepare_yield_data(load(spark, data_dir, RECORDS))
-    features = f"array({', '.join(data.scaler.scaled.values())}) AS features"
-    return data.rows.selectExpr("seq", "split", YIELD, features)
+    return data.scaled_features().select("seq", "split", YIELD, "features")
 
 
 def _predictions(records: DataFrame, learners: Mapping[str, Learner]) -> DataFrame:
     data = prepare_yield_data(records)
-    scored = fit_yield_models(data, learners).transform(data.rows)
-    return scored.select("seq", "split", YIELD, *learners)
+    return predict_yields(data.fit(learners), data.rows).select("seq", "split", YIELD, *learners)
 
 
 def yield_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +74,7 @@ def yield_boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yield_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each standardised feature bears on yield, by least squares."""
-    weights = yield_weights(load(spark, data_dir, RECORDS))
-    terms = F.lit(list(weights)).cast("array<string>").alias("term")
-    values = F.lit(list(weights.values())).cast("array<double>").alias("weight")
-    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(terms, values)))
+    return fit_linear_yield(load(spark, data_dir, RECORDS)).terms(spark)
 
 
 def yield_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +85,8 @@ def yield_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yield_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test scores of five yield models trained on one split, with the best one marked."""
-    return study_yield(spark, locate(data_dir, RECORDS), work_folder(spark, "yield-study"))
+    edition = study_yield(spark, locate(data_dir, RECORDS), work_folder(spark, "yield-study"))
+    return spark.read.parquet(f"{edition}/scores")
 
 
 def yield_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

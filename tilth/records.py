@@ -55,12 +55,8 @@ FARM = Layout(
 FARM_KEY = ["farm_id", "crop_type", "season"]
 FARM_CATEGORIES = ["crop_type", "irrigation_type", "soil_type", "season"]
 FARM_MEASURES = [name for name, kind in FARM.fields.items() if kind == "double"]
-YIELD_AND_INPUTS = [
-    "yield_tons",
-    "fertilizer_used_tons",
-    "pesticide_used_kg",
-    "water_usage_cubic_meters",
-]
+YIELD = "yield_tons"
+YIELD_AND_INPUTS = [YIELD, "fertilizer_used_tons", "pesticide_used_kg", "water_usage_cubic_meters"]
 
 # Five-degree longitude bands: from 180 to 145 degrees west, then from 140 to 180 degrees east.
 BANDS = [

@@ -1,4 +1,4 @@
-"""Output folders that grow by whole parts.
+"""Folders on any file system that Spark can reach, and output that grows by whole parts.
 
 A part is written under a hidden name and renamed when it is complete, so readers never see half
 of one and a failed run leaves earlier output as it was. Like Spark's streaming checkpoints, this
@@ -7,7 +7,7 @@ needs a file system whose renames are atomic. A folder has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -16,62 +16,78 @@ _PART_NAME = re.compile(r"part=(\d+)-(.+)")
 
 
 class Folder:
-    """A path on any file system that Spark can reach."""
+    """A path, seen through Hadoop's file system API, for which PySpark has no wrapper."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._root = self._hadoop.Path(self.path)
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._to_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def is_file(self) -> bool:
         return self._files.isFile(self._root)
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern."""
-        entries = self._files.globStatus(self._child(pattern)) or []
-        return [entry.getPath().getName() for entry in entries]
+    def size(self) -> int:
+        """The bytes of all files under the path."""
+        return self._files.getContentSummary(self._root).getLength()
 
     def _child(self, name: str):
-        return self._hadoop.Path(self._root, name)
+        return self._to_path(self._root, name)
+
+
+class ScratchFolder(Folder):
+    """A folder with a fresh random name, which can therefore hold nobody else's files."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
 
+    def discard(self) -> None:
+        self._files.delete(self._root, True)
 
-@dataclass(frozen=True, order=True)
+
+@dataclass(frozen=True)
 class Part:
+    """One complete write. Its ``tag`` says which, such as a batch of a streaming query."""
+
     number: int
     tag: str
     path: str
 
 
 class PartFolder(Folder):
-    """A folder of numbered parts, each named by a tag that says which write it came from."""
+    """A folder of numbered parts."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._own_names: list[str] = []
 
-    def parts(self) -> list[Part]:
-        """The complete parts, oldest first."""
-        found = filter(None, map(_PART_NAME.fullmatch, self.names("part=*")))
-        return sorted(Part(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in found)
+    def parts(self, tag: str = "*") -> Iterator[Part]:
+        """The complete parts, newest first."""
+        entries = self._files.globStatus(self._child(f"part=*-{tag}")) or []
+        for entry in reversed(entries):
+            if name := _PART_NAME.fullmatch(entry.getPath().getName()):
+                yield Part(int(name[1]), name[2], f"{self.path}/{name[0]}")
+
+    def newest(self, tag: str = "*") -> Part | None:
+        return next(self.parts(tag), None)
 
-    def latest(self) -> str:
-        """The path of the newest complete part."""
-        parts = self.parts()
-        if not parts:
-            raise FileNotFoundError(f"nothing has been published in {self.path}")
-        return parts[-1].path
+    def current_path(self) -> str:
+        """The path of the newest part, for output of which each part is a whole version."""
+        if part := self.newest():
+            return part.path
+        raise FileNotFoundError(f"nothing has been published in {self.path}")
 
     def add(self, write: Callable[[str], object], tag: str | None = None) -> str:
         """Let ``write`` fill a new part and return its path. A tag seen before is not rewritten."""
-        tag = tag or uuid.uuid4().hex[:8]
-        parts = self.parts()
-        for part in parts:
-            if part.tag == tag:
-                return part.path
+        if tag and (written := self.newest(tag)):
+            return written.path
         draft = f"_draft-{uuid.uuid4().hex}"
-        name = f"part={parts[-1].number + 1 if parts else 0:08d}-{tag}"
         write(f"{self.path}/{draft}")
+        last = self.newest()
+        name = f"part={last.number + 1 if last else 0:010d}-{tag or draft[-8:]}"
         if not self._files.rename(self._child(draft), self._child(name)):
             raise OSError(f"could not publish {self.path}/{name}")
         self._own_names.append(name)

@@ -31,4 +31,4 @@ def publish_report(spark: SparkSession, folder: str, sections: Mapping[str, Writ
 
 def current_edition(spark: SparkSession, folder: str) -> str:
     """The path that holds the sections of a report's newest edition."""
-    return PartFolder(spark, folder).latest()
+    return PartFolder(spark, folder).current_path()

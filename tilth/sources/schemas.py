@@ -1,5 +1,11 @@
-"""The tables that ingestion keeps."""
+"""The columns and keys of the tables that ingestion keeps."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tilth.operators.upserts import latest_per_key
 from tilth.records import (
     CLIMATE,
     FARM,
@@ -10,7 +16,28 @@ from tilth.records import (
     SOIL,
     WRITE_ORDER,
 )
-from tilth.sources.tables import TableSpec
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """The columns of a table and, if rows can be overwritten, how writes to one key compare.
+
+    The row with the greatest ``version`` wins as a whole, except that a ``sticky`` column keeps
+    the greatest value that any write to the key gave it.
+    """
+
+    fields: Mapping[str, str]
+    key: Sequence[str] = ()
+    version: Sequence[str] = ()
+    sticky: Sequence[str] = ()
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in table order."""
+        return rows.selectExpr(*self.fields)
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """One row per key of ``rows``: the one that the table would keep."""
+        return latest_per_key(self.conform(rows), self.key, self.version, self.sticky)
 
 
 def per_line(**fields: str) -> TableSpec:

@@ -1,41 +1,26 @@
 """Typed tables that streams write to, batch by batch, without repeating a replayed batch."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.operators.upserts import latest_per_key, signed_changes
+from tilth.operators.lookups import Lookup
+from tilth.operators.upserts import signed_changes
 from tilth.records import ddl
-from tilth.sources.folders import Part, PartFolder
+from tilth.sources.cassandra import CassandraTable
+from tilth.sources.folders import Folder, Part, PartFolder
+from tilth.sources.schemas import TableSpec
 from tilth.workspace import cached
 
 CASSANDRA_SCHEME = "cassandra://"
-_COMPACTED = "compacted-"
-_SCHEMA = "schema"
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """The columns of a table and, if rows can be overwritten, how writes to one key compare.
-
-    The row with the greatest ``version`` wins as a whole, except that a ``sticky`` column keeps
-    the greatest value that any write to the key gave it.
-    """
+COMPACT_AFTER_PARTS = 200
 
-    fields: Mapping[str, str]
-    key: Sequence[str] = ()
-    version: Sequence[str] = ()
-    sticky: Sequence[str] = ()
+# Updates up to this share of a keyed table's bytes are settled without shuffling the rest of it.
+SMALL_UPDATE_SHARE = 0.05
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of ``rows``, in table order."""
-        return rows.select(*self.fields)
-
-    def latest(self, rows: DataFrame) -> DataFrame:
-        """One row per key of ``rows``: the one that the table would keep."""
-        return self.conform(latest_per_key(self.conform(rows), self.key, self.version, self.sticky))
+_COMPACTED = "compacted-"
+_SCHEMA = "schema"
 
 
 class AppendTable:
@@ -48,23 +33,26 @@ class AppendTable:
 
     def create(self) -> None:
         """Record the schema if the table is absent; otherwise check it and keep all rows."""
-        columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.fields.items()]
-        empty = self.spark.range(0).selectExpr(*columns)
-        if not self.folder.parts():
-            self.folder.add(empty.write.parquet, _SCHEMA)
-        elif (found := self.spark.read.parquet(self.folder.latest()).dtypes) != empty.dtypes:
-            raise ValueError(f"{self.folder.path} holds {found}, not {empty.dtypes}")
+        columns = list(self.spec.fields.items())
+        newest = self.folder.newest()
+        if newest is None:
+            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns]
+            self.folder.add(self.spark.range(0).selectExpr(*nulls).write.parquet, _SCHEMA)
+        elif (found := self.spark.read.parquet(newest.path).dtypes) != columns:
+            raise ValueError(f"{self.folder.path} holds {found}, not {columns}")
 
     def write(self, rows: DataFrame, tag: str) -> None:
+        """Add ``rows``, unless a write with this tag has already been made."""
         self.folder.add(self.spec.conform(rows).write.parquet, tag)
 
     def read(self) -> DataFrame:
         return self._scan(self.folder.parts())
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        if not parts:
+    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+        paths = [part.path for part in parts]
+        if not paths:
             raise FileNotFoundError(f"there is no table in {self.folder.path}")
-        return self.spark.read.schema(ddl(self.spec.fields)).parquet(*(p.path for p in parts))
+        return self.spark.read.schema(ddl(self.spec.fields)).parquet(*paths)
 
 
 class KeyedTable(AppendTable):
@@ -72,13 +60,9 @@ class KeyedTable(AppendTable):
 
     An upsert stores only its batch, reduced to one row per key, so its cost does not depend on
     the size of the table. Reading settles the keys that several batches wrote. Once there are
-    ``compact_after`` parts to settle, the result is stored and earlier parts are no longer read.
+    many parts to settle, the result is stored and earlier parts are no longer read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, compact_after: int = 200):
-        super().__init__(spark, path, spec)
-        self.compact_after = compact_after
-
     def write(self, rows: DataFrame, tag: str) -> None:
         self._store(self.spec.latest(rows), tag)
 
@@ -97,71 +81,38 @@ class KeyedTable(AppendTable):
 
     def read(self) -> DataFrame:
         parts = self._current_parts()
-        rows = self._scan(parts or self.folder.parts())
-        return self.spec.latest(rows) if len(parts) > 1 else rows
+        if len(parts) < 2:
+            return self._scan(parts or self.folder.parts())
+        *update_bytes, base_bytes = (Folder(self.spark, part.path).size() for part in parts)
+        updates, base = self._scan(parts[:-1]), self._scan(parts[-1:])
+        if sum(update_bytes) <= SMALL_UPDATE_SHARE * base_bytes:
+            keys = Lookup(updates.select(*self.spec.key), self.spec.key)
+            if keys.is_small:
+                updated = base.join(keys.join_side, keys.key, "left_semi").unionByName(updates)
+                untouched = base.join(keys.join_side, keys.key, "left_anti")
+                return self.spec.latest(updated).unionByName(untouched)
+        return self.spec.latest(base.union(updates))
 
     def compact(self) -> None:
         """Store the settled table as one part."""
         parts = self._current_parts()
         if len(parts) > 1:
-            self.folder.add(self.read().write.parquet, f"{_COMPACTED}{parts[-1].number}")
+            self.folder.add(self.read().write.parquet, f"{_COMPACTED}{parts[0].number}")
 
     def _store(self, one_per_key: DataFrame, tag: str) -> None:
         super().write(one_per_key, tag)
-        if len(self._current_parts()) >= self.compact_after:
+        if len(self._current_parts()) >= COMPACT_AFTER_PARTS:
             self.compact()
 
     def _current_parts(self) -> list[Part]:
-        """The parts with rows that no compaction has absorbed."""
-        parts = [part for part in self.folder.parts() if part.tag != _SCHEMA]
-        compacted = [at for at, part in enumerate(parts) if part.tag.startswith(_COMPACTED)]
-        return parts[max(compacted, default=0) :]
-
-
-class CassandraTable:
-    """A table named ``catalog.keyspace.table`` in a catalog of the Spark Cassandra connector.
-
-    Cassandra overwrites by primary key, and keys are derived from the log position or the
-    record itself, so a replayed batch rewrites the same rows. Rows that are versioned by broker
-    time are stamped with it, which keeps a late message from overwriting a newer one.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, spec: TableSpec):
-        if not spec.key:
-            raise ValueError(f"{name} needs a primary key")
-        self.spark = spark
-        self.name = name
-        self.spec = spec
-
-    def definition(self) -> str:
-        partition_key, *clustering_key = self.spec.key
-        columns = ddl(self.spec.fields).replace("timestamp_ntz", "timestamp")
-        statement = (
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) "
-            f"USING cassandra PARTITIONED BY ({partition_key})"
-        )
-        if clustering_key:
-            order = ",".join(f"{name}.asc" for name in clustering_key)
-            statement += f" TBLPROPERTIES (clustering_key='{order}')"
-        return statement
-
-    def create(self) -> None:
-        self.spark.sql(self.definition())
-
-    def write(self, rows: DataFrame, tag: str) -> None:
-        rows = self.spec.latest(rows) if self.spec.version else self.spec.conform(rows)
-        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-        rows = rows.withColumns({name: F.col(name).cast("timestamp") for name in times})
-        options = {}
-        if "broker_time" in self.spec.version:
-            stamp = F.coalesce(F.unix_micros("broker_time"), F.lit(0))
-            rows = rows.withColumn("write_time", stamp)
-            options["writetime"] = "write_time"
-        rows.writeTo(self.name).options(**options).append()
-
-    def read(self) -> DataFrame:
-        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.fields.items()]
-        return self.spark.table(self.name).selectExpr(*casts)
+        """The parts with rows that no compaction has absorbed, newest first."""
+        current = []
+        for part in self.folder.parts():
+            if part.tag != _SCHEMA:
+                current.append(part)
+            if part.tag.startswith(_COMPACTED):
+                break
+        return current
 
 
 Table = AppendTable | CassandraTable
@@ -176,7 +127,7 @@ def open_table(spark: SparkSession, location: str, spec: TableSpec) -> Table:
 
 def is_ingested_table(spark: SparkSession, location: str) -> bool:
     """Whether a location holds one of these tables, as opposed to plain files."""
-    return location.startswith(CASSANDRA_SCHEME) or bool(PartFolder(spark, location).parts())
+    return location.startswith(CASSANDRA_SCHEME) or bool(PartFolder(spark, location).newest())
 
 
 def ensure_table(spark: SparkSession, location: str, spec: TableSpec) -> Table:
@@ -198,7 +149,7 @@ class Snapshot:
         self.folder = PartFolder(spark, path)
 
     def exists(self) -> bool:
-        return bool(self.folder.parts())
+        return self.folder.newest() is not None
 
     def write(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Publish ``rows`` and return them as stored."""
@@ -207,4 +158,4 @@ class Snapshot:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.folder.latest())
+        return self.spark.read.parquet(self.folder.current_path())

@@ -8,7 +8,7 @@ from tilth.records import BANDS, CLIMATE
 from tilth.sources.schemas import CLIMATE_TABLE
 from tilth.sources.tables import Snapshot, ensure_table
 from tilth.sources.topics import open_topic
-from tilth.streaming.runner import Output, RunningJob, console, start
+from tilth.streaming.runner import Console, Output, RunningJob, start
 
 
 def ingest_climate(
@@ -26,8 +26,9 @@ def ingest_climate(
     rows = with_row_id(parse_messages(open_topic(source).stream(spark), CLIMATE))
     if require_year:
         rows = rows.where("year IS NOT NULL")
-    sinks = [ensure_table(spark, table, CLIMATE_TABLE).write, console("climate")]
-    return start([Output("climate_rows", CLIMATE_TABLE.conform(rows), sinks)], checkpoint, every)
+    sink = ensure_table(spark, table, CLIMATE_TABLE).write
+    output = Output("climate_rows", CLIMATE_TABLE.conform(rows), [sink], console=Console())
+    return start([output], checkpoint, every)
 
 
 def summarize_climate(
@@ -36,5 +37,6 @@ def summarize_climate(
     """Publish cumulative statistics of each longitude band after every batch."""
     lines = parse_messages(open_topic(source).stream(spark), CLIMATE, BANDS)
     figures = summarize(lines, BANDS).withColumnRenamed("measure", "band")
-    sinks = [Snapshot(spark, summary).write, console("climate summary", len(BANDS))]
-    return start([Output("climate_summary", figures, sinks, "complete")], checkpoint, every)
+    sink = Snapshot(spark, summary).write
+    output = Output("climate_summary", figures, [sink], "complete", Console(rows=len(BANDS)))
+    return start([output], checkpoint, every)

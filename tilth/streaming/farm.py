@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.numbers import finite
+from tilth.operators.cleaning import finite_or_null
 from tilth.operators.parsing import parse_messages
 from tilth.operators.validation import (
     accepted_farm_lines,
@@ -18,7 +18,7 @@ from tilth.sources.datasets import read_as
 from tilth.sources.schemas import FARM_TABLE, REJECTED_FARM_LINES, REJECTED_FARM_RECORDS
 from tilth.sources.tables import ensure_table, open_table
 from tilth.sources.topics import open_topic
-from tilth.streaming.runner import Output, RunningJob, console, shaped, start
+from tilth.streaming.runner import Console, Output, RunningJob, shaped, start
 
 
 def farm_lines(spark: SparkSession, source: str, only: Sequence[str] | None = None) -> DataFrame:
@@ -50,9 +50,9 @@ def ingest_farm(
     sinks = [
         shaped(_table_rows, ensure_table(spark, table, FARM_TABLE).write),
         shaped(rejected_farm_lines, ensure_table(spark, quarantine, REJECTED_FARM_LINES).write),
-        shaped(_shown_rows, console("farm")),
     ]
-    return start([Output("farm_rows", farm_lines(spark, source), sinks)], checkpoint, every)
+    output = Output("farm_rows", farm_lines(spark, source), sinks, console=Console(_shown_rows))
+    return start([output], checkpoint, every)
 
 
 def quarantine_farm(
@@ -71,8 +71,7 @@ def preload_farm_table(spark: SparkSession, records: str, table: str, quarantine
     """
     stored = read_as(spark, records, "farm_records")
     no_position = {name: F.lit(None).cast(FARM_TABLE.fields[name]) for name in WRITE_ORDER}
-    measures = {name: finite(name) for name in FARM_MEASURES}
-    keyed = stored.where(has_farm_key()).withColumns({**no_position, **measures})
+    keyed = finite_or_null(stored.where(has_farm_key()), FARM_MEASURES).withColumns(no_position)
     ensure_table(spark, table, FARM_TABLE).write(keyed, "preload")
     keyless = stored.where(~has_farm_key())
     ensure_table(spark, quarantine, REJECTED_FARM_RECORDS).write(keyless, "preload")
@@ -80,7 +79,6 @@ def preload_farm_table(spark: SparkSession, records: str, table: str, quarantine
 
 def merge_outcomes(spark: SparkSession, table: str) -> DataFrame:
     """The farm table, with whether the feed "kept", "inserted" or "updated" each row."""
-    outcome = (
-        F.when(F.isnull("broker_time"), "kept").when(F.isnull("seq"), "inserted").otherwise("updated")
-    )
+    only_preloaded, only_fed = F.isnull("broker_time"), F.isnull("seq")
+    outcome = F.when(only_preloaded, "kept").when(only_fed, "inserted").otherwise("updated")
     return open_table(spark, table, FARM_TABLE).read().select(*FARM.names, outcome.alias("outcome"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tilth.operators.parsing import parse_messages
 from tilth.operators.validation import has_farm_key, has_valid_farm_id, is_valid_soil, line_route
 from tilth.records import CLIMATE, FARM, FARM_KEY, LINE_POSITION, SOIL
-from tilth.sources.schemas import CLIMATE_TABLE, FARM_TABLE, SOIL_TABLE
-from tilth.sources.tables import TableSpec, ensure_table, open_table
+from tilth.sources.schemas import CLIMATE_TABLE, FARM_TABLE, SOIL_TABLE, TableSpec
+from tilth.sources.tables import ensure_table, open_table
 from tilth.sources.topics import open_topic
 from tilth.streaming.climate import ingest_climate
 from tilth.streaming.farm import ingest_farm

@@ -17,8 +17,8 @@ from tilth.operators.cleaning import drop_incomplete
 from tilth.operators.ledger import balances, post
 from tilth.operators.validation import accepted_farm_lines
 from tilth.records import FARM_KEY, WRITE_ORDER, YIELD_AND_INPUTS
-from tilth.sources.schemas import FARM_TABLE
-from tilth.sources.tables import Snapshot, TableSpec, ensure_table
+from tilth.sources.schemas import FARM_TABLE, TableSpec
+from tilth.sources.tables import Snapshot, ensure_table
 from tilth.streaming.farm import farm_lines
 from tilth.streaming.runner import Output, RunningJob, Shape, start
 

@@ -27,6 +27,20 @@ _STATE_ON_DISK = {
 }
 
 
+@dataclass(frozen=True)
+class Console:
+    """A live view: the first rows of each batch after ``shape``, untruncated, on standard error."""
+
+    shape: Shape | None = None
+    rows: int = CONSOLE_ROWS
+
+    def show(self, title: str, batch: DataFrame) -> None:
+        shown = self.shape(batch) if self.shape else batch
+        lines = [title, " | ".join(shown.columns)]
+        lines += [" | ".join(map(repr, row)) for row in shown.take(self.rows)]
+        sys.stderr.write("\n".join(lines) + "\n")
+
+
 @dataclass(frozen=True)
 class Output:
     """A stream and its sinks. It is read once, and keeps its restart state under its own name.
@@ -38,6 +52,7 @@ class Output:
     stream: DataFrame
     sinks: Sequence[Sink]
     mode: str = "append"
+    console: Console | None = None
     growing_state: bool = False
 
 
@@ -49,16 +64,21 @@ class _Delivery:
         self.may_be_replay = resumed
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        output, is_stateful = self.output, self.output.mode != "append"
         # The query's id comes from its checkpoint, so a new checkpoint cannot pass for a replay.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Sinks skip a batch that they already have, but state advances only if it is computed.
-        compute_first = self.may_be_replay and self.output.mode != "append"
+        compute_first = is_stateful and self.may_be_replay
         self.may_be_replay = False
-        with cached(batch) if compute_first or len(self.output.sinks) > 1 else nullcontext():
+        # The few rows that a console needs are worth no cache, unless they come out of state.
+        is_reused = compute_first or len(output.sinks) > 1 or (is_stateful and output.console)
+        with cached(batch) if is_reused else nullcontext():
             if compute_first:
                 batch.count()
-            for sink in self.output.sinks:
+            for sink in output.sinks:
                 sink(batch, f"{query_id}-{batch_id}")
+            if output.console:
+                output.console.show(f"{output.name}, batch {batch_id}", batch)
 
 
 def shaped(shape: Shape, sink: Sink) -> Sink:
@@ -66,17 +86,6 @@ def shaped(shape: Shape, sink: Sink) -> Sink:
     return lambda batch, tag: sink(shape(batch), tag)
 
 
-def console(title: str, rows: int = CONSOLE_ROWS) -> Sink:
-    """A live view: the first rows of each batch, untruncated, on standard error."""
-
-    def show(batch: DataFrame, tag: str) -> None:
-        lines = [f"{title}, batch {tag.rpartition('-')[2]}", " | ".join(batch.columns)]
-        lines += [" | ".join(map(repr, row)) for row in batch.take(rows)]
-        sys.stderr.write("\n".join(lines) + "\n")
-
-    return show
-
-
 class RunningJob:
     """Streaming queries that stand or fall together."""
 
@@ -111,7 +120,7 @@ def start(outputs: Sequence[Output], checkpoint: str, every: str | None = None)
 
 def _start_query(output: Output, checkpoint: str, every: str | None) -> StreamingQuery:
     spark, state = output.stream.sparkSession, f"{checkpoint}/{output.name}"
-    delivery = _Delivery(output, resumed=bool(Folder(spark, state).names("offsets")))
+    delivery = _Delivery(output, resumed=Folder(spark, state).exists())
     writer = (
         output.stream.writeStream.outputMode(output.mode)
         .option("checkpointLocation", state)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-from tilth.ml.crops import predict_crops
-from tilth.ml.store import load_model
+from tilth.ml.crops import CropModel
+from tilth.ml.least_squares import LinearModel
+from tilth.ml.store import newest_version
+from tilth.ml.yields import PREDICTED_YIELD
 from tilth.operators.cleaning import drop_incomplete
 from tilth.operators.validation import accepted_farm_lines, is_valid_soil
 from tilth.records import SOIL_MEASURES
@@ -26,7 +28,8 @@ def score_farm_feed(
     every: str | None = None,
 ) -> RunningJob:
     """Append the reported and the predicted yield of each accepted farm line to a table."""
-    scored = load_model(spark, model).transform(accepted_farm_lines(farm_lines(spark, source)))
+    lines = accepted_farm_lines(farm_lines(spark, source))
+    scored = LinearModel.load(spark, newest_version(spark, model)).predict(lines, PREDICTED_YIELD)
     sink = ensure_table(spark, table, YIELD_PREDICTIONS).write
     output = Output("yield_predictions", YIELD_PREDICTIONS.conform(scored), [sink])
     return start([output], checkpoint, every)
@@ -42,7 +45,7 @@ def score_soil_feed(
 ) -> RunningJob:
     """Append the recommended crop of each valid soil line with seven measures to a table."""
     lines = drop_incomplete(soil_lines(spark, source).where(is_valid_soil()), SOIL_MEASURES)
-    scored = predict_crops(load_model(spark, model), lines)
+    scored = CropModel.load(spark, newest_version(spark, model)).predict(lines)
     sink = ensure_table(spark, table, CROP_PREDICTIONS).write
     output = Output("crop_predictions", CROP_PREDICTIONS.conform(scored), [sink])
     return start([output], checkpoint, every)

@@ -6,8 +6,8 @@ from tilth.functions.time import start_of_hour
 from tilth.operators.parsing import parse_sensor_messages, to_sensor_messages
 from tilth.operators.profile import MOMENTS, summarize
 from tilth.records import SENSOR_FIELDS, SENSOR_MEASURES
-from tilth.sources.schemas import REJECTED_SENSOR_MESSAGES, SENSOR_TABLE
-from tilth.sources.tables import TableSpec, ensure_table
+from tilth.sources.schemas import REJECTED_SENSOR_MESSAGES, SENSOR_TABLE, TableSpec
+from tilth.sources.tables import ensure_table
 from tilth.sources.topics import open_topic, stream_parquet
 from tilth.streaming.runner import Output, RunningJob, shaped, start
 

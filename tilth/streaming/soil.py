@@ -4,16 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.operators.cleaning import drop_incomplete, first_sightings, mend_decimal_commas
+from tilth.operators.cleaning import first_sightings
 from tilth.operators.outliers import Fence, flag_outliers
 from tilth.operators.parsing import parse_messages, with_row_id
 from tilth.operators.profile import ESTIMATED_QUARTILES, MOMENTS, summarize
-from tilth.operators.validation import incomplete_rows, is_valid_soil
+from tilth.operators.validation import complete_soil_samples, incomplete_rows, is_valid_soil
 from tilth.records import NUTRIENTS, SOIL, SOIL_MEASURES
-from tilth.sources.schemas import INCOMPLETE_SOIL_LINES, SOIL_TABLE, per_line
-from tilth.sources.tables import Snapshot, TableSpec, ensure_table
+from tilth.sources.schemas import INCOMPLETE_SOIL_LINES, SOIL_TABLE, TableSpec, per_line
+from tilth.sources.tables import Snapshot, ensure_table
 from tilth.sources.topics import open_topic
-from tilth.streaming.runner import Output, RunningJob, console, shaped, start
+from tilth.streaming.runner import Console, Output, RunningJob, shaped, start
 
 CLEAN_SOIL_TABLE = TableSpec(SOIL.fields)
 OUTLIER_FLAGS = per_line(outliers="int", first_outlier="string")
@@ -37,8 +37,8 @@ def _summary_output(spark: SparkSession, source: str, summary: str, quartiles: b
     statistics = {**MOMENTS, **ESTIMATED_QUARTILES} if quartiles else MOMENTS
     valid = soil_lines(spark, source, measures).where(is_valid_soil())
     figures = summarize(valid, measures, statistics=statistics)
-    sinks = [Snapshot(spark, summary).write, console("soil summary", len(measures))]
-    return Output("soil_quartiles" if quartiles else "soil_summary", figures, sinks, "complete")
+    name, sink = "soil_quartiles" if quartiles else "soil_summary", Snapshot(spark, summary).write
+    return Output(name, figures, [sink], "complete", Console(rows=len(measures)))
 
 
 def ingest_soil(
@@ -55,14 +55,11 @@ def ingest_soil(
     ``quarantine`` receives the lines with a null field, stored or not, and ``summary`` the
     running statistics of the three nutrients.
     """
-    sinks = [
-        shaped(_stored_rows, ensure_table(spark, table, SOIL_TABLE).write),
-        shaped(_stored_rows, console("soil")),
-    ]
+    sinks = [shaped(_stored_rows, ensure_table(spark, table, SOIL_TABLE).write)]
     if quarantine:
         set_aside = ensure_table(spark, quarantine, INCOMPLETE_SOIL_LINES)
         sinks.append(shaped(_incomplete_lines, set_aside.write))
-    outputs = [Output("soil_rows", soil_lines(spark, source), sinks)]
+    outputs = [Output("soil_rows", soil_lines(spark, source), sinks, console=Console(_stored_rows))]
     if summary:
         outputs.append(_summary_output(spark, source, summary, quartiles=False))
     return start(outputs, checkpoint, every)
@@ -93,17 +90,11 @@ def quarantine_soil(
     return start([Output("soil_incomplete", incomplete, [sink])], checkpoint, every)
 
 
-def complete_samples(lines: DataFrame) -> DataFrame:
-    """The eight values of valid soil lines that lack none, with commas in labels as dots."""
-    samples = lines.where(is_valid_soil()).select(*SOIL.names)
-    return mend_decimal_commas(drop_incomplete(samples))
-
-
 def clean_soil(
     spark: SparkSession, source: str, table: str, checkpoint: str, every: str | None = None
 ) -> RunningJob:
     """Append each distinct, complete soil sample once, however far apart its copies arrive."""
-    samples = first_sightings(complete_samples(soil_lines(spark, source)))
+    samples = first_sightings(complete_soil_samples(soil_lines(spark, source)))
     sink = ensure_table(spark, table, CLEAN_SOIL_TABLE).write
     output = Output("soil_clean", samples, [sink], "update", growing_state=True)
     return start([output], checkpoint, every)

@@ -11,10 +11,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tilth.sources.folders import ScratchFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_PARALLEL_ACTIONS = 8
+MAX_PARALLEL_ACTIONS = 10
 
 _setup_lock = threading.Lock()
+_intermediate_tables: list[ScratchFolder] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,11 +42,32 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep the result in the shared folder, cutting its lineage."""
+    """Compute ``rows`` once and checkpoint them in the shared folder.
+
+    This starts quickest and suits aggregates. For whole tables, see ``materialize``.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and store them as a Parquet table in the shared folder.
+
+    Unlike those of a checkpoint, later scans read only the columns that they need.
+    """
+    spark = rows.sparkSession
+    table = ScratchFolder(spark, shared_folder(spark))
+    _intermediate_tables.append(table)
+    rows.write.parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+def discard_intermediate_tables() -> None:
+    """Remove what ``materialize`` has stored in this process, once nothing reads it any more."""
+    while _intermediate_tables:
+        _intermediate_tables.pop().discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost blocks are recomputed."""
