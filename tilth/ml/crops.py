@@ -14,7 +14,7 @@ from tilth.ml.store import read_document, write_document
 from tilth.ml.trees import Forest, TrainingSet, TreeModel
 from tilth.operators.encoding import Encoding, category_code, sorted_categories
 from tilth.records import SOIL, SOIL_MEASURES
-from tilth.workspace import in_parallel
+from tilth.workspace import in_parallel, spread
 
 PREDICTED_LABEL = "predicted_label"
 SOIL_FEATURES = Encoding(SOIL_MEASURES)
@@ -33,7 +33,7 @@ class CropModel:
         if not self.labels:
             return rows.withColumn(output, F.lit(None).cast("string"))
         name = F.expr(f"{text_array(self.labels)}[_class]").alias(output)
-        return self.forest.vote(rows, "_class").select(*rows.columns, name)
+        return self.forest.vote(spread(rows), "_class").select(*rows.columns, name)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store ``figures`` as JSON, and each grove of the forest in MLlib's own format."""

@@ -15,7 +15,7 @@ from tilth.operators.cleaning import drop_incomplete
 from tilth.operators.encoding import Encoding, replace_with_codes, sorted_categories
 from tilth.operators.sampling import SplitTable, draw_split
 from tilth.records import FARM, FARM_CATEGORIES, FARM_MEASURES, YIELD
-from tilth.workspace import in_parallel, materialize
+from tilth.workspace import in_parallel, materialize, spread
 
 PREDICTED_YIELD = "predicted_yield"
 MEASURE_FEATURES = [name for name in FARM_MEASURES if name != YIELD]
@@ -122,6 +122,8 @@ def prepare_yield_data(records: DataFrame, use_farm_code: bool = True) -> YieldD
 
 def predict_yields(models: Mapping[str, YieldModel], rows: DataFrame) -> DataFrame:
     """Add each model's prediction as a column of the model's name."""
+    if any(isinstance(model, TreeModel) for model in models.values()):
+        rows = spread(rows)
     for name, model in models.items():
         rows = model.predict(rows, name)
     return rows

@@ -41,8 +41,9 @@ class Lookup:
         if self.is_small:
             return rows.join(self.join_side, self.key, how)
         hot = F.broadcast(self._hot_keys(rows))
-        # The salt depends on the row alone, so a task that is rerun sends rows the same way.
-        row_salt = F.when(F.col("_hot"), F.pmod(F.hash(*rows.columns), F.lit(SALTS))).otherwise(0)
+        # The partition parts equal rows too. Nothing is random, so a rerun task salts alike.
+        drawn = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(SALTS))
+        row_salt = F.when(F.col("_hot"), drawn).otherwise(0)
         all_salts = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), SALTS - 1).otherwise(0)))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:

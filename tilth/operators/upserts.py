@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilth.operators.lookups import Lookup
 from tilth.operators.numbering import number_mixed_groups
 
 
@@ -28,11 +29,12 @@ def signed_changes(
     """The rows that an upsert would add (``sign`` 1) and those it would overwrite (``sign`` -1).
 
     ``stored`` may hold several versions of a key and ``incoming`` holds one. Only the incoming
-    keys are settled; a row that is no newer than the stored one changes nothing.
+    keys are settled, and unless they are too many to broadcast, no other stored row is shuffled.
+    A row that is no newer than the stored one changes nothing.
     """
     others = [name for name in incoming.columns if name not in (*key, *version)]
     row = F.struct(*version, *others)
-    touched = stored.join(incoming.select(*key), list(key), "left_semi")
+    touched = stored.join(Lookup(incoming.select(*key), key).join_side, list(key), "left_semi")
     both = touched.withColumn("_stored", F.lit(True)).unionByName(
         incoming.withColumn("_stored", F.lit(False))
     )

@@ -8,11 +8,11 @@ from tilth.ml.store import newest_version
 from tilth.ml.yields import PREDICTED_YIELD
 from tilth.operators.cleaning import drop_incomplete
 from tilth.operators.validation import accepted_farm_lines, is_valid_soil
-from tilth.records import SOIL_MEASURES
+from tilth.records import LINE_POSITION, SOIL, SOIL_MEASURES
 from tilth.sources.schemas import per_line
 from tilth.sources.tables import ensure_table
 from tilth.streaming.farm import farm_lines
-from tilth.streaming.runner import Output, RunningJob, start
+from tilth.streaming.runner import Output, RunningJob, shaped, start
 from tilth.streaming.soil import soil_lines
 
 YIELD_PREDICTIONS = per_line(farm_id="string", yield_tons="double", predicted_yield="double")
@@ -45,7 +45,7 @@ def score_soil_feed(
 ) -> RunningJob:
     """Append the recommended crop of each valid soil line with seven measures to a table."""
     lines = drop_incomplete(soil_lines(spark, source).where(is_valid_soil()), SOIL_MEASURES)
-    scored = CropModel.load(spark, newest_version(spark, model)).predict(lines)
-    sink = ensure_table(spark, table, CROP_PREDICTIONS).write
-    output = Output("crop_predictions", CROP_PREDICTIONS.conform(scored), [sink])
+    classifier = CropModel.load(spark, newest_version(spark, model))
+    sink = shaped(classifier.predict, ensure_table(spark, table, CROP_PREDICTIONS).write)
+    output = Output("crop_predictions", lines.select(*LINE_POSITION, *SOIL.names), [sink])
     return start([output], checkpoint, every)

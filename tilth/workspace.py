@@ -78,6 +78,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan of too few partitions out to all cores, ahead of work that is costly per row.
+
+    A scan that already keeps half of the cores busy stays as it is, so no large table moves.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
