@@ -191,6 +191,10 @@ def prepared_files(data_dir):
     return without_outliers(clean_files(data_dir))[0]
 
 
+def prepared_feed(data_dir):
+    return without_outliers(clean_soil_feed(data_dir))[0]
+
+
 def farm_rejection(line):
     if not re.fullmatch("F[0-9]+", line["farm_id"]):
         return "bad_id"
@@ -218,8 +222,14 @@ def farm_history(data_dir):
     ]
 
 
+def current_farms(data_dir):
+    """The last line of each key, in the order of writing."""
+    lines = [writes[-1] for writes in grouped(accepted_farms(data_dir), FARM_KEY).values()]
+    return sorted(lines, key=lambda line: key_of(line, WRITE_ORDER))
+
+
 def farm_table(data_dir):
-    return [pick(write, FARM.names) for write in farm_history(data_dir) if write["is_current"]]
+    return [pick(line, FARM.names) for line in current_farms(data_dir)]
 
 
 def merged_farms(data_dir):
@@ -361,3 +371,36 @@ def assert_near_quantile(estimate, values, share, error):
     else:
         assert (values < estimate).sum() <= (share + error) * len(values) + 1
         assert (values <= estimate).sum() >= (share - error) * len(values) - 1
+
+
+def fifth(count):
+    return -(-count // 5)
+
+
+def kernel_density(values, points, bandwidth):
+    distances = (np.array(points)[:, None] - np.array(values)) / bandwidth
+    return np.exp(-(distances**2) / 2).mean(axis=1) / bandwidth / math.sqrt(math.tau)
+
+
+def class_report(pairs):
+    """The classification report of (true, predicted) pairs."""
+
+    def row(kind, label, counts, scores):
+        names = ["support", "predicted", "correct", "precision_score", "recall_score", "f1_score"]
+        return {"kind": kind, "label": label, **dict(zip(names, [*counts, *map(float, scores)]))}
+
+    rows, all_scores, supports = [], [], []
+    for label in sorted({label for pair in pairs for label in pair}):
+        support = sum(truth == label for truth, _ in pairs)
+        predicted = sum(guess == label for _, guess in pairs)
+        correct = pairs.count((label, label))
+        precision, recall = correct / max(predicted, 1), correct / max(support, 1)
+        all_scores.append([precision, recall, statistics.harmonic_mean([precision, recall])])
+        supports.append(support)
+        rows.append(row("class", label, [support, predicted, correct], all_scores[-1]))
+    if pairs:
+        totals = [len(pairs), len(pairs), sum(truth == guess for truth, guess in pairs)]
+        rows.append(row("macro", "", totals, np.average(all_scores, axis=0)))
+        rows.append(row("weighted", "", totals, np.average(all_scores, axis=0, weights=supports)))
+        rows.append(row("accuracy", "", totals, [totals[2] / len(pairs)] * 3))
+    return rows

@@ -48,3 +48,17 @@ def results(spark, folders, request):
             if item.module is request.module and {"query", "data"} <= named.keys():
                 results.request(named["query"], named["data"])
         yield results
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))

@@ -1,7 +1,9 @@
 """Helpers for building inputs and comparing results."""
 
+import io
 import math
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -64,6 +66,12 @@ def rows_of(dataframe) -> list[dict]:
     return [row.asDict() for row in dataframe.collect()]
 
 
+def plan_of(dataframe) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        dataframe.explain("formatted")
+    return printed.getvalue()
+
+
 def column_of(rows, name) -> list:
     return [row[name] for row in rows]
 

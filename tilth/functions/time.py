@@ -17,3 +17,14 @@ def start_of_hour(time: Column | str) -> Column:
     """The time with its minutes and seconds cut off."""
     date = [F.year(time), F.month(time), F.day(time)]
     return F.make_timestamp_ntz(*date, F.hour(time), F.lit(0), F.lit(0))
+
+
+def to_utc_clock(instant: Column | str) -> Column:
+    """What a clock in UTC shows at an instant."""
+    elapsed = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + elapsed
+
+
+def from_utc_clock(time: Column) -> Column:
+    """The instant at which a clock in UTC shows a time."""
+    return F.concat(time.cast("string"), F.lit("Z")).cast("timestamp_ltz")

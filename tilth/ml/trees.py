@@ -65,7 +65,8 @@ class TrainingSet:
             self.target.cast("double").alias("_target", metadata=kind),
         )
         with cached(vectors):
-            return estimator.fit(vectors)
+            # The copy lacks the training summary, which would carry the session into tasks.
+            return estimator.fit(vectors).copy()
 
 
 @dataclass(frozen=True)
@@ -141,13 +142,14 @@ class Forest:
 class Boosting:
     """Gradient-boosted trees under squared error, which take ``trees * depth`` passes.
 
-    In MLlib the first tree counts in full, and the learning rate applies to those after it.
+    In MLlib the first tree counts in full, and the learning rate applies to those after it. Nor
+    does it damp small leaves, so ``min_leaf_rows`` keeps that tree from memorising single rows.
     """
 
     learning_rate: float
     trees: int
     depth: int
-    min_leaf_rows: int = 1
+    min_leaf_rows: int = 20
 
     def fit_regressor(self, training: TrainingSet) -> TreeModel:
         boosting = GBTRegressor(

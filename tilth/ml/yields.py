@@ -31,7 +31,7 @@ YieldModel = LinearModel | TreeModel
 
 BOOSTED_MODELS = {
     "boosted_fast": Boosting(0.3, trees=10, depth=8),
-    "boosted_medium": Boosting(0.1, trees=10, depth=8, min_leaf_rows=20),
+    "boosted_medium": Boosting(0.1, trees=10, depth=8),
     "boosted_slow": Boosting(0.03, trees=10, depth=8),
 }
 STANDARD_MODELS = {"linear": LeastSquares(), "forest": Forest(), **BOOSTED_MODELS}
@@ -41,7 +41,7 @@ THOROUGH_MODELS = {
     "linear": LeastSquares(),
     "forest": Forest(depth=14),
     "boosted_fast": Boosting(0.3, trees=100, depth=6),
-    "boosted_medium": Boosting(0.1, trees=100, depth=5, min_leaf_rows=20),
+    "boosted_medium": Boosting(0.1, trees=100, depth=5),
     "boosted_slow": Boosting(0.03, trees=1000, depth=6),
 }
 

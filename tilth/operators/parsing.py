@@ -21,6 +21,9 @@ from tilth.records import LINE_POSITION, SENSOR_MEASURES, Layout
 _FEED_READERS = {"int": to_int, "double": to_double, "string": lambda text: text}
 _FILE_READERS = {**_FEED_READERS, "int": to_strict_int}
 
+# Spark generates one method per step, and the JVM does not compile methods above 8,000 bytes.
+_COLUMNS_PER_STEP = 10
+
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns that later filters read instead of recomputing.
@@ -28,8 +31,11 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expressions into it,
     which would repeat a parse for every condition. It does not push a filter through ``inline``.
     """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    named = [column.alias(name) for name, column in columns.items()]
+    for first in range(0, len(named), _COLUMNS_PER_STEP):
+        record = F.struct(*named[first : first + _COLUMNS_PER_STEP])
+        rows = rows.select("*", F.inline(F.array(record)))
+    return rows
 
 
 def message_lines(messages: DataFrame) -> DataFrame:

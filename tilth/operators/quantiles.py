@@ -42,8 +42,8 @@ class _Cell(NamedTuple):
 
 
 def _by_width(low: Column, high: Column) -> Column:
-    """The cell on an even grid. Both ends have the same sign, so nothing overflows."""
-    return ((F.col("value") - low) / (high - low) * (CELLS - 1)).cast("int")
+    """The cell on an even grid, or null if its ends meet. They share a sign, so nothing overflows."""
+    return (F.try_divide(F.col("value") - low, high - low) * (CELLS - 1)).cast("int")
 
 
 def _count_cells(values: DataFrame, cell: Column, by: Sequence[str] = ()) -> DataFrame:

@@ -50,6 +50,11 @@ def crop_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_report(class_counts(_trial(spark, data_dir).confusion()))
 
 
+def crop_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which crops the classifier takes for which, counted over the held-out samples."""
+    return _trial(spark, data_dir).confusion()
+
+
 def crop_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same report for picking the crop with the nearest mean, which the forest has to beat."""
     predictions = nearest_mean_crops(drop_incomplete(load(spark, data_dir, SAMPLES)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.functions.time import from_utc_clock, to_utc_clock
 from tilth.records import ddl
 from tilth.sources.schemas import TableSpec
 
@@ -21,6 +22,8 @@ class CassandraTable:
         self.spark = spark
         self.name = name
         self.spec = spec
+        # Cassandra has instants only, so wall-clock times are stored as if they were in UTC.
+        self._times = [name for name, kind in spec.fields.items() if kind == "timestamp_ntz"]
 
     def definition(self) -> str:
         partition_key, *clustering_key = self.spec.key
@@ -40,8 +43,7 @@ class CassandraTable:
     def prepare(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         """The rows as the connector takes them, and its options for writing them."""
         rows = self.spec.latest(rows) if self.spec.version else self.spec.conform(rows)
-        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-        rows = rows.withColumns({name: F.col(name).cast("timestamp") for name in times})
+        rows = rows.withColumns({name: from_utc_clock(F.col(name)) for name in self._times})
         if "broker_time" not in self.spec.version:
             return rows, {}
         stamp = F.coalesce(F.unix_micros("broker_time"), F.lit(0))
@@ -52,5 +54,5 @@ class CassandraTable:
         prepared.writeTo(self.name).options(**options).append()
 
     def read(self) -> DataFrame:
-        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.fields.items()]
-        return self.spark.table(self.name).selectExpr(*casts)
+        stored = self.spec.conform(self.spark.table(self.name))
+        return stored.withColumns({name: to_utc_clock(name) for name in self._times})

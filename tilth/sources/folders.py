@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_NUMBER_DIGITS = 10
 _PART_NAME = re.compile(r"part=(\d+)-(.+)")
 
 
@@ -66,7 +67,7 @@ class PartFolder(Folder):
 
     def parts(self, tag: str = "*") -> Iterator[Part]:
         """The complete parts, newest first."""
-        entries = self._files.globStatus(self._child(f"part=*-{tag}")) or []
+        entries = self._files.globStatus(self._child(f"part={'?' * _NUMBER_DIGITS}-{tag}")) or []
         for entry in reversed(entries):
             if name := _PART_NAME.fullmatch(entry.getPath().getName()):
                 yield Part(int(name[1]), name[2], f"{self.path}/{name[0]}")
@@ -87,7 +88,8 @@ class PartFolder(Folder):
         draft = f"_draft-{uuid.uuid4().hex}"
         write(f"{self.path}/{draft}")
         last = self.newest()
-        name = f"part={last.number + 1 if last else 0:010d}-{tag or draft[-8:]}"
+        number = last.number + 1 if last else 0
+        name = f"part={number:0{_NUMBER_DIGITS}d}-{tag or draft[-8:]}"
         if not self._files.rename(self._child(draft), self._child(name)):
             raise OSError(f"could not publish {self.path}/{name}")
         self._own_names.append(name)

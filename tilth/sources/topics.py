@@ -7,6 +7,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.functions.time import to_utc_clock
 from tilth.records import MESSAGE_FIELDS, ddl
 from tilth.sources.folders import Folder, PartFolder
 
@@ -34,12 +35,11 @@ def stream_parquet(
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka source's columns as messages, with the broker's time in UTC."""
-    in_utc = "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(timestamp)"
     return records.select(
         F.col("partition").cast("bigint").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         "topic",
-        F.expr(in_utc).alias("broker_time"),
+        to_utc_clock("timestamp").alias("broker_time"),
         "value",
     )
 

@@ -33,10 +33,10 @@ def _rejected(messages: DataFrame) -> DataFrame:
 
 
 def publish_readings(
-    spark: SparkSession, source: str, target: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, readings: str, target: str, checkpoint: str, every: str | None = None
 ) -> RunningJob:
     """Send each sensor reading that arrives as Parquet to a topic or folder as a JSON message."""
-    messages = to_sensor_messages(stream_parquet(spark, source, SENSOR_FIELDS))
+    messages = to_sensor_messages(stream_parquet(spark, readings, SENSOR_FIELDS))
     output = Output("sensor_messages", messages, [open_topic(target).send])
     return start([output], checkpoint, every)
 
