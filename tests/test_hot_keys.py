@@ -57,7 +57,7 @@ def test_a_whole_table_is_numbered_by_many_tasks(skewed):
 
 def test_codes_too_large_to_broadcast_are_joined_with_salt(skewed, monkeypatch):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 1000)
-    monkeypatch.setattr(lookups, "HOT_KEY_LIMIT", 20)
+    monkeypatch.setattr(lookups, "SHARES_OF_A_TABLE", 200)
     rows = rows_of(skewed)
     codes = {farm: code for code, farm in enumerate(sorted({r["farm"] for r in rows} - {None}))}
     coded = replace_with_codes(skewed, "farm")

@@ -51,20 +51,27 @@ def test_an_absent_table_is_reported(spark, tmp_path):
         open_table(spark, str(tmp_path), PLAIN).read()
 
 
-def test_the_greatest_version_wins_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_PARTS", 3)
+@pytest.mark.parametrize("small_update_share", [0, 100])
+def test_the_greatest_version_wins_across_merges(spark, tmp_path, monkeypatch, small_update_share):
+    monkeypatch.setattr(tables, "MERGE_AFTER_PARTS", 3)
+    monkeypatch.setattr(tables, "SMALL_UPDATE_SHARE", small_update_share)
     table = ensure_table(spark, str(tmp_path), KEYED)
     batches = [
         [("a", 5, 1.0), ("b", 1, 1.0), ("b", 2, 2.0)],
         [("a", 4, 9.0)],
         [("b", 3, None)],
         [("c", 1, 3.0), ("a", 1, 9.0)],
+        [("c", 2, 4.0)],
     ]
     for at, batch in enumerate(batches):
         table.write(rows(spark, *batch), f"batch-{at}")
         latest = {row[0]: row for row in sorted(sum(batches[: at + 1], []))}
         assert sorted(table.read().collect()) == list(latest.values())
 
+    tags = {part.tag for part in table.folder.parts()}
+    assert "batch-1" not in tags
+    assert ("batch-0" in tags) == bool(small_update_share)
+
 
 def test_a_small_update_is_read_without_shuffling_the_other_keys(spark, tmp_path):
     table = ensure_table(spark, str(tmp_path), KEYED)

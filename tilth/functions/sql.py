@@ -6,7 +6,7 @@ seconds for a wide table.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 _PLAIN_TEXT = re.compile(r"[\w .,-]*")
 
@@ -28,6 +28,11 @@ def double_literal(number: float | None) -> str:
     return "double(NULL)" if number is None else f"double('{float(number)!r}')"
 
 
+def number_literal(number: float) -> str:
+    """A constant of the number's own kind, since a double cannot hold every 64-bit integer."""
+    return f"bigint('{number}')" if isinstance(number, int) else double_literal(number)
+
+
 def text_array(texts: Iterable[str]) -> str:
     """A constant array of strings, which may be empty."""
     return f"CAST(array({', '.join(map(text_literal, texts))}) AS array<string>)"
@@ -36,3 +41,9 @@ def text_array(texts: Iterable[str]) -> str:
 def double_array(numbers: Iterable[float]) -> str:
     """A constant array of doubles, which may be empty."""
     return f"CAST(array({', '.join(map(double_literal, numbers))}) AS array<double>)"
+
+
+def choice(column: str, results: Mapping[str, object]) -> str:
+    """An expression that picks one of several by the text in a column."""
+    cases = (f"WHEN {text_literal(text)} THEN {sql}" for text, sql in results.items())
+    return f"CASE {quoted(column)} {' '.join(cases)} END"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tilth.ml.scaling import Scaler
 from tilth.operators.sampling import SEED, deal
-from tilth.workspace import cached, in_parallel
+from tilth.workspace import in_parallel
 
 # A shard holds at least this many rows for each leaf that a tree can have.
 ROWS_PER_LEAF = 32
@@ -59,14 +59,12 @@ class TrainingSet:
         tasks = math.ceil(max(math.sqrt(self.size) / 100, self.size / MAX_TASK_ROWS))
         placed = self.rows.repartition(tasks, *self.key).sortWithinPartitions(*self.key)
         # Stating the number of classes saves a scan and lifts MLlib's limit of 100 guessed ones.
-        kind = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}} if classes else {}
+        kind = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
         vectors = placed.select(
             self.scaler.vector().alias("_features"),
             self.target.cast("double").alias("_target", metadata=kind),
         )
-        with cached(vectors):
-            # The copy lacks the training summary, which would carry the session into tasks.
-            return estimator.fit(vectors).copy()
+        return estimator.fit(vectors)
 
 
 @dataclass(frozen=True)
@@ -124,7 +122,8 @@ class Forest:
         def grow(shard: TrainingSet, at: int, **settings) -> Model:
             outputs = {"rawPredictionCol": f"_grove_{at}", "probabilityCol": "", "predictionCol": ""}
             forest = RandomForestClassifier(featureSubsetStrategy="sqrt", **outputs, **settings)
-            return shard.fit(forest, classes)
+            # A model of two classes holds on to the session and cannot be sent to tasks.
+            return shard.fit(forest, max(classes, 3))
 
         return self._fit(training, grow)
 

@@ -8,9 +8,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.sql import double_literal, quoted, text_array, text_literal
+from tilth.functions.sql import choice, double_literal, quoted, text_array
 from tilth.operators.cleaning import drop_incomplete, finite_or_null
-from tilth.operators.profile import Ranges, describe
+from tilth.operators.profile import Ranges
+from tilth.operators.quantiles import rank_columns
 
 
 @dataclass(frozen=True)
@@ -70,12 +71,12 @@ def automatic_bin_count(values: int, spread: float, quartile_gap: float) -> int:
 
 def automatic_bins(rows: DataFrame, measures: Sequence[str]) -> dict[str, Bins]:
     """Bins per measure whose number suits the size and spread of its finite values."""
-    bins = {}
-    for found in describe(rows, measures).fillna(0.0).collect():
-        spread, gap = found.max_value - found.min_value, found.q3 - found.q1
-        count = automatic_bin_count(found.value_count, spread, gap)
-        bins[found.measure] = Bins.spanning(found.min_value, found.max_value, count)
-    return {measure: bins[measure] for measure in measures}
+    bins, shares = {}, [0, 0.25, 0.75, 1]
+    for measure, ranked in rank_columns(rows, measures, shares).items():
+        low, q1, q3, high = (ranked.quantile(share) or 0.0 for share in shares)
+        count = automatic_bin_count(ranked.count, high - low, q3 - q1)
+        bins[measure] = Bins.spanning(low, high, count)
+    return bins
 
 
 def _binned(rows: DataFrame, bins: Mapping[str, Bins], by: Sequence[str] = ()) -> DataFrame:
@@ -91,20 +92,20 @@ def histograms(rows: DataFrame, bins: Mapping[str, Bins], by: Sequence[str] = ()
     cells = _binned(rows, bins, by).unpivot(list(by), list(bins), "measure", "filled_bin")
     counts = cells.where("filled_bin IS NOT NULL").groupBy(*key, "filled_bin").count()
 
-    def per_measure(sql_for) -> str:
-        cases = (f"WHEN {text_literal(name)} THEN {sql_for(bins[name])}" for name in bins)
-        return f"CASE measure {' '.join(cases)} END"
+    def edge(index: str) -> str:
+        return choice("measure", {name: bins[name].edge(index) for name in bins})
 
     # Each filled bin also reports the empty ones after it, and the first those before it.
     rising = Window.partitionBy(*key).orderBy("filled_bin")
     first = F.when(F.row_number().over(rising) == 1, 0).otherwise(F.col("filled_bin"))
-    end = F.coalesce(F.lead("filled_bin").over(rising), F.expr(per_measure(lambda b: b.count)))
+    bin_count = choice("measure", {name: bins[name].count for name in bins})
+    end = F.coalesce(F.lead("filled_bin").over(rising), F.expr(bin_count))
     spans = counts.withColumn("_bins", F.sequence(first, end - 1))
     return spans.withColumn("bin", F.explode("_bins")).selectExpr(
         *key,
         "bin",
-        f"{per_measure(lambda b: b.edge('bin'))} AS lower_edge",
-        f"{per_measure(lambda b: b.edge('bin + 1'))} AS upper_edge",
+        f"{edge('bin')} AS lower_edge",
+        f"{edge('bin + 1')} AS upper_edge",
         "if(bin = filled_bin, count, 0) AS records",
     )
 

@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from tilth.workspace import pin
 
 BROADCAST_BYTES = 64 << 20
-SALTS = 256
 
-# A key is hot if it holds more than one row in this many, so there are fewer hot keys than that.
-HOT_KEY_LIMIT = 2000
+# A key is hot if it holds more than one row in this many. It then gets a salt for each such share,
+# so neither the hot keys nor their additional salts can outnumber this figure.
+SHARES_OF_A_TABLE = 20_000
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    """An upper bound on the memory that a row of flat columns takes in a hash table."""
+def _table_bytes(table: DataFrame) -> Column:
+    """An aggregate that bounds the memory that a table of flat columns takes as a hash table."""
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
-    return sum(lengths, F.lit(16 * (len(table.columns) + 2)))
+    row = [f"{16 * (len(table.columns) + 2)}L", *(f"nvl(octet_length({t}), 0)" for t in texts)]
+    return F.expr(f"nvl(sum({' + '.join(row)}), 0) AS bytes")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a stored or cached table is small enough to send to every executor."""
+    return table.agg(_table_bytes(table)).first().bytes <= BROADCAST_BYTES
 
 
 class Lookup:
@@ -30,31 +35,29 @@ class Lookup:
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
         measured = Observation()
-        self.table = pin(table.observe(measured, F.sum(_row_bytes(table)).alias("bytes")))
+        self.table = pin(table.observe(measured, _table_bytes(table)))
         self.key = list(key)
-        size = measured.get["bytes"] or 0
+        size = measured.get["bytes"]
         self.is_empty, self.is_small = size == 0, size <= BROADCAST_BYTES
-        self.join_side = F.broadcast(self.table) if self.is_small else self.table.hint("merge")
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the columns of their matches, by an inner or a left join."""
         if self.is_small:
-            return rows.join(self.join_side, self.key, how)
+            return rows.join(F.broadcast(self.table), self.key, how)
         hot = F.broadcast(self._hot_keys(rows))
-        # The partition parts equal rows too. Nothing is random, so a rerun task salts alike.
-        drawn = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(SALTS))
-        row_salt = F.when(F.col("_hot"), drawn).otherwise(0)
-        all_salts = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), SALTS - 1).otherwise(0)))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             marked = side.withColumn("_hash", F.xxhash64(*self.key)).join(hot, "_hash", "left")
-            return marked.withColumn("_salt", salt).drop("_hash", "_hot")
+            return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_hash", "_salts")
 
-        copies = salted(self.table, all_salts).hint("merge")
-        return salted(rows, row_salt).join(copies, [*self.key, "_salt"], how).drop("_salt")
+        # The partition parts equal rows too. Nothing is random, so a rerun task salts alike.
+        one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_salts")
+        copies = salted(self.table, F.expr("explode(sequence(0, _salts - 1))")).hint("merge")
+        return salted(rows, one_salt).join(copies, [*self.key, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """Hashes of the hot keys of ``rows``. The null key can be one of them."""
+        """The ``_hash`` and number of ``_salts`` of each hot key. Null can be one of them."""
         counts = rows.groupBy(F.xxhash64(*self.key).alias("_hash")).count()
-        hot = counts.where(F.col("count") > rows.count() // HOT_KEY_LIMIT)
-        return pin(hot.select("_hash", F.lit(True).alias("_hot")))
+        share = rows.count() // SHARES_OF_A_TABLE + 1
+        hot = counts.where(F.col("count") > share)
+        return pin(hot.select("_hash", F.ceil(F.col("count") / share).alias("_salts")))

@@ -58,7 +58,7 @@ def number_large_groups(
         (earlier + 1 - F.col("_first")).alias("_offset"),
         F.sum("_rows").over(group).alias("group_size"),
     )
-    numbered = placed.join(Lookup(offsets, run).join_side, run)
+    numbered = Lookup(offsets, run).attach(placed)
     return numbered.select(*rows.columns, F.expr("_slot + _offset").alias(number), "group_size")
 
 

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.sql import quoted, text_literal
+from tilth.functions.sql import choice, double_literal, quoted, text_literal
 from tilth.operators.cleaning import drop_incomplete, finite_or_null, finite_values, nan_as_null
-from tilth.operators.quantiles import QUARTILES, grouped_quantiles, quantile_estimate
+from tilth.operators.quantiles import QUARTILES, grouped_quantiles, quantile_estimate, rank_columns
 
 # Statistics are SQL aggregates in which {0} stands for the column.
 MOMENTS = {
@@ -64,10 +64,16 @@ def with_quartiles(
 ) -> DataFrame:
     """Add the exact quartiles to the summary of ``rows``."""
     key = [*by, "measure"]
-    quartiles = grouped_quantiles(finite_values(rows, measures, by), key)
-    return summary.join(quartiles, key, "left").select(
-        *key, "value_count", "mean", "deviation", "min_value", *QUARTILES, "max_value"
-    )
+    if by:
+        both = summary.join(grouped_quantiles(finite_values(rows, measures, by), key), key, "left")
+    else:
+        ranked = rank_columns(rows, measures, QUARTILES.values())
+        both = summary
+        for name, share in QUARTILES.items():
+            values = {measure: double_literal(ranked[measure].quantile(share)) for measure in ranked}
+            both = both.withColumn(name, F.expr(choice("measure", values)))
+    figures = ["value_count", "mean", "deviation", "min_value", *QUARTILES, "max_value"]
+    return both.select(*key, *figures)
 
 
 def describe(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

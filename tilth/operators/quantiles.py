@@ -9,8 +9,7 @@ about four scans, and a value that fills a third of the table is no burden.
 
 import math
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from functools import reduce
-from operator import or_
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.numbers import finite
+from tilth.functions.sql import number_literal
 from tilth.operators.lookups import Lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -35,85 +35,120 @@ _BY_MAGNITUDE = "nvl(int(signum(value) * (log2(abs(double(value))) + 1075) * 128
 QuantileFinder = Callable[[DataFrame, str, Sequence[float]], list[float] | None]
 
 
+def _by_width(low: str, high: str) -> str:
+    """SQL for the cell on an even grid between two ends of equal sign; null if they meet."""
+    return f"int(try_divide(value - {low}, {high} - {low}) * {CELLS - 1})"
+
+
+def _count_cells(values: DataFrame, cell: str, by: Sequence[str]) -> DataFrame:
+    """Per group and cell, the least and the greatest ``value`` and the number of values."""
+    figures = ["min(value) AS low", "max(value) AS high", "count(*) AS size"]
+    return values.groupBy(*by, F.expr(f"{cell} AS cell")).agg(*map(F.expr, figures)).drop("cell")
+
+
 class _Cell(NamedTuple):
+    """All ``size`` values from ``low`` to ``high`` of one of the columns under search."""
+
+    series: int
     low: float
     high: float
     size: int
 
+    @property
+    def holds(self) -> str:
+        ends = f"{number_literal(self.low)} AND {number_literal(self.high)}"
+        return f"series = {self.series} AND value BETWEEN {ends}"
 
-def _by_width(low: Column, high: Column) -> Column:
-    """The cell on an even grid, or null if its ends meet. They share a sign, so nothing overflows."""
-    return (F.try_divide(F.col("value") - low, high - low) * (CELLS - 1)).cast("int")
+    @property
+    def finer(self) -> str:
+        return _by_width(number_literal(self.low), number_literal(self.high))
 
+    def narrow(self, grid: Iterable["_Cell"], place: int) -> tuple["_Cell", int]:
+        """The part of this cell that holds a place among its values, and the place in that part."""
+        for part in grid:
+            if part.series == self.series and part.low >= self.low:
+                if place < part.size:
+                    return part, place
+                place -= part.size
+        raise RuntimeError("the table changed between two scans")
+
+
+@dataclass(frozen=True)
+class Ranked:
+    """The ``count`` of a column's values, and those at some zero-based sorted positions."""
+
+    count: int
+    value_at: dict[int, float] = field(default_factory=dict)
+
+    def quantile(self, share: float) -> float | None:
+        """The linearly interpolated quantile, if there are any values."""
+        if not self.count:
+            return None
+        around = [self.value_at[rank] for rank in _ranks_around(share, self.count)]
+        return float(np.quantile(around, share * (self.count - 1) % 1))
 
-def _count_cells(values: DataFrame, cell: Column, by: Sequence[str] = ()) -> DataFrame:
-    figures = ["min(value) AS low", "max(value) AS high", "count(*) AS size"]
-    return values.groupBy(*by, cell.alias("cell")).agg(*map(F.expr, figures)).drop("cell")
+
+def _ranks_around(share: float, count: int) -> tuple[int, int]:
+    position = share * (count - 1)
+    return math.floor(position), math.ceil(position)
 
 
 def order_statistics(
-    rows: DataFrame, number: Column, ranks_for: Callable[[int], Iterable[int]]
-) -> tuple[int, dict[int, float]]:
-    """The count of a finite numeric column, and its values at zero-based sorted positions.
+    rows: DataFrame, numbers: Sequence[Column], ranks_for: Callable[[int], Iterable[int]]
+) -> list[Ranked]:
+    """Search several finite columns of one type for the ranks that ``ranks_for(count)`` names.
 
-    ``ranks_for`` is given the count and names the positions. What each step fetches is bounded
-    by the size of a grid or by ``SORTABLE_ROWS``, whatever the size of the table.
+    The columns share their scans. What a scan fetches is bounded by the size of a grid or by
+    ``SORTABLE_ROWS`` per rank, whatever the size of the table.
     """
-    values = rows.select(number.alias("value")).where("value IS NOT NULL")
-    grid = _fetch_grid(values, F.expr(_BY_MAGNITUDE))
-    count = sum(cell.size for cell in grid)
-    searches = {rank: _locate(grid, rank) for rank in ranks_for(count)} if count else {}
+    values = rows.select(F.posexplode(F.array(*numbers)).alias("series", "value")).dropna()
+    grid = _fetch_grid(values, _BY_MAGNITUDE)
+    found, searches = [], {}
+    for series in range(len(numbers)):
+        count = sum(cell.size for cell in grid if cell.series == series)
+        found.append(Ranked(count))
+        for rank in ranks_for(count) if count else ():
+            searches[series, rank] = _Cell(series, -math.inf, math.inf, count).narrow(grid, rank)
+
     while unsettled := {cell for cell, _ in searches.values() if cell.low < cell.high}:
         grid = _subdivide(values, unsettled)
-        for rank, (cell, place) in searches.items():
+        for wanted, (cell, place) in searches.items():
             if cell in unsettled:
-                searches[rank] = _locate([part for part in grid if part.low >= cell.low], place)
-    return count, {rank: cell.low for rank, (cell, _) in searches.items()}
-
+                searches[wanted] = cell.narrow(grid, place)
 
-def _fetch_grid(values: DataFrame, cell: Column) -> list[_Cell]:
-    return sorted(_Cell(*row) for row in _count_cells(values, cell).collect())
+    for (series, rank), (cell, _) in searches.items():
+        found[series].value_at[rank] = cell.low
+    return found
 
 
-def _locate(grid: Iterable[_Cell], place: int) -> tuple[_Cell, int]:
-    """The cell that holds a place among the sorted values, and the place within that cell."""
-    for cell in grid:
-        if place < cell.size:
-            return cell, place
-        place -= cell.size
-    raise RuntimeError("the table changed between two scans")
+def _fetch_grid(values: DataFrame, cell: str) -> list[_Cell]:
+    return sorted(_Cell(*row) for row in _count_cells(values, cell, ["series"]).collect())
 
 
 def _subdivide(values: DataFrame, cells: Collection[_Cell]) -> list[_Cell]:
     """The parts of some cells, from one scan: single values if all cells are small enough."""
-    holds = {cell: F.col("value").between(cell.low, cell.high) for cell in cells}
-    inside = values.where(reduce(or_, holds.values()))
+    inside = values.where(" OR ".join(cell.holds for cell in cells))
     if all(cell.size <= SORTABLE_ROWS for cell in cells):
-        return [_Cell(value, value, 1) for (value,) in sorted(inside.collect())]
-    finer = [
-        F.when(holds[cell], at * CELLS + _by_width(F.lit(cell.low), F.lit(cell.high)))
-        for at, cell in enumerate(cells)
-    ]
-    return _fetch_grid(inside, F.coalesce(*finer))
+        return sorted(_Cell(series, value, value, 1) for series, value in inside.collect())
+    cases = [f"WHEN {cell.holds} THEN {at * CELLS} + {cell.finer}" for at, cell in enumerate(cells)]
+    return _fetch_grid(inside, f"CASE {' '.join(cases)} END")
 
 
-def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float] | None:
-    """The linearly interpolated quantiles of a column's finite values, if it has any."""
-
-    def neighbours(position: float) -> tuple[int, int]:
-        return math.floor(position), math.ceil(position)
+def rank_columns(
+    rows: DataFrame, columns: Sequence[str], shares: Collection[float]
+) -> dict[str, Ranked]:
+    """Per column, the finite values from which its quantiles at ``shares`` follow."""
 
     def ranks_for(count: int) -> list[int]:
-        return [rank for share in shares for rank in neighbours(share * (count - 1))]
+        return [rank for share in shares for rank in _ranks_around(share, count)]
+
+    return dict(zip(columns, order_statistics(rows, list(map(finite, columns)), ranks_for)))
+
 
-    count, value_at = order_statistics(rows, finite(column), ranks_for)
-    if not count:
-        return None
-    positions = [share * (count - 1) for share in shares]
-    return [
-        float(np.quantile([value_at[rank] for rank in neighbours(position)], position % 1))
-        for position in positions
-    ]
+def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float] | None:
+    """The linearly interpolated quantiles of a column's finite values, if it has any."""
+    ranked = rank_columns(rows, [column], shares)[column]
+    return [ranked.quantile(share) for share in shares] if ranked.count else None
 
 
 def quantile_estimate(value: str, share: float) -> str:
@@ -144,7 +179,7 @@ def grouped_quantiles(
     """
     position = {name: f"{share}D * (total - 1)" for name, share in shares.items()}
     ranks = ", ".join(f"floor({at}), ceil({at})" for at in position.values())
-    cells = _count_cells(values, F.expr(_BY_MAGNITUDE), by)
+    cells = _count_cells(values, _BY_MAGNITUDE, by)
     cells = cells.withColumn("total", F.sum("size").over(Window.partitionBy(*by)))
     cells = _with_rows_before(cells, by)
     cells = cells.selectExpr("*", f"explode(array_distinct(array({ranks}))) AS rank")
@@ -152,8 +187,8 @@ def grouped_quantiles(
 
     target = [*by, "total", "rank", "place"]
     while not search.table.where(f"low < high AND size > {SORTABLE_ROWS}").isEmpty():
-        search = Lookup(_narrow(search, values, target, _by_width(F.col("low"), F.col("high"))), by)
-    found = _narrow(search, values, target, F.col("value"))
+        search = Lookup(_narrow(search, values, target, _by_width("low", "high")), by)
+    found = _narrow(search, values, target, "value")
 
     def interpolated(at: str) -> str:
         lower, upper = (f"max(if(rank = {side}({at}), low, NULL))" for side in ("floor", "ceil"))
@@ -163,7 +198,7 @@ def grouped_quantiles(
     return found.groupBy(*by, "total").agg(*quantiles).drop("total")
 
 
-def _narrow(search: Lookup, values: DataFrame, target: Sequence[str], cell: Column) -> DataFrame:
+def _narrow(search: Lookup, values: DataFrame, target: Sequence[str], cell: str) -> DataFrame:
     """Replace each cell under search by the finer one that holds its wanted place."""
     inside = search.attach(values).where("value BETWEEN low AND high")
     return _holding_place(_with_rows_before(_count_cells(inside, cell, target), target))

@@ -27,9 +27,11 @@ def draw_split(
     ``key`` is unique. The lot of the last test row is looked up once. After that the split is a
     comparison per row, so the table is neither sorted nor shuffled.
     """
+    if not 0 < test_share <= 1:
+        raise ValueError(f"a test share lies above 0 and up to 1: {test_share}")
     drawn = lot(key, seed)
-    _, found = order_statistics(rows, drawn, lambda count: [math.ceil(count * test_share) - 1])
-    last_test_lot = F.lit(max(found.values(), default=None))
+    (lots,) = order_statistics(rows, [drawn], lambda count: [math.ceil(count * test_share) - 1])
+    last_test_lot = F.lit(max(lots.value_at.values(), default=None))
     return F.when(drawn <= last_test_lot, "test").otherwise("train")
 
 

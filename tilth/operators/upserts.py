@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.operators.lookups import Lookup
+from tilth.operators.lookups import fits_broadcast
 from tilth.operators.numbering import number_mixed_groups
 
 
@@ -34,7 +34,8 @@ def signed_changes(
     """
     others = [name for name in incoming.columns if name not in (*key, *version)]
     row = F.struct(*version, *others)
-    touched = stored.join(Lookup(incoming.select(*key), key).join_side, list(key), "left_semi")
+    keys = incoming.select(*key)
+    touched = stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "semi")
     both = touched.withColumn("_stored", F.lit(True)).unionByName(
         incoming.withColumn("_stored", F.lit(False))
     )

@@ -7,7 +7,7 @@ needs a file system whose renames are atomic. A folder has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -63,7 +63,8 @@ class PartFolder(Folder):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._own_names: list[str] = []
+        self.all_parts_pattern = f"{self.path}/part=*"
+        self._own_names: dict[int, str] = {}
 
     def parts(self, tag: str = "*") -> Iterator[Part]:
         """The complete parts, newest first."""
@@ -92,10 +93,10 @@ class PartFolder(Folder):
         name = f"part={number:0{_NUMBER_DIGITS}d}-{tag or draft[-8:]}"
         if not self._files.rename(self._child(draft), self._child(name)):
             raise OSError(f"could not publish {self.path}/{name}")
-        self._own_names.append(name)
+        self._own_names[number] = name
         return f"{self.path}/{name}"
 
-    def discard_own_parts(self, keep: int) -> None:
-        """Remove all but the last ``keep`` of the parts that this very object has added."""
-        while len(self._own_names) > keep:
-            self._files.delete(self._child(self._own_names.pop(0)), True)
+    def discard_own_parts(self, keep: Iterable[Part]) -> None:
+        """Remove the parts that this very object has added, other than those to ``keep``."""
+        for number in self._own_names.keys() - {part.number for part in keep}:
+            self._files.delete(self._child(self._own_names.pop(number)), True)

@@ -1,11 +1,14 @@
 """Typed tables that streams write to, batch by batch, without repeating a replayed batch."""
 
-from collections.abc import Callable, Iterable
+import math
+import re
+from collections.abc import Callable, Sequence
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.operators.lookups import Lookup
+from tilth.operators.lookups import fits_broadcast
 from tilth.operators.upserts import signed_changes
 from tilth.records import ddl
 from tilth.sources.cassandra import CassandraTable
@@ -14,12 +17,12 @@ from tilth.sources.schemas import TableSpec
 from tilth.workspace import cached
 
 CASSANDRA_SCHEME = "cassandra://"
-COMPACT_AFTER_PARTS = 200
+MERGE_AFTER_PARTS = 200
 
-# Updates up to this share of a keyed table's bytes are settled without shuffling the rest of it.
+# Updates up to this share of a keyed table's bytes neither shuffle nor rewrite the rest of it.
 SMALL_UPDATE_SHARE = 0.05
 
-_COMPACTED = "compacted-"
+_MERGE_TAG = re.compile(r"merged-(?P<first>\d+)-\d+")
 _SCHEMA = "schema"
 
 
@@ -46,13 +49,12 @@ class AppendTable:
         self.folder.add(self.spec.conform(rows).write.parquet, tag)
 
     def read(self) -> DataFrame:
-        return self._scan(self.folder.parts())
-
-    def _scan(self, parts: Iterable[Part]) -> DataFrame:
-        paths = [part.path for part in parts]
-        if not paths:
+        if self.folder.newest() is None:
             raise FileNotFoundError(f"there is no table in {self.folder.path}")
-        return self.spark.read.schema(ddl(self.spec.fields)).parquet(*paths)
+        return self._reader().parquet(self.folder.all_parts_pattern)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(ddl(self.spec.fields))
 
 
 class KeyedTable(AppendTable):
@@ -60,7 +62,7 @@ class KeyedTable(AppendTable):
 
     An upsert stores only its batch, reduced to one row per key, so its cost does not depend on
     the size of the table. Reading settles the keys that several batches wrote. Once there are
-    many parts to settle, the result is stored and earlier parts are no longer read.
+    many parts to settle, they are merged into one and no longer read.
     """
 
     def write(self, rows: DataFrame, tag: str) -> None:
@@ -82,36 +84,40 @@ class KeyedTable(AppendTable):
     def read(self) -> DataFrame:
         parts = self._current_parts()
         if len(parts) < 2:
-            return self._scan(parts or self.folder.parts())
-        *update_bytes, base_bytes = (Folder(self.spark, part.path).size() for part in parts)
-        updates, base = self._scan(parts[:-1]), self._scan(parts[-1:])
-        if sum(update_bytes) <= SMALL_UPDATE_SHARE * base_bytes:
-            keys = Lookup(updates.select(*self.spec.key), self.spec.key)
-            if keys.is_small:
-                updated = base.join(keys.join_side, keys.key, "left_semi").unionByName(updates)
-                untouched = base.join(keys.join_side, keys.key, "left_anti")
+            return self._scan(parts) if parts else super().read()
+        if self._updates_are_small(parts):
+            updates, base, key = self._scan(parts[:-1]), self._scan(parts[-1:]), list(self.spec.key)
+            if fits_broadcast(keys := updates.select(*key)):
+                updated = base.join(F.broadcast(keys), key, "semi").unionByName(updates)
+                untouched = base.join(F.broadcast(keys), key, "anti")
                 return self.spec.latest(updated).unionByName(untouched)
-        return self.spec.latest(base.union(updates))
+        return self.spec.latest(self._scan(parts))
 
-    def compact(self) -> None:
-        """Store the settled table as one part."""
-        parts = self._current_parts()
-        if len(parts) > 1:
-            self.folder.add(self.read().write.parquet, f"{_COMPACTED}{parts[0].number}")
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        return self._reader().parquet(*(part.path for part in parts))
 
     def _store(self, one_per_key: DataFrame, tag: str) -> None:
         super().write(one_per_key, tag)
-        if len(self._current_parts()) >= COMPACT_AFTER_PARTS:
-            self.compact()
+        parts = self._current_parts()
+        if len(parts) >= MERGE_AFTER_PARTS:
+            # What an earlier merge absorbed has had no new reader since.
+            self.folder.discard_own_parts(keep=parts)
+            merged = parts[:-1] if self._updates_are_small(parts) else parts
+            numbers = f"{merged[-1].number}-{merged[0].number}"
+            super().write(self.spec.latest(self._scan(merged)), f"merged-{numbers}")
+
+    def _updates_are_small(self, parts: Sequence[Part]) -> bool:
+        *update_bytes, base_bytes = (Folder(self.spark, part.path).size() for part in parts)
+        return sum(update_bytes) <= SMALL_UPDATE_SHARE * base_bytes
 
     def _current_parts(self) -> list[Part]:
-        """The parts with rows that no compaction has absorbed, newest first."""
-        current = []
+        """The parts with rows that no merge has absorbed, newest first."""
+        current, first_absorbed = [], math.inf
         for part in self.folder.parts():
-            if part.tag != _SCHEMA:
+            if part.number < first_absorbed and part.tag != _SCHEMA:
                 current.append(part)
-            if part.tag.startswith(_COMPACTED):
-                break
+                if merge := _MERGE_TAG.fullmatch(part.tag):
+                    first_absorbed = int(merge["first"])
         return current
 
 
@@ -154,7 +160,7 @@ class Snapshot:
     def write(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Publish ``rows`` and return them as stored."""
         path = self.folder.add(rows.write.parquet, tag)
-        self.folder.discard_own_parts(self.keep)
+        self.folder.discard_own_parts(keep=islice(self.folder.parts(), self.keep))
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self) -> DataFrame:
