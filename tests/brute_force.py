@@ -8,6 +8,7 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
+from itertools import filterfalse
 
 import numpy as np
 
@@ -202,7 +203,7 @@ def farm_rejection(line):
 
 
 def accepted_farms(data_dir):
-    lines = [line for line in feed_lines(data_dir, "farm_messages", FARM) if not farm_rejection(line)]
+    lines = filterfalse(farm_rejection, feed_lines(data_dir, "farm_messages", FARM))
     return sorted(lines, key=lambda line: key_of(line, WRITE_ORDER))
 
 

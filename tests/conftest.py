@@ -1,11 +1,11 @@
-"""A shared session, and data folders with sample rows, odd rows and no rows."""
+"""A shared session, and data folders with sample rows, odd rows, equal rows and no rows."""
 
 import os
 from pathlib import Path
 
 import pytest
 
-from tests.made_up import write_empty_tables, write_odd_tables
+from tests.made_up import write_constant_tables, write_empty_tables, write_odd_tables
 from tests.support import Results
 from tilth.session import build_session
 
@@ -35,13 +35,14 @@ def folders(tmp_path_factory) -> dict[str, str]:
         "sample": str(samples / "sf0.001"),
         "larger": str(samples / "sf0.01"),
         "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
+        "constant": write_constant_tables(tmp_path_factory.mktemp("constant")),
         "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
     }
 
 
 @pytest.fixture(scope="module")
 def results(spark, folders, request):
-    """Query results by data folder. Those that the module's tests name are computed side by side."""
+    """Query results by data folder. Those that the module's tests name run side by side."""
     with Results(spark, folders) as results:
         for item in request.session.items:
             named = getattr(getattr(item, "callspec", None), "params", {})

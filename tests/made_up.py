@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. Every value here, corrupted text included, is made up for tests."""
+"""Small tables full of odd rows. Every value, corrupted text included, is made up for tests."""
 
 import json
 import math
@@ -60,7 +60,8 @@ ODD_JSON = [
     b' {"timestamp": "2024-03-10 02:30:00", "temperature": 1, "temperature": 2.5e1}\n',
     b'{"timestamp": "2024-03-10 02:30:00", "temperature": 1, "temperature": "12"}',
     b'{"timestamp": "2024-03-10 02:30:00", "temperature": 1e999, "humidity_soil": true}',
-    b'{"timestamp": "2024-03-10 02:30:00", "temperature": [1], "air_quality": 123456789012345678901}',
+    b'{"timestamp": "2024-03-10 02:30:00", "temperature": [1], "air_quality": 5}',
+    b'{"timestamp": "2024-03-10 02:30:00", "air_quality": 123456789012345678901}',
     b'{"timestamp": "2024-03-10 02:30:00", "temperature": {"a": 1, "a": 2}, "air_quality": 3}',
     b'{"timestamp": "2024-03-10 02:30:00", "more": {"temperature": 9}, "Temperature": 8}',
     b'{"timestamp": "2024-03-10 02:30:00", "t\\u0065mperature": -0.0}',
@@ -99,7 +100,8 @@ def _farm(rng):
 
 def _soil(rng):
     kind = rng.randrange(4)
-    label = _mostly(rng, ["tea", "bean, runner", "flax", " o;a\"t "][kind], [None, *ODD_NAMES], 0.05)
+    crop = ["tea", "bean, runner", "flax", ' o;a"t '][kind]
+    label = _mostly(rng, crop, [None, *ODD_NAMES], 0.05)
     nutrients = [_mostly(rng, 30 * kind + rng.randrange(12), [None, -1, 900], 0.03) for _ in "npk"]
     return *nutrients, *(_measure(rng, rng.gauss(20 + 5 * kind, 2)) for _ in range(4)), label
 
@@ -199,3 +201,30 @@ def write_empty_tables(folder: Path) -> str:
     for table, fields in TABLE_FIELDS.items():
         add_file(folder / f"{table}.parquet", fields, [])
     return str(folder)
+
+
+def write_constant_tables(folder: Path, copies: int = 7) -> str:
+    """Tables that repeat one complete record, so that nothing has a spread."""
+    soil = (1, 2, 3, 0.1, 0.2, 0.3, 0.7, "tea")
+    farm = ("F1", "Rice", 0.1, "Drip", 0.2, 0.3, 0.7, "Clay", "Rabi", 1.1)
+    climate = (1990, 1, "5N", *[0.1] * len(BANDS))
+    soil_line = ";".join(map(str, soil))
+    payloads = {
+        "soil_messages": soil_line,
+        "farm_messages": ",".join(map(str, farm)),
+        "climate_messages": ";".join(map(str, climate)),
+        "sensor_messages": json.dumps({"timestamp": str(START), "temperature": 0.1}),
+    }
+    for at in range(copies):
+        rows = {
+            "farm_records": (at, *farm),
+            "soil_samples": (at, *soil),
+            "plot_samples": (at, *soil[:-1]),
+            "soil_file_lines": (at, "a.csv", at + 1, soil_line),
+            "climate_history": (f"id-{at}", *climate),
+            "sensor_readings": (at, START, 0.1, 0.2, 0.3),
+            **{table: message(at, payload) for table, payload in payloads.items()},
+        }
+        for table, row in rows.items():
+            add_file(folder / f"{table}.parquet", TABLE_FIELDS[table], [row])
+    return str(folder)

@@ -28,8 +28,8 @@ def samples(spark, folders):
 
 def test_neither_test_yields_nor_the_layout_of_rows_affect_a_model(spark, folders):
     data = prepare_yield_data(load(spark, folders["odd"], "farm_records"))
-    other_test_yields = F.when(F.col("split") == "test", -1e6).otherwise(F.col(YIELD))
-    changed = YieldData(data.rows.withColumn(YIELD, other_test_yields).repartition(5), data.encoding)
+    other_yields = F.when(F.col("split") == "test", -1e6).otherwise(F.col(YIELD))
+    changed = YieldData(data.rows.withColumn(YIELD, other_yields).repartition(5), data.encoding)
     before, after = (predict_yields(d.fit(SMALL_MODELS), data.rows) for d in (data, changed))
     assert_same_rows(rows_of(after), rows_of(before), absolute=1e-9)
 
@@ -52,7 +52,8 @@ def test_a_forest_of_groves_predicts_alike_after_reloading(spark, samples, tmp_p
     publish_model(spark, fit_crop_model(samples.limit(0)), str(tmp_path))
     publish_model(spark, model, str(tmp_path))
 
-    predictions = rows_of(CropModel.load(spark, newest_version(spark, str(tmp_path))).predict(samples))
+    reloaded = CropModel.load(spark, newest_version(spark, str(tmp_path)))
+    predictions = rows_of(reloaded.predict(samples))
     assert_same_rows(predictions, rows_of(model.predict(samples)))
     correct = [row["label"] == row["predicted_label"] for row in predictions]
     assert sum(correct) > 0.9 * len(correct)
@@ -62,3 +63,9 @@ def test_a_single_sample_teaches_its_crop(spark, samples):
     only = frame(spark, [(1, 2, 3, 20.0, 60.0, 7.0, 90.0, "o'ats")], **SOIL.fields)
     predictions = fit_crop_model(only).predict(samples).select("predicted_label")
     assert predictions.distinct().collect() == [("o'ats",)]
+
+
+def test_rounding_does_not_carry_a_forest_beyond_the_training_yields(spark, folders):
+    data = prepare_yield_data(load(spark, folders["constant"], "farm_records"))
+    predictions = predict_yields(data.fit({"forest": Forest()}), data.rows)
+    assert predictions.select(YIELD, "forest").distinct().collect() == [(0.7, 0.7)]

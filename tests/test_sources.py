@@ -129,7 +129,7 @@ def test_text_files_give_their_lines_after_the_header(spark, tmp_path):
 def test_delimited_files_get_the_narrowest_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text('N;p.h;label;none\n1; 6.5; "a;b";\nNA;7;3;null\n')
     table = read_delimited(spark, str(tmp_path))
-    assert dict(table.dtypes) == {"N": "bigint", "p.h": "double", "label": "string", "none": "bigint"}
+    assert table.schema.simpleString() == "struct<N:bigint,p.h:double,label:string,none:bigint>"
     assert table.collect() == [(1, 6.5, "a;b", None), (None, 7.0, "3", None)]
 
 
@@ -156,8 +156,9 @@ def test_kafka_records_become_messages_timed_in_utc(spark):
 
 def test_cassandra_gets_the_key_and_one_stamped_row_per_key(spark):
     table = open_table(spark, "cassandra://store.fields.farms", FARM_TABLE)
-    assert table.definition().startswith("CREATE TABLE IF NOT EXISTS store.fields.farms (")
-    assert "(farm_id) TBLPROPERTIES (clustering_key='crop_type.asc,season.asc')" in table.definition()
+    definition = table.definition()
+    assert definition.startswith("CREATE TABLE IF NOT EXISTS store.fields.farms (")
+    assert "(farm_id) TBLPROPERTIES (clustering_key='crop_type.asc,season.asc')" in definition
 
     key = {"farm_id": "F1", "crop_type": "Rice", "season": "Rabi"}
     lines = [{**key, "yield_tons": day, "broker_time": datetime(2024, 1, day)} for day in (2, 1)]

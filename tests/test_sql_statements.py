@@ -72,7 +72,7 @@ def run_statement(statement: str, data_dir: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("data", ["sample", "odd", "constant", "empty"])
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_returns_what_its_statement_says(results, folders, query, data):
     assert_same_rows(results(query, data), run_statement(STATEMENTS[query], folders[data]))

@@ -58,7 +58,8 @@ def test_densities_equal_the_sum_of_all_kernels(spark, name):
     values = SPREADS[name]
     curve = density_curves(frame(spark, values, x="double"), ["x"]).orderBy("point").collect()
     bandwidth = np.std(values, ddof=1) * len(values) ** -0.2
-    exact = brute_force.kernel_density(values, np.linspace(min(values), max(values), 200), bandwidth)
+    grid = np.linspace(min(values), max(values), 200)
+    exact = brute_force.kernel_density(values, grid, bandwidth)
     assert [point.density for point in curve] == pytest.approx(exact, rel=1e-10, abs=1e-30)
 
 

@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from tilth.jobs import crop_recommender, farm_report, soil_preparation, yield_study
+from tilth.jobs import crop_recommender, farm_report, file_profile, soil_preparation, yield_study
 from tilth.plans.catalog import named_queries
 from tilth.session import build_session
 from tilth.sources.datasets import read_as
-from tilth.streaming import climate, farm, feeds, live_views, scoring, sensors, soil
+from tilth.streaming import climate, farm, feeds, live_views, routing, scoring, sensors, soil
 from tilth.streaming.runner import RunningJob
 from tilth.workspace import discard_intermediate_tables
 
@@ -30,7 +30,10 @@ OPTION_HELP = {
     "checkpoint": "a folder for restart state; the job resumes from it",
     "every": 'keep running and look for input this often, such as "10 seconds"',
     "require_year": "leave out lines without a year, such as headers",
-    "files": "laboratory files, or a .parquet archive of their lines",
+    "files": "delimited files with a header; soil jobs also take a .parquet archive of lines",
+    "separator": "the character between fields (default: %(default)s)",
+    "numeric": "columns to read as numbers, such as: ph rainfall",
+    "skip": "sections to leave out",
     "samples": "Parquet files of typed soil samples",
     "records": "Parquet files of typed farm records",
     "plots": "Parquet files of soil samples without a label",
@@ -63,7 +66,14 @@ def route_topic(
     spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
 ) -> RunningJob:
     """Separate the soil and climate lines that travel on one topic."""
-    return feeds.route_shared_topic(spark, {"shared": source}, output, checkpoint, every)
+    return routing.route_shared_topic(spark, {"shared": source}, output, checkpoint, every)
+
+
+def show_reconciliation(
+    spark: SparkSession, soil: str, farm: str, climate: str, output: str
+) -> None:
+    """Count the lines of the three feeds against the rows that ingest-feeds has stored."""
+    feeds.reconcile_feeds(spark, soil, farm, climate, output).show()
 
 
 def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> str | None:
@@ -78,6 +88,7 @@ def run_query(spark: SparkSession, name: str, data: str, output: str | None = No
 
 COMMANDS: dict[str, Callable[..., RunningJob | str | None]] = {
     "ingest-feeds": feeds.ingest_feeds,
+    "reconcile-feeds": show_reconciliation,
     "ingest-soil": soil.ingest_soil,
     "ingest-farm": farm.ingest_farm,
     "ingest-climate": climate.ingest_climate,
@@ -98,6 +109,7 @@ COMMANDS: dict[str, Callable[..., RunningJob | str | None]] = {
     "study-yield": yield_study.study_yield,
     "train-yield-model": yield_study.train_yield_model,
     "score-farm-feed": scoring.score_farm_feed,
+    "profile-files": file_profile.profile_files,
     "import-soil-files": soil_preparation.import_soil_files,
     "clean-soil-files": soil_preparation.clean_soil_files,
     "prepare-soil-files": soil_preparation.prepare_soil_files,
@@ -121,6 +133,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         settings = {"required": True}
     elif parameter.annotation is bool:
         settings = {"action": "store_true"}
+    elif parameter.annotation == Sequence[str]:
+        settings = {"default": parameter.default, "nargs": "+"}
     else:
         kind = int if parameter.annotation is int else str
         settings = {"default": parameter.default, "type": kind}

@@ -63,7 +63,8 @@ def partial_moments(
             mean[pairs] += share * shift
             count[pairs] += size
     filled = np.flatnonzero(np.triu(count))
-    figures = [table.ravel()[filled] for table in (count, mean, mean.T, squares, squares.T, products)]
+    matrices = [count, mean, mean.T, squares, squares.T, products]
+    figures = [matrix.ravel()[filled] for matrix in matrices]
     yield pa.record_batch([filled, *figures], ["pair", *MOMENT_COLUMNS])
 
 

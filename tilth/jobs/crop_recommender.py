@@ -30,7 +30,7 @@ from tilth.sources.datasets import read_as
 from tilth.sources.reports import Writer, as_table, publish_report
 from tilth.sources.schemas import SOIL_TABLE
 from tilth.sources.tables import open_table
-from tilth.workspace import pin
+from tilth.workspace import pin, spread
 
 RELOAD_CHECK_ROWS = 5
 
@@ -41,9 +41,13 @@ class CropTrial(SplitTable):
 
     model: CropModel
 
+    def predictions(self) -> DataFrame:
+        """Every sample, whether it was learnt from or not, with its ``predicted_label``."""
+        return self.model.predict(spread(self.rows))
+
     def confusion(self) -> DataFrame:
         """The test ``samples`` of each true and predicted label."""
-        return confusion_counts(self.model.predict(self.test), "label", PREDICTED_LABEL)
+        return confusion_counts(self.model.predict(spread(self.test)), "label", PREDICTED_LABEL)
 
     def sections(self) -> dict[str, Writer]:
         """Report sections with the ``model``, its ``scores`` and the counts behind them."""
@@ -134,7 +138,7 @@ def recommend_crops(spark: SparkSession, plots: str, model: str, output: str) ->
     A plot that lacks one of the seven measures keeps its row, but is not ``scored``.
     """
     classifier = CropModel.load(spark, newest_version(spark, model))
-    rows = read_as(spark, plots, "plot_samples")
+    rows = spread(read_as(spark, plots, "plot_samples"))
     rows = rows.withColumn("scored", is_complete(rows, SOIL_MEASURES))
     # Filling the gaps lets all plots pass in one scan; the crops of those with gaps are dropped.
     predictions = classifier.predict(rows.fillna(0))

@@ -1,5 +1,6 @@
 """The farm report: profile, totals, rankings, distributions and correlations as tables."""
 
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,15 @@ SECTIONS = [
     FarmAnalysis.fertilizer_ranking,
 ]
 
+# The small tables that people read are stored in order: categories by size and groups by name.
+READING_ORDER = {
+    FarmAnalysis.category_shares: ["column_name", "place"],
+    FarmAnalysis.area_by_crop: ["crop_type"],
+    FarmAnalysis.irrigation_totals: ["irrigation_type"],
+    FarmAnalysis.pesticide_use: ["crop_type", "season"],
+    FarmAnalysis.fertilizer_use: ["crop_type", "soil_type"],
+}
+
 _MOST_OR_LEAST = "if(direction = 'highest', 'most', 'least')"
 _TOTAL_PER_MEASURE = ", ".join(f"'{name}', {name}" for name in YIELD_AND_INPUTS)
 
@@ -55,11 +65,25 @@ HEADLINES = {
 }
 
 
-def write_farm_report(spark: SparkSession, table: str, output: str) -> str:
-    """Publish the whole analysis of a stored farm table, one Parquet table per section."""
+def write_farm_report(
+    spark: SparkSession, table: str, output: str, skip: Sequence[str] = ()
+) -> str:
+    """Publish the whole analysis of a stored farm table, one Parquet table per section.
+
+    ``skip`` names sections to leave out, such as the correlation matrix of a table with thousands
+    of categories.
+    """
+    questions = {question.__name__: question for question in SECTIONS}
+    if unknown := set(skip) - questions.keys():
+        raise ValueError(f"{sorted(unknown)} are not among the sections {list(questions)}")
     analysis = FarmAnalysis(read_farm_records(spark, table))
     analysis.share_scans()
-    sections = {section.__name__: as_table(section, analysis) for section in SECTIONS}
+
+    def answer(question: Callable[[FarmAnalysis], DataFrame]) -> DataFrame:
+        rows = question(analysis)
+        return rows.orderBy(*READING_ORDER[question]) if question in READING_ORDER else rows
+
+    sections = {name: as_table(answer, questions[name]) for name in questions if name not in skip}
     return publish_report(spark, output, sections)
 
 

@@ -74,7 +74,9 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return first_copies(drop_incomplete(samples), "seq")
 
 
-def prepare_samples(samples: DataFrame, quantiles: QuantileFinder = exact_quantiles) -> PreparedSoil:
+def prepare_samples(
+    samples: DataFrame, quantiles: QuantileFinder = exact_quantiles
+) -> PreparedSoil:
     """Clean stored samples and fit their fences."""
     return prepare_soil(distinct_samples(samples).drop("copies"), quantiles)
 

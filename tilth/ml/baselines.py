@@ -19,6 +19,8 @@ YIELD_BASELINES = ["overall_mean", "crop_mean", "crop_rate"]
 # Tasks are sent this many label means at a time. More labels take more scans.
 MEANS_PER_SCAN = 1024
 
+_NEAREST = "struct<distance double, label string>"
+
 
 def baseline_yields(records: DataFrame) -> DataFrame:
     """The yield of complete farm records beside three predictions of it.
@@ -47,7 +49,7 @@ def nearest_mean_crops(samples: DataFrame) -> DataFrame:
     scales = np.array([deviation or 1.0 for deviation in deviations])
     means = samples.groupBy("label").agg(F.array(*map(F.avg, SOIL_MEASURES)).alias("centre"))
 
-    scored = samples.withColumn("_nearest", F.expr("CAST(NULL AS struct<distance double, label string>)"))
+    scored = samples.withColumn("_nearest", F.lit(None).cast(_NEAREST))
     while some := means.orderBy("label").take(MEANS_PER_SCAN):
         scored = scored.withColumn("_nearest", F.least("_nearest", _nearest_of(some, scales)))
         if len(some) < MEANS_PER_SCAN:
@@ -59,7 +61,7 @@ def nearest_mean_crops(samples: DataFrame) -> DataFrame:
 def _nearest_of(means: Sequence[Row], scales: np.ndarray) -> Column:
     centres, labels = np.array([mean.centre for mean in means]), [mean.label for mean in means]
 
-    @F.arrow_udf("distance double, label string")
+    @F.arrow_udf(_NEAREST)
     def nearest(*measures: pa.Array) -> pa.Array:
         return nearest_centres(measures, centres, scales, labels)
 

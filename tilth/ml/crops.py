@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tilth.functions.sql import text_array
 from tilth.ml.scaling import Scaler, fit_scaler
 from tilth.ml.store import read_document, write_document
-from tilth.ml.trees import Forest, TrainingSet, TreeModel
+from tilth.ml.trees import Forest, TrainingSet, TreeClassifier
 from tilth.operators.encoding import Encoding, category_code, sorted_categories
 from tilth.records import SOIL, SOIL_MEASURES
-from tilth.workspace import in_parallel, spread
+from tilth.workspace import in_parallel
 
 PREDICTED_LABEL = "predicted_label"
 SOIL_FEATURES = Encoding(SOIL_MEASURES)
@@ -25,7 +25,7 @@ CROP_FOREST = Forest()
 class CropModel:
     """A forest with its scaling and label names, so it needs no training data once it is saved."""
 
-    forest: TreeModel
+    forest: TreeClassifier
     labels: Sequence[str]
 
     def predict(self, rows: DataFrame, output: str = PREDICTED_LABEL) -> DataFrame:
@@ -33,7 +33,7 @@ class CropModel:
         if not self.labels:
             return rows.withColumn(output, F.lit(None).cast("string"))
         name = F.expr(f"{text_array(self.labels)}[_class]").alias(output)
-        return self.forest.vote(spread(rows), "_class").select(*rows.columns, name)
+        return self.forest.predict(rows, "_class").select(*rows.columns, name)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store ``figures`` as JSON, and each grove of the forest in MLlib's own format."""
@@ -49,11 +49,12 @@ class CropModel:
             partial(RandomForestClassificationModel.load, f"{path}/grove-{at}")
             for at in range(figures["groves"])
         ]
-        forest = TreeModel(Scaler.from_document(figures["scaler"]), in_parallel(spark, reads))
-        return cls(forest, figures["labels"])
+        scaler = Scaler.from_document(figures["scaler"])
+        return cls(TreeClassifier(scaler, in_parallel(spark, reads)), figures["labels"])
 
 
 def crop_labels(samples: DataFrame) -> list[str]:
+    """The distinct labels in code point order. A label's place in this list is its code."""
     return sorted_categories(samples, ["label"])["label"]
 
 
@@ -74,6 +75,6 @@ def fit_crop_model(samples: DataFrame, forest: Forest = CROP_FOREST) -> CropMode
     steps = [partial(fit_scaler, samples, SOIL_FEATURES), partial(crop_labels, samples)]
     scaler, labels = in_parallel(samples.sparkSession, steps)
     if not labels:
-        return CropModel(TreeModel(scaler, []), [])
+        return CropModel(TreeClassifier(scaler, []), [])
     training = TrainingSet(samples, SOIL.names, scaler.rows, scaler, label_code(labels))
     return CropModel(forest.fit_classifier(training, len(labels)), labels)

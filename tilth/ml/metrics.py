@@ -14,7 +14,7 @@ _ROUNDING_ERROR = 1e-13
 def regression_scores(
     predictions: DataFrame, target: str, models: Sequence[str], baseline: Column | None = None
 ) -> DataFrame:
-    """Per prediction column: the ``model``, ``records``, ``mse``, ``r2`` and whether it ``is_best``.
+    """Per prediction column: the ``model``, ``records``, ``mse``, ``r2`` and if it ``is_best``.
 
     All models are scored in one pass. The first named wins a tie. A constant target has an
     ``r2`` of 1 for a perfect fit and of 0 otherwise. A ``baseline`` prediction adds its

@@ -46,8 +46,11 @@ class TrainingSet:
     target: Column
 
     def shards(self, count: int) -> list["TrainingSet"]:
-        hands = deal(self.rows, self.key, count)
-        return [replace(self, rows=hand, size=self.size // count) for hand in hands]
+        shards = deal(self.rows, self.key, count)
+        return [replace(self, rows=shard, size=self.size // count) for shard in shards]
+
+    def target_range(self) -> tuple[float, float]:
+        return tuple(self.rows.agg(F.min(self.target), F.max(self.target)).first())
 
     def fit(self, estimator: Estimator, classes: int | None = None) -> Model:
         """Train on these rows, evenly spread over tasks.
@@ -60,11 +63,9 @@ class TrainingSet:
         placed = self.rows.repartition(tasks, *self.key).sortWithinPartitions(*self.key)
         # Stating the number of classes saves a scan and lifts MLlib's limit of 100 guessed ones.
         kind = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
-        vectors = placed.select(
-            self.scaler.vector().alias("_features"),
-            self.target.cast("double").alias("_target", metadata=kind),
-        )
-        return estimator.fit(vectors)
+        features = self.scaler.vector().alias("_features")
+        target = self.target.cast("double").alias("_target", metadata=kind)
+        return estimator.fit(placed.select(features, target))
 
 
 @dataclass(frozen=True)
@@ -78,18 +79,27 @@ class TreeModel:
         with_features = rows.withColumn("_features", self.scaler.vector())
         return PipelineModel(list(self.ensembles)).transform(with_features)
 
+
+@dataclass(frozen=True)
+class TreeRegressor(TreeModel):
+    """Ensembles whose mean prediction is kept within ``limits``."""
+
+    limits: tuple[float, float] = (-math.inf, math.inf)
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add to complete rows the mean of the ensembles, weighted by their trees."""
+        trees = {model.getPredictionCol(): model.getNumTrees for model in self.ensembles}
+        shares = [f"{count / sum(trees.values())}D * {column}" for column, count in trees.items()]
+        low, high = map(F.lit, self.limits)
+        mean = F.least(F.greatest(F.expr(" + ".join(shares)), low), high)
+        return self._apply(rows).select(*rows.columns, mean.alias(output))
+
+
+class TreeClassifier(TreeModel):
+    """Ensembles whose trees vote on a class."""
+
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add to complete rows the mean prediction of regressors, weighted by their trees."""
-        sizes = {model.getPredictionCol(): model.getNumTrees for model in self.ensembles}
-        weighted = " + ".join(f"{size}D * {column}" for column, size in sizes.items())
-        # Rounding must not carry the mean beyond the predictions that it is the mean of.
-        each = f"array({', '.join(sizes)})"
-        mean = f"({weighted}) / {sum(sizes.values())}"
-        bounded = f"greatest(array_min({each}), least(array_max({each}), {mean}))"
-        return self._apply(rows).select(*rows.columns, F.expr(bounded).alias(output))
-
-    def vote(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add to complete rows the class that classifiers vote for most, the first if tied."""
+        """Add to complete rows the code of the class with the most votes, the first if tied."""
         ballots = [vector_to_array(F.col(model.getRawPredictionCol())) for model in self.ensembles]
         votes = reduce(lambda total, more: F.zip_with(total, more, add), ballots)
         winner = F.expr("array_position(_votes, array_max(_votes)) - 1").alias(output)
@@ -108,33 +118,31 @@ class Forest:
         groves = max(1, min(MAX_GROVES, self.trees, rows // (ROWS_PER_LEAF << self.depth)))
         return [(self.trees + at) // groves for at in range(groves)]
 
-    def fit_regressor(self, training: TrainingSet) -> TreeModel:
-        def grow(shard: TrainingSet, at: int, **settings) -> Model:
-            return shard.fit(
-                RandomForestRegressor(
-                    featureSubsetStrategy="onethird", predictionCol=f"_grove_{at}", **settings
-                )
-            )
+    def fit_regressor(self, training: TrainingSet) -> TreeRegressor:
+        def grow(shard: TrainingSet, output: str, **settings) -> Model:
+            forest = RandomForestRegressor(featureSubsetStrategy="onethird", **settings)
+            return shard.fit(forest.setPredictionCol(output))
 
-        return self._fit(training, grow)
+        # A mean of training targets could leave their range only by rounding.
+        return TreeRegressor(training.scaler, self._grow(training, grow), training.target_range())
 
-    def fit_classifier(self, training: TrainingSet, classes: int) -> TreeModel:
-        def grow(shard: TrainingSet, at: int, **settings) -> Model:
-            outputs = {"rawPredictionCol": f"_grove_{at}", "probabilityCol": "", "predictionCol": ""}
+    def fit_classifier(self, training: TrainingSet, classes: int) -> TreeClassifier:
+        def grow(shard: TrainingSet, output: str, **settings) -> Model:
+            outputs = {"rawPredictionCol": output, "probabilityCol": "", "predictionCol": ""}
             forest = RandomForestClassifier(featureSubsetStrategy="sqrt", **outputs, **settings)
             # A model of two classes holds on to the session and cannot be sent to tasks.
             return shard.fit(forest, max(classes, 3))
 
-        return self._fit(training, grow)
+        return TreeClassifier(training.scaler, self._grow(training, grow))
 
-    def _fit(self, training: TrainingSet, grow: Callable[..., Model]) -> TreeModel:
+    def _grow(self, training: TrainingSet, grow: Callable[..., Model]) -> list[Model]:
         sizes = self.grove_sizes(training.size)
         settings = {"maxDepth": self.depth, "cacheNodeIds": True, **_COLUMNS}
         groves = [
-            partial(grow, shard, at, numTrees=sizes[at], seed=SEED + at, **settings)
+            partial(grow, shard, f"_grove_{at}", numTrees=sizes[at], seed=SEED + at, **settings)
             for at, shard in enumerate(training.shards(len(sizes)))
         ]
-        return TreeModel(training.scaler, in_parallel(training.rows.sparkSession, groves))
+        return in_parallel(training.rows.sparkSession, groves)
 
 
 @dataclass(frozen=True)
@@ -150,7 +158,7 @@ class Boosting:
     depth: int
     min_leaf_rows: int = 20
 
-    def fit_regressor(self, training: TrainingSet) -> TreeModel:
+    def fit_regressor(self, training: TrainingSet) -> TreeRegressor:
         boosting = GBTRegressor(
             maxIter=self.trees,
             maxDepth=self.depth,
@@ -163,4 +171,4 @@ class Boosting:
             predictionCol="_boosted",
             **_COLUMNS,
         )
-        return TreeModel(training.scaler, [training.fit(boosting)])
+        return TreeRegressor(training.scaler, [training.fit(boosting)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tilth.ml.least_squares import LinearModel, fit_least_squares
 from tilth.ml.metrics import regression_scores
 from tilth.ml.scaling import fit_scaler
-from tilth.ml.trees import Boosting, Forest, TrainingSet, TreeModel
+from tilth.ml.trees import Boosting, Forest, TrainingSet, TreeRegressor
 from tilth.operators.cleaning import drop_incomplete
 from tilth.operators.encoding import Encoding, replace_with_codes, sorted_categories
 from tilth.operators.sampling import SplitTable, draw_split
@@ -27,7 +27,7 @@ class LeastSquares:
 
 
 Learner = LeastSquares | Forest | Boosting
-YieldModel = LinearModel | TreeModel
+YieldModel = LinearModel | TreeRegressor
 
 BOOSTED_MODELS = {
     "boosted_fast": Boosting(0.3, trees=10, depth=8),
@@ -46,8 +46,15 @@ THOROUGH_MODELS = {
 }
 
 
-def encode_farms(records: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, Encoding]:
-    """The records with a code as ``farm_id``, and their features: measures, code and categories."""
+def encode_farms(
+    records: DataFrame, measures: Sequence[str], use_farm_code: bool = True
+) -> tuple[DataFrame, Encoding]:
+    """The records with a code as ``farm_id``, and their features: measures, code and categories.
+
+    A model that has to serve farms it has not seen leaves the code out.
+    """
+    if not use_farm_code:
+        return records, Encoding(measures, sorted_categories(records, FARM_CATEGORIES))
     steps = [
         partial(replace_with_codes, records, "farm_id"),
         partial(sorted_categories, records, FARM_CATEGORIES),
@@ -56,11 +63,6 @@ def encode_farms(records: DataFrame, measures: Sequence[str]) -> tuple[DataFrame
     return coded, Encoding([*measures, "farm_id"], categories)
 
 
-def encode_without_farm_id(records: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, Encoding]:
-    """Like ``encode_farms``, for models that also have to serve farms they have not seen."""
-    return records, Encoding(measures, sorted_categories(records, FARM_CATEGORIES))
-
-
 def usable_records(records: DataFrame) -> DataFrame:
     """The records that a model can learn from: no null text and five finite measures."""
     return drop_incomplete(records, FARM.names)
@@ -68,8 +70,8 @@ def usable_records(records: DataFrame) -> DataFrame:
 
 def fit_linear_yield(records: DataFrame, use_farm_code: bool = True) -> LinearModel:
     """Least squares on all usable records."""
-    encode = encode_farms if use_farm_code else encode_without_farm_id
-    return fit_least_squares(*encode(usable_records(records), MEASURE_FEATURES), YIELD)
+    coded, encoding = encode_farms(usable_records(records), MEASURE_FEATURES, use_farm_code)
+    return fit_least_squares(coded, encoding, YIELD)
 
 
 @dataclass(frozen=True)
@@ -114,15 +116,17 @@ class YieldData(SplitTable):
 def prepare_yield_data(records: DataFrame, use_farm_code: bool = True) -> YieldData:
     """Encode and split the usable farm records, and store them for the scans that follow."""
     usable = usable_records(records)
-    encode = encode_farms if use_farm_code else encode_without_farm_id
-    steps = [partial(encode, usable, MEASURE_FEATURES), partial(draw_split, usable, ["seq"])]
+    steps = [
+        partial(encode_farms, usable, MEASURE_FEATURES, use_farm_code),
+        partial(draw_split, usable, ["seq"]),
+    ]
     (coded, encoding), split = in_parallel(records.sparkSession, steps)
     return YieldData(materialize(coded.withColumn("split", split)), encoding)
 
 
 def predict_yields(models: Mapping[str, YieldModel], rows: DataFrame) -> DataFrame:
-    """Add each model's prediction as a column of the model's name."""
-    if any(isinstance(model, TreeModel) for model in models.values()):
+    """Add to a scan of encoded records each model's prediction, under the model's name."""
+    if any(isinstance(model, TreeRegressor) for model in models.values()):
         rows = spread(rows)
     for name, model in models.items():
         rows = model.predict(rows, name)

@@ -84,15 +84,13 @@ def parse_file_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def parse_sensor_messages(messages: DataFrame) -> DataFrame:
-    """Add ``ts`` and the readings of each JSON message, or the ``reason`` why it is unusable."""
+    """Add whether each message ``is_object`` in JSON, and its ``ts`` and readings if it is."""
     members = {"timestamp": "string", **dict.fromkeys(SENSOR_MEASURES, "variant")}
     parsed = computed_once(messages, {"_parsed": parse_sealed(F.col("value"), members)})
-    body = unseal(F.col("_parsed"), F.col("value"))
-    opened = computed_once(parsed, {"_body": body})
+    opened = parsed.withColumn("_body", unseal(F.col("_parsed"), F.col("value")))
     readings = {name: json_number(F.col(f"_body.{name}")) for name in SENSOR_MEASURES}
     typed = computed_once(opened, {"ts": parse_clock(F.col("_body.timestamp")), **readings})
-    reason = F.when(F.isnull("_body"), "not_an_object").when(F.isnull("ts"), "bad_timestamp")
-    return typed.withColumn("reason", reason).drop("_parsed", "_body")
+    return typed.withColumn("is_object", F.isnotnull("_body")).drop("_parsed", "_body")
 
 
 def to_sensor_messages(readings: DataFrame) -> DataFrame:

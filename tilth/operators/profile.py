@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.sql import choice, double_literal, quoted, text_literal
@@ -67,15 +67,22 @@ def with_quartiles(
     if by:
         both = summary.join(grouped_quantiles(finite_values(rows, measures, by), key), key, "left")
     else:
-        ranked = rank_columns(rows, measures, QUARTILES.values())
-        both = summary
-        for name, share in QUARTILES.items():
-            values = {measure: double_literal(ranked[measure].quantile(share)) for measure in ranked}
-            both = both.withColumn(name, F.expr(choice("measure", values)))
+        both = summary.withColumns(_quartile_constants(rows, measures))
     figures = ["value_count", "mean", "deviation", "min_value", *QUARTILES, "max_value"]
     return both.select(*key, *figures)
 
 
+def _quartile_constants(rows: DataFrame, measures: Sequence[str]) -> dict[str, Column]:
+    """The quartiles of whole columns, as expressions that pick them by ``measure``."""
+    ranked = rank_columns(rows, measures, QUARTILES.values())
+
+    def at(share: float) -> Column:
+        values = {name: double_literal(ranked[name].quantile(share)) for name in measures}
+        return F.expr(choice("measure", values))
+
+    return {name: at(share) for name, share in QUARTILES.items()}
+
+
 def describe(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles per group and ``measure``."""
     return with_quartiles(summarize(rows, measures, by), rows, measures, by)
@@ -145,7 +152,7 @@ def estimated_distinct_counts(rows: DataFrame) -> DataFrame:
     """
     columns = {name: quoted(name) for name in rows.columns}
     # A sketch would pass over empty text, so it is given hashes.
-    hashes = [f"nvl2({column}, xxhash64({column}), NULL) AS {column}" for column in columns.values()]
+    hashes = [f"nvl2({cell}, xxhash64({cell}), NULL) AS {cell}" for cell in columns.values()]
     estimate = f"theta_sketch_estimate(theta_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS}))"
     wanted = {
         name: {"present": f"count({column})", "distinct_estimate": estimate.format(column)}

@@ -33,15 +33,39 @@ def has_farm_key() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FARM_KEY))
 
 
+def is_accepted_farm_line() -> Column:
+    return has_valid_farm_id() & has_farm_key()
+
+
 def accepted_farm_lines(lines: DataFrame) -> DataFrame:
     """The parsed farm lines that can be stored."""
-    return lines.where(has_valid_farm_id() & has_farm_key())
+    return lines.where(is_accepted_farm_line())
 
 
-def rejected_farm_lines(lines: DataFrame) -> DataFrame:
-    """All other parsed farm lines, with the ``reason`` "bad_id" or "null_key"."""
+def check_farm_lines(lines: DataFrame) -> DataFrame:
+    """Give the parsed farm lines that cannot be stored the ``reason`` "bad_id" or "null_key"."""
     reason = F.when(~has_valid_farm_id(), "bad_id").when(~has_farm_key(), "null_key")
-    return lines.withColumn("reason", reason).where("reason IS NOT NULL")
+    return _with_reason(lines, reason, raw="line")
+
+
+def check_sensor_messages(messages: DataFrame) -> DataFrame:
+    """Give the unusable parsed messages the ``reason`` "not_an_object" or "bad_timestamp"."""
+    reason = F.when(~F.col("is_object"), "not_an_object").when(F.isnull("ts"), "bad_timestamp")
+    return _with_reason(messages, reason, raw="value")
+
+
+def _with_reason(rows: DataFrame, reason: Column, raw: str) -> DataFrame:
+    """Only rejected rows keep their ``raw`` input, which halves a batch that is cached."""
+    checked = rows.withColumn("reason", reason)
+    return checked.withColumn(raw, F.when(F.isnotnull("reason"), F.col(raw)))
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    return checked.where("reason IS NULL")
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    return checked.where("reason IS NOT NULL")
 
 
 def incomplete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

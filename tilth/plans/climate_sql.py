@@ -24,7 +24,8 @@ YEARLY_EXTREMES = f"""{_VALUES}
 SELECT year, direction, value, measure AS band, id, month, lat
 FROM (SELECT *, unnest(['highest', 'lowest']) AS direction FROM cells WHERE year IS NOT NULL)
 QUALIFY row_number() OVER (
-    PARTITION BY year, direction ORDER BY if(direction = 'highest', -value, value), id, place) = 1"""
+    PARTITION BY year, direction
+    ORDER BY if(direction = 'highest', -value, value), id, place) = 1"""
 
 TABLE_AUDIT = f"""
 WITH grid AS (

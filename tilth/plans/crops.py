@@ -41,8 +41,7 @@ def soil_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared sample with the crop that a forest grown on the training rows predicts."""
-    trial = _trial(spark, data_dir)
-    return trial.model.predict(trial.rows).select("seq", "split", "label", PREDICTED_LABEL)
+    return _trial(spark, data_dir).predictions().select("seq", "split", "label", PREDICTED_LABEL)
 
 
 def crop_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

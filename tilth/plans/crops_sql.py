@@ -8,7 +8,8 @@ _SUMS = "'', sum(support)::BIGINT, sum(predicted)::BIGINT, sum(correct)::BIGINT"
 BASELINE_REPORT = f"""
 WITH samples AS {COMPLETE_SOIL_SAMPLES},
 cells AS {finite_cells("samples", SOIL_MEASURES)},
-units AS (SELECT measure, coalesce(nullif(stddev_pop(value), 0), 1) AS unit FROM cells GROUP BY ALL),
+units AS (
+    SELECT measure, coalesce(nullif(stddev_pop(value), 0), 1) AS unit FROM cells GROUP BY ALL),
 centres AS (SELECT label AS guess, measure, avg(value) AS centre FROM cells GROUP BY ALL),
 guesses AS (
     SELECT label, guess FROM cells JOIN units USING (measure) JOIN centres USING (measure)

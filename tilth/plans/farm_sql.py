@@ -25,7 +25,8 @@ _WITHOUT_NAN = f"""WITH records AS (
     FROM farm_records)"""
 
 FIRST_ROWS = """
-SELECT (row_number() OVER (ORDER BY seq))::INT AS row_no, * FROM farm_records ORDER BY seq LIMIT 10"""
+SELECT (row_number() OVER (ORDER BY seq))::INT AS row_no, *
+FROM farm_records ORDER BY seq LIMIT 10"""
 
 _COLUMN_FILL = """SELECT '{c}' AS column_name, {i} AS column_no,
         if(typeof(min({c})) = 'DOUBLE', 'double', 'string') AS data_type,
@@ -44,7 +45,8 @@ DISTINCT_COUNTS = f"{_WITHOUT_NAN} SELECT * FROM {stacked(_DISTINCT_COUNT, FARM.
 
 NUMERIC_SUMMARY = f"""
 SELECT measure, {DESCRIPTION}
-FROM (SELECT unnest({FARM_MEASURES}) AS measure) LEFT JOIN {_CELLS} USING (measure) GROUP BY measure"""
+FROM (SELECT unnest({FARM_MEASURES}) AS measure) LEFT JOIN {_CELLS} USING (measure)
+GROUP BY measure"""
 
 CATEGORY_SHARES = f"""
 SELECT column_name, category, count(*) AS records,
@@ -161,7 +163,8 @@ UNION ALL SELECT 'mean', measure, '', mean FROM ({NUMERIC_SUMMARY})
 UNION ALL SELECT 'area', crop_type, '', total_area_acres FROM ({AREA_BY_CROP})
 UNION ALL SELECT 'irrigation', irrigation_type, unnest({YIELD_AND_INPUTS}),
     unnest([{each("{c}", YIELD_AND_INPUTS)}]) FROM ({TOTALS_BY_IRRIGATION})
-UNION ALL SELECT 'pesticide', crop_type, season, total_pesticide_kg FROM ({PESTICIDE_BY_CROP_SEASON})
+UNION ALL SELECT 'pesticide', crop_type, season, total_pesticide_kg
+    FROM ({PESTICIDE_BY_CROP_SEASON})
 UNION ALL SELECT if(direction = 'highest', 'most', 'least') || '_fertilizer', * EXCLUDE (direction)
 FROM ({FERTILIZER_SOIL_RANKING})
 UNION ALL SELECT if(direction = 'highest', 'most', 'least') || '_pesticide', * EXCLUDE (direction)

@@ -15,7 +15,7 @@ from tilth.records import FARM, FARM_KEY, SENSOR_MEASURES, WRITE_ORDER, ddl
 from tilth.sources import schemas
 from tilth.sources.datasets import load, locate
 from tilth.sources.tables import Snapshot, open_table
-from tilth.streaming import climate, farm, feeds, live_views, sensors, soil
+from tilth.streaming import climate, farm, live_views, routing, sensors, soil
 from tilth.workspace import work_folder
 
 
@@ -164,8 +164,8 @@ def shared_topic_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the lines of the soil and climate logs are routed when they travel as one stream."""
     output, checkpoint = _locations(spark, "routes", "checkpoint")
     sources = {name: locate(data_dir, name) for name in ("soil_messages", "climate_messages")}
-    feeds.route_shared_topic(spark, sources, output, checkpoint).wait()
-    return feeds.route_counts(spark, output).withColumnRenamed("source", "source_table")
+    routing.route_shared_topic(spark, sources, output, checkpoint).wait()
+    return routing.route_counts(spark, output).withColumnRenamed("source", "source_table")
 
 
 def feed_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

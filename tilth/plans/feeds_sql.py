@@ -9,6 +9,8 @@ _OFFSETS = stacked(
 
 OFFSET_GAPS = f"""
 SELECT feed, msg_partition, msg_offset + 1 AS first_missing,
-    lead(msg_offset) OVER (PARTITION BY feed, msg_partition ORDER BY msg_offset) - 1 AS last_missing,
+    lead(msg_offset) OVER rising - 1 AS last_missing,
     last_missing - msg_offset AS lost_messages
-FROM {_OFFSETS} QUALIFY lost_messages > 0"""
+FROM {_OFFSETS}
+WINDOW rising AS (PARTITION BY feed, msg_partition ORDER BY msg_offset)
+QUALIFY lost_messages > 0"""

@@ -12,7 +12,8 @@ from tilth.records import SOIL_MEASURES
 _STEPS = "".join(
     f"""
 fence_{at} AS MATERIALIZED (
-    SELECT quantile_cont({measure}::DOUBLE, 0.25) AS q1, quantile_cont({measure}::DOUBLE, 0.75) AS q3,
+    SELECT quantile_cont({measure}::DOUBLE, 0.25) AS q1,
+        quantile_cont({measure}::DOUBLE, 0.75) AS q3,
         q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound
     FROM left_{at}),
 left_{at + 1} AS MATERIALIZED (

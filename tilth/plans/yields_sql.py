@@ -5,7 +5,9 @@ from tilth.records import FARM_CATEGORIES, FARM_MEASURES
 
 ID_CODES = f"SELECT * FROM {FARM_CODES}"
 
-_KEPT = "(SELECT list(DISTINCT {c} ORDER BY {c}) FILTER ({c} IS NOT NULL) FROM farm_records)[2:] AS {c}s"
+_KEPT = """(
+    SELECT list(DISTINCT {c} ORDER BY {c}) FILTER ({c} IS NOT NULL)
+    FROM farm_records)[2:] AS {c}s"""
 _FLAGS = "if({c} IS NULL, NULL, [({c} = kept)::INT FOR kept IN {c}s]) AS {c}_flags"
 ENCODED_TABLE = f"""
 SELECT seq, farm_code, {each("if(isfinite({c}), {c}, NULL) AS {c}", FARM_MEASURES)},
@@ -18,7 +20,8 @@ _SCORES = """SELECT '{c}' AS model, {i} AS place, count(*) AS records,
     FROM predictions"""
 BASELINE_METRICS = f"""
 WITH predictions AS (
-    SELECT yield_tons, avg(yield_tons) OVER () AS overall_mean, avg(yield_tons) OVER crop AS crop_mean,
+    SELECT yield_tons, avg(yield_tons) OVER () AS overall_mean,
+        avg(yield_tons) OVER crop AS crop_mean,
         coalesce(farm_area_acres * sum(yield_tons) OVER crop
             / nullif(sum(farm_area_acres) OVER crop, 0), 0) AS crop_rate
     FROM {USABLE_FARM_RECORDS} WINDOW crop AS (PARTITION BY crop_type))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tilth.operators.cleaning import finite_or_null
 from tilth.operators.parsing import parse_messages
 from tilth.operators.validation import (
-    accepted_farm_lines,
+    accepted,
+    check_farm_lines,
     has_farm_key,
     has_valid_farm_id,
-    rejected_farm_lines,
+    rejected,
 )
 from tilth.records import FARM, FARM_KEY, FARM_MEASURES, WRITE_ORDER
 from tilth.sources.datasets import read_as
@@ -27,7 +28,7 @@ def farm_lines(spark: SparkSession, source: str, only: Sequence[str] | None = No
 
 
 def _table_rows(lines: DataFrame) -> DataFrame:
-    return accepted_farm_lines(lines).withColumn("seq", F.lit(None).cast("bigint"))
+    return accepted(lines).withColumn("seq", F.lit(None).cast("bigint"))
 
 
 def _shown_rows(lines: DataFrame) -> DataFrame:
@@ -49,9 +50,10 @@ def ingest_farm(
     """
     sinks = [
         shaped(_table_rows, ensure_table(spark, table, FARM_TABLE).write),
-        shaped(rejected_farm_lines, ensure_table(spark, quarantine, REJECTED_FARM_LINES).write),
+        shaped(rejected, ensure_table(spark, quarantine, REJECTED_FARM_LINES).write),
     ]
-    output = Output("farm_rows", farm_lines(spark, source), sinks, console=Console(_shown_rows))
+    lines = check_farm_lines(farm_lines(spark, source))
+    output = Output("farm_rows", lines, sinks, console=Console(_shown_rows))
     return start([output], checkpoint, every)
 
 
@@ -59,9 +61,9 @@ def quarantine_farm(
     spark: SparkSession, source: str, quarantine: str, checkpoint: str, every: str | None = None
 ) -> RunningJob:
     """Set aside the farm lines that cannot be stored, each with its reason."""
-    rejected = rejected_farm_lines(farm_lines(spark, source, FARM_KEY))
+    lines = rejected(check_farm_lines(farm_lines(spark, source, FARM_KEY)))
     sink = ensure_table(spark, quarantine, REJECTED_FARM_LINES).write
-    return start([Output("farm_rejected", rejected, [sink])], checkpoint, every)
+    return start([Output("farm_rejected", lines, [sink])], checkpoint, every)
 
 
 def preload_farm_table(spark: SparkSession, records: str, table: str, quarantine: str) -> None:

@@ -1,26 +1,24 @@
-"""Jobs that span several feeds."""
+"""Ingesting the soil, farm and climate feeds together, and checking that nothing was lost."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tilth.operators.parsing import parse_messages
-from tilth.operators.validation import has_farm_key, has_valid_farm_id, is_valid_soil, line_route
-from tilth.records import CLIMATE, FARM, FARM_KEY, LINE_POSITION, SOIL
-from tilth.sources.schemas import CLIMATE_TABLE, FARM_TABLE, SOIL_TABLE, TableSpec
-from tilth.sources.tables import ensure_table, open_table
+from tilth.operators.validation import is_accepted_farm_line, is_valid_soil
+from tilth.records import CLIMATE, FARM, FARM_KEY, SOIL, Layout
+from tilth.sources.schemas import CLIMATE_TABLE, FARM_TABLE, SOIL_TABLE
+from tilth.sources.tables import open_table
 from tilth.sources.topics import open_topic
 from tilth.streaming.climate import ingest_climate
 from tilth.streaming.farm import ingest_farm
-from tilth.streaming.runner import Output, RunningJob, shaped, start
+from tilth.streaming.runner import RunningJob
 from tilth.streaming.soil import ingest_soil
 
-ROUTES = ["soil", "climate", "unknown"]
-ROUTED_LINES = TableSpec(
-    {"source": "string", **LINE_POSITION, "line": "string", "passes_soil_check": "boolean"}
-)
+TABLES = {"soil": SOIL_TABLE, "farm": FARM_TABLE, "climate": CLIMATE_TABLE}
 
 
 def ingest_feeds(
@@ -32,21 +30,18 @@ def ingest_feeds(
     checkpoint: str,
     every: str | None = None,
 ) -> RunningJob:
-    """Run soil, farm and climate ingestion as one job, with all their tables under ``output``."""
+    """Run soil, farm and climate ingestion as one job, with all their tables under ``output``.
 
-    def queries():
-        yield from ingest_soil(
-            spark,
-            soil,
-            f"{output}/soil",
-            checkpoint,
-            quarantine=f"{output}/soil_incomplete",
-            summary=f"{output}/soil_summary",
-            every=every,
-        ).queries
-        rejected = f"{output}/farm_rejected"
-        yield from ingest_farm(spark, farm, f"{output}/farm", checkpoint, rejected, every).queries
-        yield from ingest_climate(spark, climate, f"{output}/climate", checkpoint, every=every).queries
+    Each stream keeps its own restart state under ``checkpoint``. If one fails, all stop.
+    """
+    shared = {"checkpoint": checkpoint, "every": every}
+    soil_outputs = {"quarantine": f"{output}/soil_incomplete", "summary": f"{output}/soil_summary"}
+    farm_outputs = {"quarantine": f"{output}/farm_rejected"}
+
+    def queries() -> Iterator[StreamingQuery]:
+        yield from ingest_farm(spark, farm, f"{output}/farm", **farm_outputs, **shared).queries
+        yield from ingest_soil(spark, soil, f"{output}/soil", **soil_outputs, **shared).queries
+        yield from ingest_climate(spark, climate, f"{output}/climate", **shared).queries
 
     return RunningJob(queries())
 
@@ -54,65 +49,30 @@ def ingest_feeds(
 def reconcile_feeds(
     spark: SparkSession, soil: str, farm: str, climate: str, output: str
 ) -> DataFrame:
-    """Per ``feed``: its log's ``messages``, ``line_count`` and ``accepted`` lines, and rows ``stored``.
+    """Per ``feed``: the ``messages``, ``line_count`` and ``accepted`` lines, and rows ``stored``.
 
     The logs are counted afresh and the tables as written, so neither side relies on the job's
     own bookkeeping.
     """
+    received = {
+        "soil": _count_log(open_topic(soil).read(spark), SOIL, ["n"], is_valid_soil()),
+        "farm": _count_log(open_topic(farm).read(spark), FARM, FARM_KEY, is_accepted_farm_line()),
+        "climate": _count_log(open_topic(climate).read(spark), CLIMATE, [], F.lit(True)),
+    }
     counts = []
-    for feed, source, layout, checked, accepted, spec in [
-        ("soil", soil, SOIL, ["n"], is_valid_soil(), SOIL_TABLE),
-        ("farm", farm, FARM, FARM_KEY, has_valid_farm_id() & has_farm_key(), FARM_TABLE),
-        ("climate", climate, CLIMATE, ["lat"], F.lit(True), CLIMATE_TABLE),
-    ]:
-        log = open_topic(source).read(spark)
-        lines = parse_messages(log, layout, checked)
-        stored = open_table(spark, f"{output}/{feed}", spec).read()
-        name, size = F.lit(feed).alias("feed"), F.count("*")
-        counts += [
-            log.agg(name, size.alias("messages")),
-            lines.agg(name, size.alias("line_count"), F.count_if(accepted).alias("accepted")),
-            stored.agg(name, size.alias("stored")),
-        ]
+    for feed, spec in TABLES.items():
+        stored = open_table(spark, f"{output}/{feed}", spec).read().selectExpr("count(*) AS stored")
+        counts += [side.withColumn("feed", F.lit(feed)) for side in (received[feed], stored)]
     combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
     figures = ["messages", "line_count", "accepted", "stored"]
     return combined.groupBy("feed").agg(*(F.sum(figure).alias(figure) for figure in figures))
 
 
-def route_shared_topic(
-    spark: SparkSession,
-    sources: Mapping[str, str],
-    output: str,
-    checkpoint: str,
-    every: str | None = None,
-) -> RunningJob:
-    """Read named logs of mixed lines as one stream, and write a table per route under ``output``."""
-    streams = [
-        open_topic(location).stream(spark).withColumn("source", F.lit(name))
-        for name, location in sources.items()
-    ]
-    lines = parse_messages(reduce(DataFrame.unionByName, streams), SOIL, ["n"])
-    routed = lines.withColumns({"route": line_route(), "passes_soil_check": is_valid_soil()})
-
-    def sink_for(route: str):
-        table = ensure_table(spark, f"{output}/{route}", ROUTED_LINES)
-        return shaped(lambda batch: batch.where(F.col("route") == route), table.write)
-
-    stream = routed.select(*ROUTED_LINES.fields, "route")
-    return start([Output("routes", stream, [sink_for(r) for r in ROUTES])], checkpoint, every)
-
-
-def route_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Per source and route, the lines written and how many the soil check alone would let in."""
-    tables = [
-        open_table(spark, f"{output}/{route}", ROUTED_LINES).read().withColumn("route", F.lit(route))
-        for route in ROUTES
-    ]
-    return (
-        reduce(DataFrame.unionByName, tables)
-        .groupBy("source", "route")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if("passes_soil_check").alias("passing_soil_check"),
-        )
+def _count_log(log: DataFrame, layout: Layout, fields: Sequence[str], passes: Column) -> DataFrame:
+    """Count messages and lines in one pass. A blank line stands in for a message without value."""
+    filled = log.selectExpr("nvl(value, X'') AS value", "value IS NOT NULL AS is_line")
+    return parse_messages(filled, layout, fields).agg(
+        F.count_if(F.col("line_no") == 0).alias("messages"),
+        F.count_if("is_line").alias("line_count"),
+        F.count_if(F.col("is_line") & passes).alias("accepted"),
     )

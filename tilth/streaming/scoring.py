@@ -14,6 +14,7 @@ from tilth.sources.tables import ensure_table
 from tilth.streaming.farm import farm_lines
 from tilth.streaming.runner import Output, RunningJob, shaped, start
 from tilth.streaming.soil import soil_lines
+from tilth.workspace import spread
 
 YIELD_PREDICTIONS = per_line(farm_id="string", yield_tons="double", predicted_yield="double")
 CROP_PREDICTIONS = per_line(label="string", predicted_label="string")
@@ -46,6 +47,7 @@ def score_soil_feed(
     """Append the recommended crop of each valid soil line with seven measures to a table."""
     lines = drop_incomplete(soil_lines(spark, source).where(is_valid_soil()), SOIL_MEASURES)
     classifier = CropModel.load(spark, newest_version(spark, model))
-    sink = shaped(classifier.predict, ensure_table(spark, table, CROP_PREDICTIONS).write)
+    predictions = ensure_table(spark, table, CROP_PREDICTIONS)
+    sink = shaped(lambda batch: classifier.predict(spread(batch)), predictions.write)
     output = Output("crop_predictions", lines.select(*LINE_POSITION, *SOIL.names), [sink])
     return start([output], checkpoint, every)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth.functions.time import start_of_hour
 from tilth.operators.parsing import parse_sensor_messages, to_sensor_messages
 from tilth.operators.profile import MOMENTS, summarize
+from tilth.operators.validation import accepted, check_sensor_messages, rejected
 from tilth.records import SENSOR_FIELDS, SENSOR_MEASURES
 from tilth.sources.schemas import REJECTED_SENSOR_MESSAGES, SENSOR_TABLE, TableSpec
 from tilth.sources.tables import ensure_table
@@ -24,12 +25,9 @@ HOURLY_TABLE = TableSpec(
 )
 
 
-def _accepted(messages: DataFrame) -> DataFrame:
-    return messages.where("reason IS NULL")
-
-
-def _rejected(messages: DataFrame) -> DataFrame:
-    return messages.where("reason IS NOT NULL")
+def sensor_messages(spark: SparkSession, source: str) -> DataFrame:
+    """The stream of parsed sensor messages, each with the ``reason`` if it is unusable."""
+    return check_sensor_messages(parse_sensor_messages(open_topic(source).stream(spark)))
 
 
 def publish_readings(
@@ -51,11 +49,10 @@ def ingest_sensors(
 ) -> RunningJob:
     """Append the readings of JSON sensor messages to a table and set the unreadable ones aside."""
     sinks = [
-        shaped(_accepted, ensure_table(spark, table, SENSOR_TABLE).write),
-        shaped(_rejected, ensure_table(spark, quarantine, REJECTED_SENSOR_MESSAGES).write),
+        shaped(accepted, ensure_table(spark, table, SENSOR_TABLE).write),
+        shaped(rejected, ensure_table(spark, quarantine, REJECTED_SENSOR_MESSAGES).write),
     ]
-    messages = parse_sensor_messages(open_topic(source).stream(spark))
-    return start([Output("sensor_rows", messages, sinks)], checkpoint, every)
+    return start([Output("sensor_rows", sensor_messages(spark, source), sinks)], checkpoint, every)
 
 
 def summarize_sensor_hours(
@@ -66,8 +63,7 @@ def summarize_sensor_hours(
     There is no watermark, so a reading counts however late it comes. State stays small all the
     same: one row per hour, whatever the number of messages.
     """
-    readings = _accepted(parse_sensor_messages(open_topic(source).stream(spark)))
-    hours = readings.withColumn("hour_start", start_of_hour("ts"))
+    hours = accepted(sensor_messages(spark, source)).withColumn("hour_start", start_of_hour("ts"))
     figures = summarize(hours, SENSOR_MEASURES, by=["hour_start"]).where("value_count > 0")
     sink = ensure_table(spark, table, HOURLY_TABLE).write
     return start([Output("sensor_hours", figures, [sink], "update")], checkpoint, every)

@@ -84,9 +84,7 @@ def spread(scan: DataFrame) -> DataFrame:
     A scan that already keeps half of the cores busy stays as it is, so no large table moves.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
