@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone with daylight saving exposes any step that shifts a wall-clock time.
         "spark.sql.session.timeZone": "America/New_York",
     }

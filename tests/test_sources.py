@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -103,6 +104,7 @@ def test_a_report_is_replaced_as_a_whole_or_not_at_all(spark, tmp_path):
     with pytest.raises(OSError, match="no room"):
         publish_report(spark, folder, {**section(3), "broken": fail})
     assert current_edition(spark, folder) == second
+    assert len(list(tmp_path.iterdir())) == 2
     assert spark.read.parquet(f"{second}/figures").collect() == [("a", 2, None)]
 
 
@@ -174,6 +176,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
+    def store() -> Path:
+        file = workspace.materialize(spark.range(3)).inputFiles()[0]
+        return Path(urlsplit(file).path)
+
+    before = store()
+    with workspace.batch_job():
+        own = [store(), *workspace.in_parallel(spark, [store])]
+    assert [file.exists() for file in (before, *own, store())] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):

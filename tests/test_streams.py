@@ -80,10 +80,11 @@ def run_in_three_instalments(spark, case: Case, data_dir: str, work: Path) -> li
     log = sorted(stored(data_dir, f"{case.log}_messages"), key=lambda sent: sent["broker_time"])
     third = len(log) // 3
     output, checkpoint = str(work / "output"), str(work / "checkpoint")
-    source = FolderTopic(deliver(work / "log", log[2 * third :]), {"maxFilesPerTrigger": "1"})
-    deliver(source.path, log[third : 2 * third])
+    source = f"{work}/log?maxFilesPerTrigger=1"
+    deliver(work / "log", log[2 * third :])
+    deliver(work / "log", log[third : 2 * third])
     case.job(spark, source, output, checkpoint).wait()
-    deliver(source.path, log[:third])
+    deliver(work / "log", log[:third])
     case.job(spark, source, output, crash_before_commit(checkpoint)).wait()
     return case.output(spark, output)
 

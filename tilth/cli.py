@@ -12,7 +12,7 @@ from tilth.session import build_session
 from tilth.sources.datasets import read_as
 from tilth.streaming import climate, farm, feeds, live_views, routing, scoring, sensors, soil
 from tilth.streaming.runner import RunningJob
-from tilth.workspace import discard_intermediate_tables
+from tilth.workspace import batch_job
 
 SHOWN_ROWS = 20
 
@@ -49,6 +49,7 @@ OPTION_HELP = {
 }
 
 
+@batch_job()
 def flag_soil_feed(
     spark: SparkSession,
     source: str,
@@ -76,6 +77,7 @@ def show_reconciliation(
     feeds.reconcile_feeds(spark, soil, farm, climate, output).show()
 
 
+@batch_job()
 def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> str | None:
     """Run a ready-made query, and store its result as Parquet or show its first rows."""
     result = named_queries()[name](spark, data)
@@ -167,12 +169,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if command == "query" and options["name"] not in named_queries():
         parser.error(f"there is no query named {options['name']}")
 
-    spark = build_session(f"tilth {command}")
-    try:
-        outcome = COMMANDS[command](spark, **options)
-        if isinstance(outcome, RunningJob):
-            outcome.wait()
-        elif outcome:
-            print(outcome)
-    finally:
-        discard_intermediate_tables()
+    outcome = COMMANDS[command](build_session(f"tilth {command}"), **options)
+    if isinstance(outcome, RunningJob):
+        outcome.wait()
+    elif outcome:
+        print(outcome)

@@ -14,15 +14,14 @@ from tilth.ml.crops import (
     SOIL_FEATURES,
     CropModel,
     coded_features,
-    crop_labels,
     fit_crop_model,
-    label_code,
 )
 from tilth.ml.metrics import class_counts, classification_report, confusion_counts
 from tilth.ml.scaling import Scaler, fit_scaler
 from tilth.ml.store import newest_version, publish_model
 from tilth.ml.trees import Forest
 from tilth.operators.cleaning import is_complete
+from tilth.operators.encoding import dense_codes
 from tilth.operators.sampling import SplitTable, sample_rows, train_test_split
 from tilth.operators.validation import complete_soil_samples
 from tilth.records import SOIL, SOIL_MEASURES
@@ -30,7 +29,7 @@ from tilth.sources.datasets import read_as
 from tilth.sources.reports import Writer, as_table, publish_report
 from tilth.sources.schemas import SOIL_TABLE
 from tilth.sources.tables import open_table
-from tilth.workspace import pin, spread
+from tilth.workspace import batch_job, pin, spread
 
 RELOAD_CHECK_ROWS = 5
 
@@ -62,9 +61,8 @@ class CropTrial(SplitTable):
 
     def _labels(self, test_counts: DataFrame) -> DataFrame:
         """Every label with its code, its ``samples`` and its counts in the test set."""
-        sizes = self.rows.groupBy("label").agg(F.count("*").alias("samples"))
-        coded = sizes.select("label", label_code(crop_labels(self.rows)), "samples")
-        return coded.join(test_counts, "label", "left").fillna(0)
+        labels = dense_codes(self.rows, "label", "label_code").join(test_counts, "label", "left")
+        return labels.withColumnRenamed("records", "samples").fillna(0)
 
     def _save_and_check(self, path: str) -> None:
         """Save the model, and fail unless its reloaded copy scores some test rows alike."""
@@ -84,10 +82,10 @@ def run_trial(survivors: DataFrame, key: Sequence[str], forest: Forest = CROP_FO
 
 def _write_sets(samples: DataFrame, scaler: Scaler, carry: Sequence[str], path: str) -> None:
     """Write the folders ``split=train`` and ``split=test``, each of which is readable alone."""
-    coded = coded_features(samples, crop_labels(samples), scaler, [*carry, "split"])
-    coded.write.partitionBy("split").parquet(path)
+    coded_features(samples, scaler, [*carry, "split"]).write.partitionBy("split").parquet(path)
 
 
+@batch_job()
 def build_crop_recommender(
     spark: SparkSession, files: str, output: str, depth: int = CROP_FOREST.depth
 ) -> str:
@@ -106,6 +104,7 @@ def build_crop_recommender(
     return publish_report(spark, output, sections)
 
 
+@batch_job()
 def train_from_soil_table(
     spark: SparkSession, table: str, output: str, depth: int = CROP_FOREST.depth
 ) -> str:
@@ -116,6 +115,7 @@ def train_from_soil_table(
     return publish_report(spark, output, trial.sections())
 
 
+@batch_job()
 def write_training_sets(spark: SparkSession, samples: str, output: str) -> str:
     """Publish coded training and test sets, standardised over all prepared samples."""
     survivors = prepare_samples(read_as(spark, samples, "soil_samples")).survivors
@@ -124,6 +124,7 @@ def write_training_sets(spark: SparkSession, samples: str, output: str) -> str:
     return publish_report(spark, output, {"training_sets": sets})
 
 
+@batch_job()
 def train_crop_model(
     spark: SparkSession, samples: str, model: str, depth: int = CROP_FOREST.depth
 ) -> str:

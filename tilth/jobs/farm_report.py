@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth.jobs.farm_analysis import FarmAnalysis, read_farm_records
 from tilth.records import YIELD_AND_INPUTS
 from tilth.sources.reports import as_table, publish_report
-from tilth.workspace import in_parallel
+from tilth.workspace import batch_job, in_parallel
 
 # Each section is stored under its method's name. Those with the most scans start first.
 SECTIONS = [
@@ -65,6 +65,7 @@ HEADLINES = {
 }
 
 
+@batch_job()
 def write_farm_report(
     spark: SparkSession, table: str, output: str, skip: Sequence[str] = ()
 ) -> str:

@@ -8,9 +8,10 @@ from tilth.operators import profile
 from tilth.operators.cleaning import mend_decimal_commas
 from tilth.sources.delimited import read_delimited
 from tilth.sources.reports import as_table, publish_report
-from tilth.workspace import materialize
+from tilth.workspace import batch_job, materialize
 
 
+@batch_job()
 def profile_files(
     spark: SparkSession, files: str, output: str, separator: str = ";", numeric: Sequence[str] = ()
 ) -> str:

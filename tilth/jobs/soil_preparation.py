@@ -17,7 +17,7 @@ from tilth.records import SOIL, SOIL_MEASURES
 from tilth.sources.datasets import read_as
 from tilth.sources.delimited import read_lines, write_export
 from tilth.sources.reports import Writer, as_table, publish_report
-from tilth.workspace import cached, materialize
+from tilth.workspace import batch_job, cached, materialize
 
 SOIL_HISTOGRAM_BINS = 30
 _FITS = f"field_count <= {len(SOIL.fields)}"
@@ -102,12 +102,14 @@ def clean_soil_files(spark: SparkSession, files: str, output: str) -> str:
     return publish_report(spark, output, {"cleaned": export})
 
 
+@batch_job()
 def prepare_soil_files(spark: SparkSession, files: str, output: str) -> str:
     """Export laboratory files as ``cleaned`` and ``outlier_free``. A rerun replaces both."""
     prepared = prepare_soil(cleaned_file_samples(spark, files))
     return publish_report(spark, output, prepared.exports())
 
 
+@batch_job()
 def remove_soil_outliers(
     spark: SparkSession, samples: str, output: str, estimate: bool = False
 ) -> str:

@@ -6,8 +6,10 @@ from tilth.jobs.farm_analysis import read_farm_records
 from tilth.ml.store import publish_model
 from tilth.ml.yields import STANDARD_MODELS, THOROUGH_MODELS, fit_linear_yield, prepare_yield_data
 from tilth.sources.reports import publish_report
+from tilth.workspace import batch_job
 
 
+@batch_job()
 def study_yield(
     spark: SparkSession,
     table: str,
@@ -25,6 +27,7 @@ def study_yield(
     return publish_report(spark, output, {"scores": data.compare(models).write.parquet})
 
 
+@batch_job()
 def train_yield_model(spark: SparkSession, table: str, model: str) -> str:
     """Fit least squares on a stored farm table and save it with its categories.
 

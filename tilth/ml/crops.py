@@ -5,14 +5,14 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.sql import text_array
 from tilth.ml.scaling import Scaler, fit_scaler
 from tilth.ml.store import read_document, write_document
 from tilth.ml.trees import Forest, TrainingSet, TreeClassifier
-from tilth.operators.encoding import Encoding, category_code, sorted_categories
+from tilth.operators.encoding import Encoding, category_code, replace_with_codes, sorted_categories
 from tilth.records import SOIL, SOIL_MEASURES
 from tilth.workspace import in_parallel
 
@@ -53,28 +53,21 @@ class CropModel:
         return cls(TreeClassifier(scaler, in_parallel(spark, reads)), figures["labels"])
 
 
-def crop_labels(samples: DataFrame) -> list[str]:
-    """The distinct labels in code point order. A label's place in this list is its code."""
-    return sorted_categories(samples, ["label"])["label"]
-
-
-def label_code(labels: Sequence[str]) -> Column:
-    return F.expr(category_code("label", labels)).alias("label_code")
-
-
-def coded_features(
-    samples: DataFrame, labels: Sequence[str], scaler: Scaler, carry: Sequence[str] = ()
-) -> DataFrame:
+def coded_features(samples: DataFrame, scaler: Scaler, carry: Sequence[str] = ()) -> DataFrame:
     """``carry``, the ``label_code`` and each standardised measure as a ``z_`` column."""
-    scaled = [F.expr(f"{scaler.measure(name)} AS z_{name}") for name in SOIL_MEASURES]
-    return samples.select(*carry, label_code(labels), *scaled)
+    scaled = [f"{scaler.measure(name)} AS z_{name}" for name in SOIL_MEASURES]
+    return replace_with_codes(samples, "label").selectExpr(*carry, "label AS label_code", *scaled)
 
 
 def fit_crop_model(samples: DataFrame, forest: Forest = CROP_FOREST) -> CropModel:
     """Train the classifier on distinct, complete samples."""
-    steps = [partial(fit_scaler, samples, SOIL_FEATURES), partial(crop_labels, samples)]
-    scaler, labels = in_parallel(samples.sparkSession, steps)
-    if not labels:
+    steps = [
+        partial(fit_scaler, samples, SOIL_FEATURES),
+        partial(sorted_categories, samples, ["label"]),
+    ]
+    scaler, categories = in_parallel(samples.sparkSession, steps)
+    if not (labels := categories["label"]):
         return CropModel(TreeClassifier(scaler, []), [])
-    training = TrainingSet(samples, SOIL.names, scaler.rows, scaler, label_code(labels))
+    code = F.expr(category_code("label", labels))
+    training = TrainingSet(samples, SOIL.names, scaler.rows, scaler, code)
     return CropModel(forest.fit_classifier(training, len(labels)), labels)

@@ -74,13 +74,12 @@ def fit_least_squares(rows: DataFrame, encoding: Encoding, target: str) -> Linea
     """
     with_target = replace(encoding, measures=[target, *encoding.measures])
     width = len(with_target.names)
-    pairs = pair_moments(rows, with_target).fillna(0.0).collect()
+    pairs = pair_moments(rows, with_target).fillna(0.0).toArrow().to_pandas()
     means, products = np.zeros(width), np.zeros((width, width))
-    for pair in pairs:
-        means[pair.x] = pair.x_mean
-        products[pair.x, pair.y] = products[pair.y, pair.x] = pair.products
+    means[pairs.x] = pairs.x_mean
+    products[pairs.x, pairs.y] = products[pairs.y, pairs.x] = pairs.products
 
-    count = pairs[0].records
+    count = int(pairs.records.max())
     scales = np.sqrt(products.diagonal()[1:] / max(count, 1))
     scales[scales == 0] = 1
     among_features = products[1:, 1:] / np.outer(scales, scales)

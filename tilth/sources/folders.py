@@ -87,7 +87,11 @@ class PartFolder(Folder):
         if tag and (written := self.newest(tag)):
             return written.path
         draft = f"_draft-{uuid.uuid4().hex}"
-        write(f"{self.path}/{draft}")
+        try:
+            write(f"{self.path}/{draft}")
+        except Exception:
+            self._files.delete(self._child(draft), True)
+            raise
         last = self.newest()
         number = last.number + 1 if last else 0
         name = f"part={number:0{_NUMBER_DIGITS}d}-{tag or draft[-8:]}"

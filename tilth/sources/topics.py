@@ -13,11 +13,17 @@ from tilth.sources.folders import Folder, PartFolder
 
 KAFKA_SCHEME = "kafka://"
 
+# A backlog is worked off in batches of at most this size, so that a failure loses little work
+# and a batch that feeds several sinks fits into the executors' cache.
+BATCH_MESSAGES = 200_000_000
+BATCH_FILE_BYTES = 128 << 30
+
 # Start at the oldest message, pass over expired ones, and cut a busy partition into several tasks.
 KAFKA_READ_OPTIONS = {
     "startingOffsets": "earliest",
     "failOnDataLoss": "false",
     "maxRecordsPerPartition": "100000",
+    "maxOffsetsPerTrigger": str(BATCH_MESSAGES),
 }
 
 
@@ -30,6 +36,8 @@ def stream_parquet(
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(ddl(fields)).option("ignoreMissingFiles", "true")
+    if "maxFilesPerTrigger" not in options:
+        reader = reader.option("maxBytesPerTrigger", BATCH_FILE_BYTES)
     return reader.options(**options).parquet(path)
 
 
@@ -91,11 +99,10 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(location: str | Topic) -> Topic:
-    """The topic at ``kafka://host:port/name?option=value``, or the log in a folder."""
-    if not isinstance(location, str):
-        return location
+def open_topic(location: str) -> Topic:
+    """The topic ``kafka://host:port/name`` or the log at a path. Both take ``?option=value``."""
+    address = urlsplit(location)
+    options = dict(parse_qsl(address.query))
     if location.startswith(KAFKA_SCHEME):
-        address = urlsplit(location)
-        return KafkaTopic(address.netloc, address.path.strip("/"), dict(parse_qsl(address.query)))
-    return FolderTopic(location)
+        return KafkaTopic(address.netloc, address.path.strip("/"), options)
+    return FolderTopic(location.partition("?")[0] if options else location, options)

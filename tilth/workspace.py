@@ -5,7 +5,8 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,7 +18,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 10
 
 _setup_lock = threading.Lock()
-_intermediate_tables: list[ScratchFolder] = []
+_job_cleanup: ContextVar[ExitStack | None] = ContextVar("job_cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,15 +58,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     table = ScratchFolder(spark, shared_folder(spark))
-    _intermediate_tables.append(table)
+    if cleanup := _job_cleanup.get():
+        cleanup.callback(table.discard)
     rows.write.parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
-def discard_intermediate_tables() -> None:
-    """Remove what ``materialize`` has stored in this process, once nothing reads it any more."""
-    while _intermediate_tables:
-        _intermediate_tables.pop().discard()
+@contextmanager
+def batch_job() -> Iterator[None]:
+    """A block or function at whose end the tables that it has ``materialize``d are removed."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_job_cleanup.reset, _job_cleanup.set(cleanup))
+        yield
 
 
 @contextmanager
@@ -90,5 +94,6 @@ def spread(scan: DataFrame) -> DataFrame:
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_this_job = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, in_this_job(action)) for action in actions]
         return [future.result() for future in futures]
