@@ -6,13 +6,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force import grouped
+from tests.brute_force import assert_near_quantile, grouped
 from tests.support import assert_same_rows, frame, plan_of, rows_of
-from tilth.operators import lookups, numbering
+from tilth.operators import lookups, numbering, sampling, sketches
 from tilth.operators.encoding import replace_with_codes
 from tilth.operators.lookups import Lookup
 from tilth.operators.numbering import number_large_groups, number_mixed_groups, number_rows
-from tilth.operators.sampling import train_test_split
+from tilth.operators.sampling import sample_rows, train_test_split
 from tilth.operators.upserts import signed_changes
 from tilth.workspace import spread
 
@@ -89,6 +89,25 @@ def test_the_split_does_not_depend_on_how_rows_are_stored(skewed):
     assert first == second != sorted(train_test_split(skewed, ["seq"], seed=1).collect())
 
 
+@pytest.mark.parametrize("size", [1, 500, ROWS + 1])
+def test_a_table_of_many_partitions_gives_the_same_sample(skewed, monkeypatch, size):
+    from_one_scan = sorted(sample_rows(skewed, ["seq"], size).collect())
+    monkeypatch.setattr(sampling, "MAX_SAMPLE_CANDIDATES", 0)
+    assert sorted(sample_rows(skewed, ["seq"], size).collect()) == from_one_scan
+    assert len(from_one_scan) == min(size, ROWS)
+
+
+def test_sketches_stay_accurate_when_merged_in_groups(spark, monkeypatch):
+    count = 300_000
+    numbers = spark.range(count, numPartitions=10)
+    at_once = sketches.estimated_distinct_counts(numbers).first().distinct_estimate
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 3)
+    repeated = sketches.estimated_distinct_counts(numbers.union(numbers)).first()
+    assert repeated == ("id", 2 * count, at_once) and at_once == pytest.approx(count, rel=0.03)
+    (median,) = sketches.estimated_quantiles(numbers, "id", [0.5])
+    assert_near_quantile(median, range(count), 0.5, 0.001)
+
+
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)

@@ -21,8 +21,6 @@ SHUFFLES = {
     yields.farm_train_test_split: 0,
     yields.farm_encoded_table: 0,
     farm.farm_table_info: 1,
-    farm.farm_quartiles_approx: 1,
-    farm.farm_distinct_counts_approx: 1,
     farm.farm_extremes: 1,
     farm.farm_pair_distribution: 1,
     farm.totals_by_irrigation: 1,
@@ -31,6 +29,8 @@ SHUFFLES = {
     climate.climate_yearly_extremes: 1,
     farm.farm_category_shares: 2,
     farm.farm_distinct_counts: 2,
+    farm.farm_distinct_counts_approx: 2,
+    farm.farm_quartiles_approx: 2,
     farm.farm_histograms: 2,
     farm.fertilizer_soil_ranking: 2,
 }

@@ -10,17 +10,18 @@ from tilth.operators.cleaning import drop_incomplete, first_copies, mend_decimal
 from tilth.operators.histograms import equal_bins, histograms
 from tilth.operators.numbering import number_rows
 from tilth.operators.outliers import Fence, fence_audit, fit_fences, is_within
-from tilth.operators.parsing import parse_file_lines
+from tilth.operators.parsing import parse_file_fields, split_file_lines
 from tilth.operators.profile import describe, summarize, table_info, value_ranges
-from tilth.operators.quantiles import QuantileFinder, estimated_quantiles, exact_quantiles
+from tilth.operators.quantiles import QuantileFinder, exact_quantiles
+from tilth.operators.sketches import estimated_quantiles
 from tilth.records import SOIL, SOIL_MEASURES
 from tilth.sources.datasets import read_as
 from tilth.sources.delimited import read_lines, write_export
 from tilth.sources.reports import Writer, as_table, publish_report
-from tilth.workspace import batch_job, cached, materialize
+from tilth.workspace import batch_job, materialize
 
 SOIL_HISTOGRAM_BINS = 30
-_FITS = f"field_count <= {len(SOIL.fields)}"
+_FITS = f"size(fields) <= {len(SOIL.fields)}"
 
 
 @dataclass(frozen=True)
@@ -83,17 +84,18 @@ def prepare_samples(
 
 def cleaned_file_samples(spark: SparkSession, files: str) -> DataFrame:
     """The distinct, complete samples of all laboratory files together."""
-    rows = parse_file_lines(read_lines(spark, files), SOIL).where(_FITS).select(*SOIL.names)
+    lines = split_file_lines(read_lines(spark, files), SOIL)
+    rows = parse_file_fields(lines.where(_FITS), SOIL).select(*SOIL.names)
     return mend_decimal_commas(drop_incomplete(rows)).distinct()
 
 
 def import_soil_files(spark: SparkSession, files: str, output: str) -> str:
     """Store the lines of laboratory files as typed ``rows``; overlong ones go to ``quarantine``."""
-    with cached(parse_file_lines(read_lines(spark, files), SOIL)) as lines:
-        rows = lines.where(_FITS).select("file_name", *SOIL.names)
-        overlong = lines.where(f"NOT {_FITS}").select("file_name", "line", "field_count")
-        sections = {"rows": rows.write.parquet, "quarantine": overlong.write.parquet}
-        return publish_report(spark, output, sections)
+    lines = split_file_lines(read_lines(spark, files), SOIL)
+    rows = parse_file_fields(lines.where(_FITS), SOIL).select("file_name", *SOIL.names)
+    overlong = lines.where(f"NOT {_FITS}").select("file_name", "line")
+    sections = {"rows": rows.write.parquet, "quarantine": overlong.write.parquet}
+    return publish_report(spark, output, sections)
 
 
 def clean_soil_files(spark: SparkSession, files: str, output: str) -> str:

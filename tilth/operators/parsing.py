@@ -67,20 +67,23 @@ def with_row_id(lines: DataFrame) -> DataFrame:
     return lines.withColumn("id", name_based_uuid("topic", *LINE_POSITION))
 
 
-def parse_file_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add the typed fields and ``field_count`` of each non-blank line of a delimited file.
+def split_file_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The non-blank lines of a delimited file with their ``fields``, which may be quoted."""
+    filled = lines.where(F.trim("line") != "")
+    return computed_once(filled, {"fields": split_quoted_fields(F.col("line"), layout.separator)})
+
+
+def parse_file_fields(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Replace the ``fields`` of file lines by typed columns.
 
     Unlike feeds, files quote fields, spell out missing values and hold only whole integers.
     """
-    filled = lines.where(F.trim("line") != "")
-    split = computed_once(filled, {"_fields": split_quoted_fields(F.col("line"), layout.separator)})
-    cells = {f"_{name}": unquote(F.get("_fields", at)) for at, name in enumerate(layout.names)}
+    cells = {f"_{name}": unquote(F.get("fields", at)) for at, name in enumerate(layout.names)}
     typed = {
         name: _FILE_READERS[kind](null_if_missing(F.col(f"_{name}")))
         for name, kind in layout.fields.items()
     }
-    parsed = computed_once(computed_once(split, cells), {**typed, "field_count": F.size("_fields")})
-    return parsed.drop("_fields", *cells)
+    return computed_once(computed_once(lines, cells), typed).drop("fields", *cells)
 
 
 def parse_sensor_messages(messages: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tilth.functions.sql import choice, double_literal, quoted, text_literal
 from tilth.operators.cleaning import drop_incomplete, finite_or_null, finite_values, nan_as_null
-from tilth.operators.quantiles import QUARTILES, grouped_quantiles, quantile_estimate, rank_columns
+from tilth.operators.quantiles import QUARTILES, grouped_quantiles, rank_columns
+
+# SQL aggregates by name, in which {0} stands for the column.
+Statistics = Mapping[str, str]
 
-# Statistics are SQL aggregates in which {0} stands for the column.
 MOMENTS = {
     "value_count": "count({0})",
     "mean": "avg({0})",
@@ -17,17 +19,21 @@ MOMENTS = {
     "min_value": "min({0})",
     "max_value": "max({0})",
 }
-ESTIMATED_QUARTILES = {name: quantile_estimate("{0}", share) for name, share in QUARTILES.items()}
-
-# A theta sketch keeps 2^14 hashes. It is exact up to that count and off by about 0.8% beyond.
-DISTINCT_SKETCH_BITS = 14
 
 # The least and the greatest finite value of each measure, which are None if it has none.
 Ranges = Mapping[str, tuple[float | None, float | None]]
 
 
-def _row_per_column(
-    rows: DataFrame, label: str, statistics: Mapping[str, Mapping[str, str]], by: Sequence[str] = ()
+def for_each_column(columns: Sequence[str], statistics: Statistics) -> dict[str, Statistics]:
+    """The same statistics, spelled out for each column."""
+    return {
+        column: {name: sql.format(quoted(column)) for name, sql in statistics.items()}
+        for column in columns
+    }
+
+
+def row_per_column(
+    rows: DataFrame, label: str, statistics: Mapping[str, Statistics], by: Sequence[str] = ()
 ) -> DataFrame:
     """Compute each column's named aggregates in one pass and give each column its own row."""
     records = []
@@ -42,15 +48,11 @@ def summarize(
     rows: DataFrame,
     measures: Sequence[str],
     by: Sequence[str] = (),
-    statistics: Mapping[str, str] = MOMENTS,
+    statistics: Statistics = MOMENTS,
 ) -> DataFrame:
     """Statistics of the finite values per group and ``measure``. Works on streams too."""
     cells = finite_or_null(drop_incomplete(rows, by), measures)
-    wanted = {
-        measure: {name: sql.format(quoted(measure)) for name, sql in statistics.items()}
-        for measure in measures
-    }
-    return _row_per_column(cells, "measure", wanted, by)
+    return row_per_column(cells, "measure", for_each_column(measures, statistics), by)
 
 
 def value_ranges(summary: DataFrame) -> Ranges:
@@ -100,7 +102,7 @@ def table_info(rows: DataFrame) -> DataFrame:
         }
         for at, (name, kind) in enumerate(rows.dtypes)
     }
-    return _row_per_column(nan_as_null(rows), "column_name", wanted)
+    return row_per_column(nan_as_null(rows), "column_name", wanted)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -142,23 +144,7 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
         name: {"distinct_values": f"count_if({place} = {at})"}
         for at, name in enumerate(rows.columns)
     }
-    return _row_per_column(present, "column_name", wanted)
-
-
-def estimated_distinct_counts(rows: DataFrame) -> DataFrame:
-    """The ``present`` cells of each column and an estimate of their different values.
-
-    Only sketches are shuffled, and the estimate depends on the set of values alone.
-    """
-    columns = {name: quoted(name) for name in rows.columns}
-    # A sketch would pass over empty text, so it is given hashes.
-    hashes = [f"nvl2({cell}, xxhash64({cell}), NULL) AS {cell}" for cell in columns.values()]
-    estimate = f"theta_sketch_estimate(theta_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS}))"
-    wanted = {
-        name: {"present": f"count({column})", "distinct_estimate": estimate.format(column)}
-        for name, column in columns.items()
-    }
-    return _row_per_column(nan_as_null(rows).selectExpr(*hashes), "column_name", wanted)
+    return row_per_column(present, "column_name", wanted)
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Random draws that depend only on a seed and each row's key, not on files, order or retries."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -13,12 +13,22 @@ from tilth.operators.quantiles import order_statistics
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
 
+# A sample from one scan has every partition send its best rows to a single task. Beyond this many
+# of those, the same sample is drawn by looking up the lot of its last row.
+MAX_SAMPLE_CANDIDATES = 5_000_000
+
 
 def lot(key: Sequence[str], seed: int = SEED) -> Column:
     """A row's place in a seeded shuffle. No two values of one bigint key draw the same lot."""
     return F.xxhash64(F.lit(seed), *key)
 
 
+def _is_drawn(rows: DataFrame, lots: Column, how_many: Callable[[int], int]) -> Column:
+    """True for the ``how_many(count)`` rows with the lowest lots."""
+    (found,) = order_statistics(rows, [lots], lambda count: [how_many(count) - 1])
+    return lots <= F.lit(max(found.value_at.values(), default=None))
+
+
 def draw_split(
     rows: DataFrame, key: Sequence[str], test_share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> Column:
@@ -29,10 +39,8 @@ def draw_split(
     """
     if not 0 < test_share <= 1:
         raise ValueError(f"a test share lies above 0 and up to 1: {test_share}")
-    drawn = lot(key, seed)
-    (lots,) = order_statistics(rows, [drawn], lambda count: [math.ceil(count * test_share) - 1])
-    last_test_lot = F.lit(max(lots.value_at.values(), default=None))
-    return F.when(drawn <= last_test_lot, "test").otherwise("train")
+    is_test = _is_drawn(rows, lot(key, seed), lambda count: math.ceil(count * test_share))
+    return F.when(is_test, "test").otherwise("train")
 
 
 def train_test_split(
@@ -65,4 +73,6 @@ def deal(rows: DataFrame, key: Sequence[str], hands: int, seed: int = SEED) -> l
 
 def sample_rows(rows: DataFrame, key: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn uniformly without replacement."""
-    return rows.orderBy(lot(key, seed), *key).limit(size)
+    if rows.rdd.getNumPartitions() * size <= MAX_SAMPLE_CANDIDATES:
+        return rows.orderBy(lot(key, seed), *key).limit(size)
+    return rows.where(_is_drawn(rows, lot(key, seed), lambda count: min(size, count)))

@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilth.jobs.farm_analysis import FarmAnalysis
 from tilth.jobs.farm_report import headline_figures, write_farm_report
-from tilth.operators.profile import (
-    ESTIMATED_QUARTILES,
-    MOMENTS,
-    estimated_distinct_counts,
-    summarize,
-)
+from tilth.operators.sketches import estimated_distinct_counts, quantile_estimates
 from tilth.records import FARM, FARM_MEASURES
 from tilth.sources.datasets import load, locate
 from tilth.workspace import work_folder
@@ -59,9 +54,7 @@ def farm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farm_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, range and estimated quartiles of each measure, in a single scan."""
-    statistics = {**MOMENTS, **ESTIMATED_QUARTILES}
-    summary = summarize(load(spark, data_dir, RECORDS), FARM_MEASURES, statistics=statistics)
-    return summary.select("measure", "value_count", "min_value", *ESTIMATED_QUARTILES, "max_value")
+    return quantile_estimates(load(spark, data_dir, RECORDS), FARM_MEASURES)
 
 
 def farm_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth.operators.cleaning import first_sightings
 from tilth.operators.outliers import Fence, flag_outliers
 from tilth.operators.parsing import parse_messages, with_row_id
-from tilth.operators.profile import ESTIMATED_QUARTILES, MOMENTS, summarize
+from tilth.operators.profile import MOMENTS, summarize
+from tilth.operators.sketches import RUNNING_QUARTILES
 from tilth.operators.validation import complete_soil_samples, incomplete_rows, is_valid_soil
 from tilth.records import NUTRIENTS, SOIL, SOIL_MEASURES
 from tilth.sources.schemas import INCOMPLETE_SOIL_LINES, SOIL_TABLE, TableSpec, per_line
@@ -34,7 +35,7 @@ def _incomplete_lines(lines: DataFrame) -> DataFrame:
 
 def _summary_output(spark: SparkSession, source: str, summary: str, quartiles: bool) -> Output:
     measures = SOIL_MEASURES if quartiles else NUTRIENTS
-    statistics = {**MOMENTS, **ESTIMATED_QUARTILES} if quartiles else MOMENTS
+    statistics = {**MOMENTS, **RUNNING_QUARTILES} if quartiles else MOMENTS
     valid = soil_lines(spark, source, measures).where(is_valid_soil())
     figures = summarize(valid, measures, statistics=statistics)
     name, sink = "soil_quartiles" if quartiles else "soil_summary", Snapshot(spark, summary).write
