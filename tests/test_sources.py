@@ -74,6 +74,16 @@ def test_the_greatest_version_wins_across_merges(spark, tmp_path, monkeypatch, s
     assert ("batch-0" in tags) == bool(small_update_share)
 
 
+def test_parts_stay_absorbed_when_their_merge_is_merged_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AFTER_PARTS", 3)
+    monkeypatch.setattr(tables, "SMALL_UPDATE_SHARE", 100)
+    for version in range(5):
+        table = ensure_table(spark, str(tmp_path), KEYED)
+        table.write(rows(spark, ("a", version, None)), f"run-{version}")
+    assert table.read().collect() == [("a", 4, None)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
 def test_a_small_update_is_read_without_shuffling_the_other_keys(spark, tmp_path):
     table = ensure_table(spark, str(tmp_path), KEYED)
     many = spark.range(20_000).selectExpr("string(id) AS name", "1 AS version", "sqrt(id) amount")

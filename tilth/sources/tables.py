@@ -116,8 +116,8 @@ class KeyedTable(AppendTable):
         for part in self.folder.parts():
             if part.number < first_absorbed and part.tag != _SCHEMA:
                 current.append(part)
-                if merge := _MERGE_TAG.fullmatch(part.tag):
-                    first_absorbed = int(merge["first"])
+            if merge := _MERGE_TAG.fullmatch(part.tag):
+                first_absorbed = min(first_absorbed, int(merge["first"]))
         return current
 
 

@@ -94,6 +94,6 @@ def spread(scan: DataFrame) -> DataFrame:
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        in_this_job = inheritable_thread_target(spark)
-        futures = [pool.submit(copy_context().run, in_this_job(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
