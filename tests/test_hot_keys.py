@@ -55,6 +55,14 @@ def test_a_whole_table_is_numbered_by_many_tasks(skewed):
     assert share_of_the_largest_task(numbered) < 0.25
 
 
+def test_numbered_rows_survive_the_loss_of_all_shuffle_output(spark, skewed):
+    numbered = number_large_groups(skewed, ["farm"], ["seq"])
+    before = sorted(numbered.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect()) == before
+
+
 def test_codes_too_large_to_broadcast_are_joined_with_salt(skewed, monkeypatch):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 1000)
     monkeypatch.setattr(lookups, "SHARES_OF_A_TABLE", 200)

@@ -145,6 +145,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser("tilth", description="Farm, soil and climate jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():

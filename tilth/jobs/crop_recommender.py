@@ -89,7 +89,11 @@ def _write_sets(samples: DataFrame, scaler: Scaler, carry: Sequence[str], path:
 def build_crop_recommender(
     spark: SparkSession, files: str, output: str, depth: int = CROP_FOREST.depth
 ) -> str:
-    """Go from laboratory files to a tested, saved classifier, and publish every stage."""
+    """Go from laboratory files to a tested, saved classifier, and publish every stage.
+
+    The report holds the ``cleaned`` and ``outlier_free`` exports; a ``summary``, ``histograms``
+    and ``label_counts``; the ``training_sets``; the test ``scores``; and the ``model``.
+    """
     prepared = prepare_soil(cleaned_file_samples(spark, files))
     trial = run_trial(prepared.survivors, SOIL.names, Forest(depth=depth))
     sections = {

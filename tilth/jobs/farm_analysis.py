@@ -70,24 +70,31 @@ class FarmAnalysis:
         self._tallies, self._summary = in_parallel(self.records.sparkSession, scans)
 
     def preview(self) -> DataFrame:
+        """The first records in input order."""
         return profile.first_rows(self.records, ["seq"], PREVIEW_ROWS)
 
     def column_fill(self) -> DataFrame:
+        """Each column's type, and its present and missing cells."""
         return profile.table_info(self.records.drop("seq"))
 
     def gaps_and_repeats(self) -> DataFrame:
+        """Missing cells, incomplete records and repeated records, in one row."""
         return profile.gaps_and_repeats(self.records.drop("seq"))
 
     def distinct_counts(self) -> DataFrame:
+        """The number of different values in each column."""
         return profile.distinct_counts(self.records.drop("seq"))
 
     def numeric_summary(self) -> DataFrame:
+        """Count, mean, deviation, range and exact quartiles of each measure."""
         return profile.with_quartiles(self._summary, self.records, FARM_MEASURES)
 
     def category_shares(self) -> DataFrame:
+        """How the records divide among crops, irrigation types, soils and seasons."""
         return aggregates.category_shares(self._tallies, FARM_CATEGORIES)
 
     def extremes(self) -> DataFrame:
+        """The crop of the single highest and lowest record of each measure."""
         found = extreme_records(self.records, self._ranges, "seq", ["crop_type"])
         named = found.replace(METRIC_NAMES, subset="measure")
         metric = F.concat_ws("_", "direction", "measure").alias("metric")
@@ -100,29 +107,36 @@ class FarmAnalysis:
         return numbered.select("crop_type", "entry_no", "farm_id")
 
     def area_by_crop(self) -> DataFrame:
+        """The planted area of each crop."""
         totals = aggregates.totals_by(self._tallies, ["crop_type"], ["farm_area_acres"])
         return totals.withColumnRenamed("farm_area_acres", "total_area_acres")
 
     def irrigation_totals(self) -> DataFrame:
+        """Total yield and inputs of each irrigation type."""
         return aggregates.totals_by(self._tallies, ["irrigation_type"], YIELD_AND_INPUTS)
 
     def pesticide_use(self) -> DataFrame:
+        """Total and mean pesticide of each crop and season."""
         means = aggregates.means_by(self._tallies, ["crop_type", "season"], "pesticide_used_kg")
         names = {"total": "total_pesticide_kg", "mean": "mean_pesticide_kg"}
         return means.withColumnsRenamed(names)
 
     def fertilizer_use(self) -> DataFrame:
+        """Mean fertilizer of each crop and soil."""
         groups = ["crop_type", "soil_type"]
         means = aggregates.means_by(self._tallies, groups, "fertilizer_used_tons")
         return means.drop("total").withColumnRenamed("mean", "mean_fertilizer_tons")
 
     def pesticide_ranking(self) -> DataFrame:
+        """Each crop's seasons with the highest and the lowest mean pesticide."""
         return _ranking(self.pesticide_use(), "season", "mean_pesticide_kg")
 
     def fertilizer_ranking(self) -> DataFrame:
+        """Each crop's soils with the highest and the lowest mean fertilizer."""
         return _ranking(self.fertilizer_use(), "soil_type", "mean_fertilizer_tons")
 
     def measure_histograms(self) -> DataFrame:
+        """Each measure in equal bins over its range."""
         return histograms(self.records, equal_bins(self._ranges, HISTOGRAM_BINS))
 
     def histogram_curves(self) -> DataFrame:
@@ -132,14 +146,17 @@ class FarmAnalysis:
         return curves.selectExpr("measure", "point", "x", "density", scaled)
 
     def season_histograms(self) -> DataFrame:
+        """Yield and inputs per season, on bins that are sized for all seasons together."""
         seasonal = drop_incomplete(self.records, ["season"])
         return histograms(seasonal, automatic_bins(seasonal, YIELD_AND_INPUTS), by=["season"])
 
     def season_curves(self) -> DataFrame:
+        """Density curves of yield and inputs per season."""
         curves = density_curves(self.records, YIELD_AND_INPUTS, by=["season"])
         return curves.select("measure", "season", "point", "x", "density")
 
     def pair_distribution(self) -> DataFrame:
+        """The scatter matrix as counts: a grid of bins for every two measures."""
         return pair_histograms(self.records, equal_bins(self._ranges, HISTOGRAM_BINS))
 
     def diagonal_curves(self) -> DataFrame:
@@ -154,6 +171,7 @@ class FarmAnalysis:
         return curves.select("measure", "point", "x", "bandwidth", "density")
 
     def scatter_sample(self) -> DataFrame:
+        """The scatter matrix as points: few enough complete records to draw."""
         complete = drop_incomplete(self.records.select("seq", *FARM_MEASURES))
         return sample_rows(complete, ["seq"], SCATTER_POINTS)
 
@@ -164,6 +182,7 @@ class FarmAnalysis:
         return coded.select("seq", F.col("farm_id").alias("farm_code"), *FARM_MEASURES, *flags)
 
     def correlation_matrix(self) -> DataFrame:
+        """The correlation of every two of the measures, the farm code and the indicators."""
         return correlations(*encode_farms(self.records, FARM_MEASURES))
 
 

@@ -36,15 +36,19 @@ class PreparedSoil:
         return self.cleaned.where(is_within(self.fences))
 
     def cleaned_info(self) -> DataFrame:
+        """The type and fill of each column of the cleaned samples."""
         return table_info(self.cleaned.select(*SOIL.names))
 
     def audit(self) -> DataFrame:
+        """Each fence's figures and the samples lost to it."""
         return fence_audit(self.cleaned, self.fences)
 
     def summary(self) -> DataFrame:
+        """Count, mean, deviation, range and quartiles of each measure among the survivors."""
         return describe(self.survivors, SOIL_MEASURES)
 
     def histograms(self) -> DataFrame:
+        """The surviving ``samples`` in equal bins of each measure."""
         ranges = value_ranges(summarize(self.survivors, SOIL_MEASURES))
         bins = equal_bins(ranges, SOIL_HISTOGRAM_BINS)
         return histograms(self.survivors, bins).withColumnRenamed("records", "samples")

@@ -44,6 +44,7 @@ class CropModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CropModel":
+        """The model that ``save`` stored at a path."""
         figures = read_document(spark, f"{path}/figures")
         reads = [
             partial(RandomForestClassificationModel.load, f"{path}/grove-{at}")

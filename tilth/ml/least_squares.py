@@ -58,10 +58,12 @@ class LinearModel:
         return spark.range(1, numPartitions=1).select(F.inline(zipped))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the weights with their scaling and categories."""
         write_document(spark, path, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """The model that ``save`` stored at a path."""
         document = read_document(spark, path)
         return cls(**{**document, "scaler": Scaler.from_document(document["scaler"])})
 

@@ -12,6 +12,8 @@ from tilth.sources.folders import PartFolder
 
 
 class Savable(Protocol):
+    """A model that can write itself to a path that does not exist yet."""
+
     def save(self, spark: SparkSession, path: str) -> None: ...
 
 
@@ -32,4 +34,5 @@ def write_document(spark: SparkSession, path: str, document: Mapping) -> None:
 
 
 def read_document(spark: SparkSession, path: str) -> dict:
+    """The figures that ``write_document`` stored."""
     return json.loads(spark.read.text(path).first().value)

@@ -46,6 +46,7 @@ class TrainingSet:
     target: Column
 
     def shards(self, count: int) -> list["TrainingSet"]:
+        """Disjoint parts of about equal size that together hold every row."""
         shards = deal(self.rows, self.key, count)
         return [replace(self, rows=shard, size=self.size // count) for shard in shards]
 

@@ -63,6 +63,7 @@ class Encoding:
         return [*self.measures, *indicators]
 
     def code(self, column: str) -> str:
+        """SQL for the place of a row's category among those of a column."""
         return category_code(column, self.categories[column])
 
     def flags(self, column: str) -> Column:

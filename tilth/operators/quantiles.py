@@ -53,11 +53,13 @@ class _Cell(NamedTuple):
 
     @property
     def holds(self) -> str:
+        """A SQL condition for the values of this cell."""
         ends = f"{number_literal(self.low)} AND {number_literal(self.high)}"
         return f"series = {self.series} AND value BETWEEN {ends}"
 
     @property
     def finer(self) -> str:
+        """SQL for the part of this cell in which one of its values lies."""
         return _by_width(number_literal(self.low), number_literal(self.high))
 
     def narrow(self, grid: Iterable["_Cell"], place: int) -> tuple["_Cell", int]:

@@ -25,6 +25,7 @@ def complete_soil_samples(lines: DataFrame) -> DataFrame:
 
 
 def has_valid_farm_id() -> Column:
+    """The whole first field is a farm id, which rules out headers and blank lines."""
     return F.col("farm_id").rlike(FARM_ID_PATTERN)
 
 
@@ -34,6 +35,7 @@ def has_farm_key() -> Column:
 
 
 def is_accepted_farm_line() -> Column:
+    """The line has a valid id and a whole key."""
     return has_valid_farm_id() & has_farm_key()
 
 
@@ -61,10 +63,12 @@ def _with_reason(rows: DataFrame, reason: Column, raw: str) -> DataFrame:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The checked rows without a ``reason`` against them."""
     return checked.where("reason IS NULL")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The checked rows with a ``reason`` against them."""
     return checked.where("reason IS NOT NULL")
 
 

@@ -26,6 +26,7 @@ class CassandraTable:
         self._times = [name for name, kind in spec.fields.items() if kind == "timestamp_ntz"]
 
     def definition(self) -> str:
+        """The statement that creates the table. The first key column is the partition key."""
         partition_key, *clustering_key = self.spec.key
         columns = ddl(self.spec.fields).replace("timestamp_ntz", "timestamp")
         statement = (

@@ -74,6 +74,7 @@ class PartFolder(Folder):
                 yield Part(int(name[1]), name[2], f"{self.path}/{name[0]}")
 
     def newest(self, tag: str = "*") -> Part | None:
+        """The last complete part, or the last one with a tag."""
         return next(self.parts(tag), None)
 
     def current_path(self) -> str:
