@@ -1,5 +1,6 @@
 """Tables, reports, files and connectors. Addresses and file contents are made up."""
 
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -64,10 +65,14 @@ def test_the_greatest_version_wins_across_merges(spark, tmp_path, monkeypatch, s
         [("c", 1, 3.0), ("a", 1, 9.0)],
         [("c", 2, 4.0)],
     ]
+    replayed = Counter()
     for at, batch in enumerate(batches):
         table.write(rows(spark, *batch), f"batch-{at}")
         latest = {row[0]: row for row in sorted(sum(batches[: at + 1], []))}
         assert sorted(table.read().collect()) == list(latest.values())
+        for *row, sign in table.changes(f"batch-{at}").collect():
+            replayed[tuple(row)] += sign
+        assert replayed == Counter(latest.values())
 
     tags = {part.tag for part in table.folder.parts()}
     assert "batch-1" not in tags

@@ -126,6 +126,22 @@ def test_a_corrected_line_leaves_no_trace_in_the_totals(spark, tmp_path):
     assert totals_after(message(2, corrections)) == {"Drip": (1, 0.1), "Flood": (2, 7)}
 
 
+@pytest.mark.parametrize("step", ["post", "balances"])
+def test_totals_recover_from_a_failure_between_their_writes(spark, tmp_path, monkeypatch, step):
+    def catch_up(offset: int, line: str) -> None:
+        source = deliver(tmp_path / "log", [message(offset, line)])
+        live_views.track_irrigation_totals(spark, source, output, str(tmp_path / "state")).wait()
+
+    output = str(tmp_path / "totals")
+    catch_up(1, farm_line("F1", "Drip", 1))
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(live_views, step, None)
+        catch_up(2, farm_line("F1", "Flood", 2))
+    catch_up(3, farm_line("F2", "Flood", 4))
+    totals = Snapshot(spark, output).read().select("irrigation_type", "records", "yield_tons")
+    assert totals.collect() == [("Flood", 2, 6.0)]
+
+
 def test_a_new_checkpoint_adds_to_the_rows_of_an_existing_table(spark, tmp_path):
     table = str(tmp_path / "soil")
     for run in (1, 2):

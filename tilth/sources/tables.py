@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -14,7 +14,6 @@ from tilth.records import ddl
 from tilth.sources.cassandra import CassandraTable
 from tilth.sources.folders import Folder, Part, PartFolder
 from tilth.sources.schemas import TableSpec
-from tilth.workspace import cached
 
 CASSANDRA_SCHEME = "cassandra://"
 MERGE_AFTER_PARTS = 200
@@ -66,22 +65,21 @@ class KeyedTable(AppendTable):
     """
 
     def write(self, rows: DataFrame, tag: str) -> None:
-        self._store(self.spec.latest(rows), tag)
-
-    def write_and_report(
-        self, rows: DataFrame, tag: str, report: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Upsert ``rows`` after ``report`` has seen which enter (``sign`` 1) and leave (-1)."""
-        with cached(self.spec.latest(rows)) as incoming:
-            if parts := self._current_parts():
-                key, version = self.spec.key, self.spec.version
-                reported = report(signed_changes(self._scan(parts), incoming, key, version))
-            else:
-                reported = report(incoming.withColumn("sign", F.lit(1)))
-            self._store(incoming, tag)
-        return reported
+        """Upsert ``rows``, unless a write with this tag has already been made."""
+        super().write(self.spec.latest(rows), tag)
+        if len(parts := self._current_parts()) >= MERGE_AFTER_PARTS:
+            self._merge(parts)
+
+    def changes(self, tag: str) -> DataFrame:
+        """The rows that the latest write, named by its tag, put in (``sign`` 1) and out (-1)."""
+        written = self.folder.newest(tag)
+        incoming = self._scan([written])
+        if earlier := self._current_parts(before=written.number):
+            return signed_changes(self._scan(earlier), incoming, self.spec.key, self.spec.version)
+        return incoming.withColumn("sign", F.lit(1))
 
     def read(self) -> DataFrame:
+        """One row per key."""
         parts = self._current_parts()
         if len(parts) < 2:
             return self._scan(parts) if parts else super().read()
@@ -96,28 +94,26 @@ class KeyedTable(AppendTable):
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         return self._reader().parquet(*(part.path for part in parts))
 
-    def _store(self, one_per_key: DataFrame, tag: str) -> None:
-        super().write(one_per_key, tag)
-        parts = self._current_parts()
-        if len(parts) >= MERGE_AFTER_PARTS:
-            # What an earlier merge absorbed has had no new reader since.
-            self.folder.discard_own_parts(keep=parts)
-            merged = parts[:-1] if self._updates_are_small(parts) else parts
-            numbers = f"{merged[-1].number}-{merged[0].number}"
-            super().write(self.spec.latest(self._scan(merged)), f"merged-{numbers}")
+    def _merge(self, parts: Sequence[Part]) -> None:
+        """Store parts as one, leaving out the oldest while it dwarfs the others."""
+        # What an earlier merge absorbed has had no new reader since.
+        self.folder.discard_own_parts(keep=parts)
+        first = parts[-1].number + 1 if self._updates_are_small(parts) else 0
+        absorbed = self._scan([part for part in parts if part.number >= first])
+        super().write(self.spec.latest(absorbed), f"merged-{first}-{parts[0].number}")
 
     def _updates_are_small(self, parts: Sequence[Part]) -> bool:
         *update_bytes, base_bytes = (Folder(self.spark, part.path).size() for part in parts)
         return sum(update_bytes) <= SMALL_UPDATE_SHARE * base_bytes
 
-    def _current_parts(self) -> list[Part]:
-        """The parts with rows that no merge has absorbed, newest first."""
-        current, first_absorbed = [], math.inf
+    def _current_parts(self, before: float = math.inf) -> list[Part]:
+        """The parts ``before`` a number that have rows which no merge absorbed, newest first."""
+        current = []
         for part in self.folder.parts():
-            if part.number < first_absorbed and part.tag != _SCHEMA:
+            if part.number < before and part.tag != _SCHEMA:
                 current.append(part)
-            if merge := _MERGE_TAG.fullmatch(part.tag):
-                first_absorbed = min(first_absorbed, int(merge["first"]))
+                if merge := _MERGE_TAG.fullmatch(part.tag):
+                    before = int(merge["first"])
         return current
 
 

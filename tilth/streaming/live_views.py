@@ -70,13 +70,11 @@ def maintain_view(
     published = Snapshot(spark, output)
 
     def refresh(batch: DataFrame, tag: str) -> None:
-        def post_changes(changes: DataFrame) -> DataFrame:
-            before = ledger.read() if ledger.exists() else None
-            counted = drop_incomplete(changes, view.required)
-            return ledger.write(post(before, counted, view.by, view.measures), tag)
-
         # Each of the three writes is skipped on a replay if it has already been made.
-        posted = current_lines.write_and_report(batch, tag, post_changes)
+        current_lines.write(batch, tag)
+        changes = drop_incomplete(current_lines.changes(tag), view.required)
+        before = ledger.read() if ledger.exists() else None
+        posted = ledger.write(post(before, changes, view.by, view.measures), tag)
         totals = balances(posted, view.by, view.measures)
         published.write(view.present(totals) if view.present else totals, tag)
 
