@@ -101,6 +101,17 @@ def test_scaling_divides_by_the_population_deviation_and_only_centres_a_constant
     assert scaled == pytest.approx([5 / math.sqrt(12.5), 2.0])
 
 
+def test_many_categories_give_an_indicator_each_but_the_first(spark):
+    crops = [f"crop {at:03}" for at in range(70)]
+    rows, encoding = frame(spark, crops, crop="string"), Encoding([], {"crop": crops})
+    both = rows.select(encoding.flags("crop"), fit_scaler(rows, encoding).array())
+    flags, scaled = zip(*both.collect())
+    expected = np.eye(70)[:, 1:]
+    np.testing.assert_array_equal(flags, expected)
+    np.testing.assert_allclose(scaled, (expected - expected.mean(axis=0)) / expected.std(axis=0))
+    assert both.schema["crop_flags"].metadata["indicators"] == [f"crop_{c}" for c in crops[1:]]
+
+
 def test_a_constant_target_scores_one_or_zero_and_the_first_model_wins_a_tie(spark):
     rows = frame(spark, [0.1] * 3, y="double").selectExpr("y", "y + 1 AS off", "y AS b", "y AS a")
     scores = regression_scores(rows, "y", ["off", "b", "a"]).select("model", "r2", "is_best")

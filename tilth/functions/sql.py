@@ -40,7 +40,8 @@ def text_array(texts: Iterable[str]) -> str:
 
 def double_array(numbers: Iterable[float]) -> str:
     """A constant array of doubles, which may be empty."""
-    return f"CAST(array({', '.join(map(double_literal, numbers))}) AS array<double>)"
+    texts = ", ".join(f"'{float(number)!r}'" for number in numbers)
+    return f"CAST(array({texts}) AS array<double>)"
 
 
 def choice(column: str, results: Mapping[str, object]) -> str:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.sql import double_literal, quoted, text_literal
+from tilth.functions.sql import double_literal, quoted
 from tilth.operators.encoding import Encoding
 
 
@@ -40,12 +40,10 @@ class Scaler:
 
     def array(self) -> Column:
         """The standardised features of a complete row, in the order of the encoding."""
-        features = [self.measure(name) for name in self.encoding.measures]
+        arrays = [f"array({', '.join(map(self.measure, self.encoding.measures))})"]
         for column in self.encoding.categories:
-            for name, category in self.encoding.indicators(column).items():
-                off, on = map(double_literal, self.levels(name))
-                features.append(f"if({quoted(column)} = {text_literal(category)}, {on}, {off})")
-        return F.expr(f"array({', '.join(features)})")
+            arrays += self.encoding.indicator_arrays(column, self.levels)
+        return F.expr(" || ".join(arrays))
 
     def vector(self) -> Column:
         """The same features as the input of an MLlib model."""
@@ -74,7 +72,7 @@ def fit_scaler(rows: DataFrame, encoding: Encoding) -> Scaler:
     if not found:
         return Scaler(encoding, centres, scales, 0)
 
-    total = found[0, 0].rows
+    total = sum(group.rows for group in found.values() if group.place == 0)
     for place, name in enumerate(encoding.measures):
         measure = found[place, 0]
         # The mean of equal values can be off in its last bit; the least of them is not.

@@ -3,18 +3,22 @@
 Both follow code point order, so "F10" comes before "F2" and the result is the same on any run.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.sql import quoted, text_array, text_literal
+from tilth.functions.sql import double_array, quoted, text_array
 from tilth.operators.lookups import Lookup
 from tilth.operators.numbering import number_rows
 
 # Every category becomes a feature or a class of a model. Columns with more values need codes.
 MAX_CATEGORIES = 4096
+INDICATORS_PER_ARRAY = 32
+
+# Gives, for the name of an indicator, the values that stand for "no" and "yes".
+Levels = Callable[[str], tuple[float, float]]
 
 
 def dense_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
@@ -66,9 +70,24 @@ class Encoding:
         """SQL for the place of a row's category among those of a column."""
         return category_code(column, self.categories[column])
 
+    def indicator_arrays(self, column: str, levels: Levels = lambda name: (0, 1)) -> Iterator[str]:
+        """SQL for arrays that, joined, hold a column's indicators. They are null for a null.
+
+        A row picks each array from a small constant table. An expression per indicator would
+        soon make the generated code too long for the JVM to compile.
+        """
+        indicators = list(self.indicators(column).items())
+        for first in range(0, len(indicators), INDICATORS_PER_ARRAY):
+            names, categories = zip(*indicators[first : first + INDICATORS_PER_ARRAY])
+            table = ", ".join(
+                double_array(levels(name)[name == chosen] for name in names)
+                for chosen in (None, *names)
+            )
+            row = f"int(array_position({text_array(categories)}, {quoted(column)}))"
+            yield f"get(array({table}), {row})"
+
     def flags(self, column: str) -> Column:
         """A column's indicators as the array ``<column>_flags``, with their names as metadata."""
-        indicators = self.indicators(column)
-        flags = [f"int({quoted(column)} = {text_literal(value)})" for value in indicators.values()]
-        array = f"nvl2({quoted(column)}, CAST(array({', '.join(flags)}) AS array<int>), NULL)"
-        return F.expr(array).alias(f"{column}_flags", metadata={"indicators": list(indicators)})
+        arrays = list(self.indicator_arrays(column)) or [f"nvl2({quoted(column)}, array(), NULL)"]
+        flags = F.concat(*map(F.expr, arrays)).cast("array<int>")
+        return flags.alias(f"{column}_flags", metadata={"indicators": [*self.indicators(column)]})
