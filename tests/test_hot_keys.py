@@ -63,7 +63,9 @@ def test_numbered_rows_survive_the_loss_of_all_shuffle_output(spark, skewed):
     assert sorted(numbered.collect()) == before
 
 
-def test_codes_too_large_to_broadcast_are_joined_with_salt(skewed, monkeypatch):
+@pytest.mark.parametrize("hot_key", ["F7", None])
+def test_codes_too_large_to_broadcast_are_joined_with_salt(skewed, monkeypatch, hot_key):
+    skewed = skewed.replace({"F7": hot_key})
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 1000)
     monkeypatch.setattr(lookups, "SHARES_OF_A_TABLE", 200)
     rows = rows_of(skewed)

@@ -22,7 +22,6 @@ SHUFFLES = {
     yields.farm_encoded_table: 0,
     farm.farm_table_info: 1,
     farm.farm_extremes: 1,
-    farm.farm_pair_distribution: 1,
     farm.totals_by_irrigation: 1,
     soil.soil_drop_duplicates: 1,
     climate.climate_monthly_means: 1,
@@ -32,6 +31,7 @@ SHUFFLES = {
     farm.farm_distinct_counts_approx: 2,
     farm.farm_quartiles_approx: 2,
     farm.farm_histograms: 2,
+    farm.farm_pair_distribution: 2,
     farm.fertilizer_soil_ranking: 2,
 }
 

@@ -13,7 +13,7 @@ from tilth.ml.scaling import fit_scaler
 from tilth.ml.trees import Boosting, Forest, TrainingSet, TreeRegressor
 from tilth.operators.cleaning import drop_incomplete
 from tilth.operators.encoding import Encoding, replace_with_codes, sorted_categories
-from tilth.operators.sampling import SplitTable, draw_split
+from tilth.operators.sampling import SplitTable, train_test_split
 from tilth.records import FARM, FARM_CATEGORIES, FARM_MEASURES, YIELD
 from tilth.workspace import in_parallel, materialize, spread
 
@@ -115,13 +115,16 @@ class YieldData(SplitTable):
 
 def prepare_yield_data(records: DataFrame, use_farm_code: bool = True) -> YieldData:
     """Encode and split the usable farm records, and store them for the scans that follow."""
-    usable = usable_records(records)
+    usable, measures = usable_records(records), MEASURE_FEATURES
+    if use_farm_code:
+        usable, measures = replace_with_codes(usable, "farm_id"), [*measures, "farm_id"]
+    stored = materialize(usable)
     steps = [
-        partial(encode_farms, usable, MEASURE_FEATURES, use_farm_code),
-        partial(draw_split, usable, ["seq"]),
+        partial(train_test_split, stored, ["seq"]),
+        partial(sorted_categories, stored, FARM_CATEGORIES),
     ]
-    (coded, encoding), split = in_parallel(records.sparkSession, steps)
-    return YieldData(materialize(coded.withColumn("split", split)), encoding)
+    split, categories = in_parallel(records.sparkSession, steps)
+    return YieldData(split, Encoding(measures, categories))
 
 
 def predict_yields(models: Mapping[str, YieldModel], rows: DataFrame) -> DataFrame:

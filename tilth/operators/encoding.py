@@ -29,8 +29,9 @@ def dense_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
 
 def replace_with_codes(rows: DataFrame, column: str) -> DataFrame:
     """``rows`` with the dense code of ``column`` in its place, for any number of values."""
-    codes = Lookup(dense_codes(rows, column, "_code").drop("records"), [column])
-    return codes.attach(rows, "left").withColumn(column, F.col("_code")).select(*rows.columns)
+    codes = dense_codes(rows, column, "_code").withColumnRenamed("records", "_records")
+    coded = Lookup(codes, [column], matches="_records").attach(rows, "left")
+    return coded.withColumn(column, F.col("_code")).select(*rows.columns)
 
 
 def sorted_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:

@@ -120,7 +120,9 @@ def pair_histograms(rows: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
         f"struct({x} AS x, {y} AS y, {quoted(names[x])} AS x_bin, {quoted(names[y])} AS y_bin)"
         for x, y in combinations(range(len(names)), 2)
     ]
-    cells = _binned(rows, bins).selectExpr(f"inline(array({', '.join(pairs)}))").dropna()
-    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("records"))
+    # Rows that agree in all their bins are counted together before they are repeated per pair.
+    alike = _binned(rows, bins).groupBy(*map(quoted, names)).count()
+    cells = alike.selectExpr(f"inline(array({', '.join(pairs)}))", "count").dropna()
+    counts = cells.groupBy("x", "y", "x_bin", "y_bin").agg(F.sum("count").alias("records"))
     measures = [f"{text_array(names)}[{side}] AS {side}_measure" for side in "xy"]
     return counts.selectExpr(*measures, "x_bin", "y_bin", "records")

@@ -30,13 +30,14 @@ class Lookup:
     """A table of flat columns, computed once and measured on the way.
 
     Up to ``BROADCAST_BYTES`` it is broadcast, so the rows that it joins stay where they are.
-    Beyond that it is joined by shuffle, with the rows of hot keys spread over many tasks.
+    Beyond that it is joined by shuffle, with the rows of hot keys spread over many tasks. Finding
+    those takes a scan, unless the column ``matches`` says how many rows each key will meet.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str]):
+    def __init__(self, table: DataFrame, key: Sequence[str], matches: str | None = None):
         measured = Observation()
         self.table = pin(table.observe(measured, _table_bytes(table)))
-        self.key = list(key)
+        self.key, self.matches = list(key), matches
         size = measured.get["bytes"]
         self.is_empty, self.is_small = size == 0, size <= BROADCAST_BYTES
 
@@ -50,14 +51,21 @@ class Lookup:
             marked = side.withColumn("_hash", F.xxhash64(*self.key)).join(hot, "_hash", "left")
             return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_hash", "_salts")
 
+        # A null key matches nothing, so its rows may take any salt.
+        has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.key))
+        salts = F.when(has_key, F.col("_salts")).otherwise(SHARES_OF_A_TABLE)
         # The partition parts equal rows too. Nothing is random, so a rerun task salts alike.
-        one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_salts")
+        one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
         copies = salted(self.table, F.expr("explode(sequence(0, _salts - 1))")).hint("merge")
         return salted(rows, one_salt).join(copies, [*self.key, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The ``_hash`` and number of ``_salts`` of each hot key. Null can be one of them."""
-        counts = rows.groupBy(F.xxhash64(*self.key).alias("_hash")).count()
-        share = rows.count() // SHARES_OF_A_TABLE + 1
-        hot = counts.where(F.col("count") > share)
-        return pin(hot.select("_hash", F.ceil(F.col("count") / share).alias("_salts")))
+        """The ``_hash`` and the number of ``_salts`` of each hot key."""
+        key_hash = F.xxhash64(*self.key).alias("_hash")
+        if self.matches:
+            counts = self.table.select(key_hash, F.col(self.matches).alias("count"))
+        else:
+            counts = pin(rows.groupBy(key_hash).count())
+        share = (counts.agg(F.sum("count")).first()[0] or 0) // SHARES_OF_A_TABLE + 1
+        hot = counts.where(F.col("count") > share).groupBy("_hash")
+        return pin(hot.agg(F.ceil(F.sum("count") / share).alias("_salts")))

@@ -29,10 +29,10 @@ def _is_drawn(rows: DataFrame, lots: Column, how_many: Callable[[int], int]) ->
     return lots <= F.lit(max(found.value_at.values(), default=None))
 
 
-def draw_split(
+def train_test_split(
     rows: DataFrame, key: Sequence[str], test_share: Fraction = TEST_SHARE, seed: int = SEED
-) -> Column:
-    """A column that is "test" for exactly ``test_share`` of the rows, rounded up, else "train".
+) -> DataFrame:
+    """Add ``split``: "test" for exactly ``test_share`` of the rows, rounded up, else "train".
 
     ``key`` is unique. The lot of the last test row is looked up once. After that the split is a
     comparison per row, so the table is neither sorted nor shuffled.
@@ -40,14 +40,7 @@ def draw_split(
     if not 0 < test_share <= 1:
         raise ValueError(f"a test share lies above 0 and up to 1: {test_share}")
     is_test = _is_drawn(rows, lot(key, seed), lambda count: math.ceil(count * test_share))
-    return F.when(is_test, "test").otherwise("train")
-
-
-def train_test_split(
-    rows: DataFrame, key: Sequence[str], test_share: Fraction = TEST_SHARE, seed: int = SEED
-) -> DataFrame:
-    """``rows`` with the column ``split``."""
-    return rows.withColumn("split", draw_split(rows, key, test_share, seed))
+    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 @dataclass(frozen=True)
