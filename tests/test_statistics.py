@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of
@@ -63,6 +64,26 @@ def test_densities_equal_the_sum_of_all_kernels(spark, name):
     assert [point.density for point in curve] == pytest.approx(exact, rel=1e-10, abs=1e-30)
 
 
+@pytest.mark.parametrize("typo", [3e30, -3e30])
+def test_a_wild_value_in_one_group_does_not_spoil_the_curve_of_another(spark, typo):
+    ordinary = [0.0, 1.0, 3.0]
+    values = [*(("plain", value) for value in ordinary), ("wild", 1.0), ("wild", typo)]
+    curves = density_curves(frame(spark, values, name="string", y="double"), ["y"], by=["name"])
+    grid, densities = zip(*curves.where("name = 'plain'").select("x", "density").collect())
+    exact = brute_force.kernel_density(ordinary, grid, np.std(ordinary, ddof=1) * 3**-0.2)
+    assert densities == pytest.approx(exact, rel=1e-10, abs=0)
+
+
+def test_a_spread_beyond_doubles_is_reported(spark):
+    rows = frame(spark, [-1.7e308, 0.0, 1.7e308], y="double")
+    with pytest.raises(OverflowError, match="too wide"):
+        automatic_bins(rows, ["y"])
+    with pytest.raises(OverflowError, match="variance of .'y'"):
+        fit_scaler(rows, Encoding(["y"]))
+    with pytest.raises(SparkRuntimeException, match="variance of y"):
+        density_curves(rows, ["y"])
+
+
 def test_a_constant_has_no_density_curve(spark):
     assert density_curves(frame(spark, [0.1] * 7, x="double"), ["x"]).isEmpty()
 

@@ -24,6 +24,10 @@ class Scaler:
     scales: Mapping[str, float]
     rows: int
 
+    def __post_init__(self) -> None:
+        if too_wide := [name for name, scale in self.scales.items() if not math.isfinite(scale)]:
+            raise OverflowError(f"the variance of {too_wide} is too large for a double")
+
     @classmethod
     def from_document(cls, document: Mapping) -> "Scaler":
         return cls(**{**document, "encoding": Encoding(**document["encoding"])})

@@ -21,6 +21,9 @@ from tilth.operators.profile import summarize
 
 CELLS_PER_BANDWIDTH = 8
 
+# Beyond this many bandwidths a kernel is below the smallest double, and the series may overflow.
+KERNEL_REACH = 40
+
 # Terms of the series for a relative error below 1e-12 out to twelve bandwidths, and for an
 # error below a thousandth of the curve's peak.
 EXACT_TERMS = 14
@@ -52,16 +55,17 @@ def density_curves(
     for k in range(terms - 1, 0, -1):
         series = f"sum_{k - 1} + z * {1 / k}D * ({series})"
     grid = curves.attach(cells).selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
-    from_start = f"point * span / {points - 1}"
+    x = f"start + point * span / {points - 1}"
+    kernels = f"if(abs(z) < {KERNEL_REACH}, exp(-z * z / 2) * greatest({series}, 0), 0)"
     summed = (
-        grid.withColumn("z", F.expr(f"{from_start} / bandwidth - centre"))
+        grid.withColumn("z", F.expr(f"({x} - min_value) / bandwidth - centre"))
         .groupBy(*curves.table.columns, "point")
-        .agg(F.expr(f"sum(exp(-z * z / 2) * greatest({series}, 0)) AS kernels"))
+        .agg(F.expr(f"sum({kernels}) AS kernels"))
     )
     return summed.selectExpr(
         *key,
         "point",
-        f"start + {from_start} AS x",
+        f"{x} AS x",
         f"kernels / value_count / bandwidth / {math.sqrt(math.tau)}D AS density",
         "bandwidth",
         "value_count",
@@ -70,19 +74,21 @@ def density_curves(
 
 
 def _curve_settings(summary: DataFrame, key: Sequence[str], margin: float) -> DataFrame:
-    """Per curve: its ``value_count`` and ``bandwidth``, and its grid's ``start`` and ``span``."""
+    """Per curve: its count, least value and ``bandwidth``; its grid's ``start`` and ``span``."""
     figures = summary.withColumn("bandwidth", F.expr("nvl(deviation * pow(value_count, -0.2D), 0)"))
     measure = Window.partitionBy("measure")
     start = F.expr(f"min(min_value - {margin}D * bandwidth)").over(measure)
     end = F.expr(f"max(max_value + {margin}D * bandwidth)").over(measure)
     grids = figures.withColumns({"start": start, "span": end - start})
-    curves = grids.where("min_value < max_value AND bandwidth > 0")
-    return curves.select(*key, "value_count", "bandwidth", "start", "span")
+    overflow = "raise_error('the variance of ' || measure || ' is too large for a double')"
+    has_spread = f"if(bandwidth < double('inf'), bandwidth > 0, {overflow})"
+    curves = grids.where(f"min_value < max_value AND {has_spread}")
+    return curves.select(*key, "value_count", "min_value", "bandwidth", "start", "span")
 
 
 def _cell_sums(values: DataFrame, key: Sequence[str], terms: int) -> DataFrame:
     """Per curve and cell: its ``centre``, and as ``sum_k`` the total of each term's bracket."""
-    placed = values.selectExpr(*key, "(value - start) / bandwidth AS place")
+    placed = values.selectExpr(*key, "(value - min_value) / bandwidth AS place")
     nearest = placed.withColumn("cell", F.expr(f"bigint(place * {CELLS_PER_BANDWIDTH} + 0.5D)"))
     centre = f"cell * {1 / CELLS_PER_BANDWIDTH}D"
     offsets = nearest.withColumn("d", F.expr(f"place - {centre}"))

@@ -27,6 +27,8 @@ class Bins:
         """Bins over a range of values; a single value, or none, gets a range of width 1."""
         if low == high:
             return cls((low or 0.0) - 0.5, (high or 0.0) + 0.5, count)
+        if math.isinf(high - low):
+            raise OverflowError(f"the range from {low} to {high} is too wide for a double")
         return cls(low, high, count)
 
     @property
