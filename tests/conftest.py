@@ -29,10 +29,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": str(samples / "sf0.001"),
         "larger": str(samples / "sf0.01"),
+        "largest": str(samples / "sf0.1"),
         "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
         "constant": write_constant_tables(tmp_path_factory.mktemp("constant")),
         "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),

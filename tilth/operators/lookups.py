@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.workspace import pin
+from tilth.workspace import pin, pin_measured
 
 BROADCAST_BYTES = 64 << 20
 
@@ -15,9 +15,15 @@ SHARES_OF_A_TABLE = 20_000
 
 
 def _table_bytes(table: DataFrame) -> Column:
-    """An aggregate that bounds the memory that a table of flat columns takes as a hash table."""
+    """An aggregate that bounds the memory that a table takes as a hash table."""
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    row = [f"{16 * (len(table.columns) + 2)}L", *(f"nvl(octet_length({t}), 0)" for t in texts)]
+    nested = [name for name, kind in table.dtypes if kind.startswith(("array", "map", "struct"))]
+    row = [
+        f"{16 * (len(table.columns) + 2)}L",
+        *(f"nvl(octet_length({name}), 0)" for name in texts),
+        # An element takes at most eight bytes for each byte of its printed form.
+        *(f"8L * nvl(octet_length(string({name})), 0)" for name in nested),
+    ]
     return F.expr(f"nvl(sum({' + '.join(row)}), 0) AS bytes")
 
 
@@ -27,7 +33,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 class Lookup:
-    """A table of flat columns, computed once and measured on the way.
+    """A table that is computed once and measured on the way.
 
     Up to ``BROADCAST_BYTES`` it is broadcast, so the rows that it joins stay where they are.
     Beyond that it is joined by shuffle, with the rows of hot keys spread over many tasks. Finding
@@ -35,10 +41,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str], matches: str | None = None):
-        measured = Observation()
-        self.table = pin(table.observe(measured, _table_bytes(table)))
+        self.table, size = pin_measured(table, _table_bytes(table))
         self.key, self.matches = list(key), matches
-        size = measured.get["bytes"]
         self.is_empty, self.is_small = size == 0, size <= BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:

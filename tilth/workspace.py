@@ -10,11 +10,12 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tilth.sources.folders import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_PARALLEL_ACTIONS = 10
 
 _setup_lock = threading.Lock()
@@ -51,6 +52,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Pin ``rows`` and take one aggregate of them in the same pass."""
+    observation = Observation()
+    pinned = pin(rows.observe(observation, measure.alias("measure")))
+    return pinned, observation.get["measure"]
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and store them as a Parquet table in the shared folder.
 
@@ -60,8 +73,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     table = ScratchFolder(spark, shared_folder(spark))
     if cleanup := _job_cleanup.get():
         cleanup.callback(table.discard)
-    rows.write.parquet(table.path)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    return _write_and_read(rows, table.path)
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` as a Parquet table in the shared folder for the length of a block."""
+    table = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _write_and_read(rows, table.path)
+    finally:
+        table.discard()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A block in which Spark frees shuffle files when an action ends, not when it collects garbage.
+
+    This suits a chain of large steps of which each stores its result.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
