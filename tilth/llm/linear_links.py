@@ -9,10 +9,13 @@ from tilth.llm.batches import slices
 
 WORD_BUCKETS = 1 << 22
 
-# A link weighs only this many words: those whose use differs most clearly between the classes.
-MAX_WORDS = 4096
-SPARSITY = 0.1
-STEPS = 1000
+# A link weighs only words whose use differs clearly between the classes: by this G statistic,
+# which chance exceeds about once in 5,000 times, and by this factor. That keeps a long text from
+# adding up to a verdict by its length alone.
+MIN_EVIDENCE = 14
+MIN_RATIO = 4
+RIDGE = 0.03
+STEPS = 500
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
@@ -30,7 +33,7 @@ def _occurrences(documents: pa.ListArray, words: np.ndarray) -> tuple[np.ndarray
 
 
 def _telling_words(documents: pa.ListArray, labels: np.ndarray) -> np.ndarray:
-    """The words of greatest chi-square that one class uses at least twice as often as the other."""
+    """The sorted words that one class uses far more often than the other."""
     counts = np.zeros((2, WORD_BUCKETS), np.int32)
     done = 0
     for part in slices([documents]):
@@ -39,10 +42,9 @@ def _telling_words(documents: pa.ListArray, labels: np.ndarray) -> np.ndarray:
         done += len(part)
     words = np.flatnonzero(counts[0] + counts[1] >= 2)
     counts, sizes = counts[:, words], np.array([[len(labels) - labels.sum()], [labels.sum()]])
-    rates, pooled = counts / np.maximum(sizes, 1), counts.sum(axis=0) / (len(labels) + 1)
-    chi_square = (rates[1] - rates[0]) ** 2 / (pooled * (1 - pooled))
-    distinct = np.flatnonzero(rates.max(axis=0) >= 2 * rates.min(axis=0))
-    return np.sort(words[distinct[np.argsort(-chi_square[distinct], kind="stable")[:MAX_WORDS]]])
+    rates, pooled = counts / np.maximum(sizes, 1), counts.sum(axis=0) / len(labels)
+    evidence = 2 * (counts * np.log(np.where(counts, rates / pooled, 1))).sum(axis=0)
+    return words[(evidence >= MIN_EVIDENCE) & (rates.max(axis=0) >= MIN_RATIO * rates.min(axis=0))]
 
 
 @dataclass(frozen=True)
@@ -54,17 +56,14 @@ class Link:
     chain_weights: np.ndarray
 
     def probabilities(self, documents: pa.ListArray, earlier: np.ndarray) -> np.ndarray:
-        """The chance of the category, for lists of distinct word buckets and rows of ``earlier``."""
+        """The chance of the category, for lists of word buckets and rows of ``earlier``."""
         rows, places = _occurrences(documents, self.words)
         from_words = np.bincount(rows, self.word_weights[places], len(documents))
         return _logistic(from_words + earlier @ self.chain_weights[:-1] + self.chain_weights[-1])
 
 
 def fit_link(documents: pa.ListArray, earlier: np.ndarray, labels: np.ndarray) -> Link:
-    """Minimise log loss plus an L1 penalty by accelerated proximal gradient steps.
-
-    The penalty keeps few words, so that a long text does not add up to a verdict by length alone.
-    """
+    """Minimise log loss plus a ridge penalty by accelerated gradient steps."""
     words = _telling_words(documents, labels)
     rows, places = _occurrences(documents, words)
     dense = np.column_stack([earlier, np.ones(len(labels))])
@@ -78,11 +77,9 @@ def fit_link(documents: pa.ListArray, earlier: np.ndarray, labels: np.ndarray) -
 
     # Row sums of X'X / 4 bound the curvature, which gives each weight a safe step of its own.
     row_sums = np.bincount(rows, minlength=len(labels)) + dense.sum(axis=1)
-    step = 4 / np.maximum(weighted_sums(row_sums), 1)
+    step = 1 / (weighted_sums(row_sums) / 4 + RIDGE)
     weights = ahead = np.zeros(len(step))
     for count in range(STEPS):
-        moved = ahead - step * weighted_sums(errors(ahead))
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - step * SPARSITY, 0)
+        moved = ahead - step * (weighted_sums(errors(ahead)) + RIDGE * ahead)
         weights, ahead = moved, moved + (moved - weights) * count / (count + 3)
-    used = np.flatnonzero(weights[: len(words)])
-    return Link(words[used], weights[used], weights[len(words) :])
+    return Link(words, weights[: len(words)], weights[len(words) :])

@@ -23,6 +23,9 @@ from tilth.llm.linear_links import WORD_BUCKETS, Link, fit_link
 from tilth.operators.lookups import Lookup
 from tilth.workspace import stored
 
+# The forms of a word share their beginning, and so pool their evidence.
+STEM_BYTES = 6
+
 _EXAMPLES = "draw long, fold int, labels array<double>, words array<int>, earlier array<double>"
 _LINK = "held_out int, words array<long>, word_weights array<double>, chain_weights array<double>"
 _ALL_FOLDS = -1
@@ -33,9 +36,14 @@ def _folded_text() -> Column:
 
 
 def _word_buckets(texts: pa.BinaryArray) -> pa.ListArray:
-    """Per text, the buckets of its distinct words."""
-    hashes = (hash_each(dict.fromkeys(plain_words(text))) for text in texts.to_pylist())
-    return pa.array([(own % WORD_BUCKETS).astype(np.int32) for own in hashes], pa.list_(pa.int32()))
+    """Per text, the buckets of its distinct words and of the stem of each."""
+
+    def buckets(text: bytes) -> np.ndarray:
+        words = set(plain_words(text))
+        stems = [word[:STEM_BYTES] for word in words if len(word) > STEM_BYTES]
+        return np.sort((hash_each([*words, *stems]) % WORD_BUCKETS).astype(np.int32))
+
+    return pa.array(map(buckets, texts.to_pylist()), pa.list_(pa.int32()))
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:
