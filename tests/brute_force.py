@@ -169,6 +169,25 @@ def outlier_flags(data_dir):
     return flags
 
 
+def soil_drift(data_dir):
+    sides = list(filter(passes_soil_check, stored(data_dir, "soil_samples"))), valid_soil(data_dir)
+    rows = []
+    for name in SOIL_MEASURES:
+        old, new = (np.sort(column_of(complete(side, [name]), name)) for side in sides)
+        shares = [np.searchsorted(s, [*old, *new], "right") / len(s) for s in (old, new) if len(s)]
+        rows.append(
+            {
+                "measure": name,
+                "stored_count": len(old),
+                "feed_count": len(new),
+                "stored_mean": moments(old)["mean"],
+                "feed_mean": moments(new)["mean"],
+                "distance": float(abs(shares[0] - shares[1]).max()) if len(shares) == 2 else None,
+            }
+        )
+    return rows
+
+
 def file_fields(line):
     """The standard library's reading of a line, with carriage returns as ordinary characters."""
     (fields,) = csv.reader([line.replace("\r", "")], delimiter=";", skipinitialspace=True)
@@ -233,6 +252,25 @@ def farm_table(data_dir):
     return [pick(line, FARM.names) for line in current_farms(data_dir)]
 
 
+def category_profile(data_dir):
+    def is_shifted(row):
+        return re.fullmatch(r"[0-9]+(\.[0-9]+)?", row["irrigation_type"])
+
+    reported, profile = list(filterfalse(is_shifted, current_farms(data_dir))), []
+    with_yield = complete(reported, ["yield_tons"])
+    for column in FARM_CATEGORIES:
+        for (category,), rows in grouped(reported, [column]).items():
+            totals = {name: math.fsum(row[name] or 0 for row in rows) for name in FARM_MEASURES}
+            flags = [row[column] == category for row in with_yield]
+            try:
+                r = statistics.correlation(flags, column_of(with_yield, "yield_tons"))
+            except statistics.StatisticsError:
+                r = None
+            named = {"column_name": column, "category": category, "records": len(rows)}
+            profile.append({**named, **totals, "yield_r": r})
+    return profile
+
+
 def merged_farms(data_dir):
     records = sorted(complete(stored(data_dir, "farm_records"), FARM_KEY), key=lambda r: r["seq"])
     table = {

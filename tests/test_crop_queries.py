@@ -88,6 +88,17 @@ def test_confusion_counts_tally_the_held_out_predictions(results, query, data):
     assert_same_rows(results(query, data), expected)
 
 
+@WITH_ROWS
+@pytest.mark.parametrize("query", [crops.crop_measure_importance])
+def test_importance_is_the_accuracy_lost_against_the_same_forest(results, query, data):
+    pairs, rows = held_out_pairs(results(crops.crop_forest_predictions, data)), results(query, data)
+    correct = sum(truth == guess for truth, guess in pairs)
+    assert column_of(rows, "measure") == SOIL_MEASURES
+    assert {key_of(row, ["test_rows", "correct"]) for row in rows} == {(len(pairs), correct)}
+    assert all(row["importance"] == (correct - row["shuffled_correct"]) / len(pairs) for row in rows)
+    assert max(column_of(rows, "importance")) > 0
+
+
 @WITH_ROWS
 @pytest.mark.parametrize("query", SURVIVORS)
 def test_whole_flow_tests_a_fifth_of_the_survivors(results, folders, query, data):
@@ -146,6 +157,7 @@ def test_each_complete_soil_line_gets_a_crop_by_its_measures(results, folders, q
         crops.crop_forest_predictions,
         crops.crop_classification_report,
         crops.crop_confusion_counts,
+        crops.crop_measure_importance,
         crops.crop_saved_model_scoring,
         crops.crop_stream_scoring,
     ],

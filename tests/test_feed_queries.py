@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, column_of, stored
 from tilth.plans import feeds, soil
-from tilth.records import SENSOR_MEASURES, SOIL_MEASURES
+from tilth.records import CLIMATE, SENSOR_MEASURES, SOIL_MEASURES
 
 pytestmark = pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 
@@ -18,6 +18,8 @@ EXPECTED = {
     feeds.soil_incomplete_rows: brute_force.incomplete_soil,
     feeds.soil_stream_clean: brute_force.clean_soil_feed,
     feeds.soil_stream_outlier_flags: brute_force.outlier_flags,
+    feeds.soil_feed_drift: brute_force.soil_drift,
+    feeds.farm_report_from_feed: brute_force.category_profile,
     feeds.farm_ingest: brute_force.farm_table,
     feeds.farm_rejected_lines: brute_force.rejected_farms,
     feeds.farm_table_merge: brute_force.merged_farms,
@@ -52,6 +54,16 @@ def test_ingested_rows_match_and_have_distinct_uuids(results, folders, query, da
     assert_same_rows(rows, EXPECTED_BESIDE_IDS[query](folders[data]))
 
 
+@pytest.mark.parametrize("query", [feeds.climate_history_append])
+def test_the_climate_history_keeps_its_rows_and_gains_every_line(results, folders, query, data):
+    rows = results(query, data)
+    assert len({uuid.UUID(row["id"]) for row in rows if row["is_new"]}) == sum(column_of(rows, "is_new"))
+    old = [{**row, "is_new": False} for row in stored(folders[data], "climate_history")]
+    assert_same_rows([row for row in rows if not row["is_new"]], old)
+    new, lines = [row for row in rows if row["is_new"]], brute_force.climate_table(folders[data])
+    assert_same_rows(*([brute_force.pick(row, CLIMATE.names) for row in side] for side in (new, lines)))
+
+
 @pytest.mark.parametrize("query", [feeds.soil_running_quartiles])
 def test_running_quartiles_are_within_a_hundredth_in_rank(results, folders, query, data):
     lines = brute_force.valid_soil(folders[data])

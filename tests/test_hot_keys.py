@@ -11,9 +11,13 @@ from tests.support import assert_same_rows, frame, plan_of, rows_of
 from tilth.operators import lookups, numbering, sampling, sketches
 from tilth.operators.encoding import replace_with_codes
 from tilth.operators.lookups import Lookup
-from tilth.operators.numbering import number_large_groups, number_mixed_groups, number_rows
+from tilth.operators.numbering import (
+    number_large_groups,
+    number_mixed_groups,
+    number_rows,
+    running_totals,
+)
 from tilth.operators.sampling import sample_rows, train_test_split
-from tilth.operators.upserts import signed_changes
 from tilth.workspace import spread
 
 ROWS = 6000
@@ -84,13 +88,12 @@ def test_salt_also_parts_rows_that_are_copies(spark, skewed, monkeypatch):
     assert share_of_the_largest_task(joined) < 0.5
 
 
-def test_a_small_upsert_does_not_shuffle_the_stored_table(spark, skewed, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    incoming = frame(spark, [(ROWS, "F7"), (-1, "F1"), (0, "new")], seq="bigint", farm="string")
-    changes = signed_changes(skewed, incoming, ["farm"], ["seq"])
-    assert "BroadcastHashJoin" in plan_of(changes)
-    overwritten = skewed.where("farm = 'F7'").agg(F.max("seq")).first()[0]
-    assert sorted(changes.collect()) == [("F7", overwritten, -1), ("F7", ROWS, 1), ("new", 0, 1)]
+def test_running_totals_of_a_hot_group_cross_many_ranges(skewed):
+    rows = skewed.dropna().withColumn("amount", F.col("seq") % 3)
+    found = running_totals(rows, ["farm"], ["seq"], ["amount"]).toPandas().sort_values("seq")
+    amounts = found.groupby("farm").amount
+    assert found.amount_so_far.equals(amounts.cumsum())
+    assert found.amount_total.equals(amounts.transform("sum"))
 
 
 def test_the_split_does_not_depend_on_how_rows_are_stored(skewed):

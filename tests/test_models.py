@@ -1,17 +1,25 @@
 """What training may and may not depend on, and what a saved model keeps."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
 from tilth.jobs.soil_preparation import prepare_samples
-from tilth.ml import trees
 from tilth.ml.crops import CropModel, fit_crop_model
+from tilth.ml.importance import measure_importance, shuffled_variants
 from tilth.ml.store import newest_version, publish_model
 from tilth.ml.trees import Boosting, Forest
-from tilth.ml.yields import LeastSquares, YieldData, predict_yields, prepare_yield_data
-from tilth.operators.sampling import deal
-from tilth.records import SOIL, YIELD
+from tilth.ml.yields import (
+    BOOSTED_MODELS,
+    LeastSquares,
+    YieldData,
+    fit_linear_yield,
+    predict_yields,
+    prepare_yield_data,
+)
+from tilth.operators import lookups
+from tilth.records import SOIL, SOIL_MEASURES, YIELD
 from tilth.sources.datasets import load
 
 SMALL_MODELS = {
@@ -34,21 +42,55 @@ def test_neither_test_yields_nor_the_layout_of_rows_affect_a_model(spark, folder
     assert_same_rows(rows_of(after), rows_of(before), absolute=1e-9)
 
 
-@pytest.mark.parametrize("rows", [0, 1, 20_000, 57_344, 10**12])
-def test_groves_add_up_to_the_whole_forest(rows):
-    sizes = Forest().grove_sizes(rows)
-    assert sum(sizes) == 100 and max(sizes) - min(sizes) <= 1
+def test_a_large_training_set_grows_one_forest_on_all_its_rows(spark, folders):
+    data = prepare_yield_data(load(spark, folders["largest"], "farm_records"))
+    regressor = data.fit({"forest": Forest(depth=1)})["forest"]
+    survivors = prepare_samples(load(spark, folders["largest"], "soil_samples")).survivors
+    classifier = fit_crop_model(survivors, Forest(depth=1))
+    assert regressor.ensemble.getFeatureSubsetStrategy() == "all"
+    for forest, rows in [(regressor.ensemble, data.train), (classifier.forest, survivors)]:
+        assert (forest.getNumTrees, forest.getSeed()) == (100, 42) and rows.count() > 30_000
+        drawn = [tree._java_obj.rootNode().impurityStats().count() for tree in forest.trees]
+        assert drawn == pytest.approx([rows.count()] * 100, rel=0.03)
 
 
-def test_every_row_is_dealt_to_exactly_one_grove(samples):
-    hands = [hand.collect() for hand in deal(samples, ["seq"], 3)]
-    assert all(hands) and sorted(sum(hands, [])) == sorted(samples.collect())
+def test_each_booster_clearly_beats_its_own_first_tree(spark, folders):
+    data = prepare_yield_data(load(spark, folders["larger"], "farm_records"))
+    for model in data.fit(BOOSTED_MODELS).values():
+        errors = model.errors_by_round(data.test, YIELD)
+        assert errors[-1] < 0.6 * errors[0]
+        direct = model.predict(data.test, "guess").selectExpr(f"avg(pow(guess - {YIELD}, 2))")
+        assert errors[-1] == pytest.approx(direct.first()[0])
 
 
-def test_a_forest_of_groves_predicts_alike_after_reloading(spark, samples, tmp_path, monkeypatch):
-    monkeypatch.setattr(trees, "ROWS_PER_LEAF", 8)
+def test_least_squares_is_the_same_when_its_matrix_stays_distributed(spark, folders, monkeypatch):
+    records = load(spark, folders["sample"], "farm_records").withColumns(
+        {name: F.lit("one") for name in ("crop_type", "irrigation_type", "soil_type")}
+    )
+    records = records.where("season IN ('Rabi', 'Zaid')")
+    fetched = fit_linear_yield(records, use_farm_code=False).weights
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 1000)
+    np.testing.assert_allclose(fit_linear_yield(records, use_farm_code=False).weights, fetched)
+
+
+def test_a_shuffle_permutes_one_measure_and_leaves_the_others(samples):
+    variants = shuffled_variants(samples).toPandas().set_index("seq").sort_index()
+    original = variants[variants.shuffled == ""][SOIL.names]
+    for measure in SOIL_MEASURES:
+        variant = variants[variants.shuffled == measure][SOIL.names]
+        assert sorted(variant[measure]) == sorted(original[measure])
+        assert list(variant.columns[(variant != original).any()]) == [measure]
+
+
+def test_only_the_measure_that_tells_crops_apart_is_important(samples):
+    flat = samples.withColumns({name: F.lit(1) for name in SOIL_MEASURES if name != "ph"})
+    flat = flat.withColumns({"ph": F.expr("double(seq % 5)"), "label": F.expr("string(seq % 5)")})
+    found = measure_importance(fit_crop_model(flat, Forest(trees=10)), flat).collect()
+    assert [(row.measure, row.importance > 0.5) for row in found if row.importance] == [("ph", True)]
+
+
+def test_a_forest_predicts_alike_after_reloading(spark, samples, tmp_path):
     model = fit_crop_model(samples, Forest(trees=10, depth=4))
-    assert len(model.forest.ensembles) > 1
     publish_model(spark, fit_crop_model(samples.limit(0)), str(tmp_path))
     publish_model(spark, model, str(tmp_path))
 

@@ -1,6 +1,5 @@
 """Tables, reports, files and connectors. Addresses and file contents are made up."""
 
-from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,10 +10,12 @@ import pytest
 from tests.made_up import ODD_NAMES
 from tests.support import frame, plan_of
 from tilth import workspace
+from tilth.jobs.soil_preparation import prepare_soil_files
+from tilth.records import FARM
 from tilth.sources import tables
 from tilth.sources.delimited import read_delimited, read_export, read_lines, write_export
-from tilth.sources.folders import PartFolder
-from tilth.sources.reports import current_edition, publish_report
+from tilth.sources.folders import Folder, PartFolder
+from tilth.sources.reports import current_edition, publish_report, replace_exports
 from tilth.sources.schemas import FARM_TABLE, TableSpec
 from tilth.sources.tables import Snapshot, ensure_table, open_table
 from tilth.sources.topics import from_kafka_records, open_topic
@@ -65,14 +66,10 @@ def test_the_greatest_version_wins_across_merges(spark, tmp_path, monkeypatch, s
         [("c", 1, 3.0), ("a", 1, 9.0)],
         [("c", 2, 4.0)],
     ]
-    replayed = Counter()
     for at, batch in enumerate(batches):
         table.write(rows(spark, *batch), f"batch-{at}")
         latest = {row[0]: row for row in sorted(sum(batches[: at + 1], []))}
         assert sorted(table.read().collect()) == list(latest.values())
-        for *row, sign in table.changes(f"batch-{at}").collect():
-            replayed[tuple(row)] += sign
-        assert replayed == Counter(latest.values())
 
     tags = {part.tag for part in table.folder.parts()}
     assert "batch-1" not in tags
@@ -123,6 +120,51 @@ def test_a_report_is_replaced_as_a_whole_or_not_at_all(spark, tmp_path):
     assert spark.read.parquet(f"{second}/figures").collect() == [("a", 2, None)]
 
 
+def test_a_rerun_replaces_both_exports_and_deletes_nothing(spark, tmp_path):
+    output = str(tmp_path / "output")
+    for crop in ("tea", "oat"):
+        (tmp_path / f"{crop}.csv").write_text(f"header\n1;2;3;20,5;60;7;90;{crop}\n")
+        prepare_soil_files(spark, str(tmp_path / f"{crop}.csv"), output)
+    with pytest.raises(OSError, match="no room"):
+        replace_exports(spark, output, {"cleaned": fail})
+    for export in ("cleaned", "outlier_free"):
+        for path, crop in [(export, "oat"), (f"superseded/*/{export}", "tea")]:
+            found = spark.read.csv(f"{output}/{path}", sep=";", header=True)
+            assert found.select("label").collect() == [(crop,)]
+
+
+def test_a_writer_lists_its_folder_only_once(spark, tmp_path):
+    class Unlisted:
+        def __getattr__(self, name):
+            assert name not in ("globStatus", "listStatus")
+            return getattr(files, name)
+
+    table = ensure_table(spark, str(tmp_path), KEYED)
+    files, table.folder._files = table.folder._files, Unlisted()
+    for version in (1, 2, 2):
+        table.write(rows(spark, ("a", version, None)), f"batch-{version}")
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+
+
+def test_a_plain_table_keeps_its_columns_and_finishes_a_broken_write(spark, tmp_path, monkeypatch):
+    def move_and_fail(folder, target):
+        move(folder, target)
+        if target.endswith(".parquet"):
+            raise OSError("no room")
+
+    path, move = str(tmp_path / "table"), Folder.move_to
+    rows(spark, ("old", 1, 1.0)).drop("version").write.parquet(path)
+    batch = rows(spark, ("a", 1, 2.0), ("b", 1, 3.0)).repartitionByRange(2, "name")
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="no room"):
+        broken.setattr(Folder, "move_to", move_and_fail)
+        ensure_table(spark, path, PLAIN).write(batch, "batch-1")
+    for _ in range(2):
+        ensure_table(spark, path, PLAIN).write(batch, "batch-1")
+    assert sorted(spark.read.parquet(path).collect()) == [("a", 2.0), ("b", 3.0), ("old", 1.0)]
+    with pytest.raises(ValueError, match="overwrite"):
+        ensure_table(spark, path, KEYED)
+
+
 def test_an_export_keeps_every_character_and_bit(spark, tmp_path):
     labels = [*ODD_NAMES[1:], ' a;"b" ', "line\nbreak", "return\r", "\\", "#note", "\t", "null"]
     values = [(label, -(2**31) + at, 0.1 * at - 1e-300) for at, label in enumerate(labels)]
@@ -184,6 +226,17 @@ def test_cassandra_gets_the_key_and_one_stamped_row_per_key(spark):
     assert prepared.select("yield_tons", options["writetime"]).collect() == [(2.0, stamp)]
 
 
+def test_cassandra_gets_neither_an_unset_mark_nor_columns_that_its_table_lacks(spark):
+    line = frame(spark, [{"farm_id": "F1"}], **FARM_TABLE.fields).drop("seq")
+    table = open_table(spark, "cassandra://store.fields.farms", FARM_TABLE)
+    assert table.prepare(line)[0].columns == [*line.columns, "write_time"]
+
+    table.spark = SimpleNamespace(sql=lambda _: None, table=lambda _: line.select(FARM.names))
+    table.create()
+    assert table.prepare(line)[0].columns == [*FARM.names, "write_time"]
+    assert table.read().dtypes == list(FARM_TABLE.fields.items())
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
     assert all(shared in path for path in workspace.materialize(spark.range(3)).inputFiles())

@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
+from tilth.jobs.farm_report import write_farm_report
 from tilth.ml import baselines
 from tilth.ml.metrics import (
     class_counts,
@@ -21,9 +23,10 @@ from tilth.operators.aggregates import as_tallies, highest_and_lowest, means_by
 from tilth.operators.cleaning import drop_incomplete
 from tilth.operators.correlation import correlations
 from tilth.operators.density import density_curves
-from tilth.operators.encoding import Encoding
+from tilth.operators.encoding import Encoding, fit_encoding
 from tilth.operators.histograms import Bins, automatic_bins, histograms
 from tilth.operators.offsets import offset_gaps
+from tilth.plans.crops import crop_baseline_report
 from tilth.sources.datasets import load
 
 _RANDOM = np.random.default_rng(2)
@@ -80,7 +83,7 @@ def test_a_spread_beyond_doubles_is_reported(spark):
         automatic_bins(rows, ["y"])
     with pytest.raises(OverflowError, match="variance of .'y'"):
         fit_scaler(rows, Encoding(["y"]))
-    with pytest.raises(SparkRuntimeException, match="variance of y"):
+    with pytest.raises(SparkRuntimeException, match="range of y"):
         density_curves(rows, ["y"])
 
 
@@ -98,6 +101,28 @@ def test_correlations_keep_their_precision_far_from_zero(spark):
     np.testing.assert_allclose(matrix, table.corr(), atol=1e-10)
 
 
+@pytest.mark.parametrize("wild", [1e200, 1.7e308, 1e-200])
+def test_correlations_survive_values_whose_squares_are_no_doubles(spark, wild):
+    unit = min(wild, 1.0)
+    values = [(3 * unit, -3 * unit, 1.0), (2 * unit, -2 * unit, 0.0), (wild, -wild, None)]
+    rows = frame(spark, values, a="double", b="double", c="double").repartition(2)
+    found = {row[:2]: row.r for row in correlations(rows, Encoding(rows.columns)).collect()}
+    assert found["a", "b"] == pytest.approx(-1)
+    assert wild > 1e300 or found["a", "c"] == pytest.approx(1)
+
+
+def test_one_wild_value_does_not_stop_the_report(spark, folders, tmp_path):
+    records = load(spark, folders["constant"], "farm_records")
+    wild = records.limit(1).withColumns({"seq": F.lit(-1), "yield_tons": F.lit(1e200)})
+    records.union(wild).write.parquet(f"{tmp_path}/records")
+    edition = write_farm_report(spark, f"{tmp_path}/records", f"{tmp_path}/report")
+    curve = spark.read.parquet(f"{edition}/histogram_curves").orderBy("point").collect()
+    values = [0] * records.count() + [1]
+    bandwidth = np.std(values, ddof=1) * len(values) ** -0.2
+    exact = brute_force.kernel_density(values, np.linspace(0, 1, 200), bandwidth)
+    assert [point.density * 1e200 for point in curve] == pytest.approx(exact, rel=1e-9)
+
+
 def test_equal_means_go_to_the_first_name_in_both_directions(spark):
     # Both means are 0.2, although their sums round differently.
     amounts = {"Clay": [0.2], "Loamy": [0.1, 0.2, 0.3], "Peaty": [0.3, 0.2, 0.1], "Ash": [None]}
@@ -124,13 +149,15 @@ def test_scaling_divides_by_the_population_deviation_and_only_centres_a_constant
 
 def test_many_categories_give_an_indicator_each_but_the_first(spark):
     crops = [f"crop {at:03}" for at in range(70)]
-    rows, encoding = frame(spark, crops, crop="string"), Encoding([], {"crop": crops})
+    encoding = fit_encoding(frame(spark, crops, crop="string"), [], ["crop"])
+    rows = encoding.coded(frame(spark, crops, crop="string"))
     both = rows.select(encoding.flags("crop"), fit_scaler(rows, encoding).array())
     flags, scaled = zip(*both.collect())
     expected = np.eye(70)[:, 1:]
     np.testing.assert_array_equal(flags, expected)
     np.testing.assert_allclose(scaled, (expected - expected.mean(axis=0)) / expected.std(axis=0))
-    assert both.schema["crop_flags"].metadata["indicators"] == [f"crop_{c}" for c in crops[1:]]
+    names = [name for _, name in sorted(encoding.features(spark).collect())]
+    assert names == [f"crop_{crop}" for crop in crops[1:]]
 
 
 def test_a_constant_target_scores_one_or_zero_and_the_first_model_wins_a_tie(spark):
@@ -151,3 +178,7 @@ def test_nearest_means_are_the_same_when_labels_take_several_scans(spark, folder
     at_once = rows_of(baselines.nearest_mean_crops(samples))
     monkeypatch.setattr(baselines, "MEANS_PER_SCAN", 5)
     assert_same_rows(rows_of(baselines.nearest_mean_crops(samples)), at_once)
+
+
+def test_the_nearest_mean_needs_no_python(spark, folders):
+    assert "Python" not in plan_of(crop_baseline_report(spark, folders["sample"]))

@@ -10,12 +10,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, column_of, deliver, message, rows_of, stored
-from tilth.records import FARM
+from tests.support import add_file, assert_same_rows, column_of, deliver, message, rows_of, stored
+from tilth.jobs.crop_recommender import train_crop_model
+from tilth.jobs.soil_preparation import prepare_samples
+from tilth.jobs.yield_study import train_yield_model
+from tilth.records import FARM, SENSOR_FIELDS
 from tilth.sources import schemas
+from tilth.sources.datasets import TABLE_FIELDS, load, locate
 from tilth.sources.tables import Snapshot, ensure_table, open_table
-from tilth.sources.topics import FolderTopic
-from tilth.streaming import climate, farm, feeds, live_views, sensors, soil
+from tilth.sources.topics import FolderTopic, stream_parquet
+from tilth.streaming import climate, farm, feeds, live_views, routing, scoring, sensors, soil
 from tilth.streaming.runner import Output, start
 from tilth.workspace import in_parallel
 
@@ -28,10 +32,11 @@ class Case:
     log: str
     expected: object
     spec: schemas.TableSpec | None = None
+    read: object = None
 
     def output(self, spark, path) -> list[dict]:
         table = open_table(spark, path, self.spec) if self.spec else Snapshot(spark, path)
-        return rows_of(table.read())
+        return rows_of(self.read(spark, path) if self.read else table.read())
 
 
 def with_quarantine(job):
@@ -53,6 +58,10 @@ CASES = {
     "climate table": Case(
         climate.ingest_climate, "climate", brute_force.climate_table, schemas.CLIMATE_TABLE
     ),
+    "climate summary": Case(climate.summarize_climate, "climate", brute_force.climate_summary),
+    "soil quarantine": Case(
+        soil.quarantine_soil, "soil", brute_force.incomplete_soil, schemas.INCOMPLETE_SOIL_LINES
+    ),
     "sensor table": Case(
         with_quarantine(sensors.ingest_sensors),
         "sensor",
@@ -109,6 +118,85 @@ def test_a_line_keeps_its_id_however_it_is_batched(spark, interrupted, folders,
     assert_same_rows(CASES["soil table"].output(spark, table), interrupted["soil table"])
 
 
+@pytest.fixture(scope="module")
+def prepared_cases(spark, folders, tmp_path_factory) -> dict[str, Case]:
+    """Jobs that need fences, a model or a preloaded table first."""
+    records, samples = (locate(folders["odd"], name) for name in ("farm_records", "soil_samples"))
+    models = tmp_path_factory.mktemp("models")
+    fences = prepare_samples(load(spark, folders["odd"], "soil_samples")).fences
+    linear = train_yield_model(spark, records, f"{models}/yield")
+    forest = train_crop_model(spark, samples, f"{models}/crop", depth=3)
+
+    def using(job, argument):
+        return lambda spark, source, table, state: job(spark, source, argument, table, state)
+
+    def merge(spark, source, table, state):
+        farm.preload_farm_table(spark, records, table, f"{table}-keyless")
+        return with_quarantine(farm.ingest_farm)(spark, source, table, state)
+
+    def route(spark, source, output, state):
+        return routing.route_shared_topic(spark, {"shared": source}, output, state)
+
+    return {
+        "flags": Case(using(soil.flag_soil_outliers, fences), "soil", None, soil.OUTLIER_FLAGS),
+        "yields": Case(using(scoring.score_farm_feed, linear), "farm", None, scoring.YIELD_PREDICTIONS),
+        "crops": Case(using(scoring.score_soil_feed, forest), "soil", None, scoring.CROP_PREDICTIONS),
+        "merge": Case(merge, "farm", None, read=farm.merge_outcomes),
+        "routes": Case(route, "soil", None, read=routing.route_counts),
+    }
+
+
+@pytest.mark.parametrize("name", ["flags", "yields", "crops", "merge", "routes"])
+def test_an_interrupted_run_equals_an_undisturbed_one(spark, folders, prepared_cases, tmp_path, name):
+    case, whole = prepared_cases[name], str(tmp_path / "whole")
+    job = case.job(spark, locate(folders["odd"], f"{case.log}_messages"), whole, f"{whole}-state")
+    found = run_in_three_instalments(spark, case, folders["odd"], tmp_path)
+    job.wait()
+    assert found
+    assert_same_rows(found, case.output(spark, whole))
+
+
+def test_running_quartiles_survive_a_replay(spark, folders, tmp_path):
+    case = Case(partial(soil.summarize_soil, quartiles=True), "soil", None)
+    lines = brute_force.valid_soil(folders["odd"])
+    for row in run_in_three_instalments(spark, case, folders["odd"], tmp_path):
+        values = column_of(brute_force.complete(lines, [row["measure"]]), row["measure"])
+        assert row["value_count"] == len(values)
+        brute_force.assert_near_quantile(row["median"], values, 0.5, 0.01)
+
+
+def test_each_reading_is_published_once_across_a_replay(spark, folders, tmp_path):
+    readings, fields = stored(folders["odd"], "sensor_readings"), TABLE_FIELDS["sensor_readings"]
+    target, state = str(tmp_path / "sent"), str(tmp_path / "state")
+    source = add_file(tmp_path / "readings", fields, readings[:50])
+    sensors.publish_readings(spark, source, target, state).wait()
+    add_file(source, fields, readings[50:])
+    sensors.publish_readings(spark, source, target, crash_before_commit(state)).wait()
+    sensors.publish_readings(spark, source, f"{target}-whole", f"{state}-whole").wait()
+    sent, whole = (sorted(spark.read.text(p).select("value").collect()) for p in (target, f"{target}-whole"))
+    assert sent == whole and len(sent) == len(readings)
+
+
+def test_a_vanished_file_of_readings_stops_the_stream(spark, tmp_path):
+    def count_after_loss(batch, tag):
+        (tmp_path / "readings" / "0.parquet").unlink()
+        batch.count()
+
+    source = add_file(tmp_path / "readings", SENSOR_FIELDS, [{"temperature": 1.0}])
+    output = Output("lossy", stream_parquet(spark, source, SENSOR_FIELDS), [count_after_loss])
+    with pytest.raises(StreamingQueryException, match="FILE_NOT_EXIST"):
+        start([output], str(tmp_path / "state")).wait()
+
+
+def test_the_console_says_when_it_leaves_rows_out(spark, tmp_path, capfd):
+    source = deliver(tmp_path / "log", [message(1, "1990\n1991\n1992")])
+    for shown in (2, 3):
+        table, state = f"{tmp_path}/table-{shown}", f"{tmp_path}/state-{shown}"
+        climate.ingest_climate(spark, source, table, state, shown_rows=shown).wait()
+        printed = "".join(capfd.readouterr())
+        assert (" 1992 " in printed, "only the first" in printed) == (shown == 3, shown == 2)
+
+
 def farm_line(farm_id, irrigation, crop_yield) -> str:
     return f"{farm_id},Rice,1,{irrigation},2,3,{crop_yield},Clay,Rabi,4"
 
@@ -126,6 +214,23 @@ def test_a_corrected_line_leaves_no_trace_in_the_totals(spark, tmp_path):
     assert totals_after(message(2, corrections)) == {"Drip": (1, 0.1), "Flood": (2, 7)}
 
 
+def test_a_small_batch_touches_only_its_own_part_of_the_state(spark, tmp_path):
+    def state_work(offset: int, lines: list[str]) -> dict:
+        source = deliver(tmp_path / "log", [message(offset, "\n".join(lines))])
+        job = live_views.track_irrigation_totals(spark, source, output, str(tmp_path / "state"))
+        job.wait()
+        return job.queries[0].lastProgress.stateOperators[0]
+
+    output = str(tmp_path / "totals")
+    first = state_work(1, [farm_line(f"F{at}", "Drip", 1) for at in range(10_000, 30_000)])
+    second = state_work(2, [farm_line("F12345", "Flood", amount) for amount in range(5000)])
+    assert (first.numRowsUpdated, second.numRowsUpdated) == (200, 1)
+    assert second.customMetrics["rocksdbGetCount"] == 1
+    assert second.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    totals = Snapshot(spark, output).read().select("irrigation_type", "records", "yield_tons")
+    assert sorted(totals.collect()) == [("Drip", 19_999, 19_999), ("Flood", 1, 4999)]
+
+
 @pytest.mark.parametrize("step", ["post", "balances"])
 def test_totals_recover_from_a_failure_between_their_writes(spark, tmp_path, monkeypatch, step):
     def catch_up(offset: int, line: str) -> None:

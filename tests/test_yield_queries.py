@@ -42,6 +42,21 @@ def smallest_weights(features, targets):
     return np.linalg.lstsq(features, targets - np.mean(targets), rcond=1e-9)[0]
 
 
+@pytest.mark.parametrize("data", ["sample"])
+@pytest.mark.parametrize("query", [yields.yield_boosting_curves])
+def test_boosting_curves_fall_from_the_error_of_the_mean(results, folders, query, data):
+    scored = Scored(results(yields.yield_linear_predictions, data), folders[data])
+    curves = brute_force.grouped(results(query, data), ["model"])
+    assert [len(curves[name,]) for name in BOOSTED_MODELS] == [101, 101, 1001]
+    for curve in curves.values():
+        assert column_of(curve, "round_no") == list(range(len(curve)))
+        assert curve[0]["train_rows"] == scored.train.sum()
+        assert curve[0]["train_mse"] == pytest.approx(scored[YIELD][scored.train].var())
+        assert curve[0]["test_mse"] == pytest.approx(scored.held_out_error(scored.training_mean))
+        assert curve[-1]["test_mse"] <= curve[0]["test_mse"] / 2
+        assert curve[-1]["train_mse"] <= curve[1]["train_mse"] / 2
+
+
 @WITH_ROWS
 @pytest.mark.parametrize("query", [yields.farm_scaled_features])
 def test_features_are_standardised_by_the_training_rows(results, folders, query, data):
@@ -139,6 +154,7 @@ def test_feed_is_scored_by_the_fit_of_the_stored_records(results, folders, query
         *PREDICTION_COLUMNS,
         yields.farm_scaled_features,
         yields.yield_linear_coefficients,
+        yields.yield_boosting_curves,
         yields.yield_study,
         yields.yield_stream_scoring,
     ],

@@ -33,6 +33,8 @@ OPTION_HELP = {
     "files": "delimited files with a header; soil jobs also take a .parquet archive of lines",
     "separator": "the character between fields (default: %(default)s)",
     "numeric": "columns to read as numbers, such as: ph rainfall",
+    "shown_rows": "how many rows of each batch to print (default: %(default)s)",
+    "quarantine_shifted": "set aside rows whose fields a decimal comma has shifted",
     "skip": "sections to leave out",
     "samples": "Parquet files of typed soil samples",
     "records": "Parquet files of typed farm records",
@@ -77,6 +79,11 @@ def show_reconciliation(
     feeds.reconcile_feeds(spark, soil, farm, climate, output).show()
 
 
+def show_soil_drift(spark: SparkSession, samples: str, table: str) -> None:
+    """Compare the stored soil samples with the feed that count-soil-values has counted."""
+    soil.soil_drift(spark, samples, table).show()
+
+
 @batch_job()
 def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> str | None:
     """Run a ready-made query, and store its result as Parquet or show its first rows."""
@@ -103,11 +110,14 @@ COMMANDS: dict[str, Callable[..., RunningJob | str | None]] = {
     "clean-soil-feed": soil.clean_soil,
     "flag-soil-feed": flag_soil_feed,
     "summarize-soil": soil.summarize_soil,
+    "count-soil-values": soil.count_soil_values,
+    "show-soil-drift": show_soil_drift,
     "summarize-climate": climate.summarize_climate,
     "summarize-sensor-hours": sensors.summarize_sensor_hours,
     "track-irrigation-totals": live_views.track_irrigation_totals,
     "track-fertilizer-ranking": live_views.track_fertilizer_ranking,
     "farm-report": farm_report.write_farm_report,
+    "encode-farms": farm_report.write_encoded_farms,
     "study-yield": yield_study.study_yield,
     "train-yield-model": yield_study.train_yield_model,
     "score-farm-feed": scoring.score_farm_feed,

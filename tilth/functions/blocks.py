@@ -1,7 +1,7 @@
 """The NumPy arithmetic that tasks apply to Arrow batches."""
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,43 +13,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MOMENT_COLUMNS = ["records", "x_mean", "y_mean", "x_squares", "y_squares", "products"]
 
 
-def _as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
-    """One row per column of doubles, with NaN in place of null."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in columns])
-
-
-def _complete_blocks(
-    batch: pa.RecordBatch, indicator_counts: Sequence[int]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each set of records with the same gaps: the places of their features, and their values.
-
-    The batch ends in one column of category codes per count, which is expanded into indicators.
-    """
-    cells = _as_matrix(batch.columns)
+def _complete_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each set of records with the same gaps: the places of their columns, and their values."""
+    cells = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
     present = np.isfinite(cells)
-    measures = len(cells) - len(indicator_counts)
-    widths = [1] * measures + list(indicator_counts)
     order = np.lexsort(present)
     changes = np.flatnonzero(np.diff(present[:, order]).any(axis=0)) + 1
     for records in np.split(order, changes):
-        block = cells[:, records]
-        indicators = [
-            codes == np.arange(1, count + 1)[:, None]
-            for codes, count in zip(block[measures:], indicator_counts)
-        ]
-        places = np.flatnonzero(present[:, records[0]].repeat(widths))
-        yield places, np.concatenate([block[:measures], *indicators])[places]
+        places = np.flatnonzero(present[:, records[0]])
+        yield places, cells[places[:, None], records]
 
 
-def partial_moments(
-    batches: Iterable[pa.RecordBatch], width: int, indicator_counts: Sequence[int]
-) -> Iterator[pa.RecordBatch]:
-    """Reduce a task's records to one row of centred moments per ``pair`` of features."""
-    # Entry [i, j] describes feature i over the records that it shares with feature j.
+def partial_moments(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Reduce a task's records to one row of centred moments per ``pair`` of columns."""
+    # Entry [i, j] describes column i over the records that it shares with column j.
     count, mean, squares, products = np.zeros((4, width, width))
     for batch in batches:
-        for places, block in _complete_blocks(batch, indicator_counts):
-            # Moving by the block's first record leaves a constant feature exactly zero.
+        for places, block in _complete_blocks(batch):
+            # Moving by the block's first record leaves a constant column exactly zero.
             moved = block - block[:, :1]
             centre = moved.mean(axis=1, keepdims=True)
             moved -= centre
@@ -66,13 +47,3 @@ def partial_moments(
     matrices = [count, mean, mean.T, squares, squares.T, products]
     figures = [matrix.ravel()[filled] for matrix in matrices]
     yield pa.record_batch([filled, *figures], ["pair", *MOMENT_COLUMNS])
-
-
-def nearest_centres(
-    columns: Sequence[pa.Array], centres: np.ndarray, scales: np.ndarray, labels: Sequence[str]
-) -> pa.StructArray:
-    """Per record, the squared ``distance`` to the first nearest centre and that one's ``label``."""
-    points = _as_matrix(columns).T
-    distances = np.array([(((points - centre) / scales) ** 2).sum(axis=1) for centre in centres])
-    nearest = [distances.min(axis=0), pa.array(labels).take(distances.argmin(axis=0))]
-    return pa.StructArray.from_arrays(nearest, ["distance", "label"])

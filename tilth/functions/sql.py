@@ -39,9 +39,9 @@ def text_array(texts: Iterable[str]) -> str:
 
 
 def double_array(numbers: Iterable[float]) -> str:
-    """A constant array of doubles, which may be empty."""
-    texts = ", ".join(f"'{float(number)!r}'" for number in numbers)
-    return f"CAST(array({texts}) AS array<double>)"
+    """A constant array of doubles, which may be empty. It is a single token to the SQL parser."""
+    texts = " ".join(repr(float(number)) for number in numbers)
+    return f"CAST(array_remove(split('{texts}', ' '), '') AS array<double>)"
 
 
 def choice(column: str, results: Mapping[str, object]) -> str:

@@ -101,7 +101,7 @@ def build_crop_recommender(
         "summary": as_table(prepared.summary),
         "label_counts": as_table(prepared.label_counts),
         "histograms": as_table(prepared.histograms),
-        "training_sets": partial(_write_sets, trial.rows, trial.model.forest.scaler, []),
+        "training_sets": partial(_write_sets, trial.rows, trial.model.scaler, []),
         "cleaned_info": as_table(prepared.cleaned_info),
         **prepared.exports(),
     }

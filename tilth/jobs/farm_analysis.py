@@ -14,11 +14,11 @@ from tilth.operators.extremes import extreme_records
 from tilth.operators.histograms import automatic_bins, equal_bins, histograms, pair_histograms
 from tilth.operators.numbering import number_large_groups, number_rows
 from tilth.operators.sampling import sample_rows
-from tilth.records import FARM, FARM_CATEGORIES, FARM_MEASURES, YIELD_AND_INPUTS
+from tilth.records import FARM, FARM_CATEGORIES, FARM_MEASURES, YIELD, YIELD_AND_INPUTS
 from tilth.sources.datasets import read_as
 from tilth.sources.schemas import FARM_TABLE
 from tilth.sources.tables import is_ingested_table, open_table
-from tilth.workspace import in_parallel, materialize, pin
+from tilth.workspace import in_parallel, materialize, pin, stored
 
 HISTOGRAM_BINS = 10
 PREVIEW_ROWS = 10
@@ -41,7 +41,8 @@ def read_farm_records(spark: SparkSession, table: str) -> DataFrame:
     """Records with a ``seq``: from plain Parquet, or from ingestion's table in order of writing."""
     if not is_ingested_table(spark, table):
         return read_as(spark, table, "farm_records")
-    numbered = number_rows(open_table(spark, table, FARM_TABLE).read(), FARM_TABLE.version)
+    rows = open_table(spark, table, FARM_TABLE).read()
+    numbered = number_rows(rows, [*FARM_TABLE.version, *FARM_TABLE.key])
     return materialize(numbered.selectExpr("row_no AS seq", *FARM.names))
 
 
@@ -57,7 +58,7 @@ class FarmAnalysis:
 
     @cached_property
     def _summary(self) -> DataFrame:
-        return profile.summarize(self.records, FARM_MEASURES)
+        return profile.summarize(self.records, FARM_MEASURES, statistics=profile.WIDE_MOMENTS)
 
     @cached_property
     def _ranges(self) -> profile.Ranges:
@@ -93,6 +94,20 @@ class FarmAnalysis:
         """How the records divide among crops, irrigation types, soils and seasons."""
         return aggregates.category_shares(self._tallies, FARM_CATEGORIES)
 
+    def category_profile(self) -> DataFrame:
+        """Each category's records and totals, and as ``yield_r`` its correlation with yield."""
+        overall = self._summary.where(F.col("measure") == YIELD).first()
+        spread = overall.deviation if overall.min_value != overall.max_value else None
+        scored = self.records.withColumn("z", (F.col(YIELD) - F.lit(overall.mean)) / F.lit(spread))
+        measures = [*FARM_MEASURES, "z"]
+        tallies = aggregates.as_tallies(scored, measures)
+        totals = aggregates.tallies_per_category(tallies, FARM_CATEGORIES, measures)
+        count = f"{overall.value_count}D"
+        squares = f"({count} - 1) * z_count * (1 - try_divide(z_count, {count}))"
+        correlation = f"try_divide(z, sqrt({squares})) AS yield_r"
+        shown = ["column_name", "category", "records", *FARM_MEASURES]
+        return totals.fillna(0.0, FARM_MEASURES).selectExpr(*shown, correlation)
+
     def extremes(self) -> DataFrame:
         """The crop of the single highest and lowest record of each measure."""
         found = extreme_records(self.records, self._ranges, "seq", ["crop_type"])
@@ -175,15 +190,18 @@ class FarmAnalysis:
         complete = drop_incomplete(self.records.select("seq", *FARM_MEASURES))
         return sample_rows(complete, ["seq"], SCATTER_POINTS)
 
-    def encoded_table(self) -> DataFrame:
-        """The records as numbers. Each flags column names its indicators in its metadata."""
+    def encoded_table(self) -> tuple[DataFrame, DataFrame]:
+        """The records as numbers, and the ``place`` and ``name`` of each feature."""
         coded, encoding = encode_farms(finite_or_null(self.records, FARM_MEASURES), FARM_MEASURES)
         flags = [encoding.flags(column) for column in FARM_CATEGORIES]
-        return coded.select("seq", F.col("farm_id").alias("farm_code"), *FARM_MEASURES, *flags)
+        table = coded.select("seq", F.col("farm_id").alias("farm_code"), *FARM_MEASURES, *flags)
+        return table, encoding.features(self.records.sparkSession)
 
     def correlation_matrix(self) -> DataFrame:
         """The correlation of every two of the measures, the farm code and the indicators."""
-        return correlations(*encode_farms(self.records, FARM_MEASURES))
+        coded, encoding = encode_farms(self.records.drop("seq"), FARM_MEASURES)
+        with stored(coded) as rows:
+            return correlations(rows, encoding)
 
 
 def _ranking(means: DataFrame, item: str, mean: str) -> DataFrame:

@@ -6,10 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.jobs.farm_analysis import FarmAnalysis, read_farm_records
+from tilth.operators.validation import has_shifted_fields
 from tilth.records import YIELD_AND_INPUTS
-from tilth.sources.reports import as_table, publish_report
+from tilth.sources.reports import Writer, as_table, publish_report
 from tilth.workspace import batch_job, in_parallel
 
+Question = Callable[[FarmAnalysis], DataFrame]
+
 # Each section is stored under its method's name. Those with the most scans start first.
 SECTIONS = [
     FarmAnalysis.correlation_matrix,
@@ -27,6 +30,7 @@ SECTIONS = [
     FarmAnalysis.column_fill,
     FarmAnalysis.preview,
     FarmAnalysis.category_shares,
+    FarmAnalysis.category_profile,
     FarmAnalysis.area_by_crop,
     FarmAnalysis.irrigation_totals,
     FarmAnalysis.pesticide_use,
@@ -65,26 +69,50 @@ HEADLINES = {
 }
 
 
+def _questions(skip: Sequence[str]) -> list[Question]:
+    names = [question.__name__ for question in SECTIONS]
+    if unknown := set(skip) - set(names):
+        raise ValueError(f"{sorted(unknown)} are not among the sections {names}")
+    return [question for question in SECTIONS if question.__name__ not in skip]
+
+
+def _sections(records: DataFrame, questions: Sequence[Question]) -> dict[str, Writer]:
+    analysis = FarmAnalysis(records)
+    analysis.share_scans()
+
+    def answer(question: Question) -> DataFrame:
+        rows = question(analysis)
+        return rows.orderBy(*READING_ORDER[question]) if question in READING_ORDER else rows
+
+    return {question.__name__: as_table(answer, question) for question in questions}
+
+
 @batch_job()
 def write_farm_report(
-    spark: SparkSession, table: str, output: str, skip: Sequence[str] = ()
+    spark: SparkSession,
+    table: str,
+    output: str,
+    skip: Sequence[str] = (),
+    quarantine_shifted: bool = False,
 ) -> str:
     """Publish the whole analysis of a stored farm table, one Parquet table per section.
 
-    ``skip`` names sections to leave out, such as the correlation matrix of a table with thousands
-    of categories.
+    ``skip`` names sections to leave out. With ``quarantine_shifted``, rows whose fields a decimal
+    comma has shifted go to the section ``quarantine``, and the report covers all others.
     """
-    questions = {question.__name__: question for question in SECTIONS}
-    if unknown := set(skip) - questions.keys():
-        raise ValueError(f"{sorted(unknown)} are not among the sections {list(questions)}")
-    analysis = FarmAnalysis(read_farm_records(spark, table))
-    analysis.share_scans()
+    questions, records = _questions(skip), read_farm_records(spark, table)
+    set_aside = {}
+    if quarantine_shifted:
+        set_aside["quarantine"] = records.where(has_shifted_fields()).write.parquet
+        records = records.where(~has_shifted_fields())
+    return publish_report(spark, output, _sections(records, questions) | set_aside)
 
-    def answer(question: Callable[[FarmAnalysis], DataFrame]) -> DataFrame:
-        rows = question(analysis)
-        return rows.orderBy(*READING_ORDER[question]) if question in READING_ORDER else rows
 
-    sections = {name: as_table(answer, questions[name]) for name in questions if name not in skip}
+@batch_job()
+def write_encoded_farms(spark: SparkSession, table: str, output: str) -> str:
+    """Publish a stored farm table as numeric ``records``, beside the names of its ``features``."""
+    records, features = FarmAnalysis(read_farm_records(spark, table)).encoded_table()
+    sections = {"records": records.write.parquet, "features": features.write.parquet}
     return publish_report(spark, output, sections)
 
 

@@ -17,7 +17,7 @@ from tilth.operators.sketches import estimated_quantiles
 from tilth.records import SOIL, SOIL_MEASURES
 from tilth.sources.datasets import read_as
 from tilth.sources.delimited import read_lines, write_export
-from tilth.sources.reports import Writer, as_table, publish_report
+from tilth.sources.reports import Writer, as_table, publish_report, replace_exports
 from tilth.workspace import batch_job, materialize
 
 SOIL_HISTOGRAM_BINS = 30
@@ -103,16 +103,16 @@ def import_soil_files(spark: SparkSession, files: str, output: str) -> str:
 
 
 def clean_soil_files(spark: SparkSession, files: str, output: str) -> str:
-    """Export the distinct, complete samples of laboratory files as ``cleaned``."""
+    """Export the distinct, complete samples of laboratory files to ``<output>/cleaned``."""
     export = partial(write_export, cleaned_file_samples(spark, files))
-    return publish_report(spark, output, {"cleaned": export})
+    return replace_exports(spark, output, {"cleaned": export})
 
 
 @batch_job()
 def prepare_soil_files(spark: SparkSession, files: str, output: str) -> str:
     """Export laboratory files as ``cleaned`` and ``outlier_free``. A rerun replaces both."""
     prepared = prepare_soil(cleaned_file_samples(spark, files))
-    return publish_report(spark, output, prepared.exports())
+    return replace_exports(spark, output, prepared.exports())
 
 
 @batch_job()

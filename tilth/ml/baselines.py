@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tilth.functions.blocks import nearest_centres
+from tilth.functions.sql import double_array, double_literal, text_array
 from tilth.ml.crops import PREDICTED_LABEL
 from tilth.operators.aggregates import as_tallies, totals_by
 from tilth.operators.lookups import Lookup
@@ -46,7 +44,7 @@ def nearest_mean_crops(samples: DataFrame) -> DataFrame:
     Distances are Euclidean, with each measure in units of its population deviation.
     """
     deviations = samples.agg(*map(F.stddev_pop, SOIL_MEASURES)).first()
-    scales = np.array([deviation or 1.0 for deviation in deviations])
+    scales = [deviation or 1.0 for deviation in deviations]
     means = samples.groupBy("label").agg(F.array(*map(F.avg, SOIL_MEASURES)).alias("centre"))
 
     scored = samples.withColumn("_nearest", F.lit(None).cast(_NEAREST))
@@ -58,11 +56,11 @@ def nearest_mean_crops(samples: DataFrame) -> DataFrame:
     return scored.select(*samples.columns, F.col("_nearest.label").alias(PREDICTED_LABEL))
 
 
-def _nearest_of(means: Sequence[Row], scales: np.ndarray) -> Column:
-    centres, labels = np.array([mean.centre for mean in means]), [mean.label for mean in means]
-
-    @F.arrow_udf(_NEAREST)
-    def nearest(*measures: pa.Array) -> pa.Array:
-        return nearest_centres(measures, centres, scales, labels)
-
-    return nearest(*SOIL_MEASURES)
+def _nearest_of(means: Sequence[Row], scales: Sequence[float]) -> Column:
+    """The squared ``distance`` to the nearest of some means, and its ``label``."""
+    terms = []
+    for name, scale, centres in zip(SOIL_MEASURES, scales, zip(*(mean.centre for mean in means))):
+        terms.append(f"pow(({name} - {double_array(centres)}[_at]) / {double_literal(scale)}, 2)")
+    labels = text_array(mean.label for mean in means)
+    candidate = f"struct({' + '.join(terms)} AS distance, _label AS label)"
+    return F.expr(f"array_min(transform({labels}, (_label, _at) -> {candidate}))")

@@ -1,18 +1,22 @@
 """Recommending a crop from the soil and weather of a plot."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.sql import text_array
 from tilth.ml.scaling import Scaler, fit_scaler
-from tilth.ml.store import read_document, write_document
-from tilth.ml.trees import Forest, TrainingSet, TreeClassifier
-from tilth.operators.encoding import Encoding, category_code, replace_with_codes, sorted_categories
+from tilth.ml.trees import Forest, TrainingSet, TreeModel
+from tilth.operators.encoding import (
+    Encoding,
+    apply_codes,
+    code_lookup,
+    dense_codes,
+    replace_with_codes,
+)
+from tilth.operators.lookups import Lookup
 from tilth.records import SOIL, SOIL_MEASURES
 from tilth.workspace import in_parallel
 
@@ -21,37 +25,39 @@ SOIL_FEATURES = Encoding(SOIL_MEASURES)
 CROP_FOREST = Forest()
 
 
-@dataclass(frozen=True)
 class CropModel:
-    """A forest with its scaling and label names, so it needs no training data once it is saved."""
+    """A forest with its scaling and its table of ``labels``, so it needs no training data later.
 
-    forest: TreeClassifier
-    labels: Sequence[str]
+    Without training rows there is no forest.
+    """
+
+    def __init__(
+        self, scaler: Scaler, labels: DataFrame, forest: RandomForestClassificationModel | None
+    ):
+        self.scaler, self.labels, self.forest = scaler, labels, forest
+        names = labels.selectExpr("double(label_code) _class", "label _crop", "records _records")
+        self._names = Lookup(names, ["_class"], matches="_records")
 
     def predict(self, rows: DataFrame, output: str = PREDICTED_LABEL) -> DataFrame:
         """Add a crop to rows with seven finite measures. It is null if nothing was learnt."""
-        if not self.labels:
+        if self.forest is None:
             return rows.withColumn(output, F.lit(None).cast("string"))
-        name = F.expr(f"{text_array(self.labels)}[_class]").alias(output)
-        return self.forest.predict(rows, "_class").select(*rows.columns, name)
+        voted = TreeModel(self.scaler, self.forest).predict(rows, "_class")
+        return self._names.attach(voted, "left").select(*rows.columns, F.col("_crop").alias(output))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store ``figures`` as JSON, and each grove of the forest in MLlib's own format."""
-        groves, scaler = self.forest.ensembles, asdict(self.forest.scaler)
-        figures = {"labels": self.labels, "scaler": scaler, "groves": len(groves)}
-        writes = [partial(grove.save, f"{path}/grove-{at}") for at, grove in enumerate(groves)]
-        in_parallel(spark, [*writes, partial(write_document, spark, f"{path}/figures", figures)])
+        """Store the ``scaler``, the ``labels``, and the ``forest`` in MLlib's own format."""
+        parts = {"scaler": partial(self.scaler.save, spark), "labels": self.labels.write.parquet}
+        if self.forest is not None:
+            parts["forest"] = self.forest.save
+        in_parallel(spark, [partial(write, f"{path}/{name}") for name, write in parts.items()])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CropModel":
         """The model that ``save`` stored at a path."""
-        figures = read_document(spark, f"{path}/figures")
-        reads = [
-            partial(RandomForestClassificationModel.load, f"{path}/grove-{at}")
-            for at in range(figures["groves"])
-        ]
-        scaler = Scaler.from_document(figures["scaler"])
-        return cls(TreeClassifier(scaler, in_parallel(spark, reads)), figures["labels"])
+        scaler = Scaler.load(spark, f"{path}/scaler")
+        forest = RandomForestClassificationModel.load(f"{path}/forest") if scaler.rows else None
+        return cls(scaler, spark.read.parquet(f"{path}/labels"), forest)
 
 
 def coded_features(samples: DataFrame, scaler: Scaler, carry: Sequence[str] = ()) -> DataFrame:
@@ -61,14 +67,14 @@ def coded_features(samples: DataFrame, scaler: Scaler, carry: Sequence[str] = ()
 
 
 def fit_crop_model(samples: DataFrame, forest: Forest = CROP_FOREST) -> CropModel:
-    """Train the classifier on distinct, complete samples."""
+    """Train one forest on all of the distinct, complete samples."""
     steps = [
         partial(fit_scaler, samples, SOIL_FEATURES),
-        partial(sorted_categories, samples, ["label"]),
+        partial(dense_codes, samples, "label", "label_code"),
     ]
-    scaler, categories = in_parallel(samples.sparkSession, steps)
-    if not (labels := categories["label"]):
-        return CropModel(TreeClassifier(scaler, []), [])
-    code = F.expr(category_code("label", labels))
-    training = TrainingSet(samples, SOIL.names, scaler.rows, scaler, code)
-    return CropModel(forest.fit_classifier(training, len(labels)), labels)
+    scaler, labels = in_parallel(samples.sparkSession, steps)
+    if not scaler.rows:
+        return CropModel(scaler, labels, None)
+    coded = apply_codes(samples, code_lookup(labels, "label"))
+    fitted = forest.fit_classifier(TrainingSet(coded, SOIL.names, scaler, "label"), labels.count())
+    return CropModel(scaler, labels, fitted.ensemble)

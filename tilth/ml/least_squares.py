@@ -1,24 +1,35 @@
 """Ordinary least squares that stays exact when features depend on each other.
 
 Indicators often do: a crop that grows in one season only repeats that season's column. MLlib then
-falls back to an iterative solver whose weights are neither precise nor unique.
+falls back to a solver whose weights are neither precise nor unique. Conjugate gradients that start
+from zero never leave the span of the data, and so end at the smallest of the best weights.
 """
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.sql import double_array, double_literal
-from tilth.ml.scaling import Scaler
+from tilth.functions.sql import double_array, double_literal, quoted
+from tilth.ml.scaling import Scaler, fit_scaler
 from tilth.ml.store import read_document, write_document
-from tilth.operators.correlation import pair_moments
 from tilth.operators.encoding import Encoding
+from tilth.operators.lookups import Lookup
+from tilth.operators.moments import Moments
+from tilth.workspace import in_parallel
 
-# Directions with less than this share of the strongest one's variance are rounding noise.
-RANK_TOLERANCE = 1e-13
+# A residual below this share of the first one is rounding noise, and so is a direction with less
+# than this share of a single feature's variance.
+TOLERANCE = 1e-13
+
+# Without rounding, one step per feature would be enough.
+MAX_STEPS_PER_FEATURE = 20
+
+LinearMap = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -27,68 +38,97 @@ class LinearModel:
 
     scaler: Scaler
     intercept: float | None
-    weights: Mapping[str, float]
+    weights: np.ndarray
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction, which is null if a feature is null or a category is unknown."""
+        """Add to coded rows the prediction, which is null if a measure or a code is."""
         encoding = self.scaler.encoding
         terms = [double_literal(self.intercept)]
-        for name in encoding.measures:
-            terms.append(f"{double_literal(self.weights[name])} * {self.scaler.measure(name)}")
-        for column in encoding.categories:
-            terms.append(f"{double_array(self._effects(column))}[{encoding.code(column)}]")
+        for name, weight in zip(encoding.measures, self.weights):
+            terms.append(f"{double_literal(weight)} * {self.scaler.measure(name)}")
+        for column in encoding.sizes:
+            terms.append(f"{double_array(self._effects(column))}[{quoted(column)}]")
         return rows.withColumn(output, F.expr(" + ".join(terms)))
 
-    def _effects(self, column: str) -> list[float]:
-        """What all indicators of a column add to the prediction, for each of its categories."""
-        first, steps = 0.0, [0.0]
-        for name in self.scaler.encoding.indicators(column):
-            off, on = self.scaler.levels(name)
-            first += self.weights[name] * off
-            steps.append(self.weights[name] * (on - off))
-        return [first + step for step in steps]
+    def _effects(self, column: str) -> np.ndarray:
+        """What all indicators of a column add to the prediction, for each of its codes."""
+        off, on = self.scaler.levels(column)
+        weights = self.weights[self.scaler.encoding.places[column]]
+        return weights @ off + np.append(0, weights * (on - off))
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """The ``weight`` of each ``term``: the intercept and every feature."""
-        terms = {"intercept": self.intercept, **self.weights} if self.scaler.rows else {}
-        zipped = F.arrays_zip(
-            F.lit(list(terms)).cast("array<string>").alias("term"),
-            F.expr(double_array(terms.values())).alias("weight"),
-        )
-        return spark.range(1, numPartitions=1).select(F.inline(zipped))
+        weight = f"{double_array(self.weights)}[place] AS weight"
+        features = self.scaler.encoding.features(spark).selectExpr("name AS term", weight)
+        constant = spark.sql(f"SELECT 'intercept', {double_literal(self.intercept)}")
+        return features.union(constant).where(F.lit(self.scaler.rows > 0))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the weights with their scaling and categories."""
-        write_document(spark, path, asdict(self))
+        self.scaler.save(spark, f"{path}/scaler")
+        figures = {"intercept": self.intercept, "weights": self.weights.tolist()}
+        write_document(spark, f"{path}/weights", figures)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """The model that ``save`` stored at a path."""
-        document = read_document(spark, path)
-        return cls(**{**document, "scaler": Scaler.from_document(document["scaler"])})
+        saved, scaler = read_document(spark, f"{path}/weights"), Scaler.load(spark, f"{path}/scaler")
+        return cls(scaler, saved["intercept"], np.array(saved["weights"]))
 
 
-def fit_least_squares(rows: DataFrame, encoding: Encoding, target: str) -> LinearModel:
-    """Fit ``target`` on complete rows; among equally good fits, take the smallest weights.
+def _multiplier(matrix: DataFrame) -> LinearMap:
+    """Multiplication by a sparse table of ``x``, ``y`` and ``product``.
 
-    Spark reduces the rows to a covariance matrix in one scan, which gives the scaling as well.
-    Only that matrix is solved locally.
+    A table that is measured to be small is fetched once. A larger one stays with the executors,
+    and each multiplication is a join.
     """
+    entries = Lookup(matrix, ["y"])
+    if entries.is_small:
+        x, y, products = (column.to_numpy() for column in entries.table.toArrow().columns)
+        return lambda vector: np.bincount(x, products * vector[y], len(vector))
+
+    def by_join(vector: np.ndarray) -> np.ndarray:
+        factors = pa.table({"y": np.arange(len(vector), dtype=np.int32), "factor": vector})
+        terms = Lookup(matrix.sparkSession.createDataFrame(factors), ["y"]).attach(entries.table)
+        sums = terms.groupBy("x").agg(F.expr("sum(product * factor)")).toArrow()
+        return np.bincount(*(column.to_numpy() for column in sums.columns), len(vector))
+
+    return by_join
+
+
+def _conjugate_gradients(multiply: LinearMap, right: np.ndarray) -> np.ndarray:
+    """The shortest solution of a consistent system whose matrix holds correlations."""
+    solution, residual, direction = np.zeros(len(right)), right, right
+    for _ in range(MAX_STEPS_PER_FEATURE * len(right)):
+        size = residual @ residual
+        if size <= TOLERANCE**2 * (right @ right):
+            return solution
+        image = multiply(direction)
+        if (curvature := direction @ image) <= TOLERANCE * (direction @ direction):
+            return solution
+        solution = solution + size / curvature * direction
+        residual = residual - size / curvature * image
+        direction = residual + (residual @ residual) / size * direction
+    raise ArithmeticError("least squares did not converge")
+
+
+def fit_least_squares(rows: DataFrame, encoding: Encoding, target: str) -> LinearModel:
+    """Fit ``target`` on complete, coded rows; among equally good fits, take the smallest weights."""
     with_target = replace(encoding, measures=[target, *encoding.measures])
-    width = len(with_target.names)
-    pairs = pair_moments(rows, with_target).fillna(0.0).toArrow().to_pandas()
-    means, products = np.zeros(width), np.zeros((width, width))
-    means[pairs.x] = pairs.x_mean
-    products[pairs.x, pairs.y] = products[pairs.y, pairs.x] = pairs.products
-
-    count = int(pairs.records.max())
-    scales = np.sqrt(products.diagonal()[1:] / max(count, 1))
-    scales[scales == 0] = 1
-
-    def by_name(figures: np.ndarray) -> dict[str, float]:
-        return dict(zip(encoding.names, figures.tolist()))
-
-    scaler = Scaler(encoding, by_name(means[1:]), by_name(scales), count)
-    among_features = products[1:, 1:] / np.outer(scales, scales)
-    weights = np.linalg.lstsq(among_features, products[0, 1:] / scales, rcond=RANK_TOLERANCE)[0]
-    return LinearModel(scaler, float(means[0]) if count else None, by_name(weights))
+    steps = [partial(fit_scaler, rows, with_target), partial(Moments, rows, with_target)]
+    both, moments = in_parallel(rows.sparkSession, steps)
+    scaler = Scaler(encoding, both.centres[1:], both.scales[1:], both.rows)
+    if not both.rows:
+        return LinearModel(scaler, None, np.zeros(encoding.width))
+
+    # The products hold measures that are centred and scaled, and indicators that are neither.
+    measures, raw_products = len(moments.factors), _multiplier(moments.products())
+    units = np.append(both.scales[:measures] * moments.factors, both.scales[measures:])
+    means = np.append(np.zeros(measures), both.centres[measures:]) / units
+
+    def correlate(vector: np.ndarray) -> np.ndarray:
+        return raw_products(vector / units) / units / both.rows - means * (means @ vector)
+
+    of_target = correlate(np.append(1, np.zeros(encoding.width)))[1:]
+    weights = _conjugate_gradients(lambda vector: correlate(np.append(0, vector))[1:], of_target)
+    return LinearModel(scaler, float(both.centres[0]), weights * both.scales[0])

@@ -3,87 +3,110 @@
 MLlib's own scaler divides by the sample deviation and zeroes a constant feature on new rows.
 """
 
-import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tilth.functions.sql import double_literal, quoted
+from tilth.functions.sql import double_array, double_literal, quoted
+from tilth.ml.store import read_document, write_document
 from tilth.operators.encoding import Encoding
 
 
 @dataclass(frozen=True)
 class Scaler:
-    """The centre and scale of each feature by name, and the number of rows that they come from."""
+    """The centre and scale of each feature by place, and the number of rows that they come from."""
 
     encoding: Encoding
-    centres: Mapping[str, float]
-    scales: Mapping[str, float]
+    centres: np.ndarray
+    scales: np.ndarray
     rows: int
 
     def __post_init__(self) -> None:
-        if too_wide := [name for name, scale in self.scales.items() if not math.isfinite(scale)]:
+        named = zip(self.encoding.measures, self.scales)
+        if too_wide := [name for name, scale in named if not np.isfinite(scale)]:
             raise OverflowError(f"the variance of {too_wide} is too large for a double")
 
-    @classmethod
-    def from_document(cls, document: Mapping) -> "Scaler":
-        return cls(**{**document, "encoding": Encoding(**document["encoding"])})
-
     def measure(self, name: str) -> str:
         """SQL for a standardised measure."""
-        centre, scale = double_literal(self.centres[name]), double_literal(self.scales[name])
+        (place,) = self.encoding.places[name]
+        centre, scale = double_literal(self.centres[place]), double_literal(self.scales[place])
         return f"(({quoted(name)} - {centre}) / {scale})"
 
-    def levels(self, indicator: str) -> tuple[float, float]:
-        """What 0 and 1 become in a standardised indicator."""
-        centre, scale = self.centres[indicator], self.scales[indicator]
-        return (0 - centre) / scale, (1 - centre) / scale
+    def levels(self, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """What 0 and what 1 become in each standardised indicator of a column."""
+        places = self.encoding.places[column]
+        centres, scales = self.centres[places], self.scales[places]
+        return (0 - centres) / scales, (1 - centres) / scales
+
+    def _measures(self) -> str:
+        return f"array({', '.join(map(self.measure, self.encoding.measures))})"
 
     def array(self) -> Column:
-        """The standardised features of a complete row, in the order of the encoding."""
-        arrays = [f"array({', '.join(map(self.measure, self.encoding.measures))})"]
-        for column in self.encoding.categories:
-            arrays += self.encoding.indicator_arrays(column, self.levels)
+        """All standardised features of a complete, coded row, in the order of the encoding."""
+        arrays = [self._measures()]
+        for column in self.encoding.sizes:
+            off, on = map(double_array, self.levels(column))
+            chosen = f"if(_at + 1 = {quoted(column)}, {on}[_at], _off)"
+            arrays.append(f"transform({off}, (_off, _at) -> {chosen})")
         return F.expr(" || ".join(arrays))
 
     def vector(self) -> Column:
-        """The same features as the input of an MLlib model."""
-        return array_to_vector(self.array())
+        """A coded row as the input of a tree model.
+
+        Indicators stay 0 or 1, which gives the same splits and lets the vector be sparse.
+        """
+        encoding = self.encoding
+        if not encoding.sizes:
+            return array_to_vector(F.expr(self._measures()))
+        leading = ", ".join(map(str, range(len(encoding.measures))))
+        ones = f"array_compact(array({', '.join(map(encoding.place, encoding.sizes))}))"
+        sparse = f"""struct(0 AS type, {encoding.width} AS size, array({leading}) || {ones} AS indices,
+            {self._measures()} || array_repeat(1D, size({ones})) AS values)"""
+        # SQL has no constructor for a sparse vector, but reads one from the JSON of its fields.
+        as_json = F.expr(f"to_json(struct({sparse} AS vector))")
+        return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the figures as JSON and the categories as a table."""
+        encoding = self.encoding
+        figures = {"centres": self.centres.tolist(), "scales": self.scales.tolist()}
+        shape = {"measures": encoding.measures, "sizes": encoding.sizes, "rows": self.rows}
+        write_document(spark, f"{path}/figures", shape | figures)
+        if encoding.sizes:
+            encoding.categories.write.parquet(f"{path}/categories")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Scaler":
+        """The scaler that ``save`` stored at a path."""
+        saved = read_document(spark, f"{path}/figures")
+        categories = spark.read.parquet(f"{path}/categories") if saved["sizes"] else None
+        encoding = Encoding(saved["measures"], saved["sizes"], categories)
+        return cls(encoding, np.array(saved["centres"]), np.array(saved["scales"]), saved["rows"])
 
 
 def fit_scaler(rows: DataFrame, encoding: Encoding) -> Scaler:
-    """Centre and scale the features of complete rows in one scan. A constant is only centred.
+    """Centre and scale the features of complete, coded rows in one scan.
 
-    An indicator's figures follow from its category's share, so indicators are never spelled out.
+    A constant is only centred. An indicator's figures follow from its category's share. Like any
+    model, a scaler takes a few numbers per feature; nothing else is fetched.
     """
-    cells = [f"struct(0L AS code, double({quoted(name)}) AS value)" for name in encoding.measures]
-    cells += [f"struct({encoding.code(name)} AS code, 1D AS value)" for name in encoding.categories]
-    figures = (
-        rows.selectExpr(f"posexplode(array({', '.join(cells)})) AS (place, cell)")
-        .groupBy("place", "cell.code")
-        .agg(
-            F.count("*").alias("rows"),
-            F.stddev_pop("cell.value").alias("deviation"),
-            F.avg("cell.value").alias("mean"),
-            F.min("cell.value").alias("least"),
-        )
-    )
-    found = {(row.place, row.code): row for row in figures.collect()}
-    centres, scales = dict.fromkeys(encoding.names, 0.0), dict.fromkeys(encoding.names, 1.0)
-    if not found:
-        return Scaler(encoding, centres, scales, 0)
-
-    total = sum(group.rows for group in found.values() if group.place == 0)
-    for place, name in enumerate(encoding.measures):
-        measure = found[place, 0]
-        # The mean of equal values can be off in its last bit; the least of them is not.
-        centres[name] = measure.mean if measure.deviation else measure.least
-        scales[name] = measure.deviation or 1.0
-    for place, column in enumerate(encoding.categories, len(encoding.measures)):
-        for code, name in enumerate(encoding.indicators(column), 1):
-            share = found[place, code].rows / total if (place, code) in found else 0.0
-            centres[name], scales[name] = share, math.sqrt(share * (1 - share)) or 1.0
-    return Scaler(encoding, centres, scales, total)
+    cells = ["-1, 0D", *(f"{at}, double({quoted(name)})" for at, name in enumerate(encoding.measures))]
+    cells += [f"{encoding.place(name)}, 1D" for name in encoding.sizes]
+    values = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, value)")
+    # The mean of equal values can be off in its last bit; the least of them is not.
+    centre = F.expr("if(min(value) < max(value), avg(value), min(value))")
+    figures = values.dropna(subset="place").groupBy("place")
+    found = figures.agg(F.count("*"), centre, F.stddev_pop("value")).toArrow()
+
+    # The last entry, at place -1, counts all rows.
+    counts, centres, scales = table = np.zeros((3, encoding.width + 1))
+    table[:, found["place"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
+    indicators = slice(len(encoding.measures), None)
+    centres[indicators] = shares = counts[indicators] / max(counts[-1], 1)
+    scales[indicators] = np.sqrt(shares * (1 - shares))
+    return Scaler(encoding, centres[:-1], np.where(scales == 0, 1, scales)[:-1], int(counts[-1]))

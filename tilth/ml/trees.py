@@ -1,149 +1,102 @@
-"""Random forests and boosted trees, trained by MLlib.
-
-MLlib passes every row through every tree at every level, although a tree of limited depth learns
-nothing more once each of its leaves rests on enough rows. A forest is therefore grown in *groves*:
-the training rows are dealt at random into disjoint shards, and each shard grows its share of the
-trees. Every row is used and every tree has one vote, for a fraction of the work. Training sets
-that are too small to divide grow a single grove, which is the ordinary random forest.
-"""
+"""Random forests and boosted trees, each trained by MLlib on the whole training set."""
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
-from operator import add
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.ml.scaling import Scaler
-from tilth.operators.sampling import SEED, deal
-from tilth.workspace import in_parallel
+from tilth.operators.sampling import SEED
+from tilth.workspace import pin
 
-# A shard holds at least this many rows for each leaf that a tree can have.
-ROWS_PER_LEAF = 32
-MAX_GROVES = 10
 MAX_TASK_ROWS = 1_000_000
 
 # Boosting cuts its lineage, in the shared folder, after this many trees.
 CHECKPOINT_INTERVAL = 25
 
-_COLUMNS = {"featuresCol": "_features", "labelCol": "_target"}
-
+_SETTINGS = {
+    "featuresCol": "_features",
+    "labelCol": "_target",
+    "predictionCol": "_prediction",
+    "seed": SEED,
+}
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Complete rows with a unique ``key``, their ``size``, and what a model learns from them."""
 
-    rows: DataFrame
-    key: Sequence[str]
-    size: int
-    scaler: Scaler
-    target: Column
+def _examples(rows: DataFrame, scaler: Scaler, target: str) -> DataFrame:
+    features = scaler.vector().alias("_features")
+    return rows.select(features, F.col(target).cast("double").alias("_target"))
 
-    def shards(self, count: int) -> list["TrainingSet"]:
-        """Disjoint parts of about equal size that together hold every row."""
-        shards = deal(self.rows, self.key, count)
-        return [replace(self, rows=shard, size=self.size // count) for shard in shards]
 
-    def target_range(self) -> tuple[float, float]:
-        return tuple(self.rows.agg(F.min(self.target), F.max(self.target)).first())
+class TrainingSet:
+    """Complete, coded rows as feature vectors, stored once for all models that learn from them.
 
-    def fit(self, estimator: Estimator, classes: int | None = None) -> Model:
-        """Train on these rows, evenly spread over tasks.
+    Bootstrap samples are drawn by position. Placing rows by their unique ``key`` gives the same
+    model however the input is stored, and the same samples when a lost task is rerun.
+    """
 
-        Bootstrap samples are drawn by position. Placing rows by their key gives the same model
-        however the input is stored, and the same samples when a lost task is rerun.
-        """
+    def __init__(self, rows: DataFrame, key: Sequence[str], scaler: Scaler, target: str):
         # Each task ships split statistics for every tree node, so more tasks are not always faster.
-        tasks = math.ceil(max(math.sqrt(self.size) / 100, self.size / MAX_TASK_ROWS))
-        placed = self.rows.repartition(tasks, *self.key).sortWithinPartitions(*self.key)
-        # Stating the number of classes saves a scan and lifts MLlib's limit of 100 guessed ones.
-        kind = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
-        features = self.scaler.vector().alias("_features")
-        target = self.target.cast("double").alias("_target", metadata=kind)
-        return estimator.fit(placed.select(features, target))
+        tasks = math.ceil(max(math.sqrt(scaler.rows) / 50, scaler.rows / MAX_TASK_ROWS))
+        placed = rows.repartition(tasks, *key).sortWithinPartitions(*key)
+        self.scaler, self.examples = scaler, pin(_examples(placed, scaler, target))
+
+    def target_range(self) -> tuple[float, float]:
+        return tuple(self.examples.agg(F.min("_target"), F.max("_target")).first())
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """MLlib ensembles over the same features that predict together."""
+    """An MLlib ensemble with the scaling of its features. Predictions stay within ``limits``."""
 
     scaler: Scaler
-    ensembles: Sequence[Model]
-
-    def _apply(self, rows: DataFrame) -> DataFrame:
-        with_features = rows.withColumn("_features", self.scaler.vector())
-        return PipelineModel(list(self.ensembles)).transform(with_features)
-
-
-@dataclass(frozen=True)
-class TreeRegressor(TreeModel):
-    """Ensembles whose mean prediction is kept within ``limits``."""
-
+    ensemble: Model
     limits: tuple[float, float] = (-math.inf, math.inf)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add to complete rows the mean of the ensembles, weighted by their trees."""
-        trees = {model.getPredictionCol(): model.getNumTrees for model in self.ensembles}
-        shares = [f"{count / sum(trees.values())}D * {column}" for column, count in trees.items()]
+        """Add to complete, coded rows a number, or the code of the class with the most votes."""
+        scored = self.ensemble.transform(rows.withColumn("_features", self.scaler.vector()))
         low, high = map(F.lit, self.limits)
-        mean = F.least(F.greatest(F.expr(" + ".join(shares)), low), high)
-        return self._apply(rows).select(*rows.columns, mean.alias(output))
+        prediction = F.least(F.greatest("_prediction", low), high)
+        return scored.select(*rows.columns, prediction.alias(output))
 
 
-class TreeClassifier(TreeModel):
-    """Ensembles whose trees vote on a class."""
+class BoostedModel(TreeModel):
+    """An ensemble whose first trees are a model of their own."""
 
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add to complete rows the code of the class with the most votes, the first if tied."""
-        ballots = [vector_to_array(F.col(model.getRawPredictionCol())) for model in self.ensembles]
-        votes = reduce(lambda total, more: F.zip_with(total, more, add), ballots)
-        winner = F.expr("array_position(_votes, array_max(_votes)) - 1").alias(output)
-        return self._apply(rows).withColumn("_votes", votes).select(*rows.columns, winner)
+    def errors_by_round(self, rows: DataFrame, target: str) -> list[float]:
+        """The mean squared error after each tree, from one pass over coded rows."""
+        return self.ensemble.evaluateEachIteration(_examples(rows, self.scaler, target), "squared")
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. Each level of depth is one more pass over the training rows."""
+    """A random forest. Each level of depth is at least one more pass over the training rows."""
 
     trees: int = 100
     depth: int = 8
 
-    def grove_sizes(self, rows: int) -> list[int]:
-        """The number of trees that each shard of a training set grows."""
-        groves = max(1, min(MAX_GROVES, self.trees, rows // (ROWS_PER_LEAF << self.depth)))
-        return [(self.trees + at) // groves for at in range(groves)]
-
-    def fit_regressor(self, training: TrainingSet) -> TreeRegressor:
-        def grow(shard: TrainingSet, output: str, **settings) -> Model:
-            forest = RandomForestRegressor(featureSubsetStrategy="onethird", **settings)
-            return shard.fit(forest.setPredictionCol(output))
+    def _settings(self) -> dict:
+        return {"numTrees": self.trees, "maxDepth": self.depth, "cacheNodeIds": True, **_SETTINGS}
 
+    def fit_regressor(self, training: TrainingSet) -> TreeModel:
+        """Grow trees that try all features at every split."""
+        forest = RandomForestRegressor(featureSubsetStrategy="all", **self._settings())
         # A mean of training targets could leave their range only by rounding.
-        return TreeRegressor(training.scaler, self._grow(training, grow), training.target_range())
-
-    def fit_classifier(self, training: TrainingSet, classes: int) -> TreeClassifier:
-        def grow(shard: TrainingSet, output: str, **settings) -> Model:
-            outputs = {"rawPredictionCol": output, "probabilityCol": "", "predictionCol": ""}
-            forest = RandomForestClassifier(featureSubsetStrategy="sqrt", **outputs, **settings)
-            # A model of two classes holds on to the session and cannot be sent to tasks.
-            return shard.fit(forest, max(classes, 3))
+        return TreeModel(training.scaler, forest.fit(training.examples), training.target_range())
 
-        return TreeClassifier(training.scaler, self._grow(training, grow))
-
-    def _grow(self, training: TrainingSet, grow: Callable[..., Model]) -> list[Model]:
-        sizes = self.grove_sizes(training.size)
-        settings = {"maxDepth": self.depth, "cacheNodeIds": True, **_COLUMNS}
-        groves = [
-            partial(grow, shard, f"_grove_{at}", numTrees=sizes[at], seed=SEED + at, **settings)
-            for at, shard in enumerate(training.shards(len(sizes)))
-        ]
-        return in_parallel(training.rows.sparkSession, groves)
+    def fit_classifier(self, training: TrainingSet, classes: int) -> TreeModel:
+        """Grow trees that try the square root of the number of features at every split."""
+        unused = {"rawPredictionCol": "", "probabilityCol": ""}
+        forest = RandomForestClassifier(featureSubsetStrategy="sqrt", **unused, **self._settings())
+        # Stating the number of classes saves a scan and lifts MLlib's limit of 100 guessed ones.
+        # A model of two classes holds on to the session and cannot be sent to tasks.
+        kind = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 3)}}
+        return TreeModel(training.scaler, forest.fit(training.examples.withMetadata("_target", kind)))
 
 
 @dataclass(frozen=True)
@@ -159,7 +112,7 @@ class Boosting:
     depth: int
     min_leaf_rows: int = 20
 
-    def fit_regressor(self, training: TrainingSet) -> TreeRegressor:
+    def fit_regressor(self, training: TrainingSet) -> BoostedModel:
         boosting = GBTRegressor(
             maxIter=self.trees,
             maxDepth=self.depth,
@@ -168,8 +121,6 @@ class Boosting:
             stepSize=self.learning_rate / 2,
             lossType="squared",
             checkpointInterval=CHECKPOINT_INTERVAL,
-            seed=SEED,
-            predictionCol="_boosted",
-            **_COLUMNS,
+            **_SETTINGS,
         )
-        return TreeRegressor(training.scaler, [training.fit(boosting)])
+        return BoostedModel(training.scaler, boosting.fit(training.examples))

@@ -2,20 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.ml.least_squares import LinearModel, fit_least_squares
 from tilth.ml.metrics import regression_scores
-from tilth.ml.scaling import fit_scaler
-from tilth.ml.trees import Boosting, Forest, TrainingSet, TreeRegressor
+from tilth.ml.scaling import Scaler, fit_scaler
+from tilth.ml.trees import Boosting, Forest, TrainingSet, TreeModel
 from tilth.operators.cleaning import drop_incomplete
-from tilth.operators.encoding import Encoding, replace_with_codes, sorted_categories
+from tilth.operators.encoding import Encoding, fit_encoding, replace_with_codes
 from tilth.operators.sampling import SplitTable, train_test_split
 from tilth.records import FARM, FARM_CATEGORIES, FARM_MEASURES, YIELD
-from tilth.workspace import in_parallel, materialize, spread
+from tilth.workspace import in_parallel, materialize, spread, stored
 
 PREDICTED_YIELD = "predicted_yield"
 MEASURE_FEATURES = [name for name in FARM_MEASURES if name != YIELD]
@@ -27,15 +28,23 @@ class LeastSquares:
 
 
 Learner = LeastSquares | Forest | Boosting
-YieldModel = LinearModel | TreeRegressor
+YieldModel = LinearModel | TreeModel
 
+# The lower the rate, the more rounds it takes to work off the residual of the first tree.
 BOOSTED_MODELS = {
-    "boosted_fast": Boosting(0.3, trees=10, depth=8),
-    "boosted_medium": Boosting(0.1, trees=10, depth=8),
-    "boosted_slow": Boosting(0.03, trees=10, depth=8),
+    "boosted_fast": Boosting(0.3, trees=40, depth=4),
+    "boosted_medium": Boosting(0.1, trees=60, depth=4),
+    "boosted_slow": Boosting(0.03, trees=120, depth=4),
 }
 STANDARD_MODELS = {"linear": LeastSquares(), "forest": Forest(), **BOOSTED_MODELS}
 
+# Every level of every tree is a pass over the table, so these long runs have shallow trees.
+FULL_LENGTH_MODELS = {
+    "boosted_fast": Boosting(0.3, trees=100, depth=3),
+    "boosted_medium": Boosting(0.1, trees=100, depth=3),
+    "boosted_slow": Boosting(0.03, trees=1000, depth=2),
+}
+
 # The ensemble sizes that are usual on one machine. They take thousands of passes over the table.
 THOROUGH_MODELS = {
     "linear": LeastSquares(),
@@ -45,22 +54,32 @@ THOROUGH_MODELS = {
     "boosted_slow": Boosting(0.03, trees=1000, depth=6),
 }
 
+_CURVE_POINT = pa.schema(
+    {
+        "model": pa.string(),
+        "round_no": pa.int32(),
+        **dict.fromkeys(["train_rows", "test_rows"], pa.int64()),
+        **dict.fromkeys(["train_mse", "test_mse"], pa.float64()),
+    }
+)
+
 
 def encode_farms(
     records: DataFrame, measures: Sequence[str], use_farm_code: bool = True
 ) -> tuple[DataFrame, Encoding]:
-    """The records with a code as ``farm_id``, and their features: measures, code and categories.
+    """The records with codes for their texts, and their features: measures, farm and categories.
 
-    A model that has to serve farms it has not seen leaves the code out.
+    A model that has to serve farms it has not seen leaves the farm's code out.
     """
     if not use_farm_code:
-        return records, Encoding(measures, sorted_categories(records, FARM_CATEGORIES))
+        encoding = fit_encoding(records, measures, FARM_CATEGORIES)
+        return encoding.coded(records), encoding
     steps = [
         partial(replace_with_codes, records, "farm_id"),
-        partial(sorted_categories, records, FARM_CATEGORIES),
+        partial(fit_encoding, records, [*measures, "farm_id"], FARM_CATEGORIES),
     ]
-    coded, categories = in_parallel(records.sparkSession, steps)
-    return coded, Encoding([*measures, "farm_id"], categories)
+    with_farm_code, encoding = in_parallel(records.sparkSession, steps)
+    return encoding.coded(with_farm_code), encoding
 
 
 def usable_records(records: DataFrame) -> DataFrame:
@@ -71,7 +90,8 @@ def usable_records(records: DataFrame) -> DataFrame:
 def fit_linear_yield(records: DataFrame, use_farm_code: bool = True) -> LinearModel:
     """Least squares on all usable records."""
     coded, encoding = encode_farms(usable_records(records), MEASURE_FEATURES, use_farm_code)
-    return fit_least_squares(coded, encoding, YIELD)
+    with stored(coded) as rows:
+        return fit_least_squares(rows, encoding, YIELD)
 
 
 @dataclass(frozen=True)
@@ -80,26 +100,42 @@ class YieldData(SplitTable):
 
     encoding: Encoding
 
+    @cached_property
+    def _scaler(self) -> Scaler:
+        return fit_scaler(self.train, self.encoding)
+
     def scaled_features(self) -> DataFrame:
         """The records with their ``features``, standardised by the training rows."""
-        return self.rows.withColumn("features", fit_scaler(self.train, self.encoding).array())
+        return self.rows.withColumn("features", self._scaler.array())
 
     def fit(self, learners: Mapping[str, Learner]) -> dict[str, YieldModel]:
-        """Train models side by side."""
+        """Train models side by side. All trees learn from one stored table of vectors."""
+        has_trees = not all(isinstance(learner, LeastSquares) for learner in learners.values())
         training = None
-        if not all(isinstance(learner, LeastSquares) for learner in learners.values()):
-            scaler = fit_scaler(self.train, self.encoding)
-            training = TrainingSet(self.train, ["seq"], scaler.rows, scaler, F.col(YIELD))
+        if has_trees and self._scaler.rows:
+            training = TrainingSet(self.train, ["seq"], self._scaler, YIELD)
 
         def fit_one(learner: Learner) -> YieldModel:
             # No tree grows without rows, whereas least squares then predicts null.
-            if isinstance(learner, LeastSquares) or not training.size:
+            if isinstance(learner, LeastSquares) or training is None:
                 return fit_least_squares(self.train, self.encoding, YIELD)
             return learner.fit_regressor(training)
 
         fits = [partial(fit_one, learner) for learner in learners.values()]
         return dict(zip(learners, in_parallel(self.rows.sparkSession, fits)))
 
+    def boosting_curves(self, learners: Mapping[str, Boosting]) -> DataFrame:
+        """Each model's error on both whole sets after every round. Round 0 predicts the mean."""
+        sets, points = (self.train, self.test), []
+        if self._scaler.rows:
+            miss = F.col(YIELD) - self.train.agg(F.avg(YIELD)).first()[0]
+            sizes, start = zip(*(rows.agg(F.count("*"), F.avg(miss * miss)).first() for rows in sets))
+            for name, model in self.fit(learners).items():
+                rounds = [start, *zip(*(model.errors_by_round(spread(rows), YIELD) for rows in sets))]
+                points += [(name, number, *sizes, *errors) for number, errors in enumerate(rounds)]
+        records = [dict(zip(_CURVE_POINT.names, point)) for point in points]
+        return self.rows.sparkSession.createDataFrame(pa.Table.from_pylist(records, _CURVE_POINT))
+
     def compare(self, models: Mapping[str, YieldModel]) -> DataFrame:
         """Each model's scores on the whole test set, beside that of the training mean."""
         train_rows, training_mean = self.train.agg(F.count("*"), F.avg(YIELD)).first()
@@ -115,21 +151,13 @@ class YieldData(SplitTable):
 
 def prepare_yield_data(records: DataFrame, use_farm_code: bool = True) -> YieldData:
     """Encode and split the usable farm records, and store them for the scans that follow."""
-    usable, measures = usable_records(records), MEASURE_FEATURES
-    if use_farm_code:
-        usable, measures = replace_with_codes(usable, "farm_id"), [*measures, "farm_id"]
-    stored = materialize(usable)
-    steps = [
-        partial(train_test_split, stored, ["seq"]),
-        partial(sorted_categories, stored, FARM_CATEGORIES),
-    ]
-    split, categories = in_parallel(records.sparkSession, steps)
-    return YieldData(split, Encoding(measures, categories))
+    coded, encoding = encode_farms(usable_records(records), MEASURE_FEATURES, use_farm_code)
+    return YieldData(train_test_split(materialize(coded), ["seq"]), encoding)
 
 
 def predict_yields(models: Mapping[str, YieldModel], rows: DataFrame) -> DataFrame:
     """Add to a scan of encoded records each model's prediction, under the model's name."""
-    if any(isinstance(model, TreeRegressor) for model in models.values()):
+    if any(isinstance(model, TreeModel) for model in models.values()):
         rows = spread(rows)
     for name, model in models.items():
         rows = model.predict(rows, name)

@@ -54,10 +54,18 @@ def means_by(tallies: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
     )
 
 
+def tallies_per_category(
+    tallies: DataFrame, columns: Sequence[str], measures: Sequence[str] = ()
+) -> DataFrame:
+    """One tally per ``column_name`` and non-null ``category``."""
+    additive = ["records", *measures, *map(_count_of, measures)]
+    cells = tallies.unpivot(additive, list(columns), "column_name", "category")
+    return merge_tallies(cells.dropna(subset="category"), ["column_name", "category"], measures)
+
+
 def category_shares(tallies: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column and category: its ``records``, their ``percent`` and its ``place`` by size."""
-    cells = tallies.unpivot("records", list(columns), "column_name", "category").dropna()
-    counts = merge_tallies(cells, ["column_name", "category"], [])
+    counts = tallies_per_category(tallies, columns)
     column = Window.partitionBy("column_name")
     place = F.row_number().over(column.orderBy(F.desc("records"), "category"))
     percent = 100.0 * F.col("records") / F.sum("records").over(column)

@@ -1,77 +1,62 @@
-"""Covariances and Pearson correlations of every two features, in one scan.
+"""Pearson correlations of every two features, for any number of categories."""
 
-Each pair uses the rows in which both of its features are present. Tasks reduce their rows to
-centred moments with matrix products, and Spark merges those per pair (Chan, Golub and LeVeque,
-1983). What is shuffled depends on the number of features and tasks, not on the number of rows.
-"""
+from itertools import product
 
-from functools import partial
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from tilth.functions.blocks import MOMENT_COLUMNS, partial_moments
-from tilth.functions.sql import quoted, text_array
+from tilth.functions.sql import double_array
 from tilth.operators.encoding import Encoding
-from tilth.records import ddl
-
-
-def pair_moments(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Centred moments for the places ``x <= y`` of every two features, over their finite values.
-
-    Gives ``records``, each side's ``_mean`` and sum of centred ``_squares``, and the sum of
-    centred ``products``. The squares of a side are exactly 0 if it is constant on those rows.
-    """
-    width = len(encoding.names)
-    cells = [*map(quoted, encoding.measures), *map(encoding.code, encoding.categories)]
-    indicator_counts = [len(encoding.indicators(column)) for column in encoding.categories]
-    per_task = rows.selectExpr(*(f"double({sql}) AS _{at}" for at, sql in enumerate(cells)))
-    per_task = per_task.mapInArrow(
-        partial(partial_moments, width=width, indicator_counts=indicator_counts),
-        ddl({"pair": "bigint", **dict.fromkeys(MOMENT_COLUMNS, "double")}),
-    )
-    # A blank row for each pair gives those that share no record a result too.
-    blanks = rows.sparkSession.range(width * width, numPartitions=1).toDF("pair")
-    blanks = blanks.where(f"pair div {width} <= pair % {width}")
-    merged = _merge_moments(per_task.unionByName(blanks, allowMissingColumns=True))
-    places = [f"int(pair div {width}) AS x", f"int(pair % {width}) AS y"]
-    return merged.selectExpr(*places, *MOMENT_COLUMNS)
+from tilth.operators.lookups import Lookup
+from tilth.operators.moments import Moments
 
+# The matrix is written by as many tasks as it has multiples of this many entries.
+ENTRIES_PER_TASK = 2_000_000
 
-def _merge_moments(per_task: DataFrame) -> DataFrame:
-    """Add up the tasks' moments, corrected for how far their means lie from the overall mean."""
-    pair = Window.partitionBy("pair")
 
-    def shift(mean: str) -> Column:
-        overall = F.expr(f"sum(records * {mean})").over(pair) / F.sum("records").over(pair)
-        differ = F.min(mean).over(pair) < F.max(mean).over(pair)
-        return F.when(differ, F.col(mean) - overall).otherwise(0.0)
+def _sides(spark: SparkSession, moments: Moments, encoding: Encoding) -> DataFrame:
+    """Feature ``x`` of column ``own`` over the ``records`` in which column ``other`` is present.
 
-    merged = [
-        "bigint(nvl(sum(records), 0)) AS records",
-        "sum(records * x_mean) / sum(records) AS x_mean",
-        "sum(records * y_mean) / sum(records) AS y_mean",
-        "sum(x_squares + records * x_shift * x_shift) AS x_squares",
-        "sum(y_squares + records * y_shift * y_shift) AS y_squares",
-        "sum(products + records * x_shift * y_shift) AS products",
+    It has a ``total``, which is 0 for a centred measure, and a sum of centred ``squares``.
+    """
+    columns = len(encoding.places)
+    measures = [
+        (x, x, other, moments.records[x, other], 0.0, moments.squares[x, other])
+        for x, other in product(range(len(encoding.measures)), range(columns))
     ]
-    shifted = per_task.withColumns({"x_shift": shift("x_mean"), "y_shift": shift("y_mean")})
-    return shifted.groupBy("pair").agg(*map(F.expr, merged))
+    names = ["x", "own", "other", "records", "total", "squares"]
+    sides = spark.createDataFrame(pa.table(list(zip(*measures)), names)).coalesce(1)
+    if encoding.sizes:
+        own = " + ".join(f"int(x >= {places.stop})" for places in encoding.places.values())
+        records = f"{double_array(moments.records.ravel())}[({own}) * {columns} + other]"
+        figures = [own, "other", records, "count", f"count * (1 - try_divide(count, {records}))"]
+        sides = sides.union(moments.indicator_counts().selectExpr("x", *figures))
+    return sides.join(encoding.features(spark).toDF("x", "x_column"), "x")
 
 
 def correlations(rows: DataFrame, encoding: Encoding, square: bool = True) -> DataFrame:
     """The ``records`` and ``r`` of each ``x_column`` and ``y_column``; ``r`` is null if undefined.
 
-    A square matrix has every ordered pair and the diagonal. Otherwise a pair of different
-    features appears once, in the order of the encoding.
+    ``rows`` are coded. A square matrix has every ordered pair and the diagonal. Otherwise a pair
+    of different features appears once, in the order of the encoding.
     """
-    ratio = "products / sqrt(x_squares) / sqrt(y_squares)"
-    r = f"if(x_squares > 0 AND y_squares > 0, greatest(-1D, least(1D, {ratio})), NULL) AS r"
-    pairs = pair_moments(rows, encoding).selectExpr("x", "y", "records", r)
-    if square:
-        both_ways = "array_distinct(array(struct(x, y), struct(y AS x, x AS y)))"
-        pairs = pairs.selectExpr(f"inline({both_ways})", "records", "r")
-    else:
-        pairs = pairs.where("x < y")
-    names = text_array(encoding.names)
-    return pairs.selectExpr(f"{names}[x] AS x_column", f"{names}[y] AS y_column", "records", "r")
+    moments = Moments(rows, encoding)
+    sides = _sides(rows.sparkSession, moments, encoding)
+    mirrored = ["y", "other", "own", "records", "y_total", "y_squares", "y_column"]
+    partners = Lookup(sides.toDF(*mirrored), ["y", "own", "other", "records"])
+    sides = partners.table.toDF(*sides.columns)
+
+    starts, stops = (
+        f"array({', '.join(map(str, ends))})[other]"
+        for ends in zip(*((places.start, places.stop) for places in encoding.places.values()))
+    )
+    spread = sides.repartition(encoding.width**2 // ENTRIES_PER_TASK + 1, "x")
+    pairs = spread.where(f"{starts} < {stops}").selectExpr(
+        "*", f"explode(sequence({starts}, {stops} - 1)) AS y"
+    )
+    pairs = partners.attach(pairs if square else pairs.where("x < y"))
+    pairs = Lookup(moments.products(), ["x", "y"]).attach(pairs, "left")
+
+    ratio = "(nvl(product, 0) - total * y_total / records) / sqrt(squares) / sqrt(y_squares)"
+    r = f"if(squares > 0 AND y_squares > 0, greatest(-1D, least(1D, {ratio})), NULL) AS r"
+    return pairs.selectExpr("x_column", "y_column", "bigint(records) AS records", r)

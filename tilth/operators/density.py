@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tilth.operators.cleaning import finite_values
 from tilth.operators.lookups import Lookup
-from tilth.operators.profile import summarize
+from tilth.operators.profile import WIDE_MOMENTS, summarize
 
 CELLS_PER_BANDWIDTH = 8
 
@@ -47,7 +47,7 @@ def density_curves(
     A ``summary`` of the same measures and groups saves a scan.
     """
     key = ["measure", *by]
-    summary = summarize(rows, measures, by) if summary is None else summary
+    summary = summarize(rows, measures, by, WIDE_MOMENTS) if summary is None else summary
     curves = Lookup(_curve_settings(summary, key, margin), key)
     cells = _cell_sums(curves.attach(finite_values(rows, measures, by)), key, terms)
 
@@ -80,8 +80,8 @@ def _curve_settings(summary: DataFrame, key: Sequence[str], margin: float) -> Da
     start = F.expr(f"min(min_value - {margin}D * bandwidth)").over(measure)
     end = F.expr(f"max(max_value + {margin}D * bandwidth)").over(measure)
     grids = figures.withColumns({"start": start, "span": end - start})
-    overflow = "raise_error('the variance of ' || measure || ' is too large for a double')"
-    has_spread = f"if(bandwidth < double('inf'), bandwidth > 0, {overflow})"
+    overflow = "raise_error('the range of ' || measure || ' is too wide for a double')"
+    has_spread = f"if(span < double('inf'), bandwidth > 0, {overflow})"
     curves = grids.where(f"min_value < max_value AND {has_spread}")
     return curves.select(*key, "value_count", "min_value", "bandwidth", "start", "span")
 

@@ -1,24 +1,20 @@
 """Text columns as numbers: dense codes for ids and 0/1 indicators for categories.
 
 Both follow code point order, so "F10" comes before "F2" and the result is the same on any run.
+The values themselves stay in tables, so a column may have any number of them.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.sql import double_array, quoted, text_array
+from tilth.functions.sql import choice, quoted, text_array
 from tilth.operators.lookups import Lookup
 from tilth.operators.numbering import number_rows
-
-# Every category becomes a feature or a class of a model. Columns with more values need codes.
-MAX_CATEGORIES = 4096
-INDICATORS_PER_ARRAY = 32
-
-# Gives, for the name of an indicator, the values that stand for "no" and "yes".
-Levels = Callable[[str], tuple[float, float]]
+from tilth.workspace import in_parallel
 
 
 def dense_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
@@ -27,68 +23,92 @@ def dense_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
     return number_rows(counts, [column], code, first=0).select(column, code, "records")
 
 
-def replace_with_codes(rows: DataFrame, column: str) -> DataFrame:
-    """``rows`` with the dense code of ``column`` in its place, for any number of values."""
-    codes = dense_codes(rows, column, "_code").withColumnRenamed("records", "_records")
-    coded = Lookup(codes, [column], matches="_records").attach(rows, "left")
-    return coded.withColumn(column, F.col("_code")).select(*rows.columns)
+def code_lookup(codes: DataFrame, column: str) -> Lookup:
+    """A table of value, code and records, made ready for ``apply_codes``."""
+    return Lookup(codes.toDF(column, "_code", "_records"), [column], matches="_records")
 
 
-def sorted_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The distinct non-null values of several columns, gathered in one pass."""
-    cells = rows.unpivot([], list(columns), "name", "category").dropna().distinct()
-    found = cells.orderBy("category").take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{list(columns)} hold more than {MAX_CATEGORIES} categories")
-    return {column: [value for name, value in found if name == column] for column in columns}
+def apply_codes(rows: DataFrame, codes: Lookup) -> DataFrame:
+    """``rows`` with codes in place of a column's values. An unknown value becomes null."""
+    coded = codes.attach(rows, "left").withColumn(*codes.key, F.col("_code"))
+    return coded.select(*rows.columns)
 
 
-def category_code(column: str, categories: Sequence[str]) -> str:
-    """SQL for the zero-based place of a row's category, which is null for any other value."""
-    return f"(nullif(array_position({text_array(categories)}, {quoted(column)}), 0) - 1)"
+def replace_with_codes(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the dense code of ``column`` in its place."""
+    return apply_codes(rows, code_lookup(dense_codes(rows, column, "_code"), column))
 
 
 @dataclass(frozen=True)
 class Encoding:
     """Numeric features: the ``measures``, then an indicator per category but each column's first.
 
-    Dropping the first keeps the indicators of a column from adding up to a constant.
+    Dropping the first keeps the indicators of a column from adding up to a constant. Rows carry
+    one code per column, and indicators are spelled out only where a result asks for them.
+    ``sizes`` counts each column's categories. The table ``categories`` lists them as
+    ``column_name``, ``category``, ``code`` and ``records``.
     """
 
     measures: Sequence[str]
-    categories: Mapping[str, Sequence[str]] = field(default_factory=dict)
-
-    def indicators(self, column: str) -> dict[str, str]:
-        """The category that each indicator of a column stands for, by the indicator's name."""
-        return {f"{column}_{category}": category for category in self.categories[column][1:]}
+    sizes: Mapping[str, int] = field(default_factory=dict)
+    categories: DataFrame | None = None
+
+    @cached_property
+    def places(self) -> dict[str, range]:
+        """Where the features of each column stand among all features."""
+        widths = {name: max(size - 1, 0) for name, size in self.sizes.items()}
+        places, start = {}, 0
+        for name, width in (dict.fromkeys(self.measures, 1) | widths).items():
+            places[name], start = range(start, start + width), start + width
+        return places
 
     @property
-    def names(self) -> list[str]:
-        indicators = [name for column in self.categories for name in self.indicators(column)]
-        return [*self.measures, *indicators]
-
-    def code(self, column: str) -> str:
-        """SQL for the place of a row's category among those of a column."""
-        return category_code(column, self.categories[column])
-
-    def indicator_arrays(self, column: str, levels: Levels = lambda name: (0, 1)) -> Iterator[str]:
-        """SQL for arrays that, joined, hold a column's indicators. They are null for a null.
-
-        A row picks each array from a small constant table. An expression per indicator would
-        soon make the generated code too long for the JVM to compile.
-        """
-        indicators = list(self.indicators(column).items())
-        for first in range(0, len(indicators), INDICATORS_PER_ARRAY):
-            names, categories = zip(*indicators[first : first + INDICATORS_PER_ARRAY])
-            table = ", ".join(
-                double_array(levels(name)[name == chosen] for name in names)
-                for chosen in (None, *names)
-            )
-            row = f"int(array_position({text_array(categories)}, {quoted(column)}))"
-            yield f"get(array({table}), {row})"
+    def width(self) -> int:
+        """The number of features."""
+        return sum(map(len, self.places.values()))
+
+    def place(self, column: str, code: str | None = None) -> str:
+        """SQL for the place of the indicator that a coded row sets; null if it sets none."""
+        return f"int(nullif({code or quoted(column)}, 0) + {self.places[column].start - 1})"
+
+    @cached_property
+    def _lookups(self) -> list[Lookup]:
+        def lookup(column: str) -> Lookup:
+            own = self.categories.where(F.col("column_name") == column)
+            return code_lookup(own.select("category", "code", "records"), column)
+
+        return in_parallel(self.categories.sparkSession, [partial(lookup, c) for c in self.sizes])
+
+    def coded(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with codes in place of their categories."""
+        for codes in self._lookups if self.sizes else ():
+            rows = apply_codes(rows, codes)
+        return rows
+
+    def features(self, spark: SparkSession) -> DataFrame:
+        """The ``place`` and ``name`` of each feature. Indicators are named column_category."""
+        listed = f"posexplode({text_array(self.measures)}) AS (place, name)"
+        measures = spark.range(1, numPartitions=1).selectExpr(listed)
+        if not self.sizes:
+            return measures
+        place = choice("column_name", {name: self.place(name, "code") for name in self.sizes})
+        indicators = self.categories.where("code > 0")
+        return measures.union(indicators.selectExpr(place, "column_name || '_' || category"))
 
     def flags(self, column: str) -> Column:
-        """A column's indicators as the array ``<column>_flags``, with their names as metadata."""
-        arrays = list(self.indicator_arrays(column)) or [f"nvl2({quoted(column)}, array(), NULL)"]
-        flags = F.concat(*map(F.expr, arrays)).cast("array<int>")
-        return flags.alias(f"{column}_flags", metadata={"indicators": [*self.indicators(column)]})
+        """The indicators of a coded column as the array ``<column>_flags``; null for a null."""
+        code, width = f"int({quoted(column)})", len(self.places[column])
+        with_first = f"array_repeat(0, {code}) || array(1) || array_repeat(0, {width} - {code})"
+        return F.expr(f"slice({with_first}, 2, {width})").alias(f"{column}_flags")
+
+
+def fit_encoding(rows: DataFrame, measures: Sequence[str], columns: Sequence[str]) -> Encoding:
+    """Number the distinct non-null values of several columns, found in one pass."""
+    cells = rows.unpivot([], list(columns), "column_name", "category").dropna()
+    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("records"))
+    numbered = number_rows(counts, cells.columns)
+    firsts, sizes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
+    for name, *extent in numbered.groupBy("column_name").agg(F.min("row_no"), F.count("*")).collect():
+        firsts[name], sizes[name] = extent
+    code = f"row_no - {choice('column_name', firsts)} AS code"
+    return Encoding(measures, sizes, numbered.selectExpr(*cells.columns, code, "records"))

@@ -62,6 +62,23 @@ def number_large_groups(
     return numbered.select(*rows.columns, F.expr("_slot + _offset").alias(number), "group_size")
 
 
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    """Add each amount's sum ``_so_far`` within its group, row included, and its group ``_total``."""
+    placed, run = _sorted_ranges(rows, [*by, *order]), ["_range", *by]
+    group = Window.partitionBy(*by)
+    runs = placed.groupBy(*run).agg(*(F.sum(name).alias(name) for name in amounts))
+    offsets = runs.select(
+        *run,
+        *((F.sum(n).over(group.orderBy("_range")) - F.col(n)).alias(f"{n}_so_far") for n in amounts),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
+    )
+    within = Window.partitionBy(*run).orderBy("_slot")
+    sums = {f"{n}_so_far": F.col(f"{n}_so_far") + F.sum(n).over(within) for n in amounts}
+    return Lookup(offsets, run).attach(placed).withColumns(sums).drop("_slot", "_range")
+
+
 def number_mixed_groups(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], number: str = "row_no"
 ) -> DataFrame:

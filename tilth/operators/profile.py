@@ -20,6 +20,12 @@ MOMENTS = {
     "max_value": "max({0})",
 }
 
+# The same, at the cost of a second deviation on scaled-down values for when the squares overflow.
+WIDE_MOMENTS = MOMENTS | {
+    "deviation": """if(greatest(max({0}), -min({0})) < 1e140D, stddev_samp({0}),
+        stddev_samp({0} * pow(2, -540)) * pow(2, 540))"""
+}
+
 # The least and the greatest finite value of each measure, which are None if it has none.
 Ranges = Mapping[str, tuple[float | None, float | None]]
 
@@ -87,7 +93,7 @@ def _quartile_constants(rows: DataFrame, measures: Sequence[str]) -> dict[str, C
 
 def describe(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles per group and ``measure``."""
-    return with_quartiles(summarize(rows, measures, by), rows, measures, by)
+    return with_quartiles(summarize(rows, measures, by, WIDE_MOMENTS), rows, measures, by)
 
 
 def table_info(rows: DataFrame) -> DataFrame:

@@ -58,12 +58,6 @@ class SplitTable:
         return self.rows.where("split = 'test'")
 
 
-def deal(rows: DataFrame, key: Sequence[str], hands: int, seed: int = SEED) -> list[DataFrame]:
-    """Divide rows at random into parts of about equal size. Every row lands in exactly one."""
-    hand = F.pmod(lot(key, seed), F.lit(hands))
-    return [rows.where(hand == at) for at in range(hands)]
-
-
 def sample_rows(rows: DataFrame, key: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn uniformly without replacement."""
     if rows.rdd.getNumPartitions() * size <= MAX_SAMPLE_CANDIDATES:

@@ -13,6 +13,9 @@ from tilth.operators.quantiles import QUARTILES
 # A KLL sketch of this size is off by less than 0.04% in rank, 99 times in 100.
 QUANTILE_SKETCH_SIZE = 8192
 
+# A stream merges the sketches of a whole batch in one task. These are off by less than 0.4%.
+RUNNING_SKETCH_SIZE = 800
+
 # A theta sketch keeps 2^14 hashes. It is exact up to that count and off by about 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14
 
@@ -21,6 +24,7 @@ DISTINCT_SKETCH_BITS = 14
 SKETCHES_PER_MERGE = 1024
 
 _QUANTILE_SKETCH = f"kll_sketch_agg_double({{0}}, {QUANTILE_SKETCH_SIZE})"
+_RUNNING_SKETCH = f"kll_sketch_agg_double({{0}}, {RUNNING_SKETCH_SIZE})"
 
 
 def _quantiles_of(sketch: str, count: str, shares: Mapping[str, float]) -> dict[str, str]:
@@ -32,7 +36,7 @@ def _quantiles_of(sketch: str, count: str, shares: Mapping[str, float]) -> dict[
 
 
 # Statistics for ``summarize`` on a stream. Spark builds one sketch for all three of a column.
-RUNNING_QUARTILES = _quantiles_of(_QUANTILE_SKETCH, "count({0})", QUARTILES)
+RUNNING_QUARTILES = _quantiles_of(_RUNNING_SKETCH, "count({0})", QUARTILES)
 
 
 def _partly_merged(rows: DataFrame, columns: Sequence[str], figures: str) -> DataFrame:

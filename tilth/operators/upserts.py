@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.operators.lookups import fits_broadcast
 from tilth.operators.numbering import number_mixed_groups
 
 
@@ -23,31 +22,6 @@ def latest_per_key(
     )
 
 
-def signed_changes(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    """The rows that an upsert would add (``sign`` 1) and those it would overwrite (``sign`` -1).
-
-    ``stored`` may hold several versions of a key and ``incoming`` holds one. Only the incoming
-    keys are settled, and unless they are too many to broadcast, no other stored row is shuffled.
-    A row that is no newer than the stored one changes nothing.
-    """
-    others = [name for name in incoming.columns if name not in (*key, *version)]
-    row = F.struct(*version, *others)
-    keys = incoming.select(*key)
-    touched = stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "semi")
-    both = touched.withColumn("_stored", F.lit(True)).unionByName(
-        incoming.withColumn("_stored", F.lit(False))
-    )
-    settled = both.groupBy(*key).agg(
-        F.max(row).alias("_new"), F.max(F.when(F.col("_stored"), row)).alias("_old")
-    )
-    changes = settled.where("NOT (_new <=> _old)").selectExpr(
-        *key, "stack(2, 1, _new, -1, _old) AS (sign, _row)"
-    )
-    return changes.where("_row IS NOT NULL").select(*key, "_row.*", "sign")
-
-
 def write_history(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Every write with its ``write_no`` within its key, and whether it ``is_current``."""
     numbered = number_mixed_groups(rows, key, version, "write_no")

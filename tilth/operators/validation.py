@@ -44,6 +44,11 @@ def accepted_farm_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_accepted_farm_line())
 
 
+def has_shifted_fields() -> Column:
+    """A number stands where the irrigation type belongs, as after a decimal comma in the area."""
+    return F.col("irrigation_type").rlike(r"\A[0-9]+(?:\.[0-9]+)?\z").eqNullSafe(True)
+
+
 def check_farm_lines(lines: DataFrame) -> DataFrame:
     """Give the parsed farm lines that cannot be stored the ``reason`` "bad_id" or "null_key"."""
     reason = F.when(~has_valid_farm_id(), "bad_id").when(~has_farm_key(), "null_key")

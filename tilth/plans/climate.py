@@ -6,6 +6,7 @@ from tilth.operators.correlation import correlations
 from tilth.operators.encoding import Encoding
 from tilth.operators.extremes import extreme_cells
 from tilth.operators.profile import gaps_and_repeats, summarize
+from tilth.operators.trends import seasonal_trends
 from tilth.records import BANDS, CLIMATE
 from tilth.sources.datasets import load
 
@@ -19,6 +20,14 @@ def climate_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.where("value_count > 0").withColumnRenamed("measure", "band")
 
 
+def climate_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warming or cooling per decade of every grid cell, net of the seasons."""
+    dated = load(spark, data_dir, HISTORY).where("month BETWEEN 1 AND 12")
+    return seasonal_trends(dated, BANDS, by=["lat"]).selectExpr(
+        "lat", "measure AS band", "months", "first_year", "last_year", "10 * slope trend_per_decade"
+    )
+
+
 def climate_band_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two longitude bands, over the rows that have both."""
     pairs = correlations(load(spark, data_dir, HISTORY), Encoding(BANDS), square=False)

@@ -14,6 +14,7 @@ from tilth.jobs.crop_recommender import (
 from tilth.jobs.soil_preparation import prepare_samples
 from tilth.ml.baselines import nearest_mean_crops
 from tilth.ml.crops import PREDICTED_LABEL
+from tilth.ml.importance import measure_importance
 from tilth.ml.metrics import class_counts, classification_report, confusion_counts
 from tilth.operators.cleaning import drop_incomplete
 from tilth.records import SOIL_MEASURES, ddl
@@ -21,7 +22,7 @@ from tilth.sources.datasets import load, locate
 from tilth.sources.tables import open_table
 from tilth.streaming.scoring import CROP_PREDICTIONS, score_soil_feed
 from tilth.streaming.soil import ingest_soil
-from tilth.workspace import work_folder
+from tilth.workspace import self_contained, work_folder
 
 SAMPLES = "soil_samples"
 
@@ -39,23 +40,33 @@ def soil_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ddl(fields)).parquet(f"{edition}/training_sets").select(*fields)
 
 
+@self_contained
 def crop_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared sample with the crop that a forest grown on the training rows predicts."""
     return _trial(spark, data_dir).predictions().select("seq", "split", "label", PREDICTED_LABEL)
 
 
+@self_contained
 def crop_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's accuracy, precision, recall and F1 on held-out samples."""
     return classification_report(class_counts(_trial(spark, data_dir).confusion()))
 
 
+@self_contained
 def crop_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which crops the classifier takes for which, counted over the held-out samples."""
     return _trial(spark, data_dir).confusion()
 
 
+@self_contained
+def crop_measure_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much test accuracy the classifier loses when each measure in turn is shuffled."""
+    trial = _trial(spark, data_dir)
+    return measure_importance(trial.model, trial.test)
+
+
 def crop_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same report for picking the crop with the nearest mean, which the forest has to beat."""
+    """The class report for picking the crop with the nearest mean, which the forest has to beat."""
     predictions = nearest_mean_crops(drop_incomplete(load(spark, data_dir, SAMPLES)))
     confusion = confusion_counts(predictions, "label", PREDICTED_LABEL)
     return classification_report(class_counts(confusion))

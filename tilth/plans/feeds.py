@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.jobs.farm_report import write_farm_report
 from tilth.jobs.soil_preparation import prepare_samples
 from tilth.operators.offsets import offset_gaps
 from tilth.operators.parsing import parse_messages
@@ -16,7 +17,7 @@ from tilth.sources import schemas
 from tilth.sources.datasets import load, locate
 from tilth.sources.tables import Snapshot, open_table
 from tilth.streaming import climate, farm, live_views, routing, sensors, soil
-from tilth.workspace import work_folder
+from tilth.workspace import batch_job, work_folder
 
 
 def _locations(spark: SparkSession, *names: str) -> list[str]:
@@ -64,6 +65,7 @@ def soil_stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_table(spark, table, soil.CLEAN_SOIL_TABLE).read()
 
 
+@batch_job()
 def soil_stream_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid soil line, checked against the fences of the stored samples."""
     table, checkpoint = _locations(spark, "flags", "checkpoint")
@@ -73,6 +75,13 @@ def soil_stream_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_table(spark, table, soil.OUTLIER_FLAGS).read()
 
 
+def soil_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each measure of the soil feed has moved from the stored samples."""
+    counts, checkpoint = _locations(spark, "counts", "checkpoint")
+    soil.count_soil_values(spark, locate(data_dir, "soil_messages"), counts, checkpoint).wait()
+    return soil.soil_drift(spark, locate(data_dir, "soil_samples"), counts)
+
+
 def farm_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The farm table that ingestion builds: the last line of each farm, crop and season."""
     table, checkpoint, quarantine = _locations(spark, "farm", "checkpoint", "rejected")
@@ -80,6 +89,14 @@ def farm_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_table(spark, table, schemas.FARM_TABLE).read().select(*FARM.names)
 
 
+def farm_report_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the farm feed, write the whole report on it, and return its profile of categories."""
+    table, checkpoint, rejected, report = _locations(spark, "farm", "checkpoint", "rejected", "report")
+    farm.ingest_farm(spark, locate(data_dir, "farm_messages"), table, checkpoint, rejected).wait()
+    edition = write_farm_report(spark, table, report, quarantine_shifted=True)
+    return spark.read.parquet(f"{edition}/category_profile")
+
+
 def farm_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined farm lines, each with its reason."""
     quarantine, checkpoint = _locations(spark, "rejected", "checkpoint")
@@ -127,6 +144,16 @@ def climate_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_table(spark, table, schemas.CLIMATE_TABLE).read()
 
 
+def climate_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the stored climate table, continued with the feed in the columns that it has."""
+    table, checkpoint = _locations(spark, "climate", "checkpoint")
+    history = load(spark, data_dir, "climate_history")
+    history.write.parquet(table)
+    climate.ingest_climate(spark, locate(data_dir, "climate_messages"), table, checkpoint).wait()
+    old = history.select("id", F.lit(False).alias("is_new"))
+    return spark.read.parquet(table).join(old, "id", "left").fillna({"is_new": True})
+
+
 def climate_running_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count, mean, deviation and range of each band, at the end of the log."""
     summary, checkpoint = _locations(spark, "summary", "checkpoint")

@@ -14,7 +14,7 @@ from tilth.operators.profile import describe
 from tilth.records import SOIL, SOIL_MEASURES
 from tilth.sources.datasets import load, locate
 from tilth.sources.delimited import read_export
-from tilth.workspace import pin, work_folder
+from tilth.workspace import pin, self_contained, work_folder
 
 FILES = "soil_file_lines"
 SAMPLES = "soil_samples"
@@ -57,21 +57,25 @@ def soil_outlier_removal_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(f"{edition}/audit").drop("below", "above")
 
 
+@self_contained
 def soil_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's exact quartiles and fence, and the samples lost on either side of it."""
     return prepare_samples(load(spark, data_dir, SAMPLES)).audit()
 
 
+@self_contained
 def soil_clean_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, range and quartiles of each measure after outlier removal."""
     return prepare_samples(load(spark, data_dir, SAMPLES)).summary()
 
 
+@self_contained
 def soil_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure counted in thirty equal bins after outlier removal."""
     return prepare_samples(load(spark, data_dir, SAMPLES)).histograms()
 
 
+@self_contained
 def soil_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of crops before and after outlier removal."""
     return prepare_samples(load(spark, data_dir, SAMPLES)).label_counts()

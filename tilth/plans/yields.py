@@ -4,12 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.jobs.farm_analysis import FarmAnalysis
+from tilth.jobs.farm_report import write_encoded_farms
 from tilth.jobs.yield_study import study_yield, train_yield_model
 from tilth.ml.baselines import YIELD_BASELINES, baseline_yields
 from tilth.ml.metrics import regression_scores
 from tilth.ml.yields import (
     BOOSTED_MODELS,
+    FULL_LENGTH_MODELS,
     PREDICTED_YIELD,
     STANDARD_MODELS,
     Learner,
@@ -24,7 +25,7 @@ from tilth.records import YIELD
 from tilth.sources.datasets import load, locate
 from tilth.sources.tables import open_table
 from tilth.streaming.scoring import YIELD_PREDICTIONS, score_farm_feed
-from tilth.workspace import work_folder
+from tilth.workspace import self_contained, work_folder
 
 RECORDS = "farm_records"
 
@@ -35,8 +36,9 @@ def farm_id_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def farm_encoded_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records as numbers. Each flags column names its indicators in its metadata."""
-    return FarmAnalysis(load(spark, data_dir, RECORDS)).encoded_table()
+    """The records as numbers, stored beside a table that names their indicators."""
+    edition = write_encoded_farms(spark, locate(data_dir, RECORDS), work_folder(spark, "encoded"))
+    return spark.read.parquet(f"{edition}/records")
 
 
 def farm_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +46,14 @@ def farm_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_test_split(load(spark, data_dir, RECORDS).select("seq"), ["seq"])
 
 
+@self_contained
 def farm_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each usable record, standardised by the training rows alone."""
     data = prepare_yield_data(load(spark, data_dir, RECORDS))
     return data.scaled_features().select("seq", "split", YIELD, "features")
 
 
+@self_contained
 def _predictions(records: DataFrame, learners: Mapping[str, Learner]) -> DataFrame:
     data = prepare_yield_data(records)
     return predict_yields(data.fit(learners), data.rows).select("seq", "split", YIELD, *learners)
@@ -72,6 +76,12 @@ def yield_boosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(load(spark, data_dir, RECORDS), BOOSTED_MODELS)
 
 
+@self_contained
+def yield_boosting_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training and test error of the three boosted models after each of their many rounds."""
+    return prepare_yield_data(load(spark, data_dir, RECORDS)).boosting_curves(FULL_LENGTH_MODELS)
+
+
 def yield_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each standardised feature bears on yield, by least squares."""
     return fit_linear_yield(load(spark, data_dir, RECORDS)).terms(spark)

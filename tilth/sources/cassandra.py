@@ -13,7 +13,11 @@ class CassandraTable:
 
     Cassandra overwrites by primary key, and keys are derived from the log position or the
     record itself, so a replayed batch rewrites the same rows. Rows that are versioned by broker
-    time are stamped with it, which keeps a late message from overwriting a newer one.
+    time are stamped with it, which keeps a late message from overwriting a newer one. A stamp
+    has no room for the log position, so between two batches Cassandra itself settles equal times.
+
+    An existing table may lack columns, such as the log position. They are then not written, and
+    read as null.
     """
 
     def __init__(self, spark: SparkSession, name: str, spec: TableSpec):
@@ -22,6 +26,7 @@ class CassandraTable:
         self.spark = spark
         self.name = name
         self.spec = spec
+        self._columns = list(spec.fields)
         # Cassandra has instants only, so wall-clock times are stored as if they were in UTC.
         self._times = [name for name, kind in spec.fields.items() if kind == "timestamp_ntz"]
 
@@ -39,21 +44,27 @@ class CassandraTable:
         return statement
 
     def create(self) -> None:
+        """Create the table if it is absent, and otherwise keep to the columns that it has."""
         self.spark.sql(self.definition())
+        self._columns = self.spark.table(self.name).columns
 
     def prepare(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         """The rows as the connector takes them, and its options for writing them."""
+        # Writing a null would erase what a sticky column holds.
+        unset = set(self.spec.sticky) - set(rows.columns)
+        written = [name for name in self.spec.fields if name in self._columns and name not in unset]
         rows = self.spec.latest(rows) if self.spec.version else self.spec.conform(rows)
         rows = rows.withColumns({name: from_utc_clock(F.col(name)) for name in self._times})
         if "broker_time" not in self.spec.version:
-            return rows, {}
+            return rows.select(written), {}
         stamp = F.coalesce(F.unix_micros("broker_time"), F.lit(0))
-        return rows.withColumn("write_time", stamp), {"writetime": "write_time"}
+        return rows.select(*written, stamp.alias("write_time")), {"writetime": "write_time"}
 
     def write(self, rows: DataFrame, tag: str) -> None:
         prepared, options = self.prepare(rows)
         prepared.writeTo(self.name).options(**options).append()
 
     def read(self) -> DataFrame:
-        stored = self.spec.conform(self.spark.table(self.name))
-        return stored.withColumns({name: to_utc_clock(name) for name in self._times})
+        stored = self.spark.table(self.name)
+        clocks = {name: to_utc_clock(name) for name in self._times if name in stored.columns}
+        return self.spec.conform(stored.withColumns(clocks), optional=self.spec.fields)

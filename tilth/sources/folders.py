@@ -35,6 +35,18 @@ class Folder:
         """The bytes of all files under the path."""
         return self._files.getContentSummary(self._root).getLength()
 
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names in this folder that match a glob pattern."""
+        entries = self._files.globStatus(self._child(pattern)) or []
+        return [entry.getPath().getName() for entry in entries]
+
+    def move_to(self, path: str) -> None:
+        """Give this folder or file another path, which must be free."""
+        target = self._to_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._root, target):
+            raise OSError(f"could not publish {path}")
+
     def _child(self, name: str):
         return self._to_path(self._root, name)
 
@@ -59,23 +71,27 @@ class Part:
 
 
 class PartFolder(Folder):
-    """A folder of numbered parts."""
+    """A folder of numbered parts. Its writer lists it once, and then keeps track itself."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.all_parts_pattern = f"{self.path}/part=*"
-        self._own_names: dict[int, str] = {}
+        self._own: set[Part] = set()
+        self._by_tag: dict[str, Part] | None = None
 
-    def parts(self, tag: str = "*") -> Iterator[Part]:
+    def parts(self) -> Iterator[Part]:
         """The complete parts, newest first."""
-        entries = self._files.globStatus(self._child(f"part={'?' * _NUMBER_DIGITS}-{tag}")) or []
+        if self._by_tag is not None:
+            yield from reversed(self._by_tag.values())
+            return
+        entries = self._files.globStatus(self._child(f"part={'?' * _NUMBER_DIGITS}-*")) or []
         for entry in reversed(entries):
             if name := _PART_NAME.fullmatch(entry.getPath().getName()):
                 yield Part(int(name[1]), name[2], f"{self.path}/{name[0]}")
 
-    def newest(self, tag: str = "*") -> Part | None:
-        """The last complete part, or the last one with a tag."""
-        return next(self.parts(tag), None)
+    def newest(self) -> Part | None:
+        """The last complete part."""
+        return next(self.parts(), None)
 
     def current_path(self) -> str:
         """The path of the newest part, for output of which each part is a whole version."""
@@ -85,7 +101,9 @@ class PartFolder(Folder):
 
     def add(self, write: Callable[[str], object], tag: str | None = None) -> str:
         """Let ``write`` fill a new part and return its path. A tag seen before is not rewritten."""
-        if tag and (written := self.newest(tag)):
+        if self._by_tag is None:
+            self._by_tag = {part.tag: part for part in reversed(list(self.parts()))}
+        if written := self._by_tag.get(tag):
             return written.path
         draft = f"_draft-{uuid.uuid4().hex}"
         try:
@@ -95,13 +113,16 @@ class PartFolder(Folder):
             raise
         last = self.newest()
         number = last.number + 1 if last else 0
-        name = f"part={number:0{_NUMBER_DIGITS}d}-{tag or draft[-8:]}"
+        tag = tag or draft[-16:]
+        name = f"part={number:0{_NUMBER_DIGITS}d}-{tag}"
         if not self._files.rename(self._child(draft), self._child(name)):
             raise OSError(f"could not publish {self.path}/{name}")
-        self._own_names[number] = name
-        return f"{self.path}/{name}"
+        self._by_tag[tag] = part = Part(number, tag, f"{self.path}/{name}")
+        self._own.add(part)
+        return part.path
 
     def discard_own_parts(self, keep: Iterable[Part]) -> None:
         """Remove the parts that this very object has added, other than those to ``keep``."""
-        for number in self._own_names.keys() - {part.number for part in keep}:
-            self._files.delete(self._child(self._own_names.pop(number)), True)
+        for part in self._own - set(keep):
+            self._files.delete(self._to_path(part.path), True)
+            self._own.remove(self._by_tag.pop(part.tag))

@@ -1,11 +1,13 @@
 """Reports: folders of named tables, exports and models that are published together."""
 
+import uuid
 from collections.abc import Callable, Mapping
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.sources.folders import PartFolder
+from tilth.sources.folders import Folder, PartFolder, ScratchFolder
 from tilth.workspace import in_parallel
 
 Writer = Callable[[str], object]
@@ -29,6 +31,25 @@ def publish_report(spark: SparkSession, folder: str, sections: Mapping[str, Writ
     return PartFolder(spark, folder).add(write_sections)
 
 
+def replace_exports(spark: SparkSession, folder: str, exports: Mapping[str, Writer]) -> str:
+    """Write each export at the fixed path ``<folder>/<name>``, and return the folder.
+
+    Nothing changes until all are complete. What stood at those paths is then kept under
+    ``superseded``, since a job never deletes the output of another run.
+    """
+    drafts = ScratchFolder(spark, folder)
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    try:
+        in_parallel(spark, [partial(exports[name], f"{drafts.path}/{name}") for name in exports])
+        for name in exports:
+            if (earlier := Folder(spark, f"{folder}/{name}")).exists():
+                earlier.move_to(f"{folder}/superseded/{run}/{name}")
+            Folder(spark, f"{drafts.path}/{name}").move_to(f"{folder}/{name}")
+    finally:
+        drafts.discard()
+    return folder
+
+
 def current_edition(spark: SparkSession, folder: str) -> str:
     """The path that holds the sections of a report's newest edition."""
     return PartFolder(spark, folder).current_path()

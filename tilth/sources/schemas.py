@@ -1,6 +1,6 @@
 """The columns and keys of the tables that ingestion keeps."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,9 +31,17 @@ class TableSpec:
     version: Sequence[str] = ()
     sticky: Sequence[str] = ()
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of ``rows``, in table order."""
-        return rows.selectExpr(*self.fields)
+    def conform(self, rows: DataFrame, optional: Iterable[str] = ()) -> DataFrame:
+        """The table's columns of ``rows``. Sticky and ``optional`` ones are null if absent."""
+        absent = {*self.sticky, *optional} - set(rows.columns)
+        nulls = {name: f"CAST(NULL AS {self.fields[name]}) AS {name}" for name in absent}
+        return rows.selectExpr(*(nulls.get(name, name) for name in self.fields))
+
+    def fields_among(self, existing: DataFrame, location: str) -> dict[str, str]:
+        """The columns of an existing table, which may lack some of these but have no others."""
+        if foreign := [column for column in existing.dtypes if column not in self.fields.items()]:
+            raise ValueError(f"{location} holds {foreign}, which are not among {self.fields}")
+        return dict(existing.dtypes)
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """One row per key of ``rows``: the one that the table would keep."""

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.operators.lookups import fits_broadcast
-from tilth.operators.upserts import signed_changes
 from tilth.records import ddl
 from tilth.sources.cassandra import CassandraTable
 from tilth.sources.folders import Folder, Part, PartFolder
+from tilth.sources.plain import PlainTable
 from tilth.sources.schemas import TableSpec
 
 CASSANDRA_SCHEME = "cassandra://"
@@ -70,14 +70,6 @@ class KeyedTable(AppendTable):
         if len(parts := self._current_parts()) >= MERGE_AFTER_PARTS:
             self._merge(parts)
 
-    def changes(self, tag: str) -> DataFrame:
-        """The rows that the latest write, named by its tag, put in (``sign`` 1) and out (-1)."""
-        written = self.folder.newest(tag)
-        incoming = self._scan([written])
-        if earlier := self._current_parts(before=written.number):
-            return signed_changes(self._scan(earlier), incoming, self.spec.key, self.spec.version)
-        return incoming.withColumn("sign", F.lit(1))
-
     def read(self) -> DataFrame:
         """One row per key."""
         parts = self._current_parts()
@@ -106,9 +98,9 @@ class KeyedTable(AppendTable):
         *update_bytes, base_bytes = (Folder(self.spark, part.path).size() for part in parts)
         return sum(update_bytes) <= SMALL_UPDATE_SHARE * base_bytes
 
-    def _current_parts(self, before: float = math.inf) -> list[Part]:
-        """The parts ``before`` a number that have rows which no merge absorbed, newest first."""
-        current = []
+    def _current_parts(self) -> list[Part]:
+        """The parts that have rows which no merge absorbed, newest first."""
+        current, before = [], math.inf
         for part in self.folder.parts():
             if part.number < before and part.tag != _SCHEMA:
                 current.append(part)
@@ -117,13 +109,15 @@ class KeyedTable(AppendTable):
         return current
 
 
-Table = AppendTable | CassandraTable
+Table = AppendTable | PlainTable | CassandraTable
 
 
 def open_table(spark: SparkSession, location: str, spec: TableSpec) -> Table:
     """The table in a folder, or at ``cassandra://catalog.keyspace.table``."""
     if location.startswith(CASSANDRA_SCHEME):
         return CassandraTable(spark, location.removeprefix(CASSANDRA_SCHEME), spec)
+    if Folder(spark, location).names("*.parquet"):
+        return PlainTable(spark, location, spec)
     return (KeyedTable if spec.version else AppendTable)(spark, location, spec)
 
 

@@ -30,12 +30,12 @@ KAFKA_READ_OPTIONS = {
 def stream_parquet(
     spark: SparkSession, path: str, fields: Mapping[str, str], **options: str
 ) -> DataFrame:
-    """Stream a Parquet file, or a folder as files arrive. Files that expire are passed over."""
+    """Stream a Parquet file, or a folder as files arrive."""
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so the file is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(ddl(fields)).option("ignoreMissingFiles", "true")
+    reader = spark.readStream.schema(ddl(fields))
     if "maxFilesPerTrigger" not in options:
         reader = reader.option("maxBytesPerTrigger", BATCH_FILE_BYTES)
     return reader.options(**options).parquet(path)
@@ -86,7 +86,9 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE_FIELDS, **self.options)
+        """The messages as they arrive. Files that expire first are passed over, as in Kafka."""
+        options = {"ignoreMissingFiles": "true", **self.options}
+        return stream_parquet(spark, self.path, MESSAGE_FIELDS, **options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(ddl(MESSAGE_FIELDS)).parquet(self.path)

@@ -8,7 +8,7 @@ from tilth.records import BANDS, CLIMATE
 from tilth.sources.schemas import CLIMATE_TABLE
 from tilth.sources.tables import Snapshot, ensure_table
 from tilth.sources.topics import open_topic
-from tilth.streaming.runner import Console, Output, RunningJob, start
+from tilth.streaming.runner import CONSOLE_ROWS, Console, Output, RunningJob, start
 
 
 def ingest_climate(
@@ -18,16 +18,19 @@ def ingest_climate(
     checkpoint: str,
     require_year: bool = False,
     every: str | None = None,
+    shown_rows: int = CONSOLE_ROWS,
 ) -> RunningJob:
     """Append every line of the climate feed to a typed table and show it as it arrives.
 
-    Headers and blank lines are stored as mostly null rows unless ``require_year`` is set.
+    Headers and blank lines are stored as mostly null rows unless ``require_year`` is set. An
+    existing table keeps its rows and its columns, even if it has none for the log position.
     """
     rows = with_row_id(parse_messages(open_topic(source).stream(spark), CLIMATE))
     if require_year:
         rows = rows.where("year IS NOT NULL")
     sink = ensure_table(spark, table, CLIMATE_TABLE).write
-    output = Output("climate_rows", CLIMATE_TABLE.conform(rows), [sink], console=Console())
+    console = Console(rows=shown_rows)
+    output = Output("climate_rows", CLIMATE_TABLE.conform(rows), [sink], console=console)
     return start([output], checkpoint, every)
 
 

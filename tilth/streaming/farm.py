@@ -19,7 +19,7 @@ from tilth.sources.datasets import read_as
 from tilth.sources.schemas import FARM_TABLE, REJECTED_FARM_LINES, REJECTED_FARM_RECORDS
 from tilth.sources.tables import ensure_table, open_table
 from tilth.sources.topics import open_topic
-from tilth.streaming.runner import Console, Output, RunningJob, shaped, start
+from tilth.streaming.runner import CONSOLE_ROWS, Console, Output, RunningJob, shaped, start
 
 
 def farm_lines(spark: SparkSession, source: str, only: Sequence[str] | None = None) -> DataFrame:
@@ -27,11 +27,7 @@ def farm_lines(spark: SparkSession, source: str, only: Sequence[str] | None = No
     return parse_messages(open_topic(source).stream(spark), FARM, only)
 
 
-def _table_rows(lines: DataFrame) -> DataFrame:
-    return accepted(lines).withColumn("seq", F.lit(None).cast("bigint"))
-
-
-def _shown_rows(lines: DataFrame) -> DataFrame:
+def _with_valid_id(lines: DataFrame) -> DataFrame:
     return lines.where(has_valid_farm_id()).select(*FARM.names)
 
 
@@ -42,6 +38,7 @@ def ingest_farm(
     checkpoint: str,
     quarantine: str,
     every: str | None = None,
+    shown_rows: int = CONSOLE_ROWS,
 ) -> RunningJob:
     """Upsert the farm feed into a table keyed by farm, crop and season.
 
@@ -49,11 +46,11 @@ def ingest_farm(
     or an absent key field go to ``quarantine``.
     """
     sinks = [
-        shaped(_table_rows, ensure_table(spark, table, FARM_TABLE).write),
+        shaped(accepted, ensure_table(spark, table, FARM_TABLE).write),
         shaped(rejected, ensure_table(spark, quarantine, REJECTED_FARM_LINES).write),
     ]
     lines = check_farm_lines(farm_lines(spark, source))
-    output = Output("farm_rows", lines, sinks, console=Console(_shown_rows))
+    output = Output("farm_rows", lines, sinks, console=Console(_with_valid_id, shown_rows))
     return start([output], checkpoint, every)
 
 

@@ -15,7 +15,7 @@ from tilth.sources.tables import open_table
 from tilth.sources.topics import open_topic
 from tilth.streaming.climate import ingest_climate
 from tilth.streaming.farm import ingest_farm
-from tilth.streaming.runner import RunningJob
+from tilth.streaming.runner import CONSOLE_ROWS, RunningJob
 from tilth.streaming.soil import ingest_soil
 
 TABLES = {"soil": SOIL_TABLE, "farm": FARM_TABLE, "climate": CLIMATE_TABLE}
@@ -29,12 +29,13 @@ def ingest_feeds(
     output: str,
     checkpoint: str,
     every: str | None = None,
+    shown_rows: int = CONSOLE_ROWS,
 ) -> RunningJob:
     """Run soil, farm and climate ingestion as one job, with all their tables under ``output``.
 
     Each stream keeps its own restart state under ``checkpoint``. If one fails, all stop.
     """
-    shared = {"checkpoint": checkpoint, "every": every}
+    shared = {"checkpoint": checkpoint, "every": every, "shown_rows": shown_rows}
     soil_outputs = {"quarantine": f"{output}/soil_incomplete", "summary": f"{output}/soil_summary"}
     farm_outputs = {"quarantine": f"{output}/farm_rejected"}
 

@@ -1,9 +1,9 @@
 """Totals and rankings over the current farm lines, maintained from each batch's changes.
 
 A streaming aggregation cannot take back a line that a correction overwrites. Here each batch
-looks up its own keys, withdraws the lines it overwrites from a ledger and posts their
-successors, so the whole table is never aggregated again. The current lines and the ledger are
-restart state and live in the checkpoint folder.
+looks up its own keys in Spark's state store, withdraws the lines it overwrites from a ledger and
+posts their successors, so its cost follows the batch and not the table. The current lines and the
+ledger are restart state and live in the checkpoint folder.
 """
 
 from collections.abc import Sequence
@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.functions.time import from_utc_clock
 from tilth.operators.aggregates import highest_and_lowest
 from tilth.operators.cleaning import drop_incomplete
 from tilth.operators.ledger import balances, post
 from tilth.operators.validation import accepted_farm_lines
-from tilth.records import FARM_KEY, WRITE_ORDER, YIELD_AND_INPUTS
-from tilth.sources.schemas import FARM_TABLE, TableSpec
-from tilth.sources.tables import Snapshot, ensure_table
+from tilth.records import FARM_KEY, LINE_POSITION, YIELD_AND_INPUTS
+from tilth.sources.tables import Snapshot
+from tilth.streaming.changes import signed_changes
 from tilth.streaming.farm import farm_lines
 from tilth.streaming.runner import Output, RunningJob, Shape, start
 
@@ -54,6 +55,15 @@ FERTILIZER_RANKING = LiveView(
 )
 
 
+def _line_changes(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the farm lines that each batch makes current or overwrites."""
+    lines = accepted_farm_lines(farm_lines(spark, source, [*FARM_KEY, *columns]))
+    taken = F.unix_micros(from_utc_clock(F.col("broker_time")))
+    # Ids that differ only in their last two digits: at most 100 farms, however many there are.
+    neighbours = F.expr("left(farm_id, length(farm_id) - 2)")
+    return signed_changes(lines, FARM_KEY, [taken, *map(F.col, LINE_POSITION)], columns, neighbours)
+
+
 def maintain_view(
     spark: SparkSession,
     view: LiveView,
@@ -63,23 +73,20 @@ def maintain_view(
     every: str | None = None,
 ) -> RunningJob:
     """Publish a view of the farm feed to ``output`` after every batch."""
-    columns = [*FARM_KEY, *view.by, *view.measures, *WRITE_ORDER]
-    spec = TableSpec({name: FARM_TABLE.fields[name] for name in columns}, FARM_KEY, WRITE_ORDER)
-    current_lines = ensure_table(spark, f"{checkpoint}/{view.name}_lines", spec)
     ledger = Snapshot(spark, f"{checkpoint}/{view.name}_ledger")
     published = Snapshot(spark, output)
 
     def refresh(batch: DataFrame, tag: str) -> None:
-        # Each of the three writes is skipped on a replay if it has already been made.
-        current_lines.write(batch, tag)
-        changes = drop_incomplete(current_lines.changes(tag), view.required)
+        # Each of the two writes is skipped on a replay if it has already been made.
+        changes = drop_incomplete(batch, view.required)
         before = ledger.read() if ledger.exists() else None
         posted = ledger.write(post(before, changes, view.by, view.measures), tag)
         totals = balances(posted, view.by, view.measures)
         published.write(view.present(totals) if view.present else totals, tag)
 
-    accepted = spec.conform(accepted_farm_lines(farm_lines(spark, source, columns)))
-    return start([Output(view.name, accepted, [refresh])], checkpoint, every)
+    changes = _line_changes(spark, source, [*view.by, *view.measures])
+    refreshed = Output(view.name, changes, [refresh], "update", growing_state=True)
+    return start([refreshed], checkpoint, every)
 
 
 def track_irrigation_totals(

@@ -37,7 +37,10 @@ class Console:
     def show(self, title: str, batch: DataFrame) -> None:
         shown = self.shape(batch) if self.shape else batch
         lines = [title, " | ".join(shown.columns)]
-        lines += [" | ".join(map(repr, row)) for row in shown.take(self.rows)]
+        first = shown.take(self.rows + 1)
+        lines += [" | ".join(map(repr, row)) for row in first[: self.rows]]
+        if len(first) > self.rows:
+            lines.append(f"(only the first {self.rows} rows of this batch are shown)")
         sys.stderr.write("\n".join(lines) + "\n")
 
 

@@ -1,6 +1,6 @@
 """Jobs that score a feed with a saved model."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tilth.ml.crops import CropModel
 from tilth.ml.least_squares import LinearModel
@@ -8,7 +8,7 @@ from tilth.ml.store import newest_version
 from tilth.ml.yields import PREDICTED_YIELD
 from tilth.operators.cleaning import drop_incomplete
 from tilth.operators.validation import accepted_farm_lines, is_valid_soil
-from tilth.records import LINE_POSITION, SOIL, SOIL_MEASURES
+from tilth.records import FARM, LINE_POSITION, SOIL, SOIL_MEASURES
 from tilth.sources.schemas import per_line
 from tilth.sources.tables import ensure_table
 from tilth.streaming.farm import farm_lines
@@ -29,10 +29,14 @@ def score_farm_feed(
     every: str | None = None,
 ) -> RunningJob:
     """Append the reported and the predicted yield of each accepted farm line to a table."""
-    lines = accepted_farm_lines(farm_lines(spark, source))
-    scored = LinearModel.load(spark, newest_version(spark, model)).predict(lines, PREDICTED_YIELD)
-    sink = ensure_table(spark, table, YIELD_PREDICTIONS).write
-    output = Output("yield_predictions", YIELD_PREDICTIONS.conform(scored), [sink])
+    fitted = LinearModel.load(spark, newest_version(spark, model))
+
+    def scored(batch: DataFrame) -> DataFrame:
+        return fitted.predict(fitted.scaler.encoding.coded(batch), PREDICTED_YIELD)
+
+    lines = accepted_farm_lines(farm_lines(spark, source)).select(*LINE_POSITION, *FARM.names)
+    sink = shaped(scored, ensure_table(spark, table, YIELD_PREDICTIONS).write)
+    output = Output("yield_predictions", lines, [sink])
     return start([output], checkpoint, every)
 
 

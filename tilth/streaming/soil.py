@@ -5,19 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.operators.cleaning import first_sightings
+from tilth.operators.drift import compare_distributions, value_counts
 from tilth.operators.outliers import Fence, flag_outliers
 from tilth.operators.parsing import parse_messages, with_row_id
 from tilth.operators.profile import MOMENTS, summarize
 from tilth.operators.sketches import RUNNING_QUARTILES
 from tilth.operators.validation import complete_soil_samples, incomplete_rows, is_valid_soil
 from tilth.records import NUTRIENTS, SOIL, SOIL_MEASURES
+from tilth.sources.datasets import read_as
 from tilth.sources.schemas import INCOMPLETE_SOIL_LINES, SOIL_TABLE, TableSpec, per_line
-from tilth.sources.tables import Snapshot, ensure_table
+from tilth.sources.tables import Snapshot, ensure_table, open_table
 from tilth.sources.topics import open_topic
-from tilth.streaming.runner import Console, Output, RunningJob, shaped, start
+from tilth.streaming.runner import CONSOLE_ROWS, Console, Output, RunningJob, shaped, start
 
 CLEAN_SOIL_TABLE = TableSpec(SOIL.fields)
 OUTLIER_FLAGS = per_line(outliers="int", first_outlier="string")
+VALUE_COUNTS = TableSpec({"measure": "string", "value": "double", "records": "bigint"})
 
 
 def soil_lines(spark: SparkSession, source: str, only: Sequence[str] | None = None) -> DataFrame:
@@ -50,6 +53,7 @@ def ingest_soil(
     quarantine: str | None = None,
     summary: str | None = None,
     every: str | None = None,
+    shown_rows: int = CONSOLE_ROWS,
 ) -> RunningJob:
     """Append the valid lines of the soil feed to a typed table and show them as they arrive.
 
@@ -60,7 +64,8 @@ def ingest_soil(
     if quarantine:
         set_aside = ensure_table(spark, quarantine, INCOMPLETE_SOIL_LINES)
         sinks.append(shaped(_incomplete_lines, set_aside.write))
-    outputs = [Output("soil_rows", soil_lines(spark, source), sinks, console=Console(_stored_rows))]
+    console = Console(_stored_rows, shown_rows)
+    outputs = [Output("soil_rows", soil_lines(spark, source), sinks, console=console)]
     if summary:
         outputs.append(_summary_output(spark, source, summary, quartiles=False))
     return start(outputs, checkpoint, every)
@@ -114,3 +119,19 @@ def flag_soil_outliers(
     flags = OUTLIER_FLAGS.conform(flag_outliers(valid, fences))
     sink = ensure_table(spark, table, OUTLIER_FLAGS).write
     return start([Output("soil_outliers", flags, [sink])], checkpoint, every)
+
+
+def count_soil_values(
+    spark: SparkSession, source: str, table: str, checkpoint: str, every: str | None = None
+) -> RunningJob:
+    """Append, per batch of the soil feed, how often each value of each measure occurs."""
+    valid = soil_lines(spark, source, SOIL_MEASURES).where(is_valid_soil()).select(SOIL_MEASURES)
+    counts = ensure_table(spark, table, VALUE_COUNTS)
+    sink = shaped(lambda batch: value_counts(batch, SOIL_MEASURES), counts.write)
+    return start([Output("soil_values", valid, [sink])], checkpoint, every)
+
+
+def soil_drift(spark: SparkSession, samples: str, table: str) -> DataFrame:
+    """How far the feed that ``count_soil_values`` has counted lies from the stored samples."""
+    stored = value_counts(read_as(spark, samples, "soil_samples").where(is_valid_soil()), SOIL_MEASURES)
+    return compare_distributions(stored, open_table(spark, table, VALUE_COUNTS).read(), SOIL_MEASURES)

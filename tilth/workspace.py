@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -108,6 +109,17 @@ def batch_job() -> Iterator[None]:
         yield
 
 
+def self_contained(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a query as a ``batch_job`` and pin its result, which then needs none of its tables."""
+
+    @wraps(query)
+    def run(*arguments) -> DataFrame:
+        with batch_job():
+            return pin(query(*arguments))
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost blocks are recomputed."""
