@@ -64,7 +64,9 @@ def near_duplicate_groups(rows: list[tuple], width: int) -> dict:
             if 100 * common >= 80 * (small + large - common):
                 links.append((a, b))
     return {
-        doc_id: dict(doc_id=doc_id, n_shingles=len(sets[doc_id]), component_id=of, kept=of == doc_id)
+        doc_id: dict(
+            doc_id=doc_id, n_shingles=len(sets[doc_id]), component_id=of, kept=of == doc_id
+        )
         for doc_id, of in components(sets, links).items()
     }
 
@@ -154,7 +156,7 @@ def personal_data(text: str | None) -> list[tuple]:
 
 
 def least_costs(data: bytes, pieces: dict[bytes, int], byte_cost: int, count: int) -> list[int]:
-    """The ``count`` least costs of cutting UTF-8 ``data`` into pieces, keeping that many per place."""
+    """The ``count`` least costs of cutting UTF-8 ``data`` into pieces."""
     characters = [character.encode() for character in data.decode()]
     best = [[0]]
     for end, character in enumerate(characters, 1):

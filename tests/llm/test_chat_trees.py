@@ -44,7 +44,9 @@ def assert_each_conversation_is_seen_as_if_alone(trees: list[dict], rows: list[t
                 alone += opening + body + closing
                 mask += [0] * len(opening) + [role == "assistant"] * len(body + closing)
             intervals = tree["nodes"][conversation["last_node"]]["attends"]
-            seen = [at for interval in intervals for at in range(interval["start"], interval["end"])]
+            seen = [
+                at for interval in intervals for at in range(interval["start"], interval["end"])
+            ]
             assert [tree["token_ids"][at] for at in seen] == alone
             assert [tree["position_ids"][at] for at in seen] == list(range(len(alone)))
             assert [tree["loss_mask"][at] for at in seen] == mask

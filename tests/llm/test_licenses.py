@@ -29,7 +29,9 @@ def labels(row: dict) -> list[str]:
 
 def test_every_template_is_told_from_its_relatives(spark):
     cases = [(label, text) for label, texts in TEMPLATES.items() for text in texts]
-    rows = [(at, f"{prose(20, at)} {text.upper()} {prose(9, 0)}") for at, (_, text) in enumerate(cases)]
+    rows = [
+        (at, f"{prose(20, at)} {text.upper()} {prose(9, 0)}") for at, (_, text) in enumerate(cases)
+    ]
     found = by_id(scan_licenses(table(spark, rows)))
     for at, (label, _) in enumerate(cases):
         end = found[at]["n_words"] - 9
@@ -39,7 +41,9 @@ def test_every_template_is_told_from_its_relatives(spark):
 def test_added_and_lost_words_move_votes_to_neighbouring_diagonals(spark):
     words = TEMPLATES["mit"][0].split()
     edited = [*words[:15], "of", "Example", "Tools", *words[15:33], *words[35:50], "x", *words[50:]]
-    rows = [(0, " ".join(edited)), (1, " ".join(words[:25])), (2, " ".join(words[35:] + words[:35]))]
+    rows = [
+        (0, " ".join(edited)), (1, " ".join(words[:25])), (2, " ".join(words[35:] + words[:35]))
+    ]
     found = by_id(scan_licenses(table(spark, rows)))
     assert [labels(found[at]) for at in range(3)] == [["mit"], [], []]
     assert 0.9 < found[0]["matches"][0]["score"] < 1

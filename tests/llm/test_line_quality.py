@@ -63,7 +63,9 @@ def test_a_line_goes_only_on_hosts_where_it_is_frequent(spark, monkeypatch):
 
 def test_a_line_must_also_reach_its_share_of_the_host(spark):
     rows = site("large", 0, 6) + [(at, prose(60, at), "large") for at in range(10, 16)]
-    found = by_id(judge_quality(table(spark, rows, HOSTED), limits=QualityLimits(max_line_share=0.5)))
+    found = by_id(
+        judge_quality(table(spark, rows, HOSTED), limits=QualityLimits(max_line_share=0.5))
+    )
     assert not any(row["n_removed_lines"] for row in found.values())
 
 

@@ -25,7 +25,9 @@ def folder(spark, tmp_path_factory) -> str:
     rows = [(at, text, "en", "site", len(text)) for at, text in texts.items()]
     path = tmp_path_factory.mktemp("corpus")
     table(spark, rows, DOCUMENTS).write.parquet(f"{path}/documents.parquet")
-    table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    table(
+        spark, [(1, ITEM)], "item_id long, text string"
+    ).write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 
@@ -38,13 +40,19 @@ def test_every_stage_takes_effect(spark, folder):
 
 
 @pytest.mark.parametrize(
-    ("stage", "survivors"), list(zip((stage for _, stage in corpus_pipeline.STAGES), (4, 4, 6, 6, 6)))
+    ("stage", "survivors"), list(
+        zip((stage for _, stage in corpus_pipeline.STAGES), (4, 4, 6, 6, 6))
+    )
 )
 def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, stage, survivors):
     text = prose(60, 1)
-    rows = [(1, text, None, None, None)] * 2 + [(None, text, "en", "a", 0), (2, None, None, None, None)]
+    rows = [(1, text, None, None, None)] * 2 + [
+        (None, text, "en", "a", 0), (2, None, None, None, None)
+    ]
     rows += [(3, "", "", "", 0), (4, prose(50_000, 2), "en", "a", 1)]
-    documents = with_clashes(table(spark, rows, DOCUMENTS), "kept clean_text contaminated spans score")
+    documents = with_clashes(
+        table(spark, rows, DOCUMENTS), "kept clean_text contaminated spans score"
+    )
     result = stage(spark, documents, folder)
     assert len(result.collect()) == survivors
     assert result.columns[:5] == DOCUMENT_COLUMNS

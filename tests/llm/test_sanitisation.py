@@ -25,7 +25,9 @@ def test_spans_equal_the_plain_patterns_on_tangled_texts(spark):
     for doc_id, text in rows:
         spans = found[doc_id]["spans"]
         assert [(s["kind"], s["start"], s["end"]) for s in spans] == brute_force.personal_data(text)
-        assert all(text.encode()[s["byte_start"] : s["byte_end"]] == s["value"].encode() for s in spans)
+        assert all(
+            text.encode()[s["byte_start"] : s["byte_end"]] == s["value"].encode() for s in spans
+        )
 
 
 def test_digests_of_the_sample_corpus(spark, folders):

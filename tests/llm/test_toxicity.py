@@ -48,7 +48,9 @@ def test_a_rows_own_fold_has_no_bearing_on_the_probability_that_it_passes_on(spa
         return dict(toxicity._with_out_of_fold(examples, links).select("draw", "earlier").collect())
 
     texts, labels = marked_corpus(300)
-    examples = pin(toxicity._examples(table(spark, texts), table(spark, labels, LABELS), ["insult"], 3, 300))
+    examples = pin(
+        toxicity._examples(table(spark, texts), table(spark, labels, LABELS), ["insult"], 3, 300)
+    )
     flipped = examples.withColumn("labels", F.expr("if(fold = 0, array(1 - labels[0]), labels)"))
     before, after = passed_on(examples), passed_on(flipped)
     assert all((before[draw] == after[draw]) == (draw % 3 == 0) for draw in before)
@@ -58,7 +60,9 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, folders):
     documents, labels = (read_table(spark, folders["largest"], t) for t in ("documents", "labels"))
     chain = fit_chain(documents, labels.where("doc_id % 3 > 0"), ["quality", "toxic"])
     held_out = chain.score(documents.join(labels.where("doc_id % 3 = 0"), "doc_id"))
-    truth, found = np.array(held_out.selectExpr("toxic > 0", "probabilities.toxic > 0.5").collect()).T
+    truth, found = np.array(
+        held_out.selectExpr("toxic > 0", "probabilities.toxic > 0.5").collect()
+    ).T
     assert (truth & found).sum() >= 0.95 * found.sum()
     # About 7 in 100 of the sample's toxic labels are on texts without any toxic word.
     assert (truth & found).sum() >= 0.95 * 0.93 * truth.sum()
@@ -73,7 +77,9 @@ def test_every_document_is_scored(spark, folders):
 def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     texts, labels = marked_corpus(300)
     chains = [
-        fit_chain(table(spark, texts), table(spark, labels, LABELS).repartition(n), ["insult"], 3, rows)
+        fit_chain(
+            table(spark, texts), table(spark, labels, LABELS).repartition(n), ["insult"], 3, rows
+        )
         for n, rows in ((1, 100), (5, 100), (5, 300))
     ]
     first, same, larger = (chain.links["insult"].word_weights.tolist() for chain in chains)
@@ -82,8 +88,12 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
 
 def test_odd_rows(spark):
     texts, labels = marked_corpus(200)
-    odd = [(300, None), (301, ""), (None, "GNARL!"), (302, f"{prose(100_000, 999)} gnarl"), texts[0]]
-    labels += [(None, 1, 1, 1), (300, None, 0, None), (999, 1, 1, 1), labels[1], (5, None, None, None)]
+    odd = [
+        (300, None), (301, ""), (None, "GNARL!"), (302, f"{prose(100_000, 999)} gnarl"), texts[0]
+    ]
+    labels += [
+        (None, 1, 1, 1), (300, None, 0, None), (999, 1, 1, 1), labels[1], (5, None, None, None)
+    ]
     documents = with_clashes(table(spark, texts + odd), "labels probabilities fold")
     chain = fit_chain(documents, with_clashes(table(spark, labels, LABELS), "text"), CATEGORIES)
     scored = chain.score(documents).collect()

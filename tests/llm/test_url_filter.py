@@ -29,7 +29,9 @@ def test_rules_on_the_sample_pages(spark, folders):
 def test_rules_on_odd_urls(spark):
     urls = [None, "", "example.net/en/", "://", "http://a.NET", "HTTP://Ü.Example.NET/en/x?q#f"]
     urls += ["http://net/", "http://internet/", "http://notexample.net/en/", "x://b.net?y=/"]
-    urls += ["http://example.net/EN/", "http://c.org/fr/://d.net/", "http://e.net:80/", "http://f.org#/"]
+    urls += [
+        "http://example.net/EN/", "http://c.org/fr/://d.net/", "http://e.net:80/", "http://f.org#/"
+    ]
     urls += ["http://g.net/\nx", "http://h.net/" + "long/" * 20_000]
     rows = [(at, url, "<!--<link " * 20_000 if at % 2 else None) for at, url in enumerate(urls)]
     assert_rules(judged(spark, rows), rows)

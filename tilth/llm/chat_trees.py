@@ -79,9 +79,9 @@ def _in_tree_order(turns: DataFrame) -> DataFrame:
     Ranges of equal size cut through the conversations of a popular system prompt or first turn.
     """
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    listed = turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(
-        F.transform(F.sort_array(F.collect_list(turn)), lambda t: t.dropFields("turn")).alias("turns")
-    )
+    ordered = F.transform(F.sort_array(F.collect_list(turn)), lambda t: t.dropFields("turn"))
+    conversation = F.col("conv_id").cast("bigint").alias("conv_id")
+    listed = turns.groupBy(conversation).agg(ordered.alias("turns"))
     keyed = listed.withColumn("path", F.transform("turns", lambda t: F.xxhash64(t)))
     order = ["path", "conv_id"]
     return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
@@ -100,8 +100,9 @@ def pack_conversations(
     turn's tokens, its ``parent``, the number of conversations that it is ``shared_by``, and the
     intervals that it ``attends`` to causally. ``conversations`` name their last nodes.
 
-    A tree takes no more conversations once it has ``target_tokens`` tokens or as many conversations,
-    or at the end of a partition; the next repeats the shared turns. No conversation is ever cut.
+    A tree is closed once it has ``target_tokens`` tokens or as many conversations, or at the end
+    of a partition; the next repeats the shared turns. Like a document, a conversation is one row
+    and is never cut.
 
     Null roles and texts are empty. Turns without a number come first, those of equal number go by
     role and text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one

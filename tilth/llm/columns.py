@@ -44,8 +44,9 @@ def covered_length(starts: Column, width: int) -> Column:
     """How many places lie in at least one of the windows of ``width`` that begin at ``starts``."""
 
     def total(ordered: Column) -> Column:
-        gains = F.transform(ordered, lambda x, at: F.least(x - F.get(ordered, at - 1), F.lit(width)))
-        return F.aggregate(gains, F.lit(0).cast("bigint"), lambda so_far, gain: so_far + gain)
+        steps = F.transform(ordered, lambda start, at: start - F.get(ordered, at - 1))
+        zero = F.lit(0).cast("bigint")
+        return F.aggregate(steps, zero, lambda so_far, step: so_far + F.least(step, F.lit(width)))
 
     return let(F.sort_array(starts), total)
 

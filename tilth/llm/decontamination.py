@@ -70,23 +70,24 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
     def key(tokens: str) -> Column:
         return F.xxhash64(*(F.col(tokens)[F.col("place") + offset] for offset in range(width)))
 
+    keys = F.when(F.col("literal"), F.bitwise_not(key("words"))).otherwise(key("template"))
     return both.select(
         *ids,
         "place",
         "literal",
-        F.when(F.col("literal"), F.bitwise_not(key("words"))).otherwise(key("template")).alias("key"),
+        keys.alias("key"),
         F.size("words").alias("length"),
         *(F.slice(name, F.col("place") + 1, width).alias(name) for name in ("words", "template")),
     )
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The benchmark's windows. A template of slots in the main would match any list, and is unused."""
+    """The benchmark's windows, except templates of mostly slots, which would match any list."""
     windows = _windows(benchmark.select("item_id", "text").distinct(), width)
     slots = F.size(F.filter("template", lambda token: token.isin(NUMBER, NAME, UNIT)))
     telling = windows.where(F.col("literal") | (3 * slots <= 2 * width))
-    renamed = (F.col(name).alias(f"item_{name}") for name in ("place", "length", "words", "template"))
-    return telling.select("key", "item_id", *renamed)
+    renamed = (f"{name} AS item_{name}" for name in ("place", "length", "words", "template"))
+    return telling.selectExpr("key", "item_id", *renamed)
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -146,9 +147,9 @@ def flag_contamination(
     """Every row of ``documents`` with what ``benchmark_matches`` finds in its text.
 
     Rows gain ``contaminated``, ``n_items``, and for the best covered item, the first among equals,
-    ``item_id``, ``coverage`` and ``reparameterised``; these replace columns of those names. Null and
-    empty texts are clean. Rows with a null or repeated id are each judged by their own text. An
-    empty benchmark leaves all rows clean, and no rows give no rows.
+    ``item_id``, ``coverage`` and ``reparameterised``; these replace columns of those names. Null
+    and empty texts are clean. Rows with a null or repeated id are each judged by their own text.
+    An empty benchmark leaves all rows clean, and no rows give no rows.
     """
     matches = benchmark_matches(documents, benchmark, window, min_tokens)
     best = F.expr("min(struct(-coverage, item_id, coverage, reparameterised)) AS best")

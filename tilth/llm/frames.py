@@ -43,12 +43,12 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     if repeated.is_empty:
         return documents
     marked = repeated.attach(documents.select("doc_id", whole_row(documents)), "left")
-    greatest = F.max(F.struct("row.text", "row"))["row"].alias("row")
+    greatest = F.expr("max_by(row, struct(row.text, string(row))) AS row")
     chosen = marked.where("count IS NOT NULL").groupBy("doc_id").agg(greatest)
     return marked.where("count IS NULL").select("row.*").union(chosen.select("row.*"))
 
 
 def document_bytes(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the UTF-8 bytes of ``text``, for ``one_row_per_id``. Null text is empty."""
-    texts = documents.select(F.col("doc_id").cast("bigint"), or_empty().cast("binary").alias("text"))
-    return one_row_per_id(texts)
+    text = or_empty().cast("binary").alias("text")
+    return one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), text))

@@ -57,7 +57,7 @@ def text_signals(text: Column) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+            "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
             "n_repeat_words": _repeated_words(words),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))

@@ -15,6 +15,7 @@ from tilth.llm.columns import let, running
 
 SPANS = """array<struct<start: int, order: int, end: int, byte_start: int, byte_end: int,
     kind: string, value: string, replacement: string>>"""
+_MATCHES = "array<struct<value: string, end: int, byte_end: int>>"
 
 
 @dataclass(frozen=True)
@@ -82,13 +83,14 @@ def match_spans(
 
     def span(match: Column) -> Column:
         value, end, byte_end = match["value"], match["end"], match["byte_end"]
-        places = [end - F.length(value), F.lit(order), end, byte_end - F.octet_length(value), byte_end]
+        start, byte_start = end - F.length(value), byte_end - F.octet_length(value)
+        places = start, F.lit(order), end, byte_start, byte_end
         return F.struct(*places, F.lit(kind), value, replacement(value))
 
     def spans(values: Column, gaps: Column) -> Column:
-        located = F.arrays_zip(values, ends(values, gaps, F.length), ends(values, gaps, F.octet_length))
-        matches = located.cast("array<struct<value: string, end: int, byte_end: int>>")
-        return F.filter(F.transform(matches, span).cast(SPANS), lambda s: s["replacement"].isNotNull())
+        offsets = (ends(values, gaps, size) for size in (F.length, F.octet_length))
+        matches = F.transform(F.arrays_zip(values, *offsets).cast(_MATCHES), span).cast(SPANS)
+        return F.filter(matches, lambda match: match["replacement"].isNotNull())
 
     def if_any(values: Column) -> Column:
         found = let(F.split(text, pattern), lambda gaps: spans(values, gaps))

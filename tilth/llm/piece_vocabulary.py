@@ -48,7 +48,8 @@ class Vocabulary:
         pieces = self.texts.take(ids.flatten()).fill_null(b"")
         ends = np.append(0, np.cumsum(ids.value_lengths().fill_null(0))).astype(np.int32)
         joined = pc.binary_join(pa.ListArray.from_arrays(ends, pieces, mask=ids.is_null()), b"")
-        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)
+        shortened = pc.binary_replace_slice(joined, 0, 1, "")
+        return pc.if_else(pc.starts_with(joined, " "), shortened, joined)
 
 
 def _costs(scores: np.ndarray, ordinary: np.ndarray) -> np.ndarray:

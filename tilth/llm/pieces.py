@@ -44,7 +44,8 @@ def _words(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
     is_start[1:-1] = is_space[1:] & ~is_space[:-1]
     is_start[text_starts] = True
     starts = np.flatnonzero(is_start).astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), buffer])
+    buffers = [None, pa.py_buffer(starts), buffer]
+    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
     return words, np.searchsorted(starts, text_starts)
 
 
@@ -106,7 +107,9 @@ def _encode(texts: pa.BinaryArray, n_best: int, vocabulary: Vocabulary) -> list:
     return [ids, -totals / COSTS_PER_NAT, pc.equal(vocabulary.decode(ids), texts), alternatives]
 
 
-def encode_pieces(documents: DataFrame, model_path: str | None = None, n_best: int = 4) -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, model_path: str | None = None, n_best: int = 4
+) -> DataFrame:
     """Cut every ``text`` into the pieces of a SentencePiece model, in the ``n_best`` best ways.
 
     Every row gains the best ``piece_ids``, their log probability as ``score``, whether they decode
@@ -128,7 +131,8 @@ def encode_pieces(documents: DataFrame, model_path: str | None = None, n_best: i
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = Vocabulary(model)
         for texts in slices(batches, _SLICE_BYTES):
-            yield pa.record_batch(_encode(texts, n_best, vocabulary), schema=layout).to_struct_array()
+            fields = _encode(texts, n_best, vocabulary)
+            yield pa.record_batch(fields, schema=layout).to_struct_array()
 
     text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).cast("binary")
     encoded = documents.select(whole_row(documents), encode(text).alias("encoding"))

@@ -67,7 +67,7 @@ def _terms(text: Column) -> Column:
 
 def _with_broader(terms: Column, policy: DisclosurePolicy) -> Column:
     """Terms and their generalisations, whose disclosure is measured in the same way."""
-    return let(terms, lambda own: F.array_union(own, F.transform(own, lambda t: policy.generalise(t))))
+    return let(terms, lambda own: F.array_union(own, F.transform(own, policy.generalise)))
 
 
 def _mentions(documents: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -105,7 +105,8 @@ def _exceeds(with_both: Column, corpus_size: int, policy: DisclosurePolicy) -> C
 def _associations(documents: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Each ``term`` that enough texts have beside an ``entity``, and the documents with either."""
     nearby = F.explode(_with_broader(F.col("context"), policy)).alias("term")
-    texts = mentions.select("entity", "text_key", nearby).distinct().groupBy("entity", "term").count()
+    sightings = mentions.select("entity", "text_key", nearby).distinct()
+    texts = sightings.groupBy("entity", "term").count()
     pairs = texts.where(F.col("count") >= policy.min_texts).drop("count")
     entities = mentions.groupBy("entity").agg(F.count_distinct(*_ROW_KEY).alias("with_entity"))
     anywhere = documents.select(F.explode(_with_broader(_terms(or_empty()), policy)).alias("term"))
@@ -120,7 +121,8 @@ def _revealing(documents: DataFrame, found: DataFrame, policy: DisclosurePolicy)
     at_most = F.least("with_entity", "with_term")
     suspects = _associations(documents, mentions, policy).where(_exceeds(at_most, size, policy))
     terms = found.select(*_ROW_KEY, F.explode(_with_broader(F.col("terms"), policy)).alias("term"))
-    both = pin(Lookup(suspects, ["term"]).attach(terms).join(mentions, [*_ROW_KEY, "entity"], "semi"))
+    used = Lookup(suspects, ["term"]).attach(terms)
+    both = pin(used.join(mentions, [*_ROW_KEY, "entity"], "semi"))
     counted = join_summary(both, both.groupBy("entity", "term").count(), ["entity", "term"])
     return counted.where(_exceeds(F.col("count"), size, policy)).select(*_ROW_KEY, "term")
 
@@ -135,7 +137,7 @@ def _replacements(revealing: Column, policy: DisclosurePolicy) -> Column:
 
         return F.transform_values(known, choice)
 
-    generalised = F.transform(revealing, lambda term: policy.generalise(term))
+    generalised = F.transform(revealing, policy.generalise)
     return let(F.map_from_arrays(revealing, generalised), choices)
 
 
@@ -143,8 +145,10 @@ def _all_spans(text: Column, revealing: Column, policy: DisclosurePolicy) -> Col
     """The spans of entities, and of revealing terms that do not start inside an entity."""
 
     def term_spans(new: Column) -> Column:
-        order = len(policy.detectors)
-        return match_spans(text, _TERM, TERM_KIND, order, lambda t: F.try_element_at(new, F.lower(t)))
+        def replacement(term: Column) -> Column:
+            return F.try_element_at(new, F.lower(term))
+
+        return match_spans(text, _TERM, TERM_KIND, len(policy.detectors), replacement)
 
     def unless_inside(span: Column, earlier_end: Column) -> Column:
         return F.when((span["kind"] != TERM_KIND) | (span["byte_start"] >= earlier_end), span)

@@ -21,6 +21,7 @@ from tilth.llm.frames import unpack_row, whole_row
 from tilth.llm.hashing import hash_each, plain_words
 from tilth.llm.linear_links import WORD_BUCKETS, Link, fit_link
 from tilth.operators.lookups import Lookup
+from tilth.operators.sampling import sample_rows
 from tilth.workspace import stored
 
 # The forms of a word share their beginning, and so pool their evidence.
@@ -57,7 +58,7 @@ class ClassifierChain:
     links: dict[str, Link]
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Every row with a struct ``probabilities``, by category, in place of a column of that name.
+        """Every row with a struct of ``probabilities``, which replaces a column of that name.
 
         A null text is empty, and gets the probabilities of a text without telling words. Rows are
         independent, so repeated ones score alike and no rows give no rows.
@@ -79,12 +80,12 @@ class ClassifierChain:
 def _examples(
     documents: DataFrame, labels: DataFrame, categories: Sequence[str], folds: int, max_rows: int
 ) -> DataFrame:
-    """The labelled documents of least hash. Copies of a text are one example, in one fold."""
+    """A sample of the labelled documents. Copies of a text are one example, in one fold."""
     marks = F.array(*(F.col(quoted(name)).cast("double") for name in categories))
     usable = labels.select("doc_id", marks.alias("labels")).where(
         "doc_id IS NOT NULL AND exists(labels, label -> label IS NOT NULL)"
     )
-    sample = usable.orderBy(F.xxhash64("doc_id"), "labels").limit(max_rows)
+    sample = sample_rows(usable.distinct(), usable.columns, max_rows)
     texts = Lookup(sample, ["doc_id"]).attach(documents.select("doc_id", "text"))
     strictest = F.array(*(F.max(F.col("labels")[at]) for at in range(len(categories))))
     distinct = texts.groupBy(_folded_text().alias("text")).agg(strictest.alias("labels"))
@@ -142,7 +143,7 @@ def fit_chain(
     """Learn ``categories``, which are 0/1 columns of ``labels``, from the texts of its ``doc_id``s.
 
     ``max_training_rows`` bounds the labelled rows that are used, and so the memory of a fit; they
-    are drawn by a hash of their id. A null label leaves its row out of that category only, and a
+    are drawn by a seeded hash. A null label leaves its row out of that category only, and a
     category without any label gets the probability 0.5. Labels without an id or a document are
     ignored. Where labels of the same text disagree, the positive one counts.
     """

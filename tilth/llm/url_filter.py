@@ -86,8 +86,8 @@ def declared_targets(url: Column, html: Column) -> Column:
 
     def targets(markup: Column) -> Column:
         links = [
-            F.regexp_extract(F.regexp_extract(markup, tag, 0), target, 1)
-            for tag, target in ((_CANONICAL_TAG, _CANONICAL_TARGET), (_REFRESH_TAG, _REFRESH_TARGET))
+            F.regexp_extract(F.regexp_extract(markup, _CANONICAL_TAG, 0), _CANONICAL_TARGET, 1),
+            F.regexp_extract(F.regexp_extract(markup, _REFRESH_TAG, 0), _REFRESH_TARGET, 1),
         ]
         decoded = F.array(*(F.replace(link, F.lit("&amp;"), F.lit("&")) for link in links))
         return F.array_compact(F.transform(decoded, lambda link: _resolved(link, url)))
@@ -116,8 +116,8 @@ def _ruled(urls: DataFrame, rules: DataFrame) -> DataFrame:
         F.explode(let(F.split(host_of(url), r"\."), domains)).alias("domain"),
     )
     fitting = Lookup(index, ["domain"]).attach(tried).where("startswith(path, prefix)")
-    best = F.expr("""max(struct(
-        length(domain || prefix), verdict = 'allow', domain || prefix AS rule, verdict AS ruled))""")
+    precedence = "length(domain || prefix), verdict = 'allow'"
+    best = F.expr(f"max(struct({precedence}, domain || prefix AS rule, verdict AS ruled))")
     chosen = fitting.groupBy("address").agg(best.alias("best"))
     return chosen.select("address", "best.rule", "best.ruled")
 
@@ -128,7 +128,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     A row of ``rules`` (``verdict``, ``host``, ``path``) fits its host and all subdomains where the
     URL's path starts with its own. The longest wins, and an allow wins a tie.
 
-    Canonical links, refresh tags, the crawler's ``redirects`` (``url``, ``target``) and conventional
+    Canonical links, refresh tags, the crawler's ``redirects`` (``url``, ``target``) and usual
     spellings connect addresses into classes of aliases, also through pages that were not crawled.
     A page that no rule fits is blocked if an alias is, unless another alias is explicitly allowed.
 
