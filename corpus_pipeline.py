@@ -38,7 +38,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row whose text gives away a benchmark item. Null and empty texts stay."""
-    flagged = flag_contamination(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    flagged = flag_contamination(docs.select(DOCUMENT_COLUMNS), benchmark)
     return flagged.where("NOT contaminated").select(DOCUMENT_COLUMNS)
 
 
@@ -48,7 +49,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's best segmentations, checked by decoding. Null and empty texts have no pieces."""
+    """Add the best segmentations, checked by decoding. Null and empty texts have no pieces."""
     return encode_pieces(docs.select(DOCUMENT_COLUMNS))
 
 
