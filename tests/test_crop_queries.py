@@ -95,7 +95,9 @@ def test_importance_is_the_accuracy_lost_against_the_same_forest(results, query,
     correct = sum(truth == guess for truth, guess in pairs)
     assert column_of(rows, "measure") == SOIL_MEASURES
     assert {key_of(row, ["test_rows", "correct"]) for row in rows} == {(len(pairs), correct)}
-    assert all(row["importance"] == (correct - row["shuffled_correct"]) / len(pairs) for row in rows)
+    assert all(
+        row["importance"] == (correct - row["shuffled_correct"]) / len(pairs) for row in rows
+    )
     assert max(column_of(rows, "importance")) > 0
 
 

@@ -57,11 +57,15 @@ def test_ingested_rows_match_and_have_distinct_uuids(results, folders, query, da
 @pytest.mark.parametrize("query", [feeds.climate_history_append])
 def test_the_climate_history_keeps_its_rows_and_gains_every_line(results, folders, query, data):
     rows = results(query, data)
-    assert len({uuid.UUID(row["id"]) for row in rows if row["is_new"]}) == sum(column_of(rows, "is_new"))
+    assert len(
+        {uuid.UUID(row["id"]) for row in rows if row["is_new"]}
+    ) == sum(column_of(rows, "is_new"))
     old = [{**row, "is_new": False} for row in stored(folders[data], "climate_history")]
     assert_same_rows([row for row in rows if not row["is_new"]], old)
     new, lines = [row for row in rows if row["is_new"]], brute_force.climate_table(folders[data])
-    assert_same_rows(*([brute_force.pick(row, CLIMATE.names) for row in side] for side in (new, lines)))
+    assert_same_rows(
+        *([brute_force.pick(row, CLIMATE.names) for row in side] for side in (new, lines))
+    )
 
 
 @pytest.mark.parametrize("query", [feeds.soil_running_quartiles])

@@ -35,7 +35,9 @@ def test_every_category_but_the_first_gets_a_named_indicator(spark, folder, tmp_
     records = stored(folder, "farm_records")
     expected = [(row["seq"], len(SOILS) - 1, int(row["soil_type"][-4:])) for row in records]
     assert sorted(flags.collect()) == expected
-    names = [row.name for row in spark.read.parquet(f"{edition}/features").orderBy("place").collect()]
+    names = [
+        row.name for row in spark.read.parquet(f"{edition}/features").orderBy("place").collect()
+    ]
     assert names[5:] == ["farm_id", "crop_type_Tea", *(f"soil_type_{soil}" for soil in SOILS[1:])]
 
 
@@ -61,7 +63,9 @@ def test_models_learn_from_all_indicators(spark, folder):
 
     train = predict_yields(models, data.train).toPandas()
     assert len(train) == 5200 - brute_force.fifth(5200)
-    assert all(((train[name] - train[YIELD]) ** 2).mean() < train[YIELD].var() / 4 for name in models)
+    assert all(
+        ((train[name] - train[YIELD]) ** 2).mean() < train[YIELD].var() / 4 for name in models
+    )
     # The residuals of least squares are orthogonal to every feature.
     residuals = train[YIELD] - train.linear
     assert residuals.groupby(train.soil_type).sum().abs().max() < 1e-6

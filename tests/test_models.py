@@ -86,7 +86,9 @@ def test_only_the_measure_that_tells_crops_apart_is_important(samples):
     flat = samples.withColumns({name: F.lit(1) for name in SOIL_MEASURES if name != "ph"})
     flat = flat.withColumns({"ph": F.expr("double(seq % 5)"), "label": F.expr("string(seq % 5)")})
     found = measure_importance(fit_crop_model(flat, Forest(trees=10)), flat).collect()
-    assert [(row.measure, row.importance > 0.5) for row in found if row.importance] == [("ph", True)]
+    assert [
+        (row.measure, row.importance > 0.5) for row in found if row.importance
+    ] == [("ph", True)]
 
 
 def test_a_forest_predicts_alike_after_reloading(spark, samples, tmp_path):

@@ -139,15 +139,21 @@ def prepared_cases(spark, folders, tmp_path_factory) -> dict[str, Case]:
 
     return {
         "flags": Case(using(soil.flag_soil_outliers, fences), "soil", None, soil.OUTLIER_FLAGS),
-        "yields": Case(using(scoring.score_farm_feed, linear), "farm", None, scoring.YIELD_PREDICTIONS),
-        "crops": Case(using(scoring.score_soil_feed, forest), "soil", None, scoring.CROP_PREDICTIONS),
+        "yields": Case(
+            using(scoring.score_farm_feed, linear), "farm", None, scoring.YIELD_PREDICTIONS
+        ),
+        "crops": Case(
+            using(scoring.score_soil_feed, forest), "soil", None, scoring.CROP_PREDICTIONS
+        ),
         "merge": Case(merge, "farm", None, read=farm.merge_outcomes),
         "routes": Case(route, "soil", None, read=routing.route_counts),
     }
 
 
 @pytest.mark.parametrize("name", ["flags", "yields", "crops", "merge", "routes"])
-def test_an_interrupted_run_equals_an_undisturbed_one(spark, folders, prepared_cases, tmp_path, name):
+def test_an_interrupted_run_equals_an_undisturbed_one(
+    spark, folders, prepared_cases, tmp_path, name
+):
     case, whole = prepared_cases[name], str(tmp_path / "whole")
     job = case.job(spark, locate(folders["odd"], f"{case.log}_messages"), whole, f"{whole}-state")
     found = run_in_three_instalments(spark, case, folders["odd"], tmp_path)
@@ -173,7 +179,9 @@ def test_each_reading_is_published_once_across_a_replay(spark, folders, tmp_path
     add_file(source, fields, readings[50:])
     sensors.publish_readings(spark, source, target, crash_before_commit(state)).wait()
     sensors.publish_readings(spark, source, f"{target}-whole", f"{state}-whole").wait()
-    sent, whole = (sorted(spark.read.text(p).select("value").collect()) for p in (target, f"{target}-whole"))
+    sent, whole = (
+        sorted(spark.read.text(p).select("value").collect()) for p in (target, f"{target}-whole")
+    )
     assert sent == whole and len(sent) == len(readings)
 
 

@@ -72,7 +72,8 @@ class LinearModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """The model that ``save`` stored at a path."""
-        saved, scaler = read_document(spark, f"{path}/weights"), Scaler.load(spark, f"{path}/scaler")
+        scaler = Scaler.load(spark, f"{path}/scaler")
+        saved = read_document(spark, f"{path}/weights")
         return cls(scaler, saved["intercept"], np.array(saved["weights"]))
 
 
@@ -113,7 +114,7 @@ def _conjugate_gradients(multiply: LinearMap, right: np.ndarray) -> np.ndarray:
 
 
 def fit_least_squares(rows: DataFrame, encoding: Encoding, target: str) -> LinearModel:
-    """Fit ``target`` on complete, coded rows; among equally good fits, take the smallest weights."""
+    """Fit ``target`` on complete, coded rows; of equally good fits, take the smallest."""
     with_target = replace(encoding, measures=[target, *encoding.measures])
     steps = [partial(fit_scaler, rows, with_target), partial(Moments, rows, with_target)]
     both, moments = in_parallel(rows.sparkSession, steps)

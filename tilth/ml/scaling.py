@@ -65,7 +65,8 @@ class Scaler:
             return array_to_vector(F.expr(self._measures()))
         leading = ", ".join(map(str, range(len(encoding.measures))))
         ones = f"array_compact(array({', '.join(map(encoding.place, encoding.sizes))}))"
-        sparse = f"""struct(0 AS type, {encoding.width} AS size, array({leading}) || {ones} AS indices,
+        sparse = f"""struct(0 AS type, {encoding.width} AS size,
+            array({leading}) || {ones} AS indices,
             {self._measures()} || array_repeat(1D, size({ones})) AS values)"""
         # SQL has no constructor for a sparse vector, but reads one from the JSON of its fields.
         as_json = F.expr(f"to_json(struct({sparse} AS vector))")
@@ -95,8 +96,8 @@ def fit_scaler(rows: DataFrame, encoding: Encoding) -> Scaler:
     A constant is only centred. An indicator's figures follow from its category's share. Like any
     model, a scaler takes a few numbers per feature; nothing else is fetched.
     """
-    cells = ["-1, 0D", *(f"{at}, double({quoted(name)})" for at, name in enumerate(encoding.measures))]
-    cells += [f"{encoding.place(name)}, 1D" for name in encoding.sizes]
+    cells = [f"{at}, double({quoted(name)})" for at, name in enumerate(encoding.measures)]
+    cells += [*(f"{encoding.place(name)}, 1D" for name in encoding.sizes), "-1, 0D"]
     values = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, value)")
     # The mean of equal values can be off in its last bit; the least of them is not.
     centre = F.expr("if(min(value) < max(value), avg(value), min(value))")

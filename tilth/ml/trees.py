@@ -96,7 +96,8 @@ class Forest:
         # Stating the number of classes saves a scan and lifts MLlib's limit of 100 guessed ones.
         # A model of two classes holds on to the session and cannot be sent to tasks.
         kind = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 3)}}
-        return TreeModel(training.scaler, forest.fit(training.examples.withMetadata("_target", kind)))
+        examples = training.examples.withMetadata("_target", kind)
+        return TreeModel(training.scaler, forest.fit(examples))
 
 
 @dataclass(frozen=True)

@@ -129,9 +129,11 @@ class YieldData(SplitTable):
         sets, points = (self.train, self.test), []
         if self._scaler.rows:
             miss = F.col(YIELD) - self.train.agg(F.avg(YIELD)).first()[0]
-            sizes, start = zip(*(rows.agg(F.count("*"), F.avg(miss * miss)).first() for rows in sets))
+            figures = F.count("*"), F.avg(miss * miss)
+            sizes, start = zip(*(rows.agg(*figures).first() for rows in sets))
             for name, model in self.fit(learners).items():
-                rounds = [start, *zip(*(model.errors_by_round(spread(rows), YIELD) for rows in sets))]
+                curves = [model.errors_by_round(spread(rows), YIELD) for rows in sets]
+                rounds = [start, *zip(*curves)]
                 points += [(name, number, *sizes, *errors) for number, errors in enumerate(rounds)]
         records = [dict(zip(_CURVE_POINT.names, point)) for point in points]
         return self.rows.sparkSession.createDataFrame(pa.Table.from_pylist(records, _CURVE_POINT))

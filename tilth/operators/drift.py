@@ -12,11 +12,12 @@ from tilth.operators.numbering import running_totals
 
 def value_counts(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The ``records`` of each ``measure`` and finite ``value``. Such tables can be appended."""
-    return finite_values(rows, measures).groupBy("measure", "value").agg(F.count("*").alias("records"))
+    values = finite_values(rows, measures)
+    return values.groupBy("measure", "value").agg(F.count("*").alias("records"))
 
 
 def compare_distributions(stored: DataFrame, feed: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Per ``measure``, the count and mean of two tables of ``value_counts``, and their ``distance``.
+    """Per ``measure``, the count and mean of two ``value_counts``, and their ``distance``.
 
     That is the widest gap, over all thresholds, between their shares of values up to it. It is null
     if a side has no values.

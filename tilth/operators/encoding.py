@@ -108,7 +108,8 @@ def fit_encoding(rows: DataFrame, measures: Sequence[str], columns: Sequence[str
     counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("records"))
     numbered = number_rows(counts, cells.columns)
     firsts, sizes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
-    for name, *extent in numbered.groupBy("column_name").agg(F.min("row_no"), F.count("*")).collect():
+    extents = numbered.groupBy("column_name").agg(F.min("row_no"), F.count("*"))
+    for name, *extent in extents.collect():
         firsts[name], sizes[name] = extent
     code = f"row_no - {choice('column_name', firsts)} AS code"
     return Encoding(measures, sizes, numbered.selectExpr(*cells.columns, code, "records"))

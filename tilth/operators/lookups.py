@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilth.functions.sql import quoted
 from tilth.workspace import pin, pin_measured
 
 BROADCAST_BYTES = 64 << 20
@@ -59,7 +60,8 @@ class Lookup:
         has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.key))
         salts = F.when(has_key, F.col("_salts")).otherwise(SHARES_OF_A_TABLE)
         # The partition parts equal rows too. Nothing is random, so a rerun task salts alike.
-        one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+        hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+        one_salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)
         copies = salted(self.table, F.expr("explode(sequence(0, _salts - 1))")).hint("merge")
         return salted(rows, one_salt).join(copies, [*self.key, "_salt"], how).drop("_salt")
 

@@ -95,10 +95,11 @@ class Moments:
         ]
         cells = numbers.groupBy(*(f"c{c}" for c in self._categories)).agg(*map(F.expr, figures))
         named = zip(self._categories, encoding.sizes)
-        return cells.selectExpr("*", *(f"{encoding.place(n, f'c{c}')} AS place_{c}" for c, n in named))
+        places = {f"place_{c}": F.expr(encoding.place(name, f"c{c}")) for c, name in named}
+        return cells.withColumns(places)
 
     def _summed(self, entries: Sequence[tuple], *names: str) -> DataFrame:
-        """Give each cell's (key, key, amount) ``entries``, and total the amounts per pair of keys."""
+        """Total the (key, key, amount) ``entries`` of all cells per pair of keys."""
         structs = ", ".join(f"struct({a} AS a, {b} AS b, double({c}) AS c)" for a, b, c in entries)
         listed = self._cells.selectExpr(f"inline(array({structs}))").dropna()
         return listed.groupBy("a", "b").agg(F.sum("c")).toDF(*names)

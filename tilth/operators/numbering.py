@@ -65,13 +65,14 @@ def number_large_groups(
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
-    """Add each amount's sum ``_so_far`` within its group, row included, and its group ``_total``."""
+    """Add each amount's sum ``_so_far`` within its group, row included, and its ``_total``."""
     placed, run = _sorted_ranges(rows, [*by, *order]), ["_range", *by]
     group = Window.partitionBy(*by)
     runs = placed.groupBy(*run).agg(*(F.sum(name).alias(name) for name in amounts))
+    up_to_run = group.orderBy("_range")
     offsets = runs.select(
         *run,
-        *((F.sum(n).over(group.orderBy("_range")) - F.col(n)).alias(f"{n}_so_far") for n in amounts),
+        *((F.sum(name).over(up_to_run) - F.col(name)).alias(f"{name}_so_far") for name in amounts),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
     within = Window.partitionBy(*run).orderBy("_slot")

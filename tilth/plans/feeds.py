@@ -91,7 +91,9 @@ def farm_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farm_report_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the farm feed, write the whole report on it, and return its profile of categories."""
-    table, checkpoint, rejected, report = _locations(spark, "farm", "checkpoint", "rejected", "report")
+    table, checkpoint, rejected, report = _locations(
+        spark, "farm", "checkpoint", "rejected", "report"
+    )
     farm.ingest_farm(spark, locate(data_dir, "farm_messages"), table, checkpoint, rejected).wait()
     edition = write_farm_report(spark, table, report, quarantine_shifted=True)
     return spark.read.parquet(f"{edition}/category_profile")

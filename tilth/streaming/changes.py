@@ -56,14 +56,18 @@ def _settle(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iter
 
 
 def signed_changes(
-    stream: DataFrame, key: Sequence[str], version: Sequence[Column], kept: Sequence[str], group: Column
+    stream: DataFrame,
+    key: Sequence[str],
+    version: Sequence[Column],
+    kept: Sequence[str],
+    group: Column,
 ) -> DataFrame:
     """The ``kept`` columns of rows that become current (``sign`` 1) or are overwritten (-1).
 
     The row with the greatest ``version``, a list of integers that are never null, is current. A row
-    that is no newer changes nothing. Keys with the same ``group`` share an entry of the state, which
-    spreads the cost of a call into Python; a group must follow from the key and hold few keys. The
-    result needs update mode.
+    that is no newer changes nothing. Keys with the same ``group`` share an entry of the state,
+    which spreads the cost of a call into Python; a group must follow from the key and hold few
+    keys. The result needs update mode.
     """
     writes = stream.select(
         F.to_json(F.array(*key)).alias("key"),

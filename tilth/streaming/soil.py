@@ -133,5 +133,6 @@ def count_soil_values(
 
 def soil_drift(spark: SparkSession, samples: str, table: str) -> DataFrame:
     """How far the feed that ``count_soil_values`` has counted lies from the stored samples."""
-    stored = value_counts(read_as(spark, samples, "soil_samples").where(is_valid_soil()), SOIL_MEASURES)
-    return compare_distributions(stored, open_table(spark, table, VALUE_COUNTS).read(), SOIL_MEASURES)
+    valid = read_as(spark, samples, "soil_samples").where(is_valid_soil())
+    counted = open_table(spark, table, VALUE_COUNTS).read()
+    return compare_distributions(value_counts(valid, SOIL_MEASURES), counted, SOIL_MEASURES)
