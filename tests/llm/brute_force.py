@@ -1,6 +1,7 @@
 """Plain Python statements of what the corpus operators compute."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -155,6 +156,40 @@ def personal_data(text: str | None) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
+def revealing_terms(rows: list[tuple], max_disclosure: float, context_bytes: int) -> dict:
+    """Per document, the spans of terms that disclose one of its entities and stand beside it."""
+    term = re.compile(r"[^\W_]+")
+    with_term, with_entity, beside = defaultdict(set), defaultdict(set), defaultdict(set)
+    for doc_id, text in rows:
+        for word in term.findall(text.lower()):
+            with_term[word].add(doc_id)
+        for kind, start, end in personal_data(text):
+            entity = kind, text[start:end].lower()
+            with_entity[entity].add(doc_id)
+            low, high = (len(text[:place].encode()) for place in (start, end))
+            for token in re.finditer(rb"\S+", text.encode()):
+                if low - context_bytes < token.start() and token.end() < high + context_bytes:
+                    beside[entity].update(term.findall(token[0].decode().lower()))
+
+    revealing = defaultdict(set)
+    for entity, documents in with_entity.items():
+        prior = len(documents) / len(rows)
+        for word in beside[entity]:
+            posterior = len(documents & with_term[word]) / len(with_term[word])
+            if math.log(posterior / prior) > max_disclosure * -math.log(prior):
+                for doc_id in documents:
+                    revealing[doc_id].add(word)
+    return {
+        doc_id: [
+            ("term", *found.span())
+            for found in term.finditer(text)
+            if found[0].lower() in revealing[doc_id]
+            and not any(start <= found.start() < end for _, start, end in personal_data(text))
+        ]
+        for doc_id, text in rows
+    }
+
+
 def least_costs(data: bytes, pieces: dict[bytes, int], byte_cost: int, count: int) -> list[int]:
     """The ``count`` least costs of cutting UTF-8 ``data`` into pieces."""
     characters = [character.encode() for character in data.decode()]

@@ -13,6 +13,7 @@ from tilth.llm.pieces import decode_pieces
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose(20, 500)
+LETTER = f"{prose(100, 13)} {prose(12, 0)}"
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,7 @@ def folder(spark, tmp_path_factory) -> str:
     texts[10] = "too short"
     texts[11] = f"{prose(100, 0)} extra"
     texts[12] = f"{prose(100, 12)} {ITEM}"
-    texts[13] = f"{prose(100, 13)} jo@mail.example"
+    texts[13] = f"{LETTER} Ottoline jo@mail.example"
     rows = [(at, text, "en", "site", len(text)) for at, text in texts.items()]
     path = tmp_path_factory.mktemp("corpus")
     table(spark, rows, DOCUMENTS).write.parquet(f"{path}/documents.parquet")
@@ -34,7 +35,7 @@ def folder(spark, tmp_path_factory) -> str:
 def test_every_stage_takes_effect(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     found = by_id(result.withColumn("decoded", decode_pieces(F.col("piece_ids"))))
-    expected = {at: prose(100, at) for at in range(7)} | {13: f"{prose(100, 13)} [EMAIL]"}
+    expected = {at: prose(100, at) for at in range(7)} | {13: f"{LETTER} [REDACTED] [EMAIL]"}
     assert {at: row["decoded"] for at, row in found.items()} == expected
     assert all(row["n_chars"] == len(row["text"]) and row["round_trip"] for row in found.values())
 

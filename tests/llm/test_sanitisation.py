@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from tilth.operators import lookups
 
 ADDRESS = "jo@mail.example"
 
+# The filler words of these texts all occur once, so a term needs a second text to count.
+TWO_TEXTS = DisclosurePolicy(min_texts=2)
+
 
 def test_spans_equal_the_plain_patterns_on_tangled_texts(spark):
     parts = ["4111111111111111", "4111-1111 1111", "+1 (555) 555-0100", "10.0.0.1", "256", "0007"]
@@ -32,12 +36,15 @@ def test_spans_equal_the_plain_patterns_on_tangled_texts(spark):
 
 def test_digests_of_the_sample_corpus(spark, folders):
     found = by_id(personal_data_spans(spark, folders["larger"]))
-    for doc_id, text in stored_rows(folders["larger"], "documents", "doc_id", "text"):
+    rows = stored_rows(folders["larger"], "documents", "doc_id", "text")
+    terms = brute_force.revealing_terms(rows, max_disclosure=0.9, context_bytes=60)
+    assert any(terms.values())
+    for doc_id, text in rows:
         row, spans = found[doc_id], brute_force.personal_data(text)
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == brute_force.sha256(",".join(listed))
-        assert [s for s in row["spans"].split(",") if s and not s.startswith("term")] == listed
-        assert spans or not row["spans"]
+        both = sorted(spans + terms[doc_id], key=lambda span: span[1])
+        assert row["spans"] == ",".join(":".join(map(str, span)) for span in both)
         for kind in brute_force.PERSONAL_DATA:
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
 
@@ -55,7 +62,7 @@ def letters() -> list[tuple]:
 @pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
 def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
-    found = by_id(sanitise(table(spark, letters())))
+    found = by_id(sanitise(table(spark, letters()), TWO_TEXTS))
     assert [found[at]["sanitised_text"] for at in range(3)] == [
         f"Write to qu* at [EMAIL] in [REDACTED]. {prose(60, 1000)} qu*",
         "😀 qu* of [REDACTED]: write to [EMAIL], once",
@@ -75,7 +82,7 @@ def test_the_threshold_applies_to_mutual_information_over_information_content(sp
 
 
 def test_a_taxonomy_can_supply_the_generalisations(spark):
-    policy = DisclosurePolicy(generalise=lambda t: F.when(t.isin("quimby", "us"), "someone"))
+    policy = replace(TWO_TEXTS, generalise=lambda t: F.when(t.isin("quimby", "us"), "someone"))
     found = by_id(sanitise(table(spark, letters()), policy))
     assert found[1]["sanitised_text"] == "😀 someone of [REDACTED]: write to [EMAIL], once"
 
@@ -91,7 +98,8 @@ def test_odd_rows(spark):
         "é 10.1.1.1, " * 20_000: "é [IP], " * 20_000,
     }
     rows = [(doc_id, text) for text in expected for doc_id in (1, 1, None)]
-    found = sanitise(with_clashes(table(spark, rows), "spans revealing text_key")).collect()
+    documents = with_clashes(table(spark, rows), "spans revealing text_key")
+    found = sanitise(documents, TWO_TEXTS).collect()
     assert len(found) == len(rows)
     assert all(row.sanitised_text == expected[row.text] for row in found)
 

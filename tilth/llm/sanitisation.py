@@ -48,9 +48,10 @@ class DisclosurePolicy:
     detectors: tuple[Detector, ...] = DETECTORS
     max_disclosure: float = 0.9
     # Any rare word shares a document with something by chance. So a term is measured against an
-    # entity only if this many different texts have it within this many bytes of the entity.
-    min_texts: int = 2
-    context_bytes: int = 120
+    # entity only if this many different texts have it within this many bytes of the entity. One
+    # text is enough by default, because a surname beside an address may well occur only once.
+    min_texts: int = 1
+    context_bytes: int = 60
     # Maps a term in lower case to a broader one, or to null if there is none.
     generalise: Callable[[Column], Column] = keep_initials
 
@@ -169,8 +170,8 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
 
     Every row gains ``sanitised_text`` and ``spans`` (``kind``, ``start``, ``end``, ``replacement``;
     code points of the input, end exclusive); these replace columns of those names. A null text has
-    no spans and stays null. Rows with a null or repeated id are each sanitised, but verbatim copies
-    are no added evidence against a term. No rows give no rows.
+    no spans and stays null. Rows with a null or repeated id are each sanitised; verbatim copies
+    count once towards ``min_texts``. No rows give no rows.
     """
     with stored(_mentions(documents, policy)) as found:
         per_document = _revealing(documents, found, policy).groupBy(*_ROW_KEY)
