@@ -1,9 +1,12 @@
 """Text signals, boilerplate lines and the verdicts of the quality rules."""
 
+import duckdb
+
 from tests.llm import brute_force
 from tests.llm.support import by_id, prose, stored_rows, table, with_clashes
 from tilth.llm.line_quality import QualityLimits, judge_quality
 from tilth.llm.queries import document_quality
+from tilth.llm.queries_sql import DOCUMENT_QUALITY
 from tilth.operators import lookups
 
 HOSTED = "doc_id long, text string, source string"
@@ -38,11 +41,15 @@ def test_signals_of_odd_texts(spark):
     assert_signals(by_id(judge_quality(table(spark, rows, HOSTED))), rows)
 
 
-def test_signals_of_the_sample_corpus(spark, folders):
+def test_signals_and_verdicts_of_the_sample_corpus(spark, folders):
     rows = stored_rows(folders["larger"], "documents", "doc_id", "text")
     found = by_id(document_quality(spark, folders["larger"]))
     assert_signals(found, rows)
     assert any(row["n_removed_lines"] for row in found.values())
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folders['larger']}/documents.parquet").create("documents")
+        stated = database.sql(DOCUMENT_QUALITY)
+        assert found == {row[0]: dict(zip(stated.columns, row)) for row in stated.fetchall()}
 
 
 def site(host: str | None, first_id: int, pages: int) -> list[tuple]:
