@@ -4,6 +4,9 @@ A stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder. All bu
 the columns of ``documents`` and drop any others. No rows give no rows in every stage.
 """
 
+import argparse
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from tilth.llm.line_quality import judge_quality
 from tilth.llm.near_duplicates import drop_near_duplicates
 from tilth.llm.pieces import encode_pieces
 from tilth.llm.sanitisation import sanitise
-from tilth.workspace import materialize
+from tilth.session import build_session
+from tilth.workspace import batch_job, materialize, stored
 
 
 def _with_text(docs: DataFrame, new_text: str) -> DataFrame:
@@ -63,8 +67,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pass the folder's documents through all stages, storing each result in the shared folder."""
+    """Pass the folder's documents through all stages.
+
+    Each result is stored as Parquet in the shared folder, and only the last one stays there.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with ExitStack() as tables:
+        for stage in filters:
+            docs = tables.enter_context(stored(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
+
+
+@batch_job()
+def main() -> None:
+    """Run the pipeline on a data folder and store its tokens."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
