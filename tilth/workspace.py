@@ -1,5 +1,6 @@
 """Intermediate results that outlive executors, and Spark actions that run side by side."""
 
+import atexit
 import tempfile
 import threading
 import uuid
@@ -23,11 +24,17 @@ _setup_lock = threading.Lock()
 _job_cleanup: ContextVar[ExitStack | None] = ContextVar("job_cleanup", default=None)
 
 
+def _folder_until_exit() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="tilth-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A session on a single machine gets a temporary folder if the setting is absent. A cluster
-    does not, because files on one machine's disk would be lost with that machine.
+    A session on a single machine gets a temporary folder until its process ends if the setting is
+    absent. A cluster does not, because files on one machine's disk would be lost with that machine.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
@@ -35,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tilth-"))
+            context.setCheckpointDir(configured or _folder_until_exit())
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
