@@ -68,10 +68,10 @@ def drifting_copies(count: int, seed: int) -> list[str]:
     return [" ".join(words) for words in texts]
 
 
-@pytest.mark.parametrize(("width", "cell", "crowd"), [(2, 1000, 256), (5, 1000, 256), (2, 7, 2)])
-def test_groups_equal_the_comparison_of_all_pairs(spark, monkeypatch, width, cell, crowd):
-    monkeypatch.setattr(module, "PAIRS_PER_CELL", cell)
-    monkeypatch.setattr(module, "CROWD", crowd)
+@pytest.mark.parametrize(("width", "block"), [(2, 256), (5, 256), (2, 3)])
+def test_groups_equal_the_comparison_of_all_pairs(spark, monkeypatch, width, block):
+    monkeypatch.setattr(module, "BLOCK", block)
+    monkeypatch.setattr(module, "SHINGLES_PER_PRODUCT", 10 * block)
     quoting = [f"{prose(100, 7)} {prose(8 + at, 1000 + at)}" for at in range(30)]
     texts = drifting_copies(150, 4) + drifting_copies(20, 5) + quoting
     rows = list(zip(random.Random(6).sample(range(-300, 300), len(texts)), texts))
@@ -79,12 +79,14 @@ def test_groups_equal_the_comparison_of_all_pairs(spark, monkeypatch, width, cel
     assert found == brute_force.near_duplicate_groups(rows, width)
 
 
-def test_a_passage_that_many_quote_yields_no_pairs(spark, monkeypatch):
-    monkeypatch.setattr(module, "CROWD", 10)
+def test_a_passage_that_many_quote_needs_no_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 10)
     rows = [(at, f"{prose(100, 7)} {prose(20, 1000 + at)}".encode()) for at in range(60)]
-    members = table(spark, [(1, at, at) for at in range(60)], "bucket long, doc_id long, group long")
+    members = table(
+        spark, [(1, at, at) for at in range(60)], "bucket long, doc_id long, group long"
+    )
     texts = table(spark, rows, "doc_id long, text binary")
-    assert module._pairs_across_groups(members, texts, Similarity(2)).count() == 0
+    assert module._outsider_cells(members, texts, Similarity(2)).count() == 0
 
 
 def test_groups_of_the_sample_corpus(spark, folders):

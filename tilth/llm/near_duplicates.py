@@ -1,11 +1,13 @@
 """Near-duplicate groups: SuperMinHash signatures, banding, verification and union-find.
 
-A bucket of any size costs work in proportion to its members, not to their pairs:
+No pairs are ever listed. Documents that share buckets meet in *cells* of bounded size, where their
+whole shingle sets are compared and their groups united.
 
 1. Documents with equal shingle sets are represented by the first of them.
-2. Each member of a bucket is verified against the bucket's first, which joins most groups.
-3. Where a bucket still holds several groups, members outside its largest are verified against
-   the members of other groups. So no link between two documents that share a bucket is lost.
+2. Each document goes to one cell, with the first document of its buckets. This takes linear work
+   however large a bucket is, and finds most groups.
+3. Where a bucket still holds several groups, the members outside its largest meet all the others,
+   block by block. So no link between two documents that share a bucket is lost.
 """
 
 from collections.abc import Iterator
@@ -14,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.batches import map_records, map_slices
@@ -24,11 +26,11 @@ from tilth.llm.superminhash import band_keys, shingle_set, signatures
 from tilth.operators.lookups import Lookup
 from tilth.workspace import pin, pin_measured, stored
 
-# Candidate pairs that one call verifies, which bounds the texts that it holds.
-PAIRS_PER_CELL = 1000
+# A cell holds about this many documents, or two blocks of as many.
+BLOCK = 256
 
-# A bucket with more members than this outside its largest group is sifted before pairing.
-CROWD = 256
+# Intersections are counted over this many shingles at a time.
+SHINGLES_PER_PRODUCT = 8192
 
 
 @dataclass(frozen=True)
@@ -44,11 +46,6 @@ class Similarity:
     bands: int = 40
     band_values: int = 6
 
-    def holds(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """Whether the Jaccard similarity of two whole shingle sets is high enough."""
-        common = len(np.intersect1d(first, second, assume_unique=True))
-        return 100 * common >= self.min_percent * (len(first) + len(second) - common)
-
 
 def _signed(texts: DataFrame, rule: Similarity) -> DataFrame:
     """Per document, the size and a digest of its shingle set, and the buckets of its bands."""
@@ -67,49 +64,67 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of each ``bucket`` that has several, with the first of them as ``pivot``."""
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
-    return join_summary(entries, sizes.where("n > 1"), "bucket")
+    return join_summary(entries, sizes.where("n > 1").drop("n"), "bucket")
 
 
-def _cells(pairs: DataFrame) -> DataFrame:
-    """Deal pairs to cells of bounded size: per ``cell`` and document, its ``partners`` there.
+def _blocks(size: str) -> Column:
+    """How many blocks a number of documents takes."""
+    return F.ceil(F.col(size) / BLOCK)
 
-    Documents with the same least partner meet, so a text travels to few cells.
-    """
-    homes = pairs.groupBy("doc_id").agg(F.min("partner").alias("home"), F.count("*").alias("own"))
-    loads = homes.groupBy("home").agg(F.sum("own").alias("load"))
-    placed = join_summary(pairs, join_summary(homes, loads, "home"), "doc_id")
-    own_share = F.pmod(F.hash("partner"), F.ceil(F.col("own") / PAIRS_PER_CELL))
-    share = F.pmod(F.hash("doc_id") + own_share, F.ceil(F.col("load") / PAIRS_PER_CELL))
-    ends = placed.select(
-        F.xxhash64("home", share).alias("cell"),
-        F.expr("stack(2, doc_id, partner, partner, NULL) AS (doc_id, partner)"),
+
+def _own_block(size: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), _blocks(size))
+
+
+def _every_block(size: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), _blocks(size) - 1))
+
+
+def _home_cells(members: DataFrame) -> DataFrame:
+    """One cell per document, which it shares with the least of its pivots."""
+    homes = members.where("doc_id != pivot").groupBy("doc_id").agg(F.min("pivot").alias("home"))
+    sizes = homes.groupBy("home").agg(F.count("*").alias("size"))
+    followers = join_summary(homes, sizes, "home").select("home", _own_block("size"), "doc_id")
+    placed = followers.union(sizes.select("home", _every_block("size"), "home"))
+    return placed.toDF("home", "block", "doc_id").selectExpr(
+        "xxhash64(home, block) AS cell", "doc_id", "doc_id AS group"
     )
-    return ends.groupBy("cell", "doc_id").agg(F.collect_list("partner").alias("partners"))
 
 
-def _verified_links(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """Links that connect exactly what the similar ones among ``pairs`` connect."""
+def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles every two different sets share, as a product of their incidence matrix."""
+    owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+    order = np.argsort(shingles := np.concatenate(sets))
+    repeats = np.diff(shingles[order]) == 0
+    follows, precedes = np.append(False, repeats), np.append(repeats, False)
+    shared = follows | precedes
+    owners, columns = owners[order][shared], np.cumsum(~follows[shared]) - 1
+    common = np.zeros((len(sets), len(sets)))
+    cuts = np.flatnonzero(np.diff(columns // SHINGLES_PER_PRODUCT)) + 1
+    for rows, places in zip(np.split(owners, cuts), np.split(columns % SHINGLES_PER_PRODUCT, cuts)):
+        incidence = np.zeros((len(sets), places.max(initial=0) + 1), np.float32)
+        incidence[rows, places] = 1
+        common += incidence @ incidence.T
+    return common
 
-    def union_find(cell: pa.Table) -> pa.Table:
-        ids = cell["doc_id"].to_pylist()
-        sets = {i: shingle_set(t.as_py(), rule.shingle_words) for i, t in zip(ids, cell["text"])}
-        parents = dict(zip(ids, ids))
 
-        def root(node: int) -> int:
-            while parents[node] != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
+def _verified_links(cells: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Links from each ``group`` to the least that similar documents in one cell connect it with."""
 
-        for doc_id, partners in zip(ids, cell["partners"].to_pylist()):
-            for partner in partners:
-                low, high = sorted((root(doc_id), root(partner)))
-                if low != high and rule.holds(sets[doc_id], sets[partner]):
-                    parents[high] = low
-        return pa.table({"doc_id": ids, "root": [root(doc_id) for doc_id in ids]})
+    def union_find(cell: pa.Table) -> pa.Table:
+        sets = [shingle_set(text.as_py(), rule.shingle_words) for text in cell["text"]]
+        sizes, common = np.array([len(shingles) for shingles in sets]), _intersection_sizes(sets)
+        similar = 100 * common >= rule.min_percent * (sizes + sizes[:, None] - common)
+        groups = cell["group"].to_numpy()
+        roots = groups.copy()
+        for document, neighbours in enumerate(similar):
+            for other in set(roots[neighbours].tolist()) - {roots[document]}:
+                low, high = sorted((other, roots[document]))
+                roots[roots == high] = low
+        return pa.table({"group": groups, "root": roots}).filter(groups != roots)
 
-    cells = _cells(pairs).join(texts, "doc_id").groupBy("cell")
-    return cells.applyInArrow(union_find, "doc_id long, root long").where("doc_id != root")
+    with_texts = cells.join(texts, "doc_id").groupBy("cell")
+    return with_texts.applyInArrow(union_find, "group long, root long")
 
 
 def _with_group(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
@@ -146,22 +161,30 @@ def _sifted(crowd: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
         counts = [F.expr("count_if(shared) AS shared"), F.expr("count_if(NOT shared) AS own")]
         shares = pin(join_summary(items, spread, "item").groupBy("doc_id").agg(*counts))
     counted = crowd.join(shares, "doc_id")
-    least = counted.groupBy("bucket").agg(F.min("own").alias("least_own"))
-    can_link = f"100 * shared >= {rule.min_percent} * (shared + own + least_own)"
+    minima = [F.expr("min(own) AS least_own"), F.expr("min(own + shared) AS least_size")]
+    least = counted.groupBy("bucket").agg(*minima)
+    least_union = "own + greatest(shared + least_own, least_size)"
+    can_link = f"100 * shared >= {rule.min_percent} * ({least_union})"
     return pin(join_summary(counted, least, "bucket").where(can_link).select(*crowd.columns))
 
 
-def _pairs_across_groups(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs that share a bucket but not yet a group. Pairs within a group are never formed."""
+def _outsider_cells(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Cells in which any two documents meet that share a bucket but not yet a group."""
     mixed, most_others = pin_measured(_mixed_buckets(members), F.max("others"))
-    if (most_others or 0) > CROWD:
-        crowded = F.col("others") > CROWD
+    if (most_others or 0) > BLOCK:
+        crowded = F.col("others") > BLOCK
         mixed = mixed.where(~crowded).union(_sifted(mixed.where(crowded), texts, rule))
-    outsiders = mixed.where("group != largest").selectExpr(
-        "bucket", "doc_id AS partner", "group AS partner_group"
-    )
-    pairs = mixed.join(outsiders, "bucket").where("group = largest OR group > partner_group")
-    return pairs.select("doc_id", "partner").distinct()
+    # Buckets with the same largest group hold mostly the same documents, and are treated as one.
+    nearby = mixed.select("largest", "doc_id", "group").distinct()
+    counts = [F.expr("count(*) AS size"), F.expr("count_if(group != largest) AS outsiders")]
+    sizes = nearby.groupBy("largest").agg(*counts).where("outsiders > 0")
+    sized, own = join_summary(nearby, sizes, "largest"), nearby.columns
+    outsiders = sized.where("group != largest")
+    visiting = outsiders.select(*own, _own_block("outsiders"), _every_block("size"))
+    visited = sized.select(*own, _every_block("outsiders"), _own_block("size"))
+    grid = visited.union(visiting).toDF(*own, "visitors", "hosts")
+    cell = F.xxhash64("largest", "visitors", "hosts").alias("cell")
+    return grid.select(cell, "doc_id", "group").distinct()
 
 
 def _groups(originals: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -169,13 +192,14 @@ def _groups(originals: DataFrame, texts: DataFrame, rule: Similarity) -> DataFra
     with stored(_shared_buckets(originals)) as members:
         suspects = Lookup(members.select("doc_id").distinct(), ["doc_id"])
         with stored(suspects.attach(texts)) as texts:
-            followers = members.where("doc_id != pivot")
-            stars = pin(followers.selectExpr("doc_id", "pivot AS partner").distinct())
-            groups = connected_components(_verified_links(stars, texts, rule))
-            unpaired = followers.where("n > 2").select("bucket", "doc_id")
-            rest = _pairs_across_groups(_with_group(unpaired, groups, "doc_id", "group"), texts, rule)
-            late_links, count = pin_measured(_verified_links(pin(rest), texts, rule), F.count("*"))
-    return connected_components(groups.union(late_links)) if count else groups
+            groups = connected_components(_verified_links(_home_cells(members), texts, rule))
+            rest = _outsider_cells(_with_group(members, groups, "doc_id", "group"), texts, rule)
+            late_links, count = pin_measured(_verified_links(rest, texts, rule), F.count("*"))
+    if not count:
+        return groups
+    merged = connected_components(late_links)
+    moved = _with_group(groups, merged, "component", "root").select("node", "root")
+    return merged.union(moved).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -195,8 +219,8 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity())
         with stored(equal_sets.agg(*first)) as originals:
             groups = _groups(originals, texts, rule)
             of_set = _with_group(originals, groups, "doc_id", "group").select("set_key", "group")
-            placed = signed.join(of_set, "set_key", "left")
-            result = pin(placed.selectExpr("doc_id", "n_shingles", "nvl(group, doc_id) component_id"))
+            columns = ["doc_id", "n_shingles", "nvl(group, doc_id) AS component_id"]
+            result = pin(signed.join(of_set, "set_key", "left").selectExpr(columns))
     return result.withColumn("kept", F.expr("doc_id = component_id"))
 
 
