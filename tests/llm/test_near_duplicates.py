@@ -86,7 +86,16 @@ def test_a_passage_that_many_quote_needs_no_comparisons(spark, monkeypatch):
         spark, [(1, at, at) for at in range(60)], "bucket long, doc_id long, group long"
     )
     texts = table(spark, rows, "doc_id long, text binary")
-    assert module._outsider_cells(members, texts, Similarity(2)).count() == 0
+    cells = module._outsider_cells(members.selectExpr("*", "1 AS weight"), texts, Similarity(2))
+    assert cells.count() == 0
+
+
+@pytest.mark.parametrize("weight", [1, 8])
+def test_a_huge_bucket_is_cut_into_cells_of_bounded_weight(spark, weight):
+    members = spark.range(20_000).selectExpr("id AS doc_id", "0L AS pivot", f"{weight} AS weight")
+    sizes = [size for _, size in module._home_cells(members).groupBy("cell").count().collect()]
+    assert weight * max(sizes) < 2 * module.BLOCK
+    assert sum(sizes) == 19_999 + len(sizes)
 
 
 def test_groups_of_the_sample_corpus(spark, folders):

@@ -26,8 +26,10 @@ from tilth.llm.superminhash import band_keys, shingle_set, signatures
 from tilth.operators.lookups import Lookup
 from tilth.workspace import pin, pin_measured, stored
 
-# A cell holds about this many documents, or two blocks of as many.
+# A cell holds about this many documents, or two blocks of as many. A long document has a
+# ``weight`` of one more for every so many shingles, so that cells are bounded in bytes as well.
 BLOCK = 256
+SHINGLES_PER_WEIGHT = 4096
 
 # Intersections are counted over this many shingles at a time.
 SHINGLES_PER_PRODUCT = 8192
@@ -62,13 +64,14 @@ def _signed(texts: DataFrame, rule: Similarity) -> DataFrame:
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of each ``bucket`` that has several, with the first of them as ``pivot``."""
-    entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
+    weight = F.expr(f"int(1 + n_shingles div {SHINGLES_PER_WEIGHT}) AS weight")
+    entries = originals.select("doc_id", weight, F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
     return join_summary(entries, sizes.where("n > 1").drop("n"), "bucket")
 
 
 def _blocks(size: str) -> Column:
-    """How many blocks a number of documents takes."""
+    """How many blocks documents of some total weight take."""
     return F.ceil(F.col(size) / BLOCK)
 
 
@@ -82,8 +85,9 @@ def _every_block(size: str) -> Column:
 
 def _home_cells(members: DataFrame) -> DataFrame:
     """One cell per document, which it shares with the least of its pivots."""
-    homes = members.where("doc_id != pivot").groupBy("doc_id").agg(F.min("pivot").alias("home"))
-    sizes = homes.groupBy("home").agg(F.count("*").alias("size"))
+    documents = members.where("doc_id != pivot").groupBy("doc_id", "weight")
+    homes = documents.agg(F.min("pivot").alias("home"))
+    sizes = homes.groupBy("home").agg(F.sum("weight").alias("size"))
     followers = join_summary(homes, sizes, "home").select("home", _own_block("size"), "doc_id")
     placed = followers.union(sizes.select("home", _every_block("size"), "home"))
     return placed.toDF("home", "block", "doc_id").selectExpr(
@@ -175,9 +179,9 @@ def _outsider_cells(members: DataFrame, texts: DataFrame, rule: Similarity) -> D
         crowded = F.col("others") > BLOCK
         mixed = mixed.where(~crowded).union(_sifted(mixed.where(crowded), texts, rule))
     # Buckets with the same largest group hold mostly the same documents, and are treated as one.
-    nearby = mixed.select("largest", "doc_id", "group").distinct()
-    counts = [F.expr("count(*) AS size"), F.expr("count_if(group != largest) AS outsiders")]
-    sizes = nearby.groupBy("largest").agg(*counts).where("outsiders > 0")
+    nearby = mixed.select("largest", "doc_id", "group", "weight").distinct()
+    outside = F.expr("sum(weight) FILTER (WHERE group != largest) AS outsiders")
+    sizes = nearby.groupBy("largest").agg(F.sum("weight").alias("size"), outside).dropna()
     sized, own = join_summary(nearby, sizes, "largest"), nearby.columns
     outsiders = sized.where("group != largest")
     visiting = outsiders.select(*own, _own_block("outsiders"), _every_block("size"))
@@ -214,7 +218,7 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity())
     """
     texts = document_bytes(documents)
     with stored(_signed(texts, rule)) as signed:
-        equal_sets = signed.where("n_shingles > 0").groupBy("set_key")
+        equal_sets = signed.where("n_shingles > 0").groupBy("set_key", "n_shingles")
         first = [F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")]
         with stored(equal_sets.agg(*first)) as originals:
             groups = _groups(originals, texts, rule)
