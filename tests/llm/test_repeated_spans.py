@@ -18,7 +18,7 @@ SUFFIXES = "position long, letter string, reach int, offset int"
 def test_each_doubling_ranks_suffixes_by_a_prefix_twice_as_long(spark):
     text = "abracadabra-abracadabra-banana"
     letters = table(spark, [(at, c, 1, 1) for at, c in enumerate(text)], SUFFIXES)
-    steps = list(doubled_ranks(pin(rerank(letters, ["letter"])), 8, pin))
+    steps = list(doubled_ranks(pin(rerank(letters, ["letter"]).where("tied")), 8, pin))
     assert len(steps) == 3
     for reach, step in zip((2, 4, 8), steps):
         prefixes = [text[at : at + reach] for at in range(len(text) - reach + 1)]
@@ -49,10 +49,13 @@ def patchwork(count: int, alphabet: str, longest: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("length", "alphabet", "frequent"), [(100, "abcdé😀 ", 10_000), (17, "ab", 10_000), (32, "abc", 3)]
+    ("length", "alphabet", "frequent"), [
+        (100, "abcdé😀 ", 10_000), (17, "ab", 10_000), (32, "abc", 3)
+    ]
 )
 def test_removals_equal_a_scan_of_all_windows(spark, monkeypatch, length, alphabet, frequent):
     monkeypatch.setattr(module, "FREQUENT_SEED", frequent)
+    monkeypatch.setattr(module, "PROBE_STEP", 2)
     rows = patchwork(150, alphabet, 3 * length)
     found = removals(remove_repeated_spans(table(spark, rows), length))
     assert found == brute_force.repeated_spans(rows, length)

@@ -9,24 +9,25 @@ reach is past the threshold.
 
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.llm.frames import join_summary
-
 
 def rerank(suffixes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace ``key`` by its ``rank`` and its number of ``ties``; unique suffixes leave.
+    """Sort suffixes by ``key``, and add the ``rank`` of each and whether it is ``tied``.
 
-    Equal keys are combined before the shuffle, and the sort-merge join splits frequent ones.
+    Equal keys meet in one task. Doubling only ever splits a class, so it is enough that the first
+    ranks have no large one.
     """
-    classes = suffixes.groupBy(*key).agg(F.min("position").alias("rank"), F.count("*").alias("ties"))
-    return join_summary(suffixes.hint("merge"), classes.where("ties > 1"), key).drop(*key)
+    alike = Window.partitionBy(*key)
+    ranked = {"rank": F.min("position").over(alike), "tied": F.count("*").over(alike) > 1}
+    return suffixes.withColumns(ranked)
 
 
 def _rank_pairs(short: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Each of ``short`` with its own rank and that of the suffix at its offset, if that is left."""
-    joined = short.alias("a").join(suffixes.alias("b"), F.expr("a.position + a.offset = b.position"))
+    later = suffixes.hint("shuffle_hash").alias("b")
+    joined = short.alias("a").join(later, F.expr("a.position + a.offset = b.position"))
     return joined.selectExpr(
         "a.position",
         "a.rank AS first_rank",
@@ -42,6 +43,6 @@ def doubled_ranks(
 ) -> Iterator[DataFrame]:
     """The suffixes that are still tied after each doubling. ``store`` cuts each step's lineage."""
     while not (short := suffixes.where(F.col("reach") < threshold)).isEmpty():
-        pairs = _rank_pairs(short, suffixes)
-        suffixes = store(rerank(pairs, ["first_rank", "distance", "second_rank"]))
+        ranked = rerank(_rank_pairs(short, suffixes), ["first_rank", "distance", "second_rank"])
+        suffixes = store(ranked.where("tied").select("position", "rank", "reach", "offset"))
         yield suffixes

@@ -2,7 +2,8 @@
 
 Ranking the suffix at every byte would shuffle a hundred times the corpus. Instead each window of
 the minimum length picks one *anchor* from its own content, so that equal windows pick alike and
-neighbours mostly pick the same; only the suffixes at anchors are ranked.
+neighbours mostly pick the same; only the suffixes at anchors are ranked. Verbatim copies of an
+earlier document go as a whole, and take no part.
 
 1. A suffix starts with the rank of its *seed*, a 64-bit digest of just over half a window. A
    window with a unique seed is unique.
@@ -22,18 +23,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.batches import map_records
-from tilth.llm.frames import document_bytes
+from tilth.llm.frames import document_bytes, join_summary
 from tilth.llm.hashing import GOLDEN_RATIO, hash_each
 from tilth.llm.prefix_doubling import doubled_ranks, rerank
+from tilth.operators.lookups import Lookup
 from tilth.operators.numbering import number_rows
 from tilth.workspace import materialize, short_lived_shuffles, stored
 
 SHORTEST_WINDOW = 16
 
-# The windows of a more frequent seed are not compared in one task, but ranked one by one.
-FREQUENT_SEED = 10_000
+# The windows around this many occurrences of a seed fill a few hundred megabytes. A more frequent
+# seed is ranked in groups of that size, and its windows are compared by aggregation. One document
+# in ``PROBE_STEP`` is enough to find such seeds, since missing one would change no result.
+FREQUENT_SEED = 50_000
+PROBE_STEP = 64
 
+_SEEDS = "number long, places array<int>, seeds array<long>"
 _FRAGMENT = "position long, windows int, seed long, frequent boolean, bytes binary"
+_RESULT = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept_bytes binary"
 
 
 def _runs(mask: np.ndarray) -> list[list[int]]:
@@ -74,20 +81,21 @@ class _Windows:
         firsts = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
         return (least[firsts] & 0xFFFFFFFF).astype(np.int32), firsts
 
+    def _digests(self, text: bytes, places: np.ndarray) -> np.ndarray:
+        size = self.seed_length
+        return hash_each([text[place : place + size] for place in places.tolist()]).view(np.int64)
+
     def seeds(self, records: Iterator[tuple]) -> Iterator[tuple]:
         """Per document, the places of its anchors and the digests of their seeds."""
-        size = self.seed_length
-        for doc_id, text in records:
+        for number, text in records:
             if (len(text) + self.length) >> self.place_bits:
-                raise ValueError(f"document {doc_id} is too long for a corpus of so many documents")
-            if len(text) >= self.length:
-                places = self.anchors(text)[0]
-                seeds = hash_each([text[place : place + size] for place in places.tolist()])
-                yield doc_id, places, seeds.view(np.int64)
+                raise ValueError(f"{len(text)} bytes are too long for so many documents")
+            places = self.anchors(text)[0]
+            yield number, places, self._digests(text, places)
 
     def fragments(self, records: Iterator[tuple]) -> Iterator[tuple]:
         """The runs of proven windows, without bytes, and of open windows, with theirs."""
-        for number, text, places, seeds, ties, proof_starts, proof_ends in records:
+        for number, text, places, frequent_places, proof_starts, proof_ends in records:
             origin, count = number << self.place_bits, len(text) - self.length + 1
             proven = _coverage(count, proof_starts, proof_ends)
             for start, end in _runs(proven):
@@ -95,23 +103,25 @@ class _Windows:
             anchors, firsts = self.anchors(text)
             at, unproven = np.searchsorted(anchors, places), np.flatnonzero(~proven)
             bounds = np.searchsorted(unproven, np.append(firsts, count))
-            is_open = bounds[at] < bounds[at + 1]
-            at = at[is_open]
-            columns = unproven[bounds[at]], unproven[bounds[at + 1] - 1], seeds[is_open], ties[is_open]
-            for first, last, seed, tied in zip(*(column.tolist() for column in columns)):
+            at, frequent = at[bounds[at] < bounds[at + 1]], set(frequent_places.tolist())
+            seeds = self._digests(text, anchors[at])
+            columns = anchors[at], seeds, unproven[bounds[at]], unproven[bounds[at + 1] - 1]
+            for place, seed, first, last in zip(*(column.tolist() for column in columns)):
                 content = text[first : last + self.length]
-                yield origin + first, last - first + 1, seed, tied > FREQUENT_SEED, content
+                yield origin + first, last - first + 1, seed, place in frequent, content
 
     def seen_before(self, records: Iterator[tuple]) -> Iterator[tuple]:
         """The runs of repeated windows among fragments sorted by seed and position."""
-        length, current, seen = self.length, None, set()
+        length, current = self.length, None
         for seed, position, content in records:
             if seed != current:
-                current, seen = seed, set()
+                # Equal windows anchor at equal offsets, so no two in one fragment are equal.
+                current, first, seen = seed, content, set()
+                continue
             count, run_start = len(content) - length + 1, 0
-            for start in range(count):
+            for start in () if content in first else range(count):
                 window = content[start : start + length]
-                if window not in seen:
+                if window not in seen and window not in first:
                     seen.add(window)
                     if run_start < start:
                         yield position + run_start, start - run_start
@@ -120,48 +130,80 @@ class _Windows:
                 yield position + run_start, count - run_start
 
     def cut(self, records: Iterator[tuple]) -> Iterator[tuple]:
-        """Per document, the spans that its repeated windows cover and the bytes outside them."""
-        for doc_id, text, starts, counts in records:
-            if not len(starts):
+        """Per document, the spans that its repeated windows cover and the bytes outside them.
+
+        A document that is long enough but has no number is a copy.
+        """
+        for doc_id, text, number, starts, counts in records:
+            if number is None and len(text) >= self.length:
+                yield doc_id, len(text), [(0, len(text))], b""
+            elif not len(starts):
                 yield doc_id, len(text), [], text
-                continue
-            removed = _coverage(len(text), starts, starts + counts + self.length - 1)
-            kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
-            yield doc_id, len(text), [tuple(span) for span in _runs(removed)], kept
+            else:
+                removed = _coverage(len(text), starts, starts + counts + self.length - 1)
+                kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
+                yield doc_id, len(text), [tuple(span) for span in _runs(removed)], kept
 
 
 def _located(rows: DataFrame, windows: _Windows) -> DataFrame:
     """``rows`` with their position taken apart into a document's ``number`` and a ``place``."""
     place = F.col("position").bitwiseAND((1 << windows.place_bits) - 1).cast("int")
-    return rows.withColumns({"number": F.shiftright("position", windows.place_bits), "place": place})
+    number = F.shiftright("position", windows.place_bits)
+    return rows.withColumns({"number": number, "place": place})
 
 
-def _seed_table(texts: DataFrame, numbers: DataFrame, windows: _Windows) -> DataFrame:
-    schema = "doc_id long, places array<int>, seeds array<long>"
-    return map_records(texts, windows.seeds, schema).join(numbers, "doc_id").drop("doc_id")
+def _numbered_originals(texts: DataFrame, length: int) -> Lookup:
+    """The ``number``, in order of ids, of the first copy of each text that holds a window."""
+    copies = texts.where(F.length("text") >= length).groupBy(F.unhex(F.sha2("text", 256)))
+    firsts = copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    return Lookup(number_rows(firsts, ["doc_id"], "number", first=0), ["doc_id"])
 
 
-def _first_ranks(seeds: DataFrame, windows: _Windows) -> DataFrame:
-    """The suffixes whose seed is not unique, each pointing at the next anchor."""
-    anchors = seeds.select("number", "places", F.posexplode("seeds").alias("at", "seed"))
-    suffixes = anchors.selectExpr(
+def _suffixes(originals: DataFrame, windows: _Windows) -> DataFrame:
+    """The suffix at every anchor, with its ``seed`` and its ``offset`` to the next anchor."""
+    seeds = map_records(originals, windows.seeds, _SEEDS)
+    return seeds.select("number", "places", F.posexplode("seeds").alias("at", "seed")).selectExpr(
         f"shiftleft(number, {windows.place_bits}) + places[at] AS position",
         "get(places, at + 1) - places[at] AS offset",
         "seed",
     )
-    return rerank(suffixes, ["seed"]).withColumn("reach", F.lit(windows.seed_length))
+
+
+def _first_ranks(originals: DataFrame, windows: _Windows) -> DataFrame:
+    """The suffixes whose seed is not unique.
+
+    A frequent seed is ranked apart in each of several groups of documents. Equal ranks still prove
+    equal bytes, and what the first of each group repeats is left to the final comparison.
+    """
+    probed = _suffixes(originals.where(F.hash("number") % PROBE_STEP == 0), windows)
+    counts = probed.groupBy("seed").agg((F.count("*") * PROBE_STEP).alias("estimate"))
+    frequent = Lookup(counts.where(F.col("estimate") >= FREQUENT_SEED), ["seed"], "estimate")
+    # Powers of two make the groups of neighbouring seeds agree.
+    groups = F.expr(f"bigint(pow(2, ceil(log2(estimate / {FREQUENT_SEED}))))")
+    suffixes = _located(frequent.attach(_suffixes(originals, windows), "left"), windows)
+    salted = suffixes.withColumn("salt", F.pmod(F.xxhash64("number"), groups))
+    ranked = rerank(salted, ["seed", "salt"])
+    return ranked.where("tied OR salt IS NOT NULL").selectExpr(
+        "position", "rank", f"{windows.seed_length} AS reach", "offset", "isnotnull(salt) frequent"
+    )
 
 
 def _findings(first: DataFrame, doubled: list[DataFrame], windows: _Windows) -> DataFrame:
     """Per document, its anchors with a shared seed and the ranges of its proven windows."""
-    repeats = reduce(DataFrame.unionByName, doubled, first.limit(0)).where("rank < position")
-    proofs = _located(repeats.where(F.col("reach") >= windows.length), windows).selectExpr(
-        "number", "place AS proof_start", f"place + reach - {windows.length - 1} AS proof_end"
+    ranks = reduce(DataFrame.union, doubled, first.drop("frequent").limit(0))
+    repeats = ranks.where(f"rank < position AND reach >= {windows.length}")
+    proofs = _located(repeats, windows).selectExpr(
+        "number", "place", f"reach - {windows.length - 1} AS proven", "false AS frequent"
     )
-    shared = _located(first, windows).select("number", "place", "rank", "ties")
-    both = shared.unionByName(proofs, allowMissingColumns=True)
-    lists = (F.collect_list(name).alias(name) for name in both.columns[1:])
-    return both.repartition("number").groupBy("number").agg(*lists)
+    shared = _located(first, windows).selectExpr("number", "place", "0", "frequent")
+    lists = {
+        "places": "collect_list(place) FILTER (WHERE proven = 0)",
+        "frequent_places": "collect_list(place) FILTER (WHERE frequent)",
+        "proof_starts": "collect_list(place) FILTER (WHERE proven > 0)",
+        "proof_ends": "collect_list(place + proven) FILTER (WHERE proven > 0)",
+    }
+    per_document = proofs.union(shared).repartition("number").groupBy("number")
+    return per_document.agg(*(F.expr(sql).alias(name) for name, sql in lists.items()))
 
 
 def _repeated_windows(fragments: DataFrame, windows: _Windows) -> DataFrame:
@@ -174,8 +216,9 @@ def _repeated_windows(fragments: DataFrame, windows: _Windows) -> DataFrame:
     contents = single.selectExpr(
         "position + at AS position", f"substring(bytes, at + 1, {windows.length}) AS content"
     )
-    ranked = rerank(contents, ["content"]).where("rank < position").selectExpr("position", "1")
-    return proven.union(compared).union(ranked)
+    firsts = contents.groupBy("content").agg(F.min("position").alias("first"))
+    later = join_summary(contents, firsts, "content").where("first < position")
+    return proven.union(compared).union(later.selectExpr("position", "1"))
 
 
 def remove_repeated_spans(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
@@ -192,26 +235,23 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = 100) -> DataFra
     if min_bytes < SHORTEST_WINDOW:
         raise ValueError(f"min_bytes must be at least {SHORTEST_WINDOW}")
     texts = document_bytes(documents)
-    numbers = number_rows(texts.select("doc_id"), ["doc_id"], "number", first=0)
-    windows = _Windows(min_bytes, min(32, 63 - numbers.count().bit_length()))
+    numbers = _numbered_originals(texts, min_bytes)
+    windows = _Windows(min_bytes, min(32, 63 - numbers.table.count().bit_length()))
+    originals = numbers.attach(texts).select("number", "text")
 
     with short_lived_shuffles(documents.sparkSession), ExitStack() as ranks:
 
         def store(rows: DataFrame) -> DataFrame:
             return ranks.enter_context(stored(rows))
 
-        with stored(_seed_table(texts, numbers, windows)) as seeds:
-            first = store(_first_ranks(seeds, windows))
+        first = store(_first_ranks(originals, windows))
         # At this reach a suffix covers every window that starts before the next anchor.
         doubled = list(doubled_ranks(first, min_bytes + windows.choices - 1, store))
-        findings = _findings(first, doubled, windows)
-        found = findings.join(numbers, "number").join(texts, "doc_id")
-        found = found.select("number", "text", *findings.columns[1:])
+        found = originals.join(_findings(first, doubled, windows), "number")
         with stored(map_records(found, windows.fragments, _FRAGMENT)) as fragments:
             ranks.close()
             runs = _located(_repeated_windows(fragments, windows), windows).groupBy("number")
             lists = runs.agg(*(F.collect_list(name).alias(name) for name in ("place", "windows")))
-            cuts = materialize(lists.join(numbers, "number").drop("number"))
+            cuts = materialize(numbers.table.join(lists, "number", "left"))
 
-    schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept_bytes binary"
-    return map_records(texts.join(cuts, "doc_id", "left"), windows.cut, schema)
+    return map_records(texts.join(cuts, "doc_id", "left"), windows.cut, _RESULT)
