@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, frame, rows_of
 from tilth.jobs.soil_preparation import prepare_samples
 from tilth.ml.crops import CropModel, fit_crop_model
 from tilth.ml.importance import measure_importance, shuffled_variants
+from tilth.ml.least_squares import _conjugate_gradients
 from tilth.ml.store import newest_version, publish_model
 from tilth.ml.trees import Boosting, Forest
 from tilth.ml.yields import (
@@ -73,6 +74,19 @@ def test_least_squares_is_the_same_when_its_matrix_stays_distributed(spark, fold
     np.testing.assert_allclose(fit_linear_yield(records, use_farm_code=False).weights, fetched)
 
 
+def test_conjugate_gradients_find_the_smallest_weights_of_dependent_indicators():
+    draw = np.random.default_rng(5)
+    for _ in range(200):
+        rows, size = draw.integers(3, 400), draw.integers(2, 30)
+        codes = np.minimum(draw.zipf(1.5, (3, rows)), size) - 1
+        flags = [np.eye(size)[column] for column in (*codes, codes[0] // 2)]
+        table = np.column_stack([draw.lognormal(size=(rows, 4)), *flags])
+        table = (table - table.mean(axis=0)) / np.where(table.std(axis=0), table.std(axis=0), 1)
+        target, features = table[:, 0], table[:, 1:]
+        found = _conjugate_gradients((features.T @ features / rows).dot, target @ features / rows)
+        np.testing.assert_allclose(found, np.linalg.lstsq(features, target, 1e-9)[0], atol=1e-8)
+
+
 def test_a_shuffle_permutes_one_measure_and_leaves_the_others(samples):
     variants = shuffled_variants(samples).toPandas().set_index("seq").sort_index()
     original = variants[variants.shuffled == ""][SOIL.names]

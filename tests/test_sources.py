@@ -255,6 +255,19 @@ def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
     assert [file.exists() for file in (before, *own, store())] == [True, False, False, True]
 
 
+def test_a_self_contained_query_leaves_no_table_behind(spark):
+    files = []
+
+    @workspace.self_contained
+    def query(count: int):
+        table = workspace.materialize(spark.range(count))
+        files.extend(Path(urlsplit(file).path) for file in table.inputFiles())
+        return table
+
+    assert query(3).count() == 3
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):

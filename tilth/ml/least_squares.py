@@ -22,8 +22,8 @@ from tilth.operators.lookups import Lookup
 from tilth.operators.moments import Moments
 from tilth.workspace import in_parallel
 
-# A residual below this share of the first one is rounding noise, and so is a direction with less
-# than this share of a single feature's variance.
+# Among correlations, a residual below this is rounding noise, and so is a direction with less than
+# this share of a single feature's variance.
 TOLERANCE = 1e-13
 
 # Without rounding, one step per feature would be enough.
@@ -102,7 +102,7 @@ def _conjugate_gradients(multiply: LinearMap, right: np.ndarray) -> np.ndarray:
     solution, residual, direction = np.zeros(len(right)), right, right
     for _ in range(MAX_STEPS_PER_FEATURE * len(right)):
         size = residual @ residual
-        if size <= TOLERANCE**2 * (right @ right):
+        if size <= TOLERANCE**2:
             return solution
         image = multiply(direction)
         if (curvature := direction @ image) <= TOLERANCE * (direction @ direction):

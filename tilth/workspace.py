@@ -120,9 +120,9 @@ def self_contained(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Run a query as a ``batch_job`` and pin its result, which then needs none of its tables."""
 
     @wraps(query)
-    def run(*arguments) -> DataFrame:
+    def run(*arguments, **options) -> DataFrame:
         with batch_job():
-            return pin(query(*arguments))
+            return pin(query(*arguments, **options))
 
     return run
 
