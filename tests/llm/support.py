@@ -43,17 +43,3 @@ def made_up_words(count: int, seed: int) -> list[str]:
 
 def prose(count: int, seed: int) -> str:
     return " ".join(made_up_words(count, seed))
-
-
-def executed_plans(spark: SparkSession, action) -> str:
-    """The physical plans of everything that ``action`` runs, eager steps included."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def executions() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        found = store.executionsList()
-        return [found.apply(at) for at in range(max(found.size() - 100, 0), found.size())]
-
-    latest = max((run.executionId() for run in executions()), default=-1)
-    action()
-    return "\n".join(r.physicalPlanDescription() for r in executions() if r.executionId() > latest)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import by_id, executed_plans, prose, table, with_clashes
+from tests.llm.support import by_id, prose, table, with_clashes
+from tests.support import plan_of
+from tilth import workspace
 from tilth.llm import queries
 from tilth.llm.corpus import DOCUMENT_COLUMNS
 from tilth.llm.pieces import decode_pieces
@@ -70,7 +72,18 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, stage, survivors):
         queries.personal_data_spans,
     ],
 )
-def test_native_operators_run_no_python_and_no_cross_join(spark, folders, query):
-    plans = executed_plans(spark, lambda: query(spark, folders["sample"]).collect())
-    assert "Join" in plans
-    assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", plans)
+def test_native_operators_run_no_python_and_no_cross_join(spark, folders, monkeypatch, query):
+    plans = []
+
+    def recording(step):
+        def run(rows, *arguments):
+            plans.append(plan_of(rows))
+            return step(rows, *arguments)
+
+        return run
+
+    for owner, eager_step in [(type(spark.range(0)), "checkpoint"), (workspace, "_write_and_read")]:
+        monkeypatch.setattr(owner, eager_step, recording(getattr(owner, eager_step)))
+    plans.append(plan_of(query(spark, folders["sample"])))
+    assert len(plans) > 1
+    assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", "".join(plans))
