@@ -8,6 +8,7 @@ would have in a conversation of its own. So every conversation is seen exactly a
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,7 +139,8 @@ def unpack_conversations(trees: DataFrame, vocabulary_path: str | None = None) -
             turns = [parse_turn(decode(tokens[n["start"] : n["end"]].tolist())) for n in nodes]
             for conversation in conversations:
                 path = [conversation["last_node"]]
-                seen = [at for s in nodes[path[0]]["attends"] for at in range(s["start"], s["end"])]
+                intervals = nodes[path[0]]["attends"]
+                seen = np.concatenate([np.arange(part["start"], part["end"]) for part in intervals])
                 while (parent := nodes[path[-1]]["parent"]) is not None:
                     path.append(parent)
                 yield (
