@@ -2,7 +2,8 @@
 
 Both sides are reduced to templates, in which such words are typed slots. Windows of the templates
 are joined by hash. Windows that line up at one offset form an alignment, which counts only if its
-slots are filled consistently, as they are when a question is merely given new parameters.
+slots are filled consistently, as they are when a question is merely given new parameters. Windows
+that repeat the item word for word count in any case.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -91,7 +92,7 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Per document, item and offset: the matched ``places`` and the distinct slot ``fillings``."""
+    """Per document, item and offset: the matched ``places``, those ``copied``, and ``fillings``."""
     slots = F.expr("""filter(
         transform(item_template, (slot, i) -> struct(slot, item_words[i] AS old, words[i] AS new)),
         filling -> startswith(filling.slot, '<'))""")
@@ -99,6 +100,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
     return aligned.agg(
         F.max("item_length").alias("item_length"),
         F.collect_set("item_place").alias("places"),
+        F.expr("collect_set(item_place) FILTER (WHERE words = item_words) AS copied"),
         F.array_distinct(F.flatten(F.collect_set(slots))).alias("fillings"),
     )
 
@@ -116,9 +118,9 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that it gives away.
 
-    That takes consistent alignments that cover ``min_tokens`` of the item, or all of a shorter one.
-    A row has ``doc_id``, a ``text_key`` that tells apart texts under one id, ``item_id``,
-    ``matched_tokens``, their ``coverage`` of the item, and whether it was ``reparameterised``.
+    That takes copied windows or consistent alignments that cover ``min_tokens`` of the item, or all
+    of a shorter one. A row has ``doc_id``, a ``text_key`` that tells apart texts under one id,
+    ``item_id``, ``matched_tokens``, their ``coverage``, and whether it was ``reparameterised``.
 
     Case and punctuation are ignored. Null texts, and texts of fewer than ``window`` tokens, which
     are too common to prove anything, match nothing. Repeated rows count once.
@@ -126,12 +128,11 @@ def benchmark_matches(
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     index = Lookup(_item_windows(benchmark, window), ["key"])
     hits = index.attach(_windows(keyed, window).drop("template", "length", "literal"))
-    consistent = _alignments(hits).where(_is_consistent(F.col("fillings")))
-    places = consistent.select(
-        "*",
-        F.exists("fillings", lambda filling: filling["old"] != filling["new"]).alias("changed"),
-        F.explode("places").alias("place"),
-    )
+    consistent = _is_consistent(F.col("fillings"))
+    refilled = F.exists("fillings", lambda filling: filling["old"] != filling["new"])
+    judged = _alignments(hits).withColumn("changed", consistent & refilled)
+    counted = F.when(consistent, F.col("places")).otherwise(F.col("copied"))
+    places = judged.withColumn("place", F.explode(counted))
     matches = places.groupBy("doc_id", "text_key", "item_id").agg(
         covered_length(F.collect_set("place"), window).alias("matched_tokens"),
         F.max("item_length").alias("item_length"),
