@@ -1,6 +1,7 @@
 """SuperMinHash signatures, connected components and near-duplicate groups."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.support import by_id, made_up_words, prose, stored_rows, table, with_clashes
 from tilth.llm import near_duplicates as module
+from tilth.llm import superminhash
 from tilth.llm.components import connected_components
 from tilth.llm.hashing import GOLDEN_RATIO, scramble
 from tilth.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -28,12 +30,23 @@ def full_shuffles(elements: np.ndarray, slots: int) -> list[int]:
     return least
 
 
-def test_stopping_early_changes_no_signature():
+@pytest.mark.parametrize("per_pass", [superminhash.ELEMENTS_PER_PASS, 7, 1])
+def test_stopping_early_changes_no_signature(monkeypatch, per_pass):
+    monkeypatch.setattr(superminhash, "ELEMENTS_PER_PASS", per_pass)
     draw = np.random.default_rng(1)
     sets = [draw.integers(0, 1 << 63, size, dtype=np.uint64) for size in (0, 1, 3, 40, 500)]
     assert signatures(sets, 24).tolist() == [full_shuffles(elements, 24) for elements in sets]
 
 
+def test_a_huge_set_is_signed_in_little_more_memory_than_it_takes():
+    elements = scramble(np.arange(3_000_000, dtype=np.uint64))
+    tracemalloc.start()
+    signatures([elements], 240)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 * elements.nbytes
+
+
 def test_estimates_are_unbiased_and_vary_less_than_minhash():
     draw, slots, estimates = np.random.default_rng(2), 120, []
     for _ in range(400):

@@ -8,6 +8,9 @@ from tilth.llm.hashing import GOLDEN_RATIO, gram_hashes, scramble
 
 UNSET = np.iinfo(np.uint64).max
 
+# Each element keeps its own order of all slots, so only this many are shuffled at a time.
+ELEMENTS_PER_PASS = 1 << 17
+
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
     """The sorted hashes of a text's distinct word shingles. A shorter text is one shingle."""
@@ -22,12 +25,23 @@ def signatures(sets: Sequence[np.ndarray], slots: int) -> np.ndarray:
     Each element shuffles the slots in its own way, and offers the slot at rank j the value j plus
     a random fraction, here in units of 2**-32. A slot keeps its least offer. Because an element
     can offer each rank only once, wins spread evenly, which lowers the variance against MinHash.
-    The shuffles advance a rank at a time, and a set stops as soon as none of its slots is unset,
-    since no later rank can win.
     """
     result = np.full((len(sets), slots), UNSET)
     owner = np.repeat(np.arange(len(sets)), [len(elements) for elements in sets])
-    state = np.concatenate(sets)
+    elements = np.concatenate(sets)
+    for start in range(0, len(elements), ELEMENTS_PER_PASS):
+        part = slice(start, start + ELEMENTS_PER_PASS)
+        _offer(result, owner[part], elements[part])
+    return result
+
+
+def _offer(result: np.ndarray, owner: np.ndarray, state: np.ndarray) -> None:
+    """Lower the signatures in ``result`` by the offers of elements that each seed a ``state``.
+
+    The shuffles advance a rank at a time. A set stops as soon as all its slots hold that rank or an
+    earlier one, since no later rank can win.
+    """
+    slots = result.shape[1]
     shuffles = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), len(state))
     origin = np.arange(len(state)) * slots
     for rank in range(slots):
@@ -39,10 +53,9 @@ def signatures(sets: Sequence[np.ndarray], slots: int) -> np.ndarray:
         slot = shuffles[swap]
         shuffles[swap] = shuffles[origin + rank]
         np.minimum.at(result.ravel(), owner * slots + slot, (draw & 0xFFFFFFFF) + (rank << 32))
-        unfinished = (result.max(axis=1) == UNSET)[owner]
+        unfinished = ((result.max(axis=1) >> 32) > rank)[owner]
         if not unfinished.all():
             owner, state, origin = owner[unfinished], state[unfinished], origin[unfinished]
-    return result
 
 
 def band_keys(rows: np.ndarray, bands: int) -> np.ndarray:
