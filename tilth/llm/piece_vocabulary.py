@@ -13,13 +13,17 @@ COSTS_PER_NAT = 1 << 16
 
 DEAD_END, ROOT = 0, 1
 
+# UTF-8 never uses this byte, so it is always a fallback piece of its own.
+BARRIER = b"\xfe"
+
 
 class Vocabulary:
-    """A model with byte fallback in which no piece spans two words.
+    """A model with byte fallback.
 
     ``steps[node, byte]`` walks the trie, ``piece_at[node]`` is the piece that ends there or -1,
     and ``costs`` are negative log probabilities. A unigram model states those. A BPE model only
-    ranks its pieces, so they get probabilities by Zipf's law.
+    ranks its pieces, so they get probabilities by Zipf's law. ``is_cut[before, after]`` says that
+    neither a piece nor a character spans two neighbouring bytes.
     """
 
     def __init__(self, model_file: bytes):
@@ -33,8 +37,8 @@ class Vocabulary:
         texts[model.unk_id()] = UNKNOWN_TEXT.encode()
         for piece in ordinary:
             texts[piece] = names[piece].replace(SPACE_MARK, " ").encode()
-        if is_byte.sum() != 256 or any(b" " in texts[piece].lstrip(b" ") for piece in ordinary):
-            raise ValueError("the model must have byte fallback and no piece that spans two words")
+        if is_byte.sum() != 256:
+            raise ValueError("the model must have byte fallback")
         self.byte_pieces = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         for byte, piece in enumerate(self.byte_pieces):
             texts[piece] = bytes([byte])
@@ -42,6 +46,7 @@ class Vocabulary:
         self.texts = pa.array(texts, pa.binary())
         self.costs = _costs(np.array(model.get_score(ids)), ordinary)
         self.steps, self.piece_at = _trie({texts[piece]: piece for piece in ordinary.tolist()})
+        self.is_cut = _cuts([texts[piece] for piece in ordinary])
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of pieces, without the space that encoding puts in front."""
@@ -63,6 +68,14 @@ def _costs(scores: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     return (costs * COSTS_PER_NAT).round().astype(np.int64)
 
 
+def _cuts(pieces: list[bytes]) -> np.ndarray:
+    """For every two bytes, whether the second opens a character and no piece holds them in turn."""
+    is_cut = np.tile((np.arange(256) & 0xC0) != 0x80, (256, 1))
+    spelled = np.frombuffer(BARRIER.join(pieces), np.uint8)
+    is_cut[spelled[:-1], spelled[1:]] = False
+    return is_cut
+
+
 def _trie(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """The steps and pieces of a trie. Leaves are numbered last, and need no row of steps."""
     inner = sorted({text[:size] for text in pieces for size in range(len(text))})

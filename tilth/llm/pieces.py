@@ -1,8 +1,9 @@
 """SentencePiece encoding with the N best segmentations of each whole text, and decoding.
 
-No piece spans two words, so a text's lattice is a chain of word lattices. Viterbi therefore runs
-once per distinct word of a slice of rows. The N best paths can differ from the best only in the
-N - 1 words whose own second best comes closest, so the A* search runs over the chain of those.
+A *word* here ends wherever no piece can run on, so scripts without spaces have short words too.
+A text's lattice is a chain of word lattices, and Viterbi runs once per distinct word of a slice of
+rows. The N best paths can differ from the best only in the N - 1 words whose own second best comes
+closest, so the A* search runs over the chain of those.
 """
 
 from bisect import bisect_right
@@ -20,7 +21,7 @@ from pyspark.sql.types import DataType
 from tilth.llm.batches import slices
 from tilth.llm.frames import unpack_row, whole_row
 from tilth.llm.piece_lattice import NO_PATH, Lattice
-from tilth.llm.piece_vocabulary import COSTS_PER_NAT, Vocabulary
+from tilth.llm.piece_vocabulary import BARRIER, COSTS_PER_NAT, Vocabulary
 from tilth.llm.tokenizer_files import read_tokenizer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -34,14 +35,14 @@ _ENCODING = """struct<piece_ids: array<int>, score: double, round_trip: boolean,
         edits: array<struct<start: int, length: int, piece_ids: array<int>>>>>>"""
 
 
-def _words(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
-    """All words, each with the spaces before it, and where each text's words begin and end."""
+def _words(texts: pa.BinaryArray, vocabulary: Vocabulary) -> tuple[pa.BinaryArray, np.ndarray]:
+    """All words, spaces included, and where each text's words begin and end."""
     spaced = pc.if_else(pc.equal(texts, b""), texts, pc.binary_join_element_wise(b" ", texts, b""))
     text_starts = np.append(0, np.cumsum(pc.binary_length(spaced)))
     buffer = spaced.buffers()[2]
-    is_space = np.frombuffer(buffer, np.uint8, text_starts[-1]) == ord(" ")
-    is_start = np.zeros(len(is_space) + 1, bool)
-    is_start[1:-1] = is_space[1:] & ~is_space[:-1]
+    data = np.frombuffer(buffer, np.uint8, text_starts[-1])
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-1] = vocabulary.is_cut[data[:-1], data[1:]]
     is_start[text_starts] = True
     starts = np.flatnonzero(is_start).astype(np.int32)
     buffers = [None, pa.py_buffer(starts), buffer]
@@ -60,10 +61,11 @@ def _closest(margins: np.ndarray, count: int) -> np.ndarray:
 
 def _edits(path: list[tuple[int, int]], words: list[tuple]) -> list[tuple]:
     """Where a path through a chain of (text, first piece, best pieces) leaves the best pieces."""
-    ends = list(accumulate(len(text) for text, _, _ in words))
-    chosen = [[] for _ in words]
+    ends = list(accumulate(len(text) + len(BARRIER) for text, _, _ in words))
+    closed = [[] for _ in words]
     for place, piece in path:
-        chosen[bisect_right(ends, place)].append(piece)
+        closed[bisect_right(ends, place)].append(piece)
+    chosen = (pieces[:-1] for pieces in closed)
     return [(at, len(best), new) for (_, at, best), new in zip(words, chosen) if new != best]
 
 
@@ -71,8 +73,9 @@ def _alternatives(
     chains: list[list[tuple]], costs: list[int], count: int, vocabulary: Vocabulary
 ) -> Iterator[list[tuple]]:
     """Per text, the score and edits of its ``count`` next best paths, from its chain of words."""
-    strings = pa.array([b"".join(text for text, _, _ in chain) for chain in chains], pa.binary())
-    texts = zip(chains, costs)
+    # The words of a chain were not neighbours, so a barrier keeps pieces from joining them.
+    joined = [b"".join(text + BARRIER for text, _, _ in chain) for chain in chains]
+    strings, texts = pa.array(joined, pa.binary()), zip(chains, costs)
     for part in slices([strings], _LATTICE_BYTES):
         lattice = Lattice(part, vocabulary)
         for string, (chain, cost) in enumerate(islice(texts, len(part))):
@@ -86,7 +89,7 @@ def _alternatives(
 
 def _encode(texts: pa.BinaryArray, n_best: int, vocabulary: Vocabulary) -> list:
     """The fields of an encoding, for a slice of texts."""
-    words, bounds = _words(texts)
+    words, bounds = _words(texts, vocabulary)
     coded = words.dictionary_encode()
     # The empty word keeps the lattice from being empty when all the texts are.
     distinct = pa.concat_arrays([coded.dictionary, pa.array([b""])])
