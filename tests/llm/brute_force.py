@@ -156,6 +156,19 @@ def personal_data(text: str | None) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
+def protected_entities(text: str) -> list[tuple]:
+    """``personal_data``, and the runs of numbers that hide a card or phone number."""
+    found = personal_data(text)
+    for match in re.finditer(PERSONAL_DATA["card"], text):
+        inner = re.findall(r"\b(?:\d{12,19}|\d{4}(?:[ -]\d{4}){3})\b", match[0])
+        if not _is_valid("card", match[0]) and any(_is_valid("card", part) for part in inner):
+            found.append(("card_run", *match.span()))
+    for match in re.finditer(PERSONAL_DATA["phone"], text):
+        if sum(map(str.isdigit, match[0])) > 15:
+            found.append(("phone_run", *match.span()))
+    return sorted(found, key=lambda span: span[1])
+
+
 def revealing_terms(rows: list[tuple], max_disclosure: float, context_bytes: int) -> dict:
     """Per document, the spans of terms that disclose one of its entities and stand beside it."""
     term = re.compile(r"[^\W_]+")
@@ -163,7 +176,7 @@ def revealing_terms(rows: list[tuple], max_disclosure: float, context_bytes: int
     for doc_id, text in rows:
         for word in term.findall(text.lower()):
             with_term[word].add(doc_id)
-        for kind, start, end in personal_data(text):
+        for kind, start, end in protected_entities(text):
             entity = kind, text[start:end].lower()
             with_entity[entity].add(doc_id)
             low, high = (len(text[:place].encode()) for place in (start, end))
@@ -184,7 +197,7 @@ def revealing_terms(rows: list[tuple], max_disclosure: float, context_bytes: int
             ("term", *found.span())
             for found in term.finditer(text)
             if found[0].lower() in revealing[doc_id]
-            and not any(start <= found.start() < end for _, start, end in personal_data(text))
+            and not any(start <= found.start() < end for _, start, end in protected_entities(text))
         ]
         for doc_id, text in rows
     }

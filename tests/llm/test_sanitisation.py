@@ -43,7 +43,7 @@ def test_digests_of_the_sample_corpus(spark, folders):
         row, spans = found[doc_id], brute_force.personal_data(text)
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == brute_force.sha256(",".join(listed))
-        both = sorted(spans + terms[doc_id], key=lambda span: span[1])
+        both = sorted(brute_force.protected_entities(text) + terms[doc_id], key=lambda s: s[1])
         assert row["spans"] == ",".join(":".join(map(str, span)) for span in both)
         for kind in brute_force.PERSONAL_DATA:
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in spans)
@@ -87,6 +87,20 @@ def test_a_taxonomy_can_supply_the_generalisations(spark):
     assert found[1]["sanitised_text"] == "😀 someone of [REDACTED]: write to [EMAIL], once"
 
 
+def test_numbers_that_run_together_are_masked_too(spark):
+    expected = {
+        "pay 4111111111111111 5555555555554444 now": "pay [CARD_RUN] now",
+        "pay 4111 1111 1111 1111 12/29": "pay [CARD_RUN]/29",
+        "from 10.0.0.1 4111111111111111.": "from [IP].",
+        "call +1 (555) 555-0100 192.0.2.17 now": "call [PHONE_RUN] now",
+        "order 4111111111111112 4111111111111113": "order 4111111111111112 4111111111111113",
+        "rows 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15": "rows 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15",
+    }
+    only_entities = DisclosurePolicy(min_texts=len(expected))
+    found = sanitise(table(spark, list(enumerate(expected))), only_entities).collect()
+    assert {row.text: row.sanitised_text for row in found} == expected
+
+
 def test_odd_rows(spark):
     expected = {
         None: None,

@@ -51,6 +51,18 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(9, 15)
 
 
+def _hides_card(value: Column) -> Column:
+    return ~_is_card(value) & F.exists(F.regexp_extract_all(value, F.lit(_USUAL_CARD), 0), _is_card)
+
+
+def _hides_phone(value: Column) -> Column:
+    return F.length(_digits(value)) > 15
+
+
+_CARD = r"[0-9](?:[\x20-]?[0-9])++"
+_USUAL_CARD = r"\b(?:[0-9]{12,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})\b"
+_PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+
 # Possessive repeats and look-behinds change no match. They keep long runs of letters or digits
 # from taking quadratic time or exhausting the stack.
 DETECTORS = (
@@ -60,8 +72,15 @@ DETECTORS = (
         clue="@",
     ),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
-    Detector("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
-    Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, clue="+"),
+    Detector("card", _CARD, _is_card),
+    Detector("phone", _PHONE, _is_phone, clue="+"),
+)
+
+# A card or phone number runs together with a number beside it, such as an expiry date, and then
+# fails its check. These find such runs, which are masked whole.
+RUN_DETECTORS = (
+    Detector("card_run", _CARD, _hides_card),
+    Detector("phone_run", _PHONE, _hides_phone, clue="+"),
 )
 
 

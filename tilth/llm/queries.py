@@ -12,7 +12,7 @@ from tilth.llm.near_duplicates import Similarity, near_duplicate_groups
 from tilth.llm.personal_data import DETECTORS
 from tilth.llm.pieces import encode_pieces
 from tilth.llm.repeated_spans import remove_repeated_spans
-from tilth.llm.sanitisation import TERM_KIND, sanitise
+from tilth.llm.sanitisation import sanitise
 from tilth.llm.toxicity import fit_chain
 from tilth.llm.url_filter import judge_urls, rule_table
 
@@ -123,7 +123,7 @@ def _span_list(spans: Column) -> Column:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, and terms that would reveal it once masked."""
-    entities = F.filter("spans", lambda span: span.kind != TERM_KIND)
+    entities = F.filter("spans", lambda span: span.kind.isin([found.kind for found in DETECTORS]))
     counts = (
         F.expr(f"bigint(size(filter(spans, span -> span.kind = '{found.kind}'))) AS n_{found.kind}")
         for found in DETECTORS

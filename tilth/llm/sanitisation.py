@@ -19,6 +19,7 @@ from tilth.llm.columns import fields_of, let, or_empty
 from tilth.llm.frames import join_summary, unpack_row, whole_row
 from tilth.llm.personal_data import (
     DETECTORS,
+    RUN_DETECTORS,
     Detector,
     entity_spans,
     match_spans,
@@ -45,7 +46,7 @@ def keep_initials(term: Column) -> Column:
 class DisclosurePolicy:
     """Which entities are protected, and how much a term may reveal of one."""
 
-    detectors: tuple[Detector, ...] = DETECTORS
+    detectors: tuple[Detector, ...] = DETECTORS + RUN_DETECTORS
     max_disclosure: float = 0.9
     # Any rare word shares a document with something by chance. So a term is measured against an
     # entity only if this many different texts have it within this many bytes of the entity. One
