@@ -1,10 +1,11 @@
 """Text signals, boilerplate lines and the verdicts of the quality rules."""
 
 import duckdb
+import pytest
 
 from tests.llm import brute_force
 from tests.llm.support import by_id, prose, stored_rows, table, with_clashes
-from tilth.llm.line_quality import QualityLimits, judge_quality
+from tilth.llm.line_quality import judge_quality
 from tilth.llm.queries import document_quality
 from tilth.llm.queries_sql import DOCUMENT_QUALITY
 from tilth.operators import lookups
@@ -68,12 +69,18 @@ def test_a_line_goes_only_on_hosts_where_it_is_frequent(spark, monkeypatch):
         assert (found[0]["n_removed_lines"], found[0]["n_removed_words"]) == (1, 6)
 
 
-def test_a_line_must_also_reach_its_share_of_the_host(spark):
-    rows = site("large", 0, 6) + [(at, prose(60, at), "large") for at in range(10, 16)]
-    found = by_id(
-        judge_quality(table(spark, rows, HOSTED), limits=QualityLimits(max_line_share=0.5))
-    )
-    assert not any(row["n_removed_lines"] for row in found.values())
+@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
+def test_the_limit_does_not_grow_with_the_host(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+    menu, notice = prose(70, 1000), prose(70, 1001)
+    texts = [f"{menu}\n{prose(100 if at else 10, at)}" for at in range(6)]
+    texts += [f"{notice}\n{prose(10, at)}" for at in range(6, 11)]
+    texts += [prose(60, at) for at in range(11, 700)]
+    rows = [(at, text, "large") for at, text in enumerate(texts)] + [(700, texts[0], "small")]
+    found = by_id(judge_quality(table(spark, rows, HOSTED)))
+    expected = [text.removeprefix(f"{menu}\n") for text in texts] + [texts[0]]
+    assert [found[at]["clean_text"] for at in range(701)] == expected
+    assert [doc_id for doc_id, row in found.items() if row["depleted"]] == [0]
 
 
 def test_a_document_that_is_mostly_boilerplate_is_rejected(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tilth.llm.columns import covered_length, fields_of, indices, let, or_empty
 from tilth.llm.frames import unpack_row, whole_row
 from tilth.operators.lookups import Lookup
-from tilth.workspace import pin
+from tilth.workspace import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITESPACE = r"[\x20\x09-\x0D]+"
@@ -20,9 +20,8 @@ REPEAT_WINDOW = 3
 class QualityLimits:
     """When a line is boilerplate, and when a document is not worth keeping."""
 
-    # A line is boilerplate on a host if it exceeds both of these.
+    # A line is boilerplate on a host if more of its documents than this hold it.
     max_line_documents: int = 5
-    max_line_share: float = 0.01
     # A document is depleted if removing boilerplate leaves less than this share of its words.
     min_remaining_share: float = 0.4
     # The base rules, which apply to the text as it came.
@@ -71,51 +70,34 @@ def _line_key(line: Column) -> Column:
     return let(letters, lambda kept: F.when(kept != "", F.xxhash64(kept)))
 
 
-def _boilerplate(documents: DataFrame, host: str, limits: QualityLimits) -> DataFrame:
-    """Per ``host_key``, the keys of its ``boilerplate`` lines.
+def _boilerplate(line_keys: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Per ``host_key`` and ``text_key``, the places of the text's ``boilerplate`` lines.
 
-    Each is in a fixed share of the host's documents, so a list is no longer than their mean
-    number of lines divided by that share, however large the host is.
+    Lines are judged as rows of a join, so no list outgrows one text, however large its host is.
     """
-    keys = F.transform(F.split(or_empty(), "\n"), _line_key)
-    # Every document also has the null line, whose count is thus the size of the host.
-    sightings = documents.select(
-        F.xxhash64(host).alias("host_key"),
-        F.xxhash64(or_empty()).alias("text_key"),
-        F.array_append(keys, F.lit(None).cast("bigint")).alias("lines"),
-    ).select("host_key", "text_key", F.explode_outer("lines").alias("line"))
-    counts = sightings.distinct().groupBy("host_key", "line").count()
-    frequent = pin(counts.where(F.col("count") > limits.max_line_documents))
-    sizes = frequent.where("line IS NULL").selectExpr("host_key", "count AS host_size")
-    shares = frequent.where("line IS NOT NULL").join(sizes, "host_key")
-    above = shares.where(F.col("count") > limits.max_line_share * F.col("host_size"))
-    return above.groupBy("host_key").agg(F.collect_list("line").alias("boilerplate"))
+    sightings = line_keys.selectExpr("host_key", "text_key", "posexplode(lines) AS (place, line)")
+    sightings = sightings.where("line IS NOT NULL")
+    counts = sightings.drop("place").distinct().groupBy("host_key", "line").count()
+    frequent = counts.where(F.col("count") > limits.max_line_documents).drop("count")
+    found = Lookup(frequent, ["host_key", "line"]).attach(sightings)
+    return found.groupBy("host_key", "text_key").agg(F.collect_set("place").alias("boilerplate"))
 
 
 def _without_lines(text: Column, boilerplate: Column) -> Column:
-    """A struct of the text without its boilerplate lines, and of what was lost."""
+    """A struct of the text without the lines at the given places, and of what was lost."""
+    places = F.coalesce(boilerplate, F.array())
 
-    def outcome(lines: Column, found: Column) -> Column:
-        def is_boilerplate(line: Column) -> Column:
-            return F.array_contains(found, line["key"]).eqNullSafe(True)
+    def outcome(lines: Column) -> Column:
+        def joined(chosen: Column) -> Column:
+            return F.concat_ws("\n", F.transform(chosen, lambda place: F.get(lines, place)))
 
-        removed = F.filter(lines, is_boilerplate)["text"]
-        remaining = F.filter(lines, lambda line: ~is_boilerplate(line))["text"]
-        lost_words = F.regexp_count(F.concat_ws("\n", removed), F.lit(WORD))
         return F.struct(
-            F.concat_ws("\n", remaining).alias("clean_text"),
-            F.size(removed).cast("bigint").alias("n_removed_lines"),
-            lost_words.cast("bigint").alias("n_removed_words"),
+            joined(F.array_except(indices(F.size(lines)), places)).alias("clean_text"),
+            F.size(places).cast("bigint").alias("n_removed_lines"),
+            F.regexp_count(joined(places), F.lit(WORD)).cast("bigint").alias("n_removed_words"),
         )
 
-    def keyed(line: Column) -> Column:
-        key = F.when(boilerplate.isNotNull(), _line_key(line))
-        return F.struct(line.alias("text"), key.alias("key"))
-
-    def judged(lines: Column) -> Column:
-        return let(F.array_intersect(boilerplate, lines["key"]), lambda hit: outcome(lines, hit))
-
-    return let(F.transform(F.split(text, "\n"), keyed), judged)
+    return let(F.split(text, "\n"), outcome)
 
 
 def judge_quality(
@@ -130,8 +112,11 @@ def judge_quality(
     own boilerplate, and all get the same verdict. Lines without letters always stay. A null text
     is empty and fails the base rules. Rows without a host form one host. No rows give no rows.
     """
-    lookup = Lookup(_boilerplate(documents, host, limits), ["host_key"])
-    rows = documents.select(whole_row(documents), F.xxhash64(host).alias("host_key"))
+    keys = [F.xxhash64(host).alias("host_key"), F.xxhash64(or_empty()).alias("text_key")]
+    lines = F.transform(F.split(or_empty(), "\n"), _line_key).alias("lines")
+    with stored(documents.select(*keys, lines)) as line_keys:
+        lookup = Lookup(_boilerplate(line_keys, limits), ["host_key", "text_key"])
+    rows = documents.select(whole_row(documents), *keys)
     text, words = or_empty("row.text"), F.col("n_words")
     cleaned = lookup.attach(rows, "left").select(
         "row", fields_of(_without_lines(text, F.col("boilerplate")))

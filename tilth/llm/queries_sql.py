@@ -18,12 +18,10 @@ WITH texts AS (
         lower(regexp_replace(line, '[^\p{L}\p{M}]+', '', 'g')) AS letters,
         len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words
     FROM (SELECT doc_id, source, md5(text) AS copy, unnest(split(text, chr(10))) AS line FROM texts)
-), hosts AS (
-    SELECT source AS host, count(DISTINCT text) AS host_size FROM texts GROUP BY source
 ), judged AS (
-    SELECT doc_id, line, line_words, letters != '' AND greatest(5, 0.01 * host_size)
-        < count(DISTINCT copy) OVER (PARTITION BY source, letters) AS boilerplate
-    FROM lines JOIN hosts ON source IS NOT DISTINCT FROM host
+    SELECT doc_id, line, line_words,
+        letters != '' AND count(DISTINCT copy) OVER (PARTITION BY source, letters) > 5 boilerplate
+    FROM lines
 ), line_counts AS (
     SELECT doc_id,
         count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0) n_dup_lines,
