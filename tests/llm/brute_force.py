@@ -170,8 +170,11 @@ def protected_entities(text: str) -> list[tuple]:
 
 
 def revealing_terms(rows: list[tuple], max_disclosure: float, context_bytes: int) -> dict:
-    """Per document, the spans of terms that disclose one of its entities and stand beside it."""
-    term = re.compile(r"[^\W_]+")
+    """Per document, the spans of terms that disclose one of its entities.
+
+    A term that shares only one text with the entity must stand beside it.
+    """
+    term, texts = re.compile(r"[^\W_]+"), dict(rows)
     with_term, with_entity, beside = defaultdict(set), defaultdict(set), defaultdict(set)
     for doc_id, text in rows:
         for word in term.findall(text.lower()):
@@ -187,7 +190,9 @@ def revealing_terms(rows: list[tuple], max_disclosure: float, context_bytes: int
     revealing = defaultdict(set)
     for entity, documents in with_entity.items():
         prior = len(documents) / len(rows)
-        for word in beside[entity]:
+        different = {texts[doc_id] for doc_id in documents}
+        shared = Counter(word for text in different for word in set(term.findall(text.lower())))
+        for word in beside[entity] | {word for word, count in shared.items() if count > 1}:
             posterior = len(documents & with_term[word]) / len(with_term[word])
             if math.log(posterior / prior) > max_disclosure * -math.log(prior):
                 for doc_id in documents:

@@ -72,6 +72,25 @@ def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch, broadcas
     assert all(found[at]["sanitised_text"] == text for at, text in letters()[3:])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
+def test_a_recurring_term_reveals_an_entity_at_any_distance(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+    body = prose(60, 1)
+    expected = {
+        f"Quimby\n{body}\n{ADDRESS}": f"qu*\n{body}\n[EMAIL]",
+        f"Quimby once\n{body}\n{ADDRESS}": f"qu* once\n{body}\n[EMAIL]",
+        f"10.0.0.1, 10.0.0.2 {body} 山田": f"[IP], [IP] {body} [REDACTED]",
+        f"山田 {body} 10.0.0.2, 10.0.0.1": f"[REDACTED] {body} [IP], [IP]",
+    }
+    rows = list(enumerate([*expected] * 2)) + [(at, f"{body} quote {at}") for at in range(8, 100)]
+    terms = brute_force.revealing_terms(rows, max_disclosure=0.9, context_bytes=60)
+    found = sanitise(table(spark, rows * 2)).collect()
+    assert len(found) == 2 * len(rows)
+    for row in found:
+        assert row.sanitised_text == expected.get(row.text, row.text)
+        assert [span[:3] for span in row.spans if span.kind == "term"] == terms[row.doc_id]
+
+
 def test_the_threshold_applies_to_mutual_information_over_information_content(spark):
     rows = letters() + [(100, "Quimby without any address"), (101, "Quimby again")]
     disclosure = math.log((2 / 4) / (3 / 102)) / -math.log(3 / 102)

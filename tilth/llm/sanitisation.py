@@ -35,6 +35,7 @@ REMOVED = "[REDACTED]"
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 _ROW_KEY = ["row_key", "text_key"]
+_PAIR = ["entity", "term", "with_entity", "with_term"]
 
 
 def keep_initials(term: Column) -> Column:
@@ -48,10 +49,10 @@ class DisclosurePolicy:
 
     detectors: tuple[Detector, ...] = DETECTORS + RUN_DETECTORS
     max_disclosure: float = 0.9
-    # Any rare word shares a document with something by chance. So a term is measured against an
-    # entity only if this many different texts have it within this many bytes of the entity. One
-    # text is enough by default, because a surname beside an address may well occur only once.
+    # A term is measured against an entity if this many different texts hold both, at any distance.
     min_texts: int = 1
+    # Any rare word shares one text with something by chance. So where a single text is all the
+    # evidence, the term must lie within this many bytes, as a surname beside an address does.
     context_bytes: int = 60
     # Maps a term in lower case to a broader one, or to null if there is none.
     generalise: Callable[[Column], Column] = keep_initials
@@ -104,26 +105,56 @@ def _exceeds(with_both: Column, corpus_size: int, policy: DisclosurePolicy) -> C
     return F.try_divide(mutual, information) > policy.max_disclosure
 
 
-def _associations(documents: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Each ``term`` that enough texts have beside an ``entity``, and the documents with either."""
-    nearby = F.explode(_with_broader(F.col("context"), policy)).alias("term")
-    sightings = mentions.select("entity", "text_key", nearby).distinct()
-    texts = sightings.groupBy("entity", "term").count()
-    pairs = texts.where(F.col("count") >= policy.min_texts).drop("count")
-    entities = mentions.groupBy("entity").agg(F.count_distinct(*_ROW_KEY).alias("with_entity"))
-    anywhere = documents.select(F.explode(_with_broader(_terms(or_empty()), policy)).alias("term"))
-    terms = anywhere.groupBy("term").agg(F.count("*").alias("with_term"))
-    return join_summary(join_summary(pairs, entities, "entity"), terms, "term")
+def _may_exceed(corpus_size: int, policy: DisclosurePolicy) -> Column:
+    """False for a term so common that it is harmless even in every document of the entity."""
+    return _exceeds(F.least("with_entity", "with_term"), corpus_size, policy)
+
+
+def _each_term(terms: Column, policy: DisclosurePolicy) -> Column:
+    return F.explode(_with_broader(terms, policy)).alias("term")
+
+
+def _recurring_pairs(
+    found: DataFrame, held: DataFrame, terms: DataFrame, size: int, policy: DisclosurePolicy
+) -> DataFrame:
+    """Each suspect ``term`` that several texts hold with an ``entity``, however far from it."""
+    needed = max(policy.min_texts, 2)
+    # Entities in just the same texts are revealed by the same terms, so one stands for them all.
+    # Otherwise two editions of a directory would pair each of its entries with each of its words.
+    alike = held.where(F.col("texts") >= needed).groupBy("text_key", "texts_key", "with_entity")
+    entities = alike.agg(F.min("entity").alias("entity"))
+    texts = join_summary(found, entities.select("text_key").distinct(), "text_key", "semi")
+    own = texts.select("text_key", _each_term(F.col("terms"), policy)).distinct()
+    counted = join_summary(own, terms.where(F.col("with_term") >= needed), "term")
+    pairs = counted.join(entities, "text_key").where(_may_exceed(size, policy))
+    return pairs.groupBy(*_PAIR).count().where(F.col("count") >= needed).select(*_PAIR)
+
+
+def _suspects(found: DataFrame, terms: DataFrame, size: int, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``term`` that may reveal an ``entity``, and the documents with either."""
+    listed = found.selectExpr("text_key", "explode(array_distinct(mentions.entity)) AS entity")
+    holders = listed.groupBy("entity", "text_key").count()
+    entities = holders.groupBy("entity").agg(
+        F.sum("count").alias("with_entity"),
+        F.count("*").alias("texts"),
+        F.bit_xor("text_key").alias("texts_key"),
+    )
+    held = join_summary(holders.drop("count"), entities, "entity")
+    mentions = found.select("text_key", F.inline("mentions"))
+    nearby = mentions.select("entity", "text_key", _each_term(F.col("context"), policy)).distinct()
+    pairs = nearby.groupBy("entity", "term").count().where(F.col("count") >= policy.min_texts)
+    counted = join_summary(join_summary(pairs, entities, "entity"), terms, "term")
+    beside = counted.where(_may_exceed(size, policy)).select(*_PAIR)
+    return beside.union(_recurring_pairs(found, held, terms, size, policy)).distinct()
 
 
 def _revealing(documents: DataFrame, found: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Per document, each ``term`` of it, or generalisation of one, that reveals an entity of it."""
     mentions, size = found.select(*_ROW_KEY, F.inline("mentions")), documents.count()
-    # A common term stays harmless even if it is in every document of the entity.
-    at_most = F.least("with_entity", "with_term")
-    suspects = _associations(documents, mentions, policy).where(_exceeds(at_most, size, policy))
-    terms = found.select(*_ROW_KEY, F.explode(_with_broader(F.col("terms"), policy)).alias("term"))
-    used = Lookup(suspects, ["term"]).attach(terms)
+    anywhere = documents.select(_each_term(_terms(or_empty()), policy))
+    with stored(anywhere.groupBy("term").agg(F.count("*").alias("with_term"))) as frequencies:
+        suspects = Lookup(_suspects(found, frequencies, size, policy), ["term"])
+    used = suspects.attach(found.select(*_ROW_KEY, _each_term(F.col("terms"), policy)))
     both = pin(used.join(mentions, [*_ROW_KEY, "entity"], "semi"))
     counted = join_summary(both, both.groupBy("entity", "term").count(), ["entity", "term"])
     return counted.where(_exceeds(F.col("count"), size, policy)).select(*_ROW_KEY, "term")
