@@ -3,7 +3,8 @@
 Both sides are reduced to templates, in which such words are typed slots. Windows of the templates
 are joined by hash. Windows that line up at one offset form an alignment, which counts only if its
 slots are filled consistently, as they are when a question is merely given new parameters. Windows
-that repeat the item word for word count in any case.
+that repeat the item word for word count in any case. A template of mostly slots would match any
+list, so it only extends an alignment that a more telling window has anchored.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tilth.llm.columns import covered_length, fields_of, indices, let, or_empty
 from tilth.llm.frames import unpack_row, whole_row
 from tilth.operators.lookups import Lookup
+from tilth.workspace import pin
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -83,12 +85,30 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The benchmark's windows, except templates of mostly slots, which would match any list."""
-    windows = _windows(benchmark.select("item_id", "text").distinct(), width)
+    """The benchmark's windows, which are ``telling`` unless they are mostly slots."""
+    items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item_key"), "text")
     slots = F.size(F.filter("template", lambda token: token.isin(NUMBER, NAME, UNIT)))
-    telling = windows.where(F.col("literal") | (3 * slots <= 2 * width))
+    windows = _windows(items.distinct(), width).withColumn("telling", 3 * slots <= 2 * width)
     renamed = (f"{name} AS item_{name}" for name in ("place", "length", "words", "template"))
-    return telling.selectExpr("key", "item_id", *renamed)
+    return windows.selectExpr("key", "item_id", "item_key", "literal", "telling", *renamed)
+
+
+def _hits(texts: DataFrame, index: Lookup, width: int) -> DataFrame:
+    return index.attach(_windows(texts, width).drop("template", "length", "literal"))
+
+
+def _extensions(texts: DataFrame, hits: DataFrame, slot_heavy: Lookup, width: int) -> DataFrame:
+    """The hits of ``slot_heavy`` templates that line up with a telling hit of the same item.
+
+    Each is sought at one place only, so a table of numbers never meets all lists of the benchmark.
+    """
+    row_key = F.xxhash64("doc_id", "text_key").alias("row_key")
+    offset = F.expr("place - item_place AS offset")
+    anchors = hits.where("telling").select(row_key, "item_key", offset).distinct()
+    placed = slot_heavy.attach(anchors).withColumn("place", F.expr("item_place + offset"))
+    sought = Lookup(placed, ["row_key", "place", "key"])
+    anchored = Lookup(sought.table.select("row_key").distinct(), ["row_key"])
+    return _hits(anchored.attach(texts.select("*", row_key)), sought, width).select(hits.columns)
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -105,6 +125,18 @@ def _alignments(hits: DataFrame) -> DataFrame:
     )
 
 
+def _all_alignments(texts: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
+    """Alignments with and without their extensions, whose slots thus cannot spoil a match."""
+    windows, indexed = _item_windows(benchmark, width), F.col("literal") | F.col("telling")
+    hits = _hits(texts, Lookup(windows.where(indexed), ["key"]), width)
+    slot_heavy = Lookup(windows.where(~indexed), ["item_key"])
+    if slot_heavy.is_empty:
+        return _alignments(hits)
+    hits = pin(hits)
+    extended = hits.union(_extensions(texts, hits, slot_heavy, width))
+    return _alignments(hits).union(_alignments(extended))
+
+
 def _is_consistent(fillings: Column) -> Column:
     """Whether each value of the item always became the same one, and its names stayed apart."""
     values = F.transform(fillings, lambda filling: F.concat(filling["slot"], filling["old"]))
@@ -126,11 +158,9 @@ def benchmark_matches(
     are too common to prove anything, match nothing. Repeated rows count once.
     """
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    index = Lookup(_item_windows(benchmark, window), ["key"])
-    hits = index.attach(_windows(keyed, window).drop("template", "length", "literal"))
     consistent = _is_consistent(F.col("fillings"))
     refilled = F.exists("fillings", lambda filling: filling["old"] != filling["new"])
-    judged = _alignments(hits).withColumn("changed", consistent & refilled)
+    judged = _all_alignments(keyed, benchmark, window).withColumn("changed", consistent & refilled)
     counted = F.when(consistent, F.col("places")).otherwise(F.col("copied"))
     places = judged.withColumn("place", F.explode(counted))
     matches = places.groupBy("doc_id", "text_key", "item_id").agg(
