@@ -1,23 +1,26 @@
-"""Random forests and boosted trees, each trained by MLlib on the whole training set."""
+"""Random forests and boosted trees, each trained on the whole training set."""
 
 import math
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilth.ml.binning import Binning, fit_binning
+from tilth.ml.boosting import BoostedModel, boost
 from tilth.ml.scaling import Scaler
 from tilth.operators.sampling import SEED
 from tilth.workspace import pin
 
 MAX_TASK_ROWS = 1_000_000
 
-# Boosting cuts its lineage, in the shared folder, after this many trees.
-CHECKPOINT_INTERVAL = 25
+# Boosting makes many short passes, so it takes one task per core while tasks stay in this range.
+MIN_BINNED_TASK_ROWS, MAX_BINNED_TASK_ROWS = 250_000, 20_000_000
 
 _SETTINGS = {
     "featuresCol": "_features",
@@ -33,17 +36,40 @@ def _examples(rows: DataFrame, scaler: Scaler, target: str) -> DataFrame:
 
 
 class TrainingSet:
-    """Complete, coded rows as feature vectors, stored once for all models that learn from them.
+    """Complete, coded rows, stored once in each form that the models learning from them ask for.
 
-    Bootstrap samples are drawn by position. Placing rows by their unique ``key`` gives the same
-    model however the input is stored, and the same samples when a lost task is rerun.
+    Samples are drawn by position. Placing rows by their unique ``key`` gives the same model
+    however the input is stored, and the same samples when a lost task is rerun.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], scaler: Scaler, target: str):
+        self.rows, self.key, self.scaler, self.target = rows, key, scaler, target
         # Each task ships split statistics for every tree node, so more tasks are not always faster.
-        tasks = math.ceil(max(math.sqrt(scaler.rows) / 50, scaler.rows / MAX_TASK_ROWS))
-        placed = rows.repartition(tasks, *key).sortWithinPartitions(*key)
-        self.scaler, self.examples = scaler, pin(_examples(placed, scaler, target))
+        self._tasks = math.ceil(max(math.sqrt(scaler.rows) / 50, scaler.rows / MAX_TASK_ROWS))
+        self._examples = self._binned = None
+        self._lock = threading.Lock()
+
+    def _placed(self, tasks: int) -> DataFrame:
+        return self.rows.repartition(tasks, *self.key).sortWithinPartitions(*self.key)
+
+    @property
+    def examples(self) -> DataFrame:
+        """The rows as feature vectors, for forests."""
+        with self._lock:
+            if self._examples is None:
+                self._examples = pin(_examples(self._placed(self._tasks), self.scaler, self.target))
+            return self._examples
+
+    @property
+    def binned(self) -> tuple[DataFrame, Binning]:
+        """The rows as blocks of bins, for boosting."""
+        rows, cores = self.scaler.rows, self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = math.ceil(max(min(cores, rows / MIN_BINNED_TASK_ROWS), rows / MAX_BINNED_TASK_ROWS))
+        with self._lock:
+            if self._binned is None:
+                binning = fit_binning(self._placed(self._tasks), self.scaler)
+                self._binned = pin(binning.blocks(self._placed(tasks), self.target)), binning
+            return self._binned
 
     def target_range(self) -> tuple[float, float]:
         return tuple(self.examples.agg(F.min("_target"), F.max("_target")).first())
@@ -65,14 +91,6 @@ class TreeModel:
         return scored.select(*rows.columns, prediction.alias(output))
 
 
-class BoostedModel(TreeModel):
-    """An ensemble whose first trees are a model of their own."""
-
-    def errors_by_round(self, rows: DataFrame, target: str) -> list[float]:
-        """The mean squared error after each tree, from one pass over coded rows."""
-        return self.ensemble.evaluateEachIteration(_examples(rows, self.scaler, target), "squared")
-
-
 @dataclass(frozen=True)
 class Forest:
     """A random forest. Each level of depth is at least one more pass over the training rows."""
@@ -104,8 +122,8 @@ class Forest:
 class Boosting:
     """Gradient-boosted trees under squared error, which take ``trees * depth`` passes.
 
-    In MLlib the first tree counts in full, and the learning rate applies to those after it. Nor
-    does it damp small leaves, so ``min_leaf_rows`` keeps that tree from memorising single rows.
+    As in MLlib, the first tree counts in full, and the learning rate applies to those after it.
+    Small leaves are not damped, so ``min_leaf_rows`` keeps that tree from memorising single rows.
     """
 
     learning_rate: float
@@ -114,14 +132,5 @@ class Boosting:
     min_leaf_rows: int = 20
 
     def fit_regressor(self, training: TrainingSet) -> BoostedModel:
-        boosting = GBTRegressor(
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
-            stepSize=self.learning_rate / 2,
-            lossType="squared",
-            checkpointInterval=CHECKPOINT_INTERVAL,
-            **_SETTINGS,
-        )
-        return BoostedModel(training.scaler, boosting.fit(training.examples))
+        rates = [self.learning_rate if number else 1 for number in range(self.trees)]
+        return boost(*training.binned, rates, self.depth, self.min_leaf_rows)

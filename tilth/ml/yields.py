@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilth.ml.boosting import BoostedModel
 from tilth.ml.least_squares import LinearModel, fit_least_squares
 from tilth.ml.metrics import regression_scores
 from tilth.ml.scaling import Scaler, fit_scaler
@@ -28,7 +29,7 @@ class LeastSquares:
 
 
 Learner = LeastSquares | Forest | Boosting
-YieldModel = LinearModel | TreeModel
+YieldModel = LinearModel | TreeModel | BoostedModel
 
 # The lower the rate, the more rounds it takes to work off the residual of the first tree.
 BOOSTED_MODELS = {
@@ -109,7 +110,7 @@ class YieldData(SplitTable):
         return self.rows.withColumn("features", self._scaler.array())
 
     def fit(self, learners: Mapping[str, Learner]) -> dict[str, YieldModel]:
-        """Train models side by side. All trees learn from one stored table of vectors."""
+        """Train models side by side. Trees of one kind share their stored training rows."""
         has_trees = not all(isinstance(learner, LeastSquares) for learner in learners.values())
         training = None
         if has_trees and self._scaler.rows:
@@ -159,7 +160,7 @@ def prepare_yield_data(records: DataFrame, use_farm_code: bool = True) -> YieldD
 
 def predict_yields(models: Mapping[str, YieldModel], rows: DataFrame) -> DataFrame:
     """Add to a scan of encoded records each model's prediction, under the model's name."""
-    if any(isinstance(model, TreeModel) for model in models.values()):
+    if any(isinstance(model, TreeModel | BoostedModel) for model in models.values()):
         rows = spread(rows)
     for name, model in models.items():
         rows = model.predict(rows, name)
