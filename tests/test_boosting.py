@@ -71,3 +71,18 @@ def test_neither_tasks_nor_caches_nor_the_way_of_merging_affect_the_model(spark,
     dealt = training_set(spark, 3000)
     assert dealt.binned[0].rdd.getNumPartitions() == 6
     np.testing.assert_allclose(predictions(learner.fit_regressor(dealt), dealt), expected, 1e-12)
+
+
+def test_shallow_trees_take_about_one_pass_each_and_stay_the_same(spark, monkeypatch):
+    learner, training = Boosting(0.03, trees=30, depth=2), training_set(spark, 3000)
+    passes, histograms = [], boosting._Residuals.histograms
+
+    def counted(residuals, nodes):
+        passes.append(bool(nodes))
+        return histograms(residuals, nodes)
+
+    monkeypatch.setattr(boosting._Residuals, "histograms", counted)
+    grown = learner.fit_regressor(training).ensemble.trees
+    assert len(grown) == 30 and sum(passes) <= 36
+    monkeypatch.setattr(boosting, "LIKELY_SPLITS", 0)
+    assert learner.fit_regressor(training).ensemble.trees == grown

@@ -39,6 +39,9 @@ MAX_CHAINED_CACHES = 10
 # Beyond this size in all, the histograms of a pass are merged on the executors first.
 MAX_FETCHED_BYTES = 32 << 20
 
+# The pass for a tree's root also counts the children of this many likely splits of that root.
+LIKELY_SPLITS = 6
+
 # Gains that differ by less than this share are tied, so that rounding does not pick the split.
 _TIE = 1e-11
 
@@ -149,6 +152,17 @@ def _children(binning: Binning, node: Node, histogram: np.ndarray, at: int) -> d
     return {(*node, (binning.splits[at], side)): sides[side] for side in by_size}
 
 
+def _likely_nodes(binning: Binning, root: np.ndarray, min_leaf_rows: int) -> list[Node]:
+    """The smaller child of each of a root's best splits.
+
+    One tree changes the residuals little, so the next root mostly takes one of these splits, and
+    its second level then needs no pass. If it takes another, that one is counted as usual.
+    """
+    gains = _gains(binning, root, min_leaf_rows)
+    best = np.argsort(-gains, kind="stable")[:LIKELY_SPLITS]
+    return [next(iter(_children(binning, (), root, at))) for at in best if gains[at] > 0]
+
+
 def _grow(residuals: _Residuals, known: dict, depth: int, min_leaf_rows: int, rate: float) -> Tree:
     """One tree, level by level, starting from the ``known`` histograms, which hold the root's."""
     binning, level = residuals.binning, [()]
@@ -185,7 +199,10 @@ def boost(
     """Grow one tree per rate on all rows of stored blocks, each on the residual of those before."""
     trees_per_cache = max(LEVELS_PER_CACHE // max(depth, 1), 1)
     with closing(_Residuals(blocks, binning, trees_per_cache)) as residuals:
+        likely = []
         for rate in rates:
-            known = residuals.histograms([()])
+            known = residuals.histograms([(), *likely])
             residuals.subtract(_grow(residuals, known, depth, min_leaf_rows, rate))
+            if depth > 1:
+                likely = _likely_nodes(binning, known[()], min_leaf_rows)
         return BoostedModel(Ensemble(binning, residuals.trees))

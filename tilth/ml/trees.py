@@ -120,7 +120,7 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees under squared error, which take ``trees * depth`` passes.
+    """Gradient-boosted trees under squared error, which take up to ``trees * depth`` passes.
 
     As in MLlib, the first tree counts in full, and the learning rate applies to those after it.
     Small leaves are not damped, so ``min_leaf_rows`` keeps that tree from memorising single rows.

@@ -39,7 +39,7 @@ BOOSTED_MODELS = {
 }
 STANDARD_MODELS = {"linear": LeastSquares(), "forest": Forest(), **BOOSTED_MODELS}
 
-# Every level of every tree is a pass over the table, so these long runs have shallow trees.
+# Each further level of a tree is a pass over the table, so these long runs have shallow trees.
 FULL_LENGTH_MODELS = {
     "boosted_fast": Boosting(0.3, trees=100, depth=3),
     "boosted_medium": Boosting(0.1, trees=100, depth=3),
