@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
-from tests.support import frame
+from tests.support import frame, plan_of
 from tilth.ml import boosting, trees
 from tilth.ml.scaling import Scaler, fit_scaler
 from tilth.ml.trees import Boosting, TrainingSet, TreeModel
@@ -86,3 +86,13 @@ def test_shallow_trees_take_about_one_pass_each_and_stay_the_same(spark, monkeyp
     assert len(grown) == 30 and sum(passes) <= 36
     monkeypatch.setattr(boosting, "LIKELY_SPLITS", 0)
     assert learner.fit_regressor(training).ensemble.trees == grown
+
+
+def test_boosters_share_their_stored_rows_and_score_without_feature_vectors(spark):
+    training = training_set(spark, 300)
+    scored, blocks = training.rows, training.binned[0]
+    for name, rate in {"fast": 0.3, "slow": 0.03}.items():
+        scored = Boosting(rate, trees=2, depth=2).fit_regressor(training).predict(scored, name)
+    assert training.binned[0] is blocks
+    assert "json" not in plan_of(scored).lower()
+    assert scored.where("fast != slow").count() == 300
