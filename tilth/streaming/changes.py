@@ -9,6 +9,8 @@ import sys
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +19,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # These functions travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task merges the writes of about this many keys before it passes them on.
-KEYS_PER_TASK = 200_000
-
 
 def _take_latest(latest: dict[str, list], writes: pd.DataFrame) -> None:
     for key, *write in zip(*(writes[name].tolist() for name in writes)):
@@ -27,19 +26,15 @@ def _take_latest(latest: dict[str, list], writes: pd.DataFrame) -> None:
             latest[key] = write
 
 
-def _combine(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Only the last write of each key in a task, so that a hot key shrinks before the shuffle."""
-    latest = {}
-
-    def flush(columns: pd.Index) -> pd.DataFrame:
-        return pd.DataFrame([(key, *latest.pop(key)) for key in list(latest)], columns=columns)
+def _combine(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only the last write of each key in a chunk, so that a hot key shrinks before the shuffle.
 
+    Nothing is kept between chunks, so a task's memory does not depend on how much it reads.
+    """
     for chunk in chunks:
-        _take_latest(latest, chunk)
-        if len(latest) >= KEYS_PER_TASK:
-            yield flush(chunk.columns)
-    if latest:
-        yield flush(chunk.columns)
+        newest_first = chunk.sort_by([(name, "descending") for name in chunk.schema.names[1:]])
+        keys = newest_first["key"]
+        yield newest_first.take(pc.index_in(keys.unique(), keys))
 
 
 def _settle(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -75,7 +70,7 @@ def signed_changes(
         F.to_json(F.struct(*kept)).alias("row"),
         F.xxhash64(group).alias("group"),
     )
-    groups = writes.mapInPandas(_combine, writes.schema).groupBy("group")
+    groups = writes.mapInArrow(_combine, writes.schema).groupBy("group")
     changes = groups.applyInPandasWithState(
         _settle, "row string, sign int", "rows string", "update", GroupStateTimeout.NoTimeout
     )
