@@ -2,7 +2,10 @@
 
 import pyarrow as pa
 
+from tests.support import deliver, message
+from tilth.sources.tables import Snapshot
 from tilth.streaming.changes import _combine
+from tilth.streaming.live_views import track_fertilizer_ranking
 
 
 def writes(*rows: tuple) -> pa.RecordBatch:
@@ -15,3 +18,17 @@ def test_a_chunk_is_merged_and_passed_on_before_the_next_is_read():
     chunks = iter([first, second])
     assert next(_combine(chunks)) == writes(("a", 2, 1, "last"), ("b", 1, 1, "only"))
     assert list(chunks) == [second]
+
+
+def test_the_ranking_settles_corrections_across_arrow_chunks(spark, settings, tmp_path, capsys):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    # The farm lines are made up for the test.
+    uses = [(1, 90, "Clay"), (2, 5, "Silty"), (1, 80, "Clay"), (3, 7, "Silty"), (1, 1, "Clay")]
+    lines = [f"F{farm},Rice,1,Drip,{tons},3,4,{soil},Rabi,5" for farm, tons, soil in uses]
+    source, output = deliver(tmp_path / "log", [message(1, "\n".join(lines))]), f"{tmp_path}/top"
+    job = track_fertilizer_ranking(spark, source, output, f"{tmp_path}/state")
+    job.wait()
+    assert Snapshot(spark, output).read().collect() == [("Rice", "Silty", 6.0, 2)]
+    job.queries[0].explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "MapInPandas" not in plan
