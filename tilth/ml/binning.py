@@ -24,13 +24,21 @@ EDGE_SAMPLE_ROWS = 10_000
 # The seed with which MLlib draws that sample for a model whose own seed is 42.
 _EDGE_SAMPLE_SEED = 444206279
 
+# Gains that differ by less than this share are tied, so that rounding does not pick the split.
+TIE = 1e-11
+
 
 @dataclass(frozen=True)
 class Binning:
-    """The ``edges`` between the bins of each standardised measure."""
+    """The ``edges`` between the bins of each standardised measure.
+
+    ``parts_sample`` is false for each split on a first category, which is no feature, or on an
+    indicator that is constant in the sample for the edges.
+    """
 
     scaler: Scaler
     edges: Sequence[np.ndarray]
+    parts_sample: np.ndarray
 
     @cached_property
     def sizes(self) -> list[int]:
@@ -87,12 +95,18 @@ def _edges(sample: np.ndarray, expected: int) -> np.ndarray:
 
 def fit_binning(rows: DataFrame, scaler: Scaler) -> Binning:
     """Find the bins of the rows that ``scaler`` was fitted on. Their sample goes by position."""
-    spark = rows.sparkSession
-    sample = rows.selectExpr(*map(scaler.measure, scaler.encoding.measures))
+    spark, encoding = rows.sparkSession, scaler.encoding
+    sample = rows.selectExpr(*map(scaler.measure, encoding.measures), *map(quoted, encoding.sizes))
     if scaler.rows > EDGE_SAMPLE_ROWS:
         # PySpark has no wrapper for this sampler, and its own ones draw other rows than MLlib.
         share, table = EDGE_SAMPLE_ROWS / scaler.rows, sample._jdf
         drawn = table.javaRDD().sample(False, share, _EDGE_SAMPLE_SEED)
         sample = DataFrame(table.sparkSession().createDataFrame(drawn, table.schema()), spark)
     expected = min(scaler.rows, EDGE_SAMPLE_ROWS)
-    return Binning(scaler, [_edges(c.to_numpy(), expected) for c in sample.toArrow().columns])
+    columns = [column.to_numpy() for column in sample.toArrow().columns]
+    edges = [_edges(values, expected) for values in columns[: len(encoding.measures)]]
+    parts_sample = [np.ones(len(cuts) + 1, bool) for cuts in edges]
+    for codes, size in zip(columns[len(edges) :], encoding.sizes.values()):
+        found = np.bincount(codes, minlength=size)
+        parts_sample.append((np.arange(size) > 0) & (found > 0) & (found < expected))
+    return Binning(scaler, edges, np.concatenate(parts_sample))

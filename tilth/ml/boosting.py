@@ -27,7 +27,7 @@ from tilth.functions.bins import (
     tree_values,
     unpack_block,
 )
-from tilth.ml.binning import Binning
+from tilth.ml.binning import TIE, Binning
 
 # Residuals are cached anew after about this many levels. Until then each pass applies newer trees.
 LEVELS_PER_CACHE = 20
@@ -42,9 +42,6 @@ MAX_FETCHED_BYTES = 32 << 20
 # The pass for a tree's root also counts the children of this many likely splits of that root.
 LIKELY_SPLITS = 6
 
-# Gains that differ by less than this share are tied, so that rounding does not pick the split.
-_TIE = 1e-11
-
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -173,7 +170,7 @@ def _grow(residuals: _Residuals, known: dict, depth: int, min_leaf_rows: int, ra
         for node in level:
             gains = _gains(binning, known[node], min_leaf_rows)
             if gains.max() > 0:
-                best = np.argmax(gains >= gains.max() * (1 - _TIE))
+                best = np.argmax(gains >= gains.max() * (1 - TIE))
                 children = _children(binning, node, known[node], best)
                 splits[node] = binning.splits[best]
                 totals |= children

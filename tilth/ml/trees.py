@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tilth.ml.binning import Binning, fit_binning
 from tilth.ml.boosting import BoostedModel, boost
+from tilth.ml.forests import ForestModel, bagged_blocks, grow_forest
 from tilth.ml.scaling import Scaler
 from tilth.operators.sampling import SEED
 from tilth.workspace import pin
@@ -22,6 +23,9 @@ MAX_TASK_ROWS = 1_000_000
 # Boosting makes many short passes, so it takes one task per core while tasks stay in this range.
 MIN_BINNED_TASK_ROWS, MAX_BINNED_TASK_ROWS = 250_000, 20_000_000
 
+# Beyond this many rows, a regression forest grows from histograms, which cost far less per row.
+MAX_MLLIB_FOREST_ROWS = 100_000
+
 _SETTINGS = {
     "featuresCol": "_features",
     "labelCol": "_target",
@@ -46,20 +50,28 @@ class TrainingSet:
         self.rows, self.key, self.scaler, self.target = rows, key, scaler, target
         # Each task ships split statistics for every tree node, so more tasks are not always faster.
         self._tasks = math.ceil(max(math.sqrt(scaler.rows) / 50, scaler.rows / MAX_TASK_ROWS))
-        self._examples = self._binned = None
-        self._lock = threading.Lock()
+        self._examples = self._binning = self._binned = None
+        self._lock = threading.RLock()
 
     def _placed(self, tasks: int) -> DataFrame:
         return self.rows.repartition(tasks, *self.key).sortWithinPartitions(*self.key)
 
     @property
     def examples(self) -> DataFrame:
-        """The rows as feature vectors, for forests."""
+        """The rows as feature vectors, for MLlib's forests."""
         with self._lock:
             if self._examples is None:
                 self._examples = pin(_examples(self._placed(self._tasks), self.scaler, self.target))
             return self._examples
 
+    @property
+    def binning(self) -> Binning:
+        """The bins of the features."""
+        with self._lock:
+            if self._binning is None:
+                self._binning = fit_binning(self._placed(self._tasks), self.scaler)
+            return self._binning
+
     @property
     def binned(self) -> tuple[DataFrame, Binning]:
         """The rows as blocks of bins, for boosting."""
@@ -67,12 +79,17 @@ class TrainingSet:
         tasks = math.ceil(max(min(cores, rows / MIN_BINNED_TASK_ROWS), rows / MAX_BINNED_TASK_ROWS))
         with self._lock:
             if self._binned is None:
-                binning = fit_binning(self._placed(self._tasks), self.scaler)
+                binning = self.binning
                 self._binned = pin(binning.blocks(self._placed(tasks), self.target)), binning
             return self._binned
 
+    def bagged(self, trees: int) -> DataFrame:
+        """The rows as blocks of bins, with the draws that MLlib makes from the ``examples``."""
+        return bagged_blocks(self._placed(self._tasks), self.binning, self.target, trees)
+
     def target_range(self) -> tuple[float, float]:
-        return tuple(self.examples.agg(F.min("_target"), F.max("_target")).first())
+        target = F.col(self.target).cast("double")
+        return tuple(self.rows.agg(F.min(target), F.max(target)).first())
 
 
 @dataclass(frozen=True)
@@ -101,11 +118,16 @@ class Forest:
     def _settings(self) -> dict:
         return {"numTrees": self.trees, "maxDepth": self.depth, "cacheNodeIds": True, **_SETTINGS}
 
-    def fit_regressor(self, training: TrainingSet) -> TreeModel:
+    def fit_regressor(self, training: TrainingSet) -> TreeModel | ForestModel:
         """Grow trees that try all features at every split."""
-        forest = RandomForestRegressor(featureSubsetStrategy="all", **self._settings())
         # A mean of training targets could leave their range only by rounding.
-        return TreeModel(training.scaler, forest.fit(training.examples), training.target_range())
+        limits = training.target_range()
+        if training.scaler.rows > MAX_MLLIB_FOREST_ROWS:
+            binning, blocks = training.binning, training.bagged(self.trees)
+            grown = grow_forest(blocks, binning, self.trees, self.depth)
+            return ForestModel(binning, grown, limits)
+        forest = RandomForestRegressor(featureSubsetStrategy="all", **self._settings())
+        return TreeModel(training.scaler, forest.fit(training.examples), limits)
 
     def fit_classifier(self, training: TrainingSet, classes: int) -> TreeModel:
         """Grow trees that try the square root of the number of features at every split."""

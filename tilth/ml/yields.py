@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.ml.boosting import BoostedModel
+from tilth.ml.forests import ForestModel
 from tilth.ml.least_squares import LinearModel, fit_least_squares
 from tilth.ml.metrics import regression_scores
 from tilth.ml.scaling import Scaler, fit_scaler
@@ -29,7 +30,7 @@ class LeastSquares:
 
 
 Learner = LeastSquares | Forest | Boosting
-YieldModel = LinearModel | TreeModel | BoostedModel
+YieldModel = LinearModel | TreeModel | ForestModel | BoostedModel
 
 # The lower the rate, the more rounds it takes to work off the residual of the first tree.
 BOOSTED_MODELS = {
@@ -160,7 +161,7 @@ def prepare_yield_data(records: DataFrame, use_farm_code: bool = True) -> YieldD
 
 def predict_yields(models: Mapping[str, YieldModel], rows: DataFrame) -> DataFrame:
     """Add to a scan of encoded records each model's prediction, under the model's name."""
-    if any(isinstance(model, TreeModel | BoostedModel) for model in models.values()):
+    if not all(isinstance(model, LinearModel) for model in models.values()):
         rows = spread(rows)
     for name, model in models.items():
         rows = model.predict(rows, name)
