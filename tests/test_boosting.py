@@ -7,10 +7,13 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from tests.support import frame, plan_of
+from tilth.functions.bins import node_histograms, tree_values
 from tilth.ml import boosting, trees
 from tilth.ml.scaling import Scaler, fit_scaler
 from tilth.ml.trees import Boosting, TrainingSet, TreeModel
+from tilth.ml.yields import YieldData
 from tilth.operators.encoding import Encoding
+from tilth.records import YIELD
 
 ENCODING = Encoding(["area", "water", "visits"], {"crop": 5, "soil": 40})
 FIELDS = {
@@ -96,3 +99,66 @@ def test_boosters_share_their_stored_rows_and_score_without_feature_vectors(spar
     assert training.binned[0] is blocks
     assert "json" not in plan_of(scored).lower()
     assert scored.where("fast != slow").count() == 300
+
+
+def test_several_boosters_take_the_passes_of_the_longest_and_stay_the_same(spark, monkeypatch):
+    rows = training_set(spark, 15_000).rows
+    data = YieldData(rows.selectExpr("*", f"harvest AS {YIELD}", "'train' AS split"), ENCODING)
+    learners = {"a": Boosting(0.3, 2, 4), "b": Boosting(0.03, 7, 3), "c": Boosting(0.1, 5, 2)}
+    passes, histograms = [], boosting._Residuals.histograms
+
+    def counted(residuals, nodes):
+        passes[-1] += bool(nodes)
+        return histograms(residuals, nodes)
+
+    def grown(*names):
+        passes.append(0)
+        models = data.fit({name: learners[name] for name in names})
+        return [(name, model.ensemble.trees) for name, model in models.items()]
+
+    monkeypatch.setattr(boosting._Residuals, "histograms", counted)
+    alone = [grown(name)[0] for name in learners]
+    # Residuals are then cached anew while other models are in the middle of a tree.
+    monkeypatch.setattr(boosting, "LEVELS_PER_CACHE", 4)
+    monkeypatch.setattr(boosting, "MAX_CHAINED_CACHES", 3)
+    assert grown(*learners) == alone
+    assert passes[-1] == max(passes[:-1])
+
+
+@pytest.mark.parametrize("most_cells", [0, 1 << 13, 1 << 20])
+@pytest.mark.parametrize("sizes", [[32, 32, 5], [16, 16], [32, 256, 1], [32, 70_000]])
+def test_overlapping_and_empty_nodes_each_get_their_own_rows(sizes, most_cells):
+    draw = np.random.default_rng(1)
+    codes = np.array([draw.integers(0, size, 900) for size in sizes])
+    codes, targets = codes.astype(np.min_scalar_type(max(sizes))), draw.integers(-9, 9, 900) * 1.0
+    inside = {(((0, code, True), True),): codes[0] <= code for code in range(9)}
+    inside[((0, 3, True), True), ((0, 5, True), False)] = np.zeros(900, bool)
+    inside[()] = np.ones(900, bool)
+    nodes = {0: list(inside), 2: list(inside)[::-1], 3: list(inside)[-2:-1]}
+    newer = {0: [((1, 7, True), 2.0, 5.0)], 2: [], 3: [((1, 7, True), 0.0, 0.0)]}
+    left = {0: targets - np.where(codes[1] <= 7, 5, 2), 2: targets, 3: targets}
+    halves = slice(400), slice(400, None)
+    blocks = [(codes[:, half], dict.fromkeys(nodes, targets[half])) for half in halves]
+
+    def sums(rows, amounts):
+        return np.hstack([np.bincount(c[rows], amounts[rows], n) for c, n in zip(codes, sizes)])
+
+    expected = [
+        [sums(inside[node], np.ones(900)), sums(inside[node], left[model])]
+        for model in nodes
+        for node in nodes[model]
+    ]
+    (found,) = node_histograms(blocks, nodes, newer, sizes, most_cells)
+    np.testing.assert_array_equal(found, expected)
+
+
+@pytest.mark.parametrize("leaves", [1, 3, 256, 257, 700])
+def test_every_leaf_of_a_large_tree_is_reached(leaves):
+    def tree(low, high):
+        if low == high:
+            return float(low)
+        middle = (2 * low + high) // 3
+        return (0, middle, True), tree(middle + 1, high), tree(low, middle)
+
+    codes = np.arange(leaves, dtype=np.uint16)[None]
+    np.testing.assert_array_equal(tree_values(codes, tree(0, leaves - 1)), codes[0])

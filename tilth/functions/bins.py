@@ -2,7 +2,8 @@
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -18,10 +19,15 @@ BATCHES_PER_BLOCK = 6
 # Neighbouring columns are counted together while their bins have at most this many combinations.
 JOINT_CELLS = 2048
 
+# Each of the nodes that are counted together takes a bit of one byte.
+MAX_JOINT_NODES = 8
+
 BLOCK_SCHEMA = "codes binary, targets binary"
 
 # The bin codes, one line per column, and what is left to explain of each row's target.
 Block = tuple[np.ndarray, np.ndarray]
+# The bin codes with the residuals of several models, by the model's number.
+SharedBlock = tuple[np.ndarray, dict[int, np.ndarray]]
 # A column, a bin, and whether lower bins match as well, as they do for a measure.
 Split = tuple[int, int, bool]
 # The way from the root to a node: each split, and whether the node's rows match it.
@@ -61,20 +67,29 @@ def _matches(codes: np.ndarray, split: Split) -> np.ndarray:
     return codes[column] <= code if or_lower else codes[column] == code
 
 
+def _inside(codes: np.ndarray, node: Node) -> np.ndarray:
+    tests = (_matches(codes, split) if side else ~_matches(codes, split) for split, side in node)
+    return reduce(np.logical_and, tests)
+
+
 def _leaf_numbers(codes: np.ndarray, tree: Tree, leaves: list[float]) -> np.ndarray:
     """Where each row's leaf stands in ``leaves``, to which those of the tree are appended."""
     if not isinstance(tree, tuple):
         leaves.append(tree)
         return np.min_scalar_type(len(leaves)).type(len(leaves) - 1)
     missed, matched = (_leaf_numbers(codes, branch, leaves) for branch in tree[1:])
-    # Arithmetic on bytes is many times faster than ``np.where``.
-    return missed + _matches(codes, tree[0]).view(np.uint8) * (matched - missed)
+    matches = _matches(codes, tree[0]).view(np.uint8)
+    # Arithmetic on bytes is many times faster than ``np.where``. Matched leaves follow missed ones.
+    if missed.ndim or matched.ndim:
+        return np.maximum(missed, matches * matched)
+    return missed + matches
 
 
 def tree_values(codes: np.ndarray, tree: Tree) -> np.ndarray:
     """The value of the leaf that each row ends in."""
     numbers = _leaf_numbers(codes, tree, leaves := [])
-    return np.broadcast_to(np.array(leaves).take(numbers), codes.shape[1:])
+    # All numbers are valid, and this mode takes half the time of the one that checks them.
+    return np.broadcast_to(np.array(leaves).take(numbers, mode="wrap"), codes.shape[1:])
 
 
 def subtract_trees(block: Block, trees: Iterable[Tree]) -> Block:
@@ -85,6 +100,17 @@ def subtract_trees(block: Block, trees: Iterable[Tree]) -> Block:
     return codes, residuals
 
 
+def share_block(block: Block, models: int) -> SharedBlock:
+    """The block with its targets as the residuals of several models."""
+    return block[0], dict.fromkeys(range(models), block[1])
+
+
+def subtract_own_trees(block: SharedBlock, trees: Mapping[int, Sequence[Tree]]) -> SharedBlock:
+    """The block with what their own trees leave of the residuals of some of its models."""
+    codes, residuals = block
+    return codes, {at: subtract_trees((codes, residuals[at]), trees[at])[1] for at in trees}
+
+
 def squared_errors(block: Block, trees: Iterable[Tree]) -> np.ndarray:
     """The number of a block's rows, and then their summed squared error after each tree."""
     sums = [len(block[1])]
@@ -102,35 +128,75 @@ def _column_groups(sizes: Sequence[int]) -> list[slice]:
     return list(map(slice, starts, [*starts[1:], len(sizes)]))
 
 
-def _joint_codes(codes: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
-    joint = codes[0].astype(np.promote_types(codes.dtype, np.uint16))
-    for column, size in zip(codes[1:], sizes[1:]):
-        joint *= size
-        joint += column
-    return joint
+class _Tally:
+    """The histograms of some nodes, on what ``trees`` leave of the residuals.
+
+    A row is counted once, under the combination of nodes that it is in, however many those are.
+    A cell's real part counts rows and its imaginary part sums residuals, so one step adds to both.
+    """
+
+    def __init__(self, nodes: Sequence[Node], trees: Sequence[Tree], sizes: Sequence[int]):
+        self.nodes, self.trees, self.sizes = nodes, trees, sizes
+        self.bits = {node: 1 << at for at, node in enumerate(filter(None, nodes))}
+        self.combinations = np.arange(1 << len(self.bits))
+        self.tables = [
+            (group, np.zeros(len(self.combinations) * math.prod(sizes[group]), complex))
+            for group in _column_groups(sizes)
+        ]
+        # This is kept from block to block, as fresh memory costs more than counting does.
+        self.amounts = np.ones(0, complex)
+
+    def add(self, codes: np.ndarray, residuals: np.ndarray) -> None:
+        marks = np.zeros(len(residuals), np.uint8)
+        for node, bit in self.bits.items():
+            marks += _inside(codes, node).view(np.uint8) * bit
+        if () not in self.nodes:
+            rows, parts = np.flatnonzero(marks > 0), (codes, residuals, marks)
+            codes, residuals, marks = (part.take(rows, axis=-1, mode="wrap") for part in parts)
+        if len(self.amounts) < len(marks):
+            self.amounts = np.ones(len(marks), complex)
+        amounts = self.amounts[: len(marks)]
+        amounts.imag = subtract_trees((codes, residuals), self.trees)[1]
+        for group, table in self.tables:
+            cells = marks.astype(np.promote_types(codes.dtype, np.min_scalar_type(len(table) - 1)))
+            for column, size in zip(codes[group], self.sizes[group]):
+                cells *= size
+                cells += column
+            np.add.at(table, cells, amounts)
+
+    def histograms(self) -> Iterator[np.ndarray]:
+        margins = []
+        for group, table in self.tables:
+            for at in range(group.start, group.stop):
+                before = math.prod(self.sizes[group.start : at])
+                shape = len(self.combinations), before, self.sizes[at], -1
+                margins.append(table.reshape(shape).sum(axis=(1, 3)))
+        lines = np.hstack(margins)
+        for node in self.nodes:
+            own = lines[self.combinations & self.bits[node] > 0] if node else lines
+            yield np.array([own.real.sum(axis=0), own.imag.sum(axis=0)])
 
 
 def node_histograms(
-    blocks: Iterable[Block], nodes: Sequence[Node], sizes: Sequence[int]
+    blocks: Iterable[SharedBlock],
+    nodes: Mapping[int, Sequence[Node]],
+    trees: Mapping[int, Sequence[Tree]],
+    sizes: Sequence[int],
+    most_cells: int,
 ) -> Iterator[np.ndarray]:
-    """Reduce a task's blocks to the rows and the summed residual in every bin, for each node."""
-    groups = _column_groups(sizes)
-    tables = [np.zeros((len(nodes), 2, math.prod(sizes[group]))) for group in groups]
+    """Reduce a task's blocks to the rows and the summed residual in every bin, for each node.
+
+    Each model has its own ``nodes``, and ``trees`` that are yet to be taken from its residuals.
+    Its nodes are counted together as far as a table of ``most_cells`` holds their combinations.
+    """
+    widest = max(math.prod(sizes[group]) for group in _column_groups(sizes))
+    together = min(int(math.log2(max(most_cells / widest, 2))), MAX_JOINT_NODES)
+    tallies = [
+        (model, _Tally(own[at : at + together], trees[model], sizes))
+        for model, own in nodes.items()
+        for at in range(0, len(own), together)
+    ]
     for codes, residuals in blocks:
-        joint = np.array([_joint_codes(codes[group], sizes[group]) for group in groups])
-        for at, node in enumerate(nodes):
-            cells, amounts = joint, residuals
-            if node:
-                tests = [_matches(codes, s) if side else ~_matches(codes, s) for s, side in node]
-                inside = np.flatnonzero(np.logical_and.reduce(tests))
-                cells, amounts = joint.take(inside, axis=1), residuals.take(inside)
-            for table, cell in zip(tables, cells):
-                cell = cell.astype(np.intp)
-                table[at, 0] += np.bincount(cell, None, table.shape[2])
-                table[at, 1] += np.bincount(cell, amounts, table.shape[2])
-    margins = []
-    for table, group in zip(tables, groups):
-        for at in range(group.start, group.stop):
-            before = math.prod(sizes[group.start : at])
-            margins.append(table.reshape(len(nodes), 2, before, sizes[at], -1).sum(axis=(2, 4)))
-    yield np.concatenate(margins, axis=2)
+        for model, tally in tallies:
+            tally.add(codes, residuals[model])
+    yield np.array([histogram for _, tally in tallies for histogram in tally.histograms()])

@@ -1,14 +1,15 @@
 """Gradient boosting under squared error, from histograms that Spark sums over all rows.
 
 MLlib's booster caches several objects per row and visits every indicator of it at every level of
-every tree. Here the executors cache a row as its bins and one residual. A level is one aggregation
-of those, and the driver picks its splits from two numbers per node and bin.
+every tree. Here the executors cache a row as its bins and one residual per model. One aggregation
+of those serves a level of every model, whose splits follow from two numbers per node and bin.
 """
 
-from collections.abc import Sequence
+from collections.abc import Generator, Iterable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ from tilth.functions.bins import (
     Split,
     Tree,
     node_histograms,
+    share_block,
     squared_errors,
-    subtract_trees,
+    subtract_own_trees,
     to_codes,
     tree_values,
     unpack_block,
@@ -42,6 +44,20 @@ MAX_FETCHED_BYTES = 32 << 20
 # The pass for a tree's root also counts the children of this many likely splits of that root.
 LIKELY_SPLITS = 6
 
+# Nodes share a table up to this size. One with more cells than its task has rows saves no time.
+MAX_TABLE_CELLS = 1 << 17
+
+# The rows and the summed residual in every bin of some nodes.
+Histograms = dict[Node, np.ndarray]
+
+
+class Recipe(NamedTuple):
+    """What a model is to be made of: one tree per rate."""
+
+    rates: Sequence[float]
+    depth: int
+    min_leaf_rows: int
+
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -89,43 +105,48 @@ def _unpacked(blocks: DataFrame, binning: Binning) -> RDD:
 
 
 class _Residuals:
-    """What the ``trees`` so far leave of the targets of stored blocks.
+    """What each model's ``trees`` so far leave of the targets of stored blocks.
 
     The blocks are an RDD, which spares each of the many passes the planning of a query.
     """
 
-    def __init__(self, blocks: DataFrame, binning: Binning, trees_per_cache: int):
-        self.binning, self.trees_per_cache = binning, trees_per_cache
-        self.trees: list[Tree] = []
-        self._targets = _unpacked(blocks, binning)
+    def __init__(self, blocks: DataFrame, binning: Binning, depths: Sequence[int]):
+        self.binning, self.depths = binning, depths
+        self.trees: list[list[Tree]] = [[] for _ in depths]
+        self._targets = _unpacked(blocks, binning).map(partial(share_block, models=len(depths)))
         self._tasks = self._targets.getNumPartitions()
         self._caches: list[RDD] = []
-        self._cache(self._targets, [])
-
-    def _cache(self, blocks: RDD, trees: Sequence[Tree]) -> None:
-        reduced = blocks.map(partial(subtract_trees, trees=tuple(trees)))
+        self._chained = 0
+        self._cache(range(len(depths)))
+
+    def _cache(self, models: Iterable[int]) -> None:
+        blocks, trees = self._targets, self.trees
+        if self._chained:
+            blocks, trees = self._caches[-1], self._newer
+        owed = {model: tuple(trees[model]) for model in models}
+        reduced = blocks.map(partial(subtract_own_trees, trees=owed))
         self._caches.append(reduced.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        self._newer: list[Tree] = []
-
-    def subtract(self, tree: Tree) -> None:
-        self.trees.append(tree)
-        self._newer.append(tree)
-        if len(self.trees) % (self.trees_per_cache * MAX_CHAINED_CACHES) == 0:
-            self._cache(self._targets, self.trees)
-        elif len(self._newer) == self.trees_per_cache:
-            self._cache(self._caches[-1], self._newer)
-
-    def histograms(self, nodes: Sequence[Node]) -> dict[Node, np.ndarray]:
-        """The rows and the summed residual in every bin of each node, from one pass."""
-        if not nodes:
-            return {}
-        blocks = self._caches[-1].map(partial(subtract_trees, trees=tuple(self._newer)))
-        sums = blocks.mapPartitions(partial(node_histograms, nodes=nodes, sizes=self.binning.sizes))
-        is_small = 16 * len(nodes) * len(self.binning.splits) * self._tasks <= MAX_FETCHED_BYTES
-        total = sum(sums.collect()) if is_small else sums.treeReduce(np.add)
+        self._chained = (self._chained + 1) % MAX_CHAINED_CACHES
+        self._newer: dict[int, list[Tree]] = {model: [] for model in owed}
+
+    def subtract(self, model: int, tree: Tree) -> None:
+        self.trees[model].append(tree)
+        self._newer[model].append(tree)
+
+    def histograms(self, nodes: Mapping[int, Sequence[Node]]) -> dict[int, Histograms]:
+        """Count the nodes of all models that still grow, in one pass."""
+        if any(len(self._newer[model]) * self.depths[model] >= LEVELS_PER_CACHE for model in nodes):
+            self._cache(nodes)
+        newer = {model: tuple(self._newer[model]) for model in nodes}
+        most_cells = min(self.binning.scaler.rows // self._tasks, MAX_TABLE_CELLS)
+        count = partial(node_histograms, sizes=self.binning.sizes, most_cells=most_cells)
+        sums = self._caches[-1].mapPartitions(partial(count, nodes=nodes, trees=newer))
+        fetched = 16 * sum(map(len, nodes.values())) * len(self.binning.splits) * self._tasks
+        total = sum(sums.collect()) if fetched <= MAX_FETCHED_BYTES else sums.treeReduce(np.add)
         while len(self._caches) > 1:
             self._caches.pop(0).unpersist()
-        return dict(zip(nodes, total))
+        in_order = iter(total)
+        return {model: {node: next(in_order) for node in own} for model, own in nodes.items()}
 
     def close(self) -> None:
         for cache in self._caches:
@@ -160,9 +181,14 @@ def _likely_nodes(binning: Binning, root: np.ndarray, min_leaf_rows: int) -> lis
     return [next(iter(_children(binning, (), root, at))) for at in best if gains[at] > 0]
 
 
-def _grow(residuals: _Residuals, known: dict, depth: int, min_leaf_rows: int, rate: float) -> Tree:
-    """One tree, level by level, starting from the ``known`` histograms, which hold the root's."""
-    binning, level = residuals.binning, [()]
+def _grow(
+    binning: Binning, known: Histograms, depth: int, min_leaf_rows: int, rate: float
+) -> Generator[list[Node], Histograms, Tree]:
+    """One tree, level by level, starting from the ``known`` histograms, which hold the root's.
+
+    It yields the nodes of a level that it lacks, and is sent their histograms.
+    """
+    level = [()]
     splits: dict[Node, Split] = {}
     totals = {(): binning.total(known[()])}
     for levels_below in reversed(range(depth)):
@@ -177,7 +203,8 @@ def _grow(residuals: _Residuals, known: dict, depth: int, min_leaf_rows: int, ra
                 families.append((node, *children))
         if levels_below:
             # Only the smaller child is counted. The larger is what it leaves of their parent.
-            known |= residuals.histograms([small for _, small, _ in families if small not in known])
+            if lacking := [small for _, small, _ in families if small not in known]:
+                known |= yield lacking
             known |= {large: known[node] - known[small] for node, small, large in families}
             level = [child for _, *children in families for child in children]
 
@@ -190,16 +217,25 @@ def _grow(residuals: _Residuals, known: dict, depth: int, min_leaf_rows: int, ra
     return subtree(())
 
 
-def boost(
-    blocks: DataFrame, binning: Binning, rates: Sequence[float], depth: int, min_leaf_rows: int
-) -> BoostedModel:
-    """Grow one tree per rate on all rows of stored blocks, each on the residual of those before."""
-    trees_per_cache = max(LEVELS_PER_CACHE // max(depth, 1), 1)
-    with closing(_Residuals(blocks, binning, trees_per_cache)) as residuals:
-        likely = []
-        for rate in rates:
-            known = residuals.histograms([(), *likely])
-            residuals.subtract(_grow(residuals, known, depth, min_leaf_rows, rate))
-            if depth > 1:
-                likely = _likely_nodes(binning, known[()], min_leaf_rows)
-        return BoostedModel(Ensemble(binning, residuals.trees))
+def _grow_model(
+    residuals: _Residuals, model: int, recipe: Recipe
+) -> Generator[list[Node], Histograms | None, None]:
+    """A model's trees, each on the residual of those before. At the end it asks for no node."""
+    binning, (rates, depth, min_leaf_rows), likely = residuals.binning, recipe, []
+    for rate in rates:
+        known = yield [(), *likely]
+        tree = yield from _grow(binning, known, depth, min_leaf_rows, rate)
+        residuals.subtract(model, tree)
+        if depth > 1:
+            likely = _likely_nodes(binning, known[()], min_leaf_rows)
+    yield []
+
+
+def boost(blocks: DataFrame, binning: Binning, recipes: Sequence[Recipe]) -> list[BoostedModel]:
+    """Grow models on all rows of stored blocks, in as many passes as the longest takes alone."""
+    with closing(_Residuals(blocks, binning, [recipe.depth for recipe in recipes])) as residuals:
+        growing = [_grow_model(residuals, *numbered) for numbered in enumerate(recipes)]
+        counted = dict.fromkeys(range(len(recipes)))
+        while wanted := {at: nodes for at in counted if (nodes := growing[at].send(counted[at]))}:
+            counted = residuals.histograms(wanted)
+        return [BoostedModel(Ensemble(binning, trees)) for trees in residuals.trees]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.ml.binning import Binning, fit_binning
-from tilth.ml.boosting import BoostedModel, boost
+from tilth.ml.boosting import BoostedModel, Recipe, boost
 from tilth.ml.forests import ForestModel, bagged_blocks, grow_forest
 from tilth.ml.scaling import Scaler
 from tilth.operators.sampling import SEED
@@ -153,6 +153,15 @@ class Boosting:
     depth: int
     min_leaf_rows: int = 20
 
-    def fit_regressor(self, training: TrainingSet) -> BoostedModel:
+    @property
+    def recipe(self) -> Recipe:
         rates = [self.learning_rate if number else 1 for number in range(self.trees)]
-        return boost(*training.binned, rates, self.depth, self.min_leaf_rows)
+        return Recipe(rates, self.depth, self.min_leaf_rows)
+
+    def fit_regressor(self, training: TrainingSet) -> BoostedModel:
+        return fit_boosters([self], training)[0]
+
+
+def fit_boosters(learners: Sequence[Boosting], training: TrainingSet) -> list[BoostedModel]:
+    """Train boosted models in shared passes. Each grows the trees that it would grow alone."""
+    return boost(*training.binned, [learner.recipe for learner in learners])

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from tilth.ml.forests import ForestModel
 from tilth.ml.least_squares import LinearModel, fit_least_squares
 from tilth.ml.metrics import regression_scores
 from tilth.ml.scaling import Scaler, fit_scaler
-from tilth.ml.trees import Boosting, Forest, TrainingSet, TreeModel
+from tilth.ml.trees import Boosting, Forest, TrainingSet, TreeModel, fit_boosters
 from tilth.operators.cleaning import drop_incomplete
 from tilth.operators.encoding import Encoding, fit_encoding, replace_with_codes
 from tilth.operators.sampling import SplitTable, train_test_split
@@ -111,20 +112,28 @@ class YieldData(SplitTable):
         return self.rows.withColumn("features", self._scaler.array())
 
     def fit(self, learners: Mapping[str, Learner]) -> dict[str, YieldModel]:
-        """Train models side by side. Trees of one kind share their stored training rows."""
+        """Train models side by side. Trees of one kind share stored rows, boosters passes too."""
         has_trees = not all(isinstance(learner, LeastSquares) for learner in learners.values())
         training = None
         if has_trees and self._scaler.rows:
             training = TrainingSet(self.train, ["seq"], self._scaler, YIELD)
 
-        def fit_one(learner: Learner) -> YieldModel:
+        def fit_some(names: list[str]) -> list[YieldModel]:
+            some = [learners[name] for name in names]
             # No tree grows without rows, whereas least squares then predicts null.
-            if isinstance(learner, LeastSquares) or training is None:
-                return fit_least_squares(self.train, self.encoding, YIELD)
-            return learner.fit_regressor(training)
-
-        fits = [partial(fit_one, learner) for learner in learners.values()]
-        return dict(zip(learners, in_parallel(self.rows.sparkSession, fits)))
+            if isinstance(some[0], LeastSquares) or training is None:
+                return [fit_least_squares(self.train, self.encoding, YIELD)] * len(some)
+            if isinstance(some[0], Boosting):
+                return fit_boosters(some, training)
+            return [learner.fit_regressor(training) for learner in some]
+
+        boosted = [name for name, learner in learners.items() if isinstance(learner, Boosting)]
+        groups = [[name] for name in learners if name not in boosted]
+        if boosted:
+            groups.append(boosted)
+        fits = in_parallel(self.rows.sparkSession, [partial(fit_some, names) for names in groups])
+        models = dict(zip(chain(*groups), chain(*fits)))
+        return {name: models[name] for name in learners}
 
     def boosting_curves(self, learners: Mapping[str, Boosting]) -> DataFrame:
         """Each model's error on both whole sets after every round. Round 0 predicts the mean."""
