@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import plan_of
+from tilth.operators import quantiles
 from tilth.operators.outliers import Fence, is_within
 from tilth.operators.parsing import parse_messages, with_row_id
 from tilth.operators.validation import accepted_farm_lines
@@ -75,3 +76,23 @@ def test_generated_parsers_are_short_enough_to_be_compiled(spark, folders, layou
     (longest,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     # A stream's source and sink add some code to the same method.
     assert int(longest) < 0.75 * COMPILED_METHOD_BYTES
+
+
+def test_a_search_of_many_columns_is_short_enough_to_be_compiled(
+    spark, settings, monkeypatch, capsys
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    count_cells = quantiles._count_cells
+
+    def explained(*arguments):
+        cells = count_cells(*arguments)
+        cells.explain("codegen")
+        return cells
+
+    monkeypatch.setattr(quantiles, "_count_cells", explained)
+    monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 1)
+    rows = spark.range(10_001).selectExpr(*(f"id + {at}0000 AS x{at}" for at in range(1, 10)))
+    ranked = quantiles.rank_columns(rows, rows.columns, [0, 0.25, 0.5, 0.75, 1])
+    assert [ranked[name].quantile(0.25) for name in rows.columns] == [*range(12_500, 10**5, 10**4)]
+    lengths = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, lengths)) < COMPILED_METHOD_BYTES

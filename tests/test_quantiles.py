@@ -58,6 +58,13 @@ def test_quartiles_of_groups(spark, coarse_grids, monkeypatch, broadcast_bytes):
         assert found[name] == pytest.approx(np.quantile(values, SHARES), rel=1e-15, abs=0)
 
 
+def test_columns_that_share_a_search_may_settle_after_different_scans(spark, coarse_grids):
+    columns = {"first": "1", "narrow": "1e9D + id", "wide": "id", "last": "2", "empty": "NULL"}
+    rows = spark.range(401).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+    ranked = quantiles.rank_columns(rows, list(columns), SHARES)
+    assert [ranked[name].quantile(0.75) for name in columns] == [1, 1e9 + 300, 300, 2, None]
+
+
 def test_a_column_without_finite_values_has_no_quantiles(spark):
     assert exact_quantiles(frame(spark, [None, math.nan], x="double"), "x", SHARES) is None
 

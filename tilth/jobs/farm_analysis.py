@@ -1,5 +1,6 @@
 """The questions asked of the farm table."""
 
+from collections.abc import Collection
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,18 @@ from tilth.ml.yields import encode_farms
 from tilth.operators import aggregates, profile
 from tilth.operators.cleaning import drop_incomplete, finite_or_null
 from tilth.operators.correlation import correlations
-from tilth.operators.density import DRAWING_TERMS, density_curves
+from tilth.operators.density import DRAWING_TERMS, density_cells, density_curves
 from tilth.operators.extremes import extreme_records
-from tilth.operators.histograms import automatic_bins, equal_bins, histograms, pair_histograms
+from tilth.operators.histograms import (
+    BIN_SHARES,
+    automatic_bins,
+    equal_bins,
+    histograms,
+    joint_counts,
+    pair_histograms,
+)
 from tilth.operators.numbering import number_large_groups, number_rows
+from tilth.operators.quantiles import QUARTILES, rank_columns
 from tilth.operators.sampling import sample_rows
 from tilth.records import FARM, FARM_CATEGORIES, FARM_MEASURES, YIELD, YIELD_AND_INPUTS
 from tilth.sources.datasets import read_as
@@ -27,6 +36,9 @@ SCATTER_POINTS = 2000
 # How many bandwidths the curves of the scatter matrix run on beyond the values.
 TAIL_MARGIN = 3.0
 
+# Farm codes are 64-bit integers that count from 0.
+FARM_CODE_BOUNDS = (0.0, 2.0**63)
+
 # How the table of extremes calls each measure.
 METRIC_NAMES = {
     "yield_tons": "yield",
@@ -51,6 +63,9 @@ class FarmAnalysis:
 
     def __init__(self, records: DataFrame):
         self.records = records
+        # Until ``share_scans`` fills these in, each operator scans the records for itself.
+        self._joint_counts = self._density_cells = self._coded_bounds = None
+        self._ranked = self._ranked_in_season = None
 
     @cached_property
     def _tallies(self) -> DataFrame:
@@ -64,11 +79,39 @@ class FarmAnalysis:
     def _ranges(self) -> profile.Ranges:
         return profile.value_ranges(self._summary)
 
-    def share_scans(self) -> None:
-        """Compute once what many questions need, so that they do not scan the records for it."""
+    def share_scans(self, skip: Collection[str] = ()) -> None:
+        """Compute once what many questions need, so that they do not scan the records for it.
+
+        ``skip`` names the questions that will not be asked.
+        """
         merged = aggregates.merge_tallies(self._tallies, FARM_CATEGORIES, FARM_MEASURES)
         scans = [partial(pin, merged), partial(pin, self._summary)]
         self._tallies, self._summary = in_parallel(self.records.sparkSession, scans)
+        self._coded_bounds = {**self._ranges, "farm_id": FARM_CODE_BOUNDS}
+        pairs = {
+            self._share_ranks: {"numeric_summary", "season_histograms"},
+            self._share_density_cells: {"histogram_curves", "diagonal_curves"},
+            self._share_joint_counts: {"measure_histograms", "pair_distribution"},
+        }
+        wanted = [share for share, questions in pairs.items() if questions.isdisjoint(skip)]
+        in_parallel(self.records.sparkSession, wanted)
+
+    def _share_ranks(self) -> None:
+        """One search for the quantiles of all records and of those that have a season."""
+        copies = {name: f"{name}_in_season" for name in YIELD_AND_INPUTS}
+        rows = self.records.withColumns(
+            {copy: F.when(F.isnotnull("season"), F.col(name)) for name, copy in copies.items()}
+        )
+        shares = {*QUARTILES.values(), *BIN_SHARES}
+        self._ranked = rank_columns(rows, [*FARM_MEASURES, *copies.values()], shares)
+        self._ranked_in_season = {name: self._ranked[copy] for name, copy in copies.items()}
+
+    def _share_density_cells(self) -> None:
+        self._density_cells = pin(density_cells(self.records, FARM_MEASURES, self._summary))
+
+    def _share_joint_counts(self) -> None:
+        bins = equal_bins(self._ranges, HISTOGRAM_BINS)
+        self._joint_counts = pin(joint_counts(self.records, bins))
 
     def preview(self) -> DataFrame:
         """The first records in input order."""
@@ -88,7 +131,9 @@ class FarmAnalysis:
 
     def numeric_summary(self) -> DataFrame:
         """Count, mean, deviation, range and exact quartiles of each measure."""
-        return profile.with_quartiles(self._summary, self.records, FARM_MEASURES)
+        return profile.with_quartiles(
+            self._summary, self.records, FARM_MEASURES, ranked=self._ranked
+        )
 
     def category_shares(self) -> DataFrame:
         """How the records divide among crops, irrigation types, soils and seasons."""
@@ -152,18 +197,22 @@ class FarmAnalysis:
 
     def measure_histograms(self) -> DataFrame:
         """Each measure in equal bins over its range."""
-        return histograms(self.records, equal_bins(self._ranges, HISTOGRAM_BINS))
+        bins = equal_bins(self._ranges, HISTOGRAM_BINS)
+        return histograms(self.records, bins, joint=self._joint_counts)
 
     def histogram_curves(self) -> DataFrame:
         """Density curves, also ``scaled`` to the height of the histogram that they overlay."""
         scaled = f"density * value_count * span / {HISTOGRAM_BINS} AS scaled"
-        curves = density_curves(self.records, FARM_MEASURES, summary=self._summary)
+        curves = density_curves(
+            self.records, FARM_MEASURES, summary=self._summary, cells=self._density_cells
+        )
         return curves.selectExpr("measure", "point", "x", "density", scaled)
 
     def season_histograms(self) -> DataFrame:
         """Yield and inputs per season, on bins that are sized for all seasons together."""
         seasonal = drop_incomplete(self.records, ["season"])
-        return histograms(seasonal, automatic_bins(seasonal, YIELD_AND_INPUTS), by=["season"])
+        bins = automatic_bins(seasonal, YIELD_AND_INPUTS, self._ranked_in_season)
+        return histograms(seasonal, bins, by=["season"])
 
     def season_curves(self) -> DataFrame:
         """Density curves of yield and inputs per season."""
@@ -172,7 +221,8 @@ class FarmAnalysis:
 
     def pair_distribution(self) -> DataFrame:
         """The scatter matrix as counts: a grid of bins for every two measures."""
-        return pair_histograms(self.records, equal_bins(self._ranges, HISTOGRAM_BINS))
+        bins = equal_bins(self._ranges, HISTOGRAM_BINS)
+        return pair_histograms(self.records, bins, self._joint_counts)
 
     def diagonal_curves(self) -> DataFrame:
         """The curves on the diagonal of the scatter matrix, which run out into their tails."""
@@ -182,6 +232,7 @@ class FarmAnalysis:
             margin=TAIL_MARGIN,
             terms=DRAWING_TERMS,
             summary=self._summary,
+            cells=self._density_cells,
         )
         return curves.select("measure", "point", "x", "bandwidth", "density")
 
@@ -199,9 +250,11 @@ class FarmAnalysis:
 
     def correlation_matrix(self) -> DataFrame:
         """The correlation of every two of the measures, the farm code and the indicators."""
-        coded, encoding = encode_farms(self.records.drop("seq"), FARM_MEASURES)
+        coded, encoding = encode_farms(
+            self.records.drop("seq"), FARM_MEASURES, tallies=self._tallies
+        )
         with stored(coded) as rows:
-            return correlations(rows, encoding)
+            return correlations(rows, encoding, bounds=self._coded_bounds)
 
 
 def _ranking(means: DataFrame, item: str, mean: str) -> DataFrame:

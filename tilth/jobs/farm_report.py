@@ -78,7 +78,7 @@ def _questions(skip: Sequence[str]) -> list[Question]:
 
 def _sections(records: DataFrame, questions: Sequence[Question]) -> dict[str, Writer]:
     analysis = FarmAnalysis(records)
-    analysis.share_scans()
+    analysis.share_scans(skip=[other.__name__ for other in SECTIONS if other not in questions])
 
     def answer(question: Question) -> DataFrame:
         rows = question(analysis)

@@ -68,18 +68,22 @@ _CURVE_POINT = pa.schema(
 
 
 def encode_farms(
-    records: DataFrame, measures: Sequence[str], use_farm_code: bool = True
+    records: DataFrame,
+    measures: Sequence[str],
+    use_farm_code: bool = True,
+    tallies: DataFrame | None = None,
 ) -> tuple[DataFrame, Encoding]:
     """The records with codes for their texts, and their features: measures, farm and categories.
 
-    A model that has to serve farms it has not seen leaves the farm's code out.
+    A model that has to serve farms it has not seen leaves the farm's code out. ``tallies`` of the
+    records by their categories save a scan.
     """
     if not use_farm_code:
-        encoding = fit_encoding(records, measures, FARM_CATEGORIES)
+        encoding = fit_encoding(records, measures, FARM_CATEGORIES, tallies)
         return encoding.coded(records), encoding
     steps = [
         partial(replace_with_codes, records, "farm_id"),
-        partial(fit_encoding, records, [*measures, "farm_id"], FARM_CATEGORIES),
+        partial(fit_encoding, records, [*measures, "farm_id"], FARM_CATEGORIES, tallies),
     ]
     with_farm_code, encoding = in_parallel(records.sparkSession, steps)
     return encoding.coded(with_farm_code), encoding

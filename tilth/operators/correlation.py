@@ -9,6 +9,7 @@ from tilth.functions.sql import double_array
 from tilth.operators.encoding import Encoding
 from tilth.operators.lookups import Lookup
 from tilth.operators.moments import Moments
+from tilth.operators.profile import Ranges
 
 # The matrix is written by as many tasks as it has multiples of this many entries.
 ENTRIES_PER_TASK = 2_000_000
@@ -34,13 +35,16 @@ def _sides(spark: SparkSession, moments: Moments, encoding: Encoding) -> DataFra
     return sides.join(encoding.features(spark).toDF("x", "x_column"), "x")
 
 
-def correlations(rows: DataFrame, encoding: Encoding, square: bool = True) -> DataFrame:
+def correlations(
+    rows: DataFrame, encoding: Encoding, square: bool = True, bounds: Ranges | None = None
+) -> DataFrame:
     """The ``records`` and ``r`` of each ``x_column`` and ``y_column``; ``r`` is null if undefined.
 
     ``rows`` are coded. A square matrix has every ordered pair and the diagonal. Otherwise a pair
-    of different features appears once, in the order of the encoding.
+    of different features appears once, in the order of the encoding. Known ``bounds`` of every
+    measure save a scan.
     """
-    moments = Moments(rows, encoding)
+    moments = Moments(rows, encoding, bounds)
     sides = _sides(rows.sparkSession, moments, encoding)
     mirrored = ["y", "other", "own", "records", "y_total", "y_squares", "y_column"]
     partners = Lookup(sides.toDF(*mirrored), ["y", "own", "other", "records"])

@@ -38,18 +38,21 @@ def density_curves(
     margin: float = 0.0,
     terms: int = EXACT_TERMS,
     summary: DataFrame | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """The ``density`` at each ``point`` and ``x`` of a grid, per measure and group.
 
     The bandwidth follows Scott's rule. All groups share the grid of a measure, which spans its
     finite values plus ``margin`` bandwidths on each side. A group needs two distinct values to
     have a curve. Rows also give the curve's ``bandwidth``, ``value_count`` and grid ``span``.
-    A ``summary`` of the same measures and groups saves a scan.
+    A ``summary`` of the same measures and groups saves a scan, and ``cells`` from
+    ``density_cells`` save the other.
     """
     key = ["measure", *by]
     summary = summarize(rows, measures, by, WIDE_MOMENTS) if summary is None else summary
     curves = Lookup(_curve_settings(summary, key, margin), key)
-    cells = _cell_sums(curves.attach(finite_values(rows, measures, by)), key, terms)
+    if cells is None:
+        cells = _cell_sums(curves.attach(finite_values(rows, measures, by)), key, terms)
 
     series = f"sum_{terms - 1}"
     for k in range(terms - 1, 0, -1):
@@ -73,6 +76,13 @@ def density_curves(
     )
 
 
+def density_cells(rows: DataFrame, measures: Sequence[str], summary: DataFrame) -> DataFrame:
+    """The sums per cell for curves without groups, of any grid and up to ``EXACT_TERMS`` terms."""
+    key = ["measure"]
+    curves = Lookup(_curve_settings(summary, key, margin=0.0), key)
+    return _cell_sums(curves.attach(finite_values(rows, measures)), key, EXACT_TERMS)
+
+
 def _curve_settings(summary: DataFrame, key: Sequence[str], margin: float) -> DataFrame:
     """Per curve: its count, least value and ``bandwidth``; its grid's ``start`` and ``span``."""
     figures = summary.withColumn("bandwidth", F.expr("nvl(deviation * pow(value_count, -0.2D), 0)"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.sql import choice, quoted, text_array
+from tilth.operators.aggregates import tallies_per_category
 from tilth.operators.lookups import Lookup
 from tilth.operators.numbering import number_rows
 from tilth.workspace import in_parallel
@@ -102,14 +103,26 @@ class Encoding:
         return F.expr(f"slice({with_first}, 2, {width})").alias(f"{column}_flags")
 
 
-def fit_encoding(rows: DataFrame, measures: Sequence[str], columns: Sequence[str]) -> Encoding:
-    """Number the distinct non-null values of several columns, found in one pass."""
-    cells = rows.unpivot([], list(columns), "column_name", "category").dropna()
-    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("records"))
-    numbered = number_rows(counts, cells.columns)
+def fit_encoding(
+    rows: DataFrame,
+    measures: Sequence[str],
+    columns: Sequence[str],
+    tallies: DataFrame | None = None,
+) -> Encoding:
+    """Number the distinct non-null values of several columns, found in one pass.
+
+    Given ``tallies`` of the rows by these columns, that pass is over them instead.
+    """
+    key = ["column_name", "category"]
+    if tallies is None:
+        cells = rows.unpivot([], list(columns), *key).dropna()
+        counts = cells.groupBy(*key).agg(F.count("*").alias("records"))
+    else:
+        counts = tallies_per_category(tallies, columns)
+    numbered = number_rows(counts, key)
     firsts, sizes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
     extents = numbered.groupBy("column_name").agg(F.min("row_no"), F.count("*"))
     for name, *extent in extents.collect():
         firsts[name], sizes[name] = extent
     code = f"row_no - {choice('column_name', firsts)} AS code"
-    return Encoding(measures, sizes, numbered.selectExpr(*cells.columns, code, "records"))
+    return Encoding(measures, sizes, numbered.selectExpr(*key, code, "records"))

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from tilth.functions.sql import choice, double_literal, quoted, text_array
 from tilth.operators.cleaning import drop_incomplete, finite_or_null
 from tilth.operators.profile import Ranges
-from tilth.operators.quantiles import rank_columns
+from tilth.operators.quantiles import Ranked, rank_columns
+
+# Automatic bins are sized by the ends and the outer quartiles.
+BIN_SHARES = [0, 0.25, 0.75, 1]
 
 
 @dataclass(frozen=True)
@@ -71,12 +74,17 @@ def automatic_bin_count(values: int, spread: float, quartile_gap: float) -> int:
     return math.ceil(max(math.log2(values) + 1, min(by_gap, 2 * math.sqrt(values))))
 
 
-def automatic_bins(rows: DataFrame, measures: Sequence[str]) -> dict[str, Bins]:
-    """Bins per measure whose number suits the size and spread of its finite values."""
-    bins, shares = {}, [0, 0.25, 0.75, 1]
-    for measure, ranked in rank_columns(rows, measures, shares).items():
-        low, q1, q3, high = (ranked.quantile(share) or 0.0 for share in shares)
-        count = automatic_bin_count(ranked.count, high - low, q3 - q1)
+def automatic_bins(
+    rows: DataFrame, measures: Sequence[str], ranked: Mapping[str, Ranked] | None = None
+) -> dict[str, Bins]:
+    """Bins per measure whose number suits the size and spread of its finite values.
+
+    Measures that are already ``ranked`` at ``BIN_SHARES`` need no scan.
+    """
+    bins, ranked = {}, ranked or rank_columns(rows, measures, BIN_SHARES)
+    for measure in measures:
+        low, q1, q3, high = (ranked[measure].quantile(share) or 0.0 for share in BIN_SHARES)
+        count = automatic_bin_count(ranked[measure].count, high - low, q3 - q1)
         bins[measure] = Bins.spanning(low, high, count)
     return bins
 
@@ -88,11 +96,26 @@ def _binned(rows: DataFrame, bins: Mapping[str, Bins], by: Sequence[str] = ()) -
     return cells.selectExpr(*by, *indexes)
 
 
-def histograms(rows: DataFrame, bins: Mapping[str, Bins], by: Sequence[str] = ()) -> DataFrame:
-    """The ``records`` and edges of every ``bin``, for each measure and group that has values."""
+def joint_counts(rows: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
+    """The ``_rows`` of each combination of bins. A measure without a value has a null bin."""
+    return _binned(rows, bins).groupBy(*map(quoted, bins)).agg(F.count("*").alias("_rows"))
+
+
+def histograms(
+    rows: DataFrame,
+    bins: Mapping[str, Bins],
+    by: Sequence[str] = (),
+    joint: DataFrame | None = None,
+) -> DataFrame:
+    """The ``records`` and edges of every ``bin``, for each measure and group that has values.
+
+    Without groups, the ``joint_counts`` of the same bins save the scan.
+    """
     key = ["measure", *by]
-    cells = _binned(rows, bins, by).unpivot(list(by), list(bins), "measure", "filled_bin")
-    counts = cells.where("filled_bin IS NOT NULL").groupBy(*key, "filled_bin").count()
+    binned = _binned(rows, bins, by).withColumn("_rows", F.lit(1)) if joint is None else joint
+    cells = binned.unpivot([*by, "_rows"], list(bins), "measure", "filled_bin")
+    filled = cells.where("filled_bin IS NOT NULL").groupBy(*key, "filled_bin")
+    counts = filled.agg(F.expr("nvl(sum(_rows), 0) AS count"))
 
     def edge(index: str) -> str:
         return choice("measure", {name: bins[name].edge(index) for name in bins})
@@ -112,10 +135,13 @@ def histograms(rows: DataFrame, bins: Mapping[str, Bins], by: Sequence[str] = ()
     )
 
 
-def pair_histograms(rows: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
+def pair_histograms(
+    rows: DataFrame, bins: Mapping[str, Bins], joint: DataFrame | None = None
+) -> DataFrame:
     """The ``records`` in each non-empty cell of the grid of every two measures.
 
-    This is a scatter matrix for tables with too many rows to draw.
+    This is a scatter matrix for tables with too many rows to draw. The ``joint_counts`` of the
+    same bins save the scan.
     """
     names = list(bins)
     pairs = [
@@ -123,8 +149,8 @@ def pair_histograms(rows: DataFrame, bins: Mapping[str, Bins]) -> DataFrame:
         for x, y in combinations(range(len(names)), 2)
     ]
     # Rows that agree in all their bins are counted together before they are repeated per pair.
-    alike = _binned(rows, bins).groupBy(*map(quoted, names)).count()
-    cells = alike.selectExpr(f"inline(array({', '.join(pairs)}))", "count").dropna()
-    counts = cells.groupBy("x", "y", "x_bin", "y_bin").agg(F.sum("count").alias("records"))
+    alike = joint_counts(rows, bins) if joint is None else joint
+    cells = alike.selectExpr(f"inline(array({', '.join(pairs)}))", "_rows").dropna()
+    counts = cells.groupBy("x", "y", "x_bin", "y_bin").agg(F.sum("_rows").alias("records"))
     measures = [f"{text_array(names)}[{side}] AS {side}_measure" for side in "xy"]
     return counts.selectExpr(*measures, "x_bin", "y_bin", "records")

@@ -19,6 +19,7 @@ from tilth.functions.blocks import MOMENT_COLUMNS, partial_moments
 from tilth.functions.numbers import finite
 from tilth.functions.sql import double_literal
 from tilth.operators.encoding import Encoding
+from tilth.operators.profile import Ranges
 from tilth.records import ddl
 from tilth.workspace import pin
 
@@ -27,9 +28,12 @@ from tilth.workspace import pin
 _WORKING_EXPONENT = 480
 
 
-def _safe_factors(rows: DataFrame, measures: Sequence[str]) -> list[float]:
+def _safe_factors(rows: DataFrame, measures: Sequence[str], bounds: Ranges | None) -> list[float]:
     """Per measure, the power of two to multiply it by, which changes none of its digits."""
-    largest = rows.agg(*(F.max(F.abs(finite(name))) for name in measures)).first()
+    if bounds is None:
+        largest = rows.agg(*(F.max(F.abs(finite(name))) for name in measures)).first()
+    else:
+        largest = [max(abs(end or 0) for end in bounds[name]) for name in measures]
     return [2.0 ** min(_WORKING_EXPONENT - math.frexp(value or 1)[1], 1000) for value in largest]
 
 
@@ -73,13 +77,14 @@ class Moments:
     """The moments of coded rows, with every measure multiplied by its entry in ``factors``.
 
     Columns are numbered in the order of the encoding, so a measure's number is also its place.
+    Known ``bounds`` of every measure save the scan for the factors.
     """
 
-    def __init__(self, rows: DataFrame, encoding: Encoding):
+    def __init__(self, rows: DataFrame, encoding: Encoding, bounds: Ranges | None = None):
         self._spark = rows.sparkSession
         self._measures = range(len(encoding.measures))
         self._categories = range(len(encoding.measures), len(encoding.places))
-        self.factors = _safe_factors(rows, encoding.measures)
+        self.factors = _safe_factors(rows, encoding.measures, bounds)
         scaled = [finite(name) * factor for name, factor in zip(encoding.measures, self.factors)]
         numbers = rows.select(*scaled, *encoding.sizes)
         numbers = numbers.toDF(*(f"c{at}" for at in range(len(numbers.columns))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.sql import choice, double_literal, quoted, text_literal
 from tilth.operators.cleaning import drop_incomplete, finite_or_null, finite_values, nan_as_null
-from tilth.operators.quantiles import QUARTILES, grouped_quantiles, rank_columns
+from tilth.operators.quantiles import QUARTILES, Ranked, grouped_quantiles, rank_columns
 
 # SQL aggregates by name, in which {0} stands for the column.
 Statistics = Mapping[str, str]
@@ -68,21 +68,30 @@ def value_ranges(summary: DataFrame) -> Ranges:
 
 
 def with_quartiles(
-    summary: DataFrame, rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()
+    summary: DataFrame,
+    rows: DataFrame,
+    measures: Sequence[str],
+    by: Sequence[str] = (),
+    ranked: Mapping[str, Ranked] | None = None,
 ) -> DataFrame:
-    """Add the exact quartiles to the summary of ``rows``."""
+    """Add the exact quartiles to the summary of ``rows``.
+
+    Without groups, measures that are already ``ranked`` at their quartiles need no scan.
+    """
     key = [*by, "measure"]
     if by:
         both = summary.join(grouped_quantiles(finite_values(rows, measures, by), key), key, "left")
     else:
-        both = summary.withColumns(_quartile_constants(rows, measures))
+        both = summary.withColumns(_quartile_constants(rows, measures, ranked))
     figures = ["value_count", "mean", "deviation", "min_value", *QUARTILES, "max_value"]
     return both.select(*key, *figures)
 
 
-def _quartile_constants(rows: DataFrame, measures: Sequence[str]) -> dict[str, Column]:
+def _quartile_constants(
+    rows: DataFrame, measures: Sequence[str], ranked: Mapping[str, Ranked] | None
+) -> dict[str, Column]:
     """The quartiles of whole columns, as expressions that pick them by ``measure``."""
-    ranked = rank_columns(rows, measures, QUARTILES.values())
+    ranked = ranked or rank_columns(rows, measures, QUARTILES.values())
 
     def at(share: float) -> Column:
         values = {name: double_literal(ranked[name].quantile(share)) for name in measures}

@@ -10,6 +10,7 @@ about four scans, and a value that fills a third of the table is no burden.
 import math
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -51,17 +52,6 @@ class _Cell(NamedTuple):
     high: float
     size: int
 
-    @property
-    def holds(self) -> str:
-        """A SQL condition for the values of this cell."""
-        ends = f"{number_literal(self.low)} AND {number_literal(self.high)}"
-        return f"series = {self.series} AND value BETWEEN {ends}"
-
-    @property
-    def finer(self) -> str:
-        """SQL for the part of this cell in which one of its values lies."""
-        return _by_width(number_literal(self.low), number_literal(self.high))
-
     def narrow(self, grid: Iterable["_Cell"], place: int) -> tuple["_Cell", int]:
         """The part of this cell that holds a place among its values, and the place in that part."""
         for part in grid:
@@ -126,13 +116,32 @@ def _fetch_grid(values: DataFrame, cell: str) -> list[_Cell]:
 
 def _subdivide(values: DataFrame, cells: Collection[_Cell]) -> list[_Cell]:
     """The parts of some cells, from one scan: single values if all cells are small enough."""
-    inside = values.where(" OR ".join(cell.holds for cell in cells))
+    ends = _ends_in_own_series(cells)
+    inside = values.where(" OR ".join(f"value BETWEEN {low} AND {high}" for low, high in ends))
     if all(cell.size <= SORTABLE_ROWS for cell in cells):
         return sorted(_Cell(series, value, value, 1) for series, value in inside.collect())
-    cases = [f"WHEN {cell.holds} THEN {at * CELLS} + {cell.finer}" for at, cell in enumerate(cells)]
+    cases = [
+        f"WHEN value BETWEEN {low} AND {high} THEN {at * CELLS} + {_by_width(low, high)}"
+        for at, (low, high) in enumerate(ends)
+    ]
     return _fetch_grid(inside, f"CASE {' '.join(cases)} END")
 
 
+def _ends_in_own_series(cells: Collection[_Cell]) -> list[tuple[str, str]]:
+    """SQL for the ends of the first cell of a value's series, of the second, and so on, or nulls.
+
+    With a condition per cell, the code for many series would be too long for the JVM to compile.
+    """
+    every_series = range(max(cell.series for cell in cells) + 1)
+    per_series = [sorted(cell for cell in cells if cell.series == at) for at in every_series]
+    ends = []
+    for one_of_each in zip_longest(*per_series):
+        lows = ", ".join(number_literal(cell.low) if cell else "NULL" for cell in one_of_each)
+        highs = ", ".join(number_literal(cell.high) if cell else "NULL" for cell in one_of_each)
+        ends.append((f"get(array({lows}), series)", f"get(array({highs}), series)"))
+    return ends
+
+
 def rank_columns(
     rows: DataFrame, columns: Sequence[str], shares: Collection[float]
 ) -> dict[str, Ranked]:
