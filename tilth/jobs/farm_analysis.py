@@ -1,7 +1,7 @@
 """The questions asked of the farm table."""
 
 from collections.abc import Collection
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ class FarmAnalysis:
         self.records = records
         # Until ``share_scans`` fills these in, each operator scans the records for itself.
         self._joint_counts = self._density_cells = self._coded_bounds = None
-        self._ranked = self._ranked_in_season = None
+        self._ranked = self._ranked_in_season = self._fill_tallies = None
 
     @cached_property
     def _tallies(self) -> DataFrame:
@@ -84,9 +84,7 @@ class FarmAnalysis:
 
         ``skip`` names the questions that will not be asked.
         """
-        merged = aggregates.merge_tallies(self._tallies, FARM_CATEGORIES, FARM_MEASURES)
-        scans = [partial(pin, merged), partial(pin, self._summary)]
-        self._tallies, self._summary = in_parallel(self.records.sparkSession, scans)
+        in_parallel(self.records.sparkSession, [self._share_tallies, self._share_summary])
         self._coded_bounds = {**self._ranges, "farm_id": FARM_CODE_BOUNDS}
         pairs = {
             self._share_ranks: {"numeric_summary", "season_histograms"},
@@ -96,6 +94,21 @@ class FarmAnalysis:
         wanted = [share for share, questions in pairs.items() if questions.isdisjoint(skip)]
         in_parallel(self.records.sparkSession, wanted)
 
+    def _share_tallies(self) -> None:
+        """One pass for the grouped totals and the fill of the columns."""
+        marks = profile.presence_marks(self.records.drop("seq", *FARM_CATEGORIES))
+        tallies = aggregates.as_tallies(self.records.withColumns(marks), FARM_MEASURES)
+        merged = aggregates.merge_tallies(tallies, FARM_CATEGORIES, FARM_MEASURES, list(marks))
+        self._tallies = pin(merged)
+        # A category is present in all records of a tally or in none.
+        of_categories = profile.presence_marks(self.records.select(FARM_CATEGORIES))
+        self._fill_tallies = self._tallies.withColumns(
+            {name: mark * F.col("records") for name, mark in of_categories.items()}
+        )
+
+    def _share_summary(self) -> None:
+        self._summary = pin(self._summary)
+
     def _share_ranks(self) -> None:
         """One search for the quantiles of all records and of those that have a season."""
         copies = {name: f"{name}_in_season" for name in YIELD_AND_INPUTS}
@@ -119,7 +132,7 @@ class FarmAnalysis:
 
     def column_fill(self) -> DataFrame:
         """Each column's type, and its present and missing cells."""
-        return profile.table_info(self.records.drop("seq"))
+        return profile.table_info(self.records.drop("seq"), self._fill_tallies)
 
     def gaps_and_repeats(self) -> DataFrame:
         """Missing cells, incomplete records and repeated records, in one row."""

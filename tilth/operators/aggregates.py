@@ -31,9 +31,14 @@ def as_tallies(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return finite_or_null(rows, measures).withColumns({"records": F.expr("1L"), **counts})
 
 
-def merge_tallies(tallies: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One tally per combination of ``by``. Nulls stay, so no coarser grouping loses records."""
-    additive = ["records", *measures, *map(_count_of, measures)]
+def merge_tallies(
+    tallies: DataFrame, by: Sequence[str], measures: Sequence[str], more: Sequence[str] = ()
+) -> DataFrame:
+    """One tally per combination of ``by``. Nulls stay, so no coarser grouping loses records.
+
+    ``more`` names further counts to add up.
+    """
+    additive = ["records", *measures, *map(_count_of, measures), *more]
     return tallies.groupBy(*by).agg(*(F.sum(name).alias(name) for name in additive))
 
 

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.sql import choice, double_literal, quoted, text_literal
-from tilth.operators.cleaning import drop_incomplete, finite_or_null, finite_values, nan_as_null
+from tilth.operators.cleaning import (
+    FLOATING,
+    drop_incomplete,
+    finite_or_null,
+    finite_values,
+    nan_as_null,
+)
 from tilth.operators.quantiles import QUARTILES, Ranked, grouped_quantiles, rank_columns
 
 # SQL aggregates by name, in which {0} stands for the column.
@@ -105,19 +111,37 @@ def describe(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -
     return with_quartiles(summarize(rows, measures, by, WIDE_MOMENTS), rows, measures, by)
 
 
-def table_info(rows: DataFrame) -> DataFrame:
-    """One row per column: its place, its type, and how many cells are present and missing."""
+def presence_marks(rows: DataFrame) -> dict[str, Column]:
+    """For each column, ``<name>_present``: 0 where its cell is null or NaN, and 1 elsewhere."""
+    marks = {}
+    for name, kind in rows.dtypes:
+        cell = f"nanvl({quoted(name)}, NULL)" if kind in FLOATING else quoted(name)
+        marks[f"{name}_present"] = F.expr(f"nvl2({cell}, 1L, 0L)")
+    return marks
+
+
+def table_info(rows: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """One row per column: its place, its type, and how many cells are present and missing.
+
+    ``tallies`` that sum up the rows' ``records`` and ``presence_marks`` save the scan.
+    """
+    if tallies is None:
+        counted, total = nan_as_null(rows), "count(*)"
+        present = {name: f"count({quoted(name)})" for name in rows.columns}
+    else:
+        counted, total = tallies, "nvl(sum(records), 0)"
+        present = {name: f"nvl(sum({quoted(name + '_present')}), 0)" for name in rows.columns}
     wanted = {
         name: {
             "column_no": str(at),
             "data_type": text_literal(kind),
-            "total_rows": "count(*)",
-            "present": f"count({quoted(name)})",
-            "missing": f"count(*) - count({quoted(name)})",
+            "total_rows": total,
+            "present": present[name],
+            "missing": f"{total} - {present[name]}",
         }
         for at, (name, kind) in enumerate(rows.dtypes)
     }
-    return row_per_column(nan_as_null(rows), "column_name", wanted)
+    return row_per_column(counted, "column_name", wanted)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
