soil_feed_drift: sort only the values that can hold the widest gap

Symptom: Comparing the feed with the stored samples wrote 197 MB and read 248 MB of shuffle data for 0.04 GB of input.
Evidence: After both sides were counted, some 3.7 million values were shuffled three more times: to merge the sides (51 MB, read twice), into sorted ranges (39 MB) and for the running totals (55 MB).
Fix: Count both sides per cell of an ordered grid first. Those counts bound the gap inside each cell, so only cells that could beat the widest gap at a cell's end have their values merged and sorted. The distance stays exact, and the grid gets finer as the samples grow.
Effect: at 1 GB of input CPU 538 -> 402 s, shuffle 1.69 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.61 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 1836 -> 1214 s, shuffle 7.40 -> 3.47 GB, spill 1.66 -> 0.00 GB, read 2.48 -> 3.00 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 528 -> 386 s, shuffle 1.69 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.61 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -1,5 +1,11 @@
-"""How far two samples lie apart: the exact two-sample Kolmogorov-Smirnov distance."""
+"""How far two samples lie apart: the exact two-sample Kolmogorov-Smirnov distance.
 
+Values are first counted per cell of an ordered grid. That gives the gap between the two samples
+at the end of each cell, and a limit for the gaps inside it. Only the cells whose limit exceeds
+every gap at an end stay open, and only their values are shuffled and sorted.
+"""
+
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,7 +13,18 @@ from pyspark.sql import functions as F
 
 from tilth.functions.sql import text_array
 from tilth.operators.cleaning import finite_values
+from tilth.operators.lookups import Lookup
 from tilth.operators.numbering import running_totals
+from tilth.workspace import pin, pin_measured
+
+SIDES = ["stored", "feed"]
+
+# Even without drift, samples of n values lie about 1 / sqrt(n) apart. For cells to hold a smaller
+# share than that, each power of two gets this many times sqrt(n) of them. No result depends on it.
+GRID_FINENESS = 8
+
+# The grid starts this many powers of two below 1, which is below the smallest double.
+_LOWEST_POWER = 1075
 
 
 def value_counts(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -20,20 +37,63 @@ def compare_distributions(stored: DataFrame, feed: DataFrame, measures: Sequence
     """Per ``measure``, the count and mean of two ``value_counts``, and their ``distance``.
 
     That is the widest gap, over all thresholds, between their shares of values up to it. It is null
-    if a side has no values.
+    if a side has no values. ``stored`` is computed once, and ``feed`` is read up to twice.
     """
+    stored, size = pin_measured(stored, F.expr("nvl(sum(records), 1)"))
+    per_power = math.ceil(GRID_FINENESS * math.sqrt(size / max(len(measures), 1)))
     both = stored.selectExpr("measure", "value", "records AS stored", "0L AS feed").union(
         feed.selectExpr("measure", "value", "0L", "records")
     )
-    sides = ["stored", "feed"]
-    counts = both.groupBy("measure", "value").agg(*(F.sum(side).alias(side) for side in sides))
-    shares = [f"try_divide({side}_so_far, {side}_total)" for side in sides]
+    cell = f"signum(value) * (log2(abs(value)) + {_LOWEST_POWER}) * {per_power}"
+    placed = both.withColumn("cell", F.expr(f"nvl(bigint({cell}), 0)"))
+
+    cells = pin(running_totals(pin(_cell_figures(placed, per_power)), ["measure"], ["cell"], SIDES))
     figures = [
-        *(f"sum({side}) AS {side}_count" for side in sides),
-        *(f"sum(value * try_divide({side}, {side}_total)) AS {side}_mean" for side in sides),
-        f"max(abs({' - '.join(shares)})) AS distance",
+        *(f"sum({side}) AS {side}_count" for side in SIDES),
+        *(f"sum({side}_mean * try_divide({side}, {side}_total)) AS {side}_mean" for side in SIDES),
+        f"max(abs({_gap('stored_so_far', 'feed_so_far')})) AS distance",
     ]
-    cumulative = running_totals(counts, ["measure"], ["value"], sides)
-    compared = cumulative.groupBy("measure").agg(*map(F.expr, figures))
+    at_ends = Lookup(cells.groupBy("measure").agg(*map(F.expr, figures)), ["measure"])
+    inside = _widest_gap_inside(_open_cells(at_ends.attach(cells)), placed)
+
     every = stored.sparkSession.sql(f"SELECT explode({text_array(measures)}) AS measure")
-    return every.join(compared, "measure", "left").fillna(0, ["stored_count", "feed_count"])
+    compared = at_ends.attach(every, "left").join(inside, "measure", "left")
+    widest = compared.withColumn("distance", F.greatest("distance", "gap")).drop("gap")
+    return widest.fillna(0, ["stored_count", "feed_count"])
+
+
+def _gap(stored: str, feed: str) -> str:
+    """SQL for the share that so many stored values make, less the share of so many fed ones."""
+    return f"try_divide({stored}, stored_total) - try_divide({feed}, feed_total)"
+
+
+def _cell_figures(placed: DataFrame, per_power: int) -> DataFrame:
+    """Per ``measure`` and ``cell``: each side's count and mean, and whether values ``differ``."""
+    # Values above 1 are summed in a large unit, so that no sum overflows.
+    unit = f"if(abs(cell) > {_LOWEST_POWER * per_power}, pow(2, 64), 1)"
+    figures = ["min(value) < max(value) AS differ"]
+    for side in SIDES:
+        mean = f"try_divide(sum(value / {unit} * {side}), sum({side})) * {unit}"
+        within_cell = f"greatest(min(value), least(max(value), {mean}))"
+        figures += [f"sum({side}) AS {side}", f"{within_cell} AS {side}_mean"]
+    return placed.groupBy("measure", "cell").agg(*map(F.expr, figures))
+
+
+def _open_cells(cells: DataFrame) -> Lookup:
+    """The cells in which a gap may exceed ``distance``, with each side's values ``_before``."""
+    before = {f"{side}_before": F.expr(f"{side}_so_far - {side}") for side in SIDES}
+    # A gap is widest if all of one side's values in the cell come before all of the other's.
+    most, least = _gap("stored_so_far", "feed_before"), _gap("stored_before", "feed_so_far")
+    is_open = f"differ AND ({most} > distance OR {least} < -distance)"
+    kept = ["measure", "cell", *before, "stored_total", "feed_total"]
+    return Lookup(cells.withColumns(before).where(is_open).select(kept), ["measure", "cell"])
+
+
+def _widest_gap_inside(cells: Lookup, placed: DataFrame) -> DataFrame:
+    """Per ``measure``, the widest ``gap`` at any value of some cells."""
+    values = cells.attach(placed).groupBy(*cells.key, "value")
+    counts = values.agg(*(F.sum(side).alias(side) for side in SIDES))
+    in_cell = running_totals(counts, cells.key, ["value"], SIDES)
+    cumulative = cells.attach(in_cell.drop("stored_total", "feed_total"))
+    gap = _gap(*(f"{side}_before + {side}_so_far" for side in SIDES))
+    return cumulative.groupBy("measure").agg(F.expr(f"max(abs({gap})) AS gap"))
